@@ -1,223 +1,76 @@
-"""Stored tables that follow changes to the corpus, at a cost set by the changed books.
+"""Jobs that bring a store up to date with a delivery of updates.
 
-Each class wraps a :class:`~shelfscope.sources.store.Store`. It is built once from the corpus, and
-then takes deliveries of updates in any order. The store remembers each book's latest revision,
-withdrawals included, so a repeated or outdated update changes nothing. A delivery is one atomic
-commit: if the job stops, the previous state stays readable and the delivery can be run again.
+The first run builds the store from the corpus. Any run may be repeated; see :mod:`.stores`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shelfscope.functions import text
-from shelfscope.functions.arrays import tally
-from shelfscope.operators import words
-from shelfscope.operators.network import cohorts
-from shelfscope.operators.network.edges import EDGE, edge_changes, influence_edges
-from shelfscope.operators.updates import (
-    REVISION,
-    as_revisions,
-    folder_changes,
-    latest_updates,
-    metadata_history,
-    supersede,
-)
-from shelfscope.plans.joins import Lookup
-from shelfscope.plans.layout import task_count
-from shelfscope.plans.scratch import checkpoint, spool
-from shelfscope.sources import sinks
-from shelfscope.sources.folder import read_books
-from shelfscope.sources.store import Store
-
-BOOK = ["file_name"]
-
-
-class StoredCorpus:
-    """A copy of the corpus that takes updates and new folders without being rewritten."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, {"books": BOOK, "unnamed_updates": ["update_id"]})
-
-    def build(self, corpus: DataFrame) -> None:
-        """Copy the corpus in, unless the store has one already."""
-        if not self.store.has("books"):
-            with self.store.commit() as commit:
-                commit.upsert("books", as_revisions(corpus))
-
-    def books(self) -> DataFrame:
-        """``(file_name, text, update_id)``; the id is null for a book that no update touched."""
-        return self.store.read("books").dropna(subset="text").drop("revised_at")
-
-    def apply(self, updates: DataFrame) -> None:
-        """Merge updates in. Those without a file name are set aside in ``unnamed_updates``."""
-        effective = supersede(latest_updates(updates), self.store.read("books"))
-        with self.store.commit() as commit:
-            commit.upsert("books", effective.drop("previous"))
-            commit.upsert("unnamed_updates", updates.where(F.col("file_name").isNull()).distinct())
-
-    def sync(self, folder: str) -> DataFrame:
-        """Add a folder's new books and replace its changed ones; nothing is removed.
-
-        Returns all books afterwards as ``(file_name, text, status)``: ``added``, ``changed``,
-        ``unchanged``, or ``kept`` if not in the folder. A replaced book keeps its revision, so
-        updates that were outdated before stay so.
-        """
-        loaded = spool(read_books(self.store.spark, folder))
-        changes = Lookup(folder_changes(loaded, self.books()), "file_name")
-        new = changes.join(loaded).where(F.col("status") != "unchanged").drop("status")
-        revisions = self.store.read("books").drop("text")
-        with self.store.commit() as commit:
-            commit.upsert("books", new.join(revisions, "file_name", "left"))
-        return changes.join(self.books().drop("update_id"), "left").fillna("kept", "status")
-
-
-class _TextFollower:
-    """A store derived from whole texts, which needs a changed book's old text to retract it.
-
-    The corpus is not copied. The store keeps only the updates in force, and any other book's text
-    is looked up in the corpus, which must stay as it was when the store was built.
+
+from shelfscope.jobs import stores
+from shelfscope.jobs.text import stored_books
+from shelfscope.operators.updates import metadata_history
+from shelfscope.sources.library import read_corpus, read_table
+from shelfscope.sources.sinks import write_parquet
+
+
+def update_corpus(spark: SparkSession, corpus: str, updates: str, store: str) -> DataFrame:
+    """Merge updates into a stored copy of the corpus.
+
+    Returns its books afterwards, as ``(file_name, text, update_id)``.
     """
+    stored = stores.StoredCorpus(spark, store)
+    stored.build(read_corpus(spark, corpus))
+    stored.apply(read_table(spark, "book_updates", updates))
+    return stored.books()
+
+
+def sync_folder(spark: SparkSession, corpus: str, folder: str, store: str) -> DataFrame:
+    """Load a folder's new and changed books into a stored copy of the corpus.
+
+    Returns its books afterwards, as ``(file_name, text, status)``.
+    """
+    stored = stores.StoredCorpus(spark, store)
+    stored.build(read_corpus(spark, corpus))
+    return stored.sync(folder)
+
+
+def update_word_counts(spark: SparkSession, corpus: str, updates: str, store: str) -> DataFrame:
+    """Bring the stored word counts up to date, recounting only the changed books.
+
+    Returns ``(word, old_count, new_count)``, with 0 where a word is absent.
+    """
+    stored = stores.StoredWordCounts(spark, store)
+    stored.build(stored_books(spark, corpus))
+    before = stored.counts().toDF("word", "old_count")
+    stored.apply(read_corpus(spark, corpus), read_table(spark, "book_updates", updates))
+    return before.join(stored.counts().toDF("word", "new_count"), "word", "full").fillna(0)
+
+
+def update_index(spark: SparkSession, corpus: str, updates: str, store: str) -> DataFrame:
+    """Bring the stored inverted index up to date, reindexing only the changed books.
+
+    Returns the changed entries, as ``(word, file_name, old_tf, new_tf)``.
+    """
+    stored = stores.StoredIndex(spark, store)
+    stored.build(stored_books(spark, corpus))
+    return stored.apply(read_corpus(spark, corpus), read_table(spark, "book_updates", updates))
+
+
+def update_network(spark: SparkSession, corpus: str, updates: str, store: str) -> DataFrame:
+    """Bring the stored edges of the author network up to date.
+
+    Returns the edges gained and lost, as ``(influencer, influenced, status)``.
+    """
+    stored = stores.StoredNetwork(spark, store)
+    stored.build(read_corpus(spark, corpus))
+    return stored.apply(read_table(spark, "book_updates", updates))
+
 
-    store: Store
-
-    def _effective(self, corpus: DataFrame, updates: DataFrame) -> DataFrame:
-        """The updates that change something, each with the book's ``old_text``."""
-        current = as_revisions(corpus)
-        if self.store.has("revisions"):
-            revised = self.store.read("revisions")
-            untouched = Lookup(revised.select(BOOK), BOOK).join(current, "left_anti")
-            current = untouched.unionByName(revised)
-        effective = supersede(latest_updates(updates), current)
-        flat = effective.withColumn("old_text", F.col("previous.text")).drop("previous")
-        return checkpoint(flat.repartition(task_count(self.store.spark), *BOOK))
-
-    @staticmethod
-    def _versions(effective: DataFrame) -> DataFrame:
-        """``(file_name, version, text)`` with the ``old`` and ``new`` text of each changed book."""
-        changed = effective.where(~F.col("text").eqNullSafe(F.col("old_text")))
-        both = changed.select("file_name", F.col("old_text").alias("old"), F.col("text").alias("new"))
-        return both.unpivot("file_name", ["old", "new"], "version", "text")
-
-
-class StoredWordCounts(_TextFollower):
-    """The normalized word counts of the corpus."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, {"counts": ["word"], "revisions": BOOK})
-
-    def build(self, corpus: DataFrame) -> None:
-        """Count the whole corpus, unless that is done already."""
-        if not self.store.has("counts"):
-            with self.store.commit() as commit:
-                commit.upsert("counts", words.word_count_normalized(corpus))
-
-    def counts(self) -> DataFrame:
-        """``(word, count)`` as of the last commit."""
-        return self.store.read("counts")
-
-    def apply(self, corpus: DataFrame, updates: DataFrame) -> None:
-        """Subtract the changed books' old words and add their new ones. Words at 0 are removed."""
-        effective = self._effective(corpus, updates)
-        sign = F.when(F.col("version") == "new", 1).otherwise(-1)
-        differences = (
-            self._versions(effective)
-            .select(sign.alias("sign"), F.explode(text.words("text")).alias("word"))
-            .groupBy("word")
-            .agg(F.sum("sign").alias("difference"))
-            .where(F.col("difference") != 0)
-        )
-        recounted = differences.join(self.counts(), "word", "left").select(
-            "word", (F.coalesce("count", F.lit(0)) + F.col("difference")).alias("count")
-        )
-        with self.store.commit() as commit:
-            commit.upsert("revisions", effective.drop("old_text"))
-            commit.upsert("counts", recounted, delete_where=F.col("count") == 0)
-
-
-class StoredIndex(_TextFollower):
-    """The inverted index of the corpus."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, {"entries": ["word", "file_name"], "revisions": BOOK})
-
-    def build(self, corpus: DataFrame) -> None:
-        """Index the whole corpus, unless that is done already."""
-        if not self.store.has("entries"):
-            with self.store.commit() as commit:
-                commit.upsert("entries", sinks.in_word_order(words.inverted_index(corpus), *BOOK))
-
-    def entries(self) -> DataFrame:
-        """``(word, file_name, tf)`` as of the last commit."""
-        return self.store.read("entries")
-
-    def apply(self, corpus: DataFrame, updates: DataFrame) -> DataFrame:
-        """Reindex the changed books, and return ``(word, file_name, old_tf, new_tf)`` of changes.
-
-        The stored index is not read: a book's old entries follow from its old text.
-        """
-        effective = self._effective(corpus, updates)
-        counts = [
-            F.sum(F.when(F.col("version") == age, F.col("tf")).otherwise(0)).alias(f"{age}_tf")
-            for age in ("old", "new")
-        ]
-        changes = checkpoint(
-            self._versions(effective)
-            .select(*BOOK, "version", F.inline(tally(text.words("text"), "word")))
-            .groupBy("word", *BOOK)
-            .agg(*counts)
-            .where(F.col("old_tf") != F.col("new_tf"))
-        )
-        entries = changes.select("word", *BOOK, F.col("new_tf").alias("tf"))
-        with self.store.commit() as commit:
-            commit.upsert("revisions", effective.drop("old_text"))
-            commit.upsert("entries", entries, delete_where=F.col("tf") == 0)
-        return changes
-
-
-class StoredNetwork:
-    """The edges of the author network, for one fixed ``window``."""
-
-    def __init__(self, spark: SparkSession, path: str, window: int = cohorts.WINDOW_YEARS):
-        self.store = Store(spark, path, {"edges": EDGE, "books": BOOK})
-        self.window = window
-
-    @staticmethod
-    def _dating(revisions: DataFrame) -> DataFrame:
-        return revisions.select(*BOOK, *REVISION, *cohorts.dating_columns())
-
-    def _careers(self, books: DataFrame) -> DataFrame:
-        return cohorts.outlined_careers(books.dropna(subset=["author", "year"]), self.window)
-
-    def build(self, corpus: DataFrame) -> None:
-        """Link the whole corpus, unless that is done already."""
-        if not self.store.has("edges"):
-            with self.store.commit() as commit:
-                books = commit.upsert("books", self._dating(as_revisions(corpus)))
-                graph = cohorts.CohortGraph(self._careers(books), self.window)
-                commit.upsert("edges", influence_edges(graph))
-
-    def edges(self) -> DataFrame:
-        """``(influencer, influenced)`` as of the last commit."""
-        return self.store.read("edges")
-
-    def apply(self, updates: DataFrame) -> DataFrame:
-        """Update the edges, and return those ``added`` or ``removed``, with that ``status``.
-
-        The stored edges are not read: what changes follows from the authors' old and new years.
-        """
-        before = self.store.read("books")
-        effective = supersede(self._dating(latest_updates(updates)), before).drop("previous")
-        with self.store.commit() as commit:
-            redated = commit.upsert("books", effective)
-            after = before.join(redated, BOOK, "left_anti").unionByName(redated)
-            changes = spool(edge_changes(self._careers(before), self._careers(after), self.window))
-            commit.upsert("edges", changes, delete_where=F.col("status") == "removed")
-        return changes
-
-
-def store_metadata_history(corpus: DataFrame, updates: DataFrame, output: str) -> DataFrame:
+def store_metadata_history(
+    spark: SparkSession, corpus: str, updates: str, output: str
+) -> DataFrame:
     """Overwrite the history of every book's title, author and year, from all updates so far.
 
     A late update can renumber all later versions of its book, so the history is derived anew.
     """
-    return sinks.write_parquet(metadata_history(corpus, updates), output)
+    delivered = read_table(spark, "book_updates", updates)
+    return write_parquet(metadata_history(read_corpus(spark, corpus), delivered), output)

@@ -1,10 +1,9 @@
 """Proposing what the catalogue lacks: a book's subject, author or release year.
 
-Each task holds about a fifth of the books out of training, stores its model under ``model`` in the
-output folder and its predictions under ``predictions``, and evaluates them under ``evaluation``.
+Each task holds about a fifth of the books out of training, and stores its model at ``path``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +13,6 @@ from shelfscope.functions import headers
 from shelfscope.models.centroids import CentroidClassifier, distinct_terms
 from shelfscope.plans.joins import Lookup
 from shelfscope.plans.scratch import spool
-from shelfscope.sources.filesystem import child
-from shelfscope.sources.sinks import write_parquet
 
 HOLD_OUT_ONE_IN = 5
 PERIODS = 24
@@ -23,10 +20,10 @@ PERIODS = 24
 
 @dataclass(frozen=True)
 class Proposals:
-    """The stored predictions, and one stored row on how good they are for the held-out books."""
+    """The predictions, and a function that rates them, in one row, on the held-out books."""
 
     predictions: DataFrame
-    evaluation: DataFrame
+    evaluate: Callable[[DataFrame], DataFrame]
 
 
 def held_out() -> Column:
@@ -42,13 +39,8 @@ def unsigned_terms() -> Column:
     return distinct_terms(F.replace("text", F.coalesce("author", F.lit(""))), [])
 
 
-def _stored(predictions: DataFrame, output: str) -> DataFrame:
-    return write_parquet(predictions, child(output, "predictions"))
-
-
-def _evaluated(tested: DataFrame, output: str, *figures: Column) -> DataFrame:
-    evaluation = tested.where("held_out").agg(F.count("*").alias("held_out_books"), *figures)
-    return write_parquet(evaluation, child(output, "evaluation"))
+def _rating(tested: DataFrame, *figures: Column) -> DataFrame:
+    return tested.where("held_out").agg(F.count("*").alias("held_out_books"), *figures)
 
 
 def _accuracy(is_right: Column) -> Column:
@@ -56,25 +48,22 @@ def _accuracy(is_right: Column) -> Column:
 
 
 def classify_subjects(
-    books: DataFrame, subjects: DataFrame, stop_words: Iterable[str], output: str
+    books: DataFrame, subjects: DataFrame, stop_words: Iterable[str], path: str
 ) -> Proposals:
     """Predict ``(file_name, held_out, predicted_subject)`` for all books from those catalogued."""
     known = subjects.dropna().groupBy("file_name").agg(F.collect_set("subject").alias("subjects"))
-    described = spool(
-        books.select("file_name", held_out(), distinct_terms("text", stop_words)).join(
-            known, "file_name", "left"
-        )
+    described = spool(books.select("file_name", held_out(), distinct_terms("text", stop_words)))
+    training = described.where(~F.col("held_out")).join(known, "file_name")
+    examples = training.select(F.explode("subjects").alias("label"), "terms")
+    model = CentroidClassifier.train(examples, path)
+    accuracy = _accuracy(F.array_contains("subjects", F.col("predicted_subject")))
+    return Proposals(
+        model.predict(described).withColumnRenamed("label", "predicted_subject"),
+        lambda predictions: _rating(predictions.join(known, "file_name"), accuracy),
     )
-    examples = described.where("NOT held_out").select(F.explode("subjects").alias("label"), "terms")
-    model = CentroidClassifier.train(examples, child(output, "model"))
-    predicted = model.predict(described.drop("subjects"))
-    predictions = _stored(predicted.withColumnRenamed("label", "predicted_subject"), output)
-    is_right = F.array_contains("subjects", F.col("predicted_subject"))
-    tested = predictions.join(known, "file_name")
-    return Proposals(predictions, _evaluated(tested, output, _accuracy(is_right)))
 
 
-def attribute_authors(books: DataFrame, output: str, min_books: int = 5) -> Proposals:
+def attribute_authors(books: DataFrame, path: str, min_books: int = 5) -> Proposals:
     """Predict ``(file_name, author, held_out, predicted_author)`` for unsigned and held-out books.
 
     The candidates are the authors with at least ``min_books`` training books.
@@ -90,11 +79,12 @@ def attribute_authors(books: DataFrame, output: str, min_books: int = 5) -> Prop
         training.groupBy("author").count().where(F.col("count") >= min_books), "author", "count"
     )
     examples = candidates.join(training).select(F.col("author").alias("label"), "terms")
-    model = CentroidClassifier.train(examples, child(output, "model"))
-    predicted = model.predict(described.where(is_open))
-    predictions = _stored(predicted.withColumnRenamed("label", "predicted_author"), output)
+    model = CentroidClassifier.train(examples, path)
     accuracy = _accuracy(F.col("author") == F.col("predicted_author"))
-    return Proposals(predictions, _evaluated(candidates.join(predictions), output, accuracy))
+    return Proposals(
+        model.predict(described.where(is_open)).withColumnRenamed("label", "predicted_author"),
+        lambda predictions: _rating(candidates.join(predictions), accuracy),
+    )
 
 
 def _periods(training: DataFrame) -> DataFrame:
@@ -106,7 +96,7 @@ def _periods(training: DataFrame) -> DataFrame:
     return years.select("year", median.alias("label"))
 
 
-def estimate_release_years(books: DataFrame, stop_words: Iterable[str], output: str) -> Proposals:
+def estimate_release_years(books: DataFrame, stop_words: Iterable[str], path: str) -> Proposals:
     """Predict ``(file_name, year, held_out, predicted_year)`` for undated and held-out books.
 
     Books are classified into periods and get the period's median year. Unlike a regression, this
@@ -119,14 +109,16 @@ def estimate_release_years(books: DataFrame, stop_words: Iterable[str], output:
     training = described.where(~is_open)
     # One row per four-digit year.
     examples = training.join(F.broadcast(_periods(training)), "year").select("label", "terms")
-    model = CentroidClassifier.train(examples, child(output, "model"))
+    model = CentroidClassifier.train(examples, path)
+    year = F.col("year")
+
+    def evaluate(predictions: DataFrame) -> DataFrame:
+        tested = predictions.dropna(subset="year")
+        return _rating(
+            tested.withColumn("median_year", training.agg(F.median(year)).scalar()),
+            F.median(F.abs(F.col("predicted_year") - year)).alias("median_error"),
+            F.median(F.abs(F.col("median_year") - year)).alias("error_of_guessing_the_median"),
+        )
+
     predicted = model.predict(described.where(is_open))
-    predictions = _stored(predicted.withColumnRenamed("label", "predicted_year"), output)
-    tested = predictions.dropna(subset="year").withColumn(
-        "median_year", training.agg(F.median("year")).scalar()
-    )
-    errors = [
-        F.median(F.abs(F.col(guess) - F.col("year"))).alias(name)
-        for guess, name in (("predicted_year", "median_error"), ("median_year", "baseline_error"))
-    ]
-    return Proposals(predictions, _evaluated(tested, output, *errors))
+    return Proposals(predicted.withColumnRenamed("label", "predicted_year"), evaluate)

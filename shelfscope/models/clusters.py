@@ -1,12 +1,9 @@
 """Clusters of books with similar vocabulary: k-means on unit hashed TF-IDF vectors."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import vectors
@@ -14,79 +11,60 @@ from shelfscope.models.axes import Axes
 from shelfscope.operators import hashed
 from shelfscope.plans.scratch import measured, spool
 
+# Training ends when no centre moves farther than this.
+_TOLERANCE = 2e-3
 
-@dataclass(frozen=True)
-class BookClusters:
-    """The mean vector of each cluster, in the feature space of the corpus it was fitted on."""
-
-    centres: Axes
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BookClusters:
-        """The clusters that :func:`cluster_books` stored at ``path``."""
-        return cls(Axes.load(spark, path))
-
-    def distance(self, cluster: Column) -> Column:
-        """The Euclidean distance from the unit vector ``features`` to a cluster's centre."""
-        squares = vectors.dense_literal((self.centres.matrix**2).sum(axis=1))[cluster]
-        return F.sqrt(F.greatest(1 - 2 * self.centres.dot(cluster) + squares, F.lit(0.0)))
-
-    def assign(self, counts: DataFrame) -> DataFrame:
-        """``(file_name, cluster, distance)`` for new books' ``tf`` vectors; null if weightless."""
-        clusters = F.sequence(F.lit(0), F.lit(len(self.centres.matrix) - 1))
-        options = F.transform(
-            clusters, lambda c: F.struct(self.distance(c).alias("distance"), c.alias("cluster"))
-        )
-        nearest = F.when(_has_weight() & F.lit(self.centres.matrix.size > 0), F.array_min(options))
-        return (
-            self.centres.unit_vectors(counts)
-            .withColumn("nearest", nearest)
-            .select("file_name", "nearest.cluster", "nearest.distance")
-        )
+# Smaller squared distances are rounding errors of a book that is its cluster's centre.
+_NOISE = 1e-13
 
 
 def _has_weight() -> Column:
     return F.exists(vectors.values("features"), lambda weight: weight > 0)
 
 
-def _means(assigned: DataFrame, num_features: int) -> tuple[list[int], np.ndarray]:
-    """The clusters in use and their means. At most clusters times features sums are collected."""
-    entries = F.arrays_zip(vectors.indices("features"), vectors.values("features"))
-    sums = (
-        assigned.select("cluster", F.inline(entries).alias("feature", "weight"))
-        .groupBy("cluster", "feature")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
-    )
-    sizes = dict(assigned.groupBy("cluster").count().collect())
-    used = sorted(sizes)
-    means = np.zeros((len(used), num_features))
-    means[np.searchsorted(used, sums["cluster"]), sums["feature"].to_numpy()] = sums["weight"]
-    return used, means / np.array([sizes[cluster] for cluster in used]).reshape(-1, 1)
+def _distance(centres: Axes, cluster: Column) -> Column:
+    """The Euclidean distance from the unit vector ``features`` to a cluster's centre."""
+    centre_squared = vectors.dense_literal((centres.matrix**2).sum(axis=1))[cluster]
+    squared = 1 - 2 * centres.dot(cluster) + centre_squared
+    return F.sqrt(F.greatest(squared - _NOISE, F.lit(0.0))).alias("distance")
 
 
 def cluster_books(
-    model: hashed.HashedTfIdf, path: str, k: int = 10, max_iterations: int = 20, seed: int = 7
-) -> DataFrame:
-    """``(file_name, cluster, distance)`` for every book, with the centres stored at ``path``.
+    weights: hashed.HashedTfIdf, k: int = 10, max_iterations: int = 20, seed: int = 7
+) -> tuple[Axes, DataFrame]:
+    """The centres of at most ``k`` clusters, and ``(file_name, cluster, distance)`` per book.
 
-    ``distance`` is to the mean of the books returned in the cluster. Books without any weight have
-    no direction, and get nulls.
+    A centre is the mean of the books returned in its cluster. Books without any weight have no
+    direction, and get nulls.
     """
-    unit = hashed.unit_length(model.vectors())
-    points, figures = measured(unit.where(_has_weight()), spool, points=F.count("*"))
-    if figures["points"]:
-        kmeans = KMeans(k=k, maxIter=max_iterations, tol=2e-3, seed=seed, predictionCol="cluster")
-        assigned = kmeans.fit(points).transform(points)
-    else:
-        assigned = points.withColumn("cluster", F.lit(0))
-
-    used, means = _means(assigned, model.num_features)
-    clusters = BookClusters(Axes(model.idf, means))
-    clusters.centres.save(unit.sparkSession, path)
-    number = F.array_position(F.lit(used).cast("array<int>"), F.col("cluster")).cast("int") - 1
-    placed = assigned.withColumn("cluster", number).select(
-        "file_name", "cluster", clusters.distance(F.col("cluster")).alias("distance")
+    unit, figures = measured(
+        hashed.unit_length(weights.vectors()), spool, points=F.count_if(_has_weight())
+    )
+    unplaced = unit.where(~_has_weight()).selectExpr(
+        "file_name", "int(NULL) AS cluster", "double(NULL) AS distance"
+    )
+    if not figures["points"]:
+        return Axes(weights.idf, np.zeros((1, weights.num_features))), unplaced
+
+    points = unit.where(_has_weight())
+    kmeans = KMeans(k=k, maxIter=max_iterations, tol=_TOLERANCE, seed=seed)
+    assigned = kmeans.fit(points).transform(points)
+    means = dict(assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect())
+    used = sorted(means)
+    centres = Axes(weights.idf, np.array([means[number].toArray() for number in used]))
+    cluster = (F.array_position(F.lit(used), F.col("prediction")).cast("int") - 1).alias("cluster")
+    placed = assigned.select("file_name", cluster, _distance(centres, cluster))
+    return centres, placed.union(unplaced)
+
+
+def assign(centres: Axes, counts: DataFrame) -> DataFrame:
+    """``(file_name, cluster, distance)`` for new books' ``tf`` vectors, by the nearest centre."""
+    options = F.transform(
+        F.sequence(F.lit(0), F.lit(len(centres.matrix) - 1)),
+        lambda cluster: F.struct(_distance(centres, cluster), cluster.alias("cluster")),
+    )
+    return (
+        centres.unit_vectors(counts)
+        .withColumn("nearest", F.when(_has_weight(), F.array_min(options)))
+        .select("file_name", "nearest.cluster", "nearest.distance")
     )
-    weightless = unit.where(~_has_weight()).select("file_name")
-    return placed.unionByName(weightless, allowMissingColumns=True)

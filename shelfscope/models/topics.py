@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,31 +28,40 @@ def _with_terms(books: DataFrame, stop_words: Iterable[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A term counter and the topics learned on its counts. ``stages`` can be saved and loaded."""
+    """A term counter, and the topics learned on its counts."""
 
-    stages: PipelineModel
+    counter: CountVectorizerModel
+    topics: LDAModel
+
+    def save(self, path: str) -> None:
+        """Overwrite ``path`` with the model."""
+        PipelineModel([self.counter, self.topics]).write().overwrite().save(path)
+
+    @classmethod
+    def load(cls, path: str) -> TopicModel:
+        """What :meth:`save` stored."""
+        return cls(*PipelineModel.load(path).stages)
 
     def main_terms(self, count: int = 10) -> list[list[str]]:
         """The likeliest terms of each topic, in order."""
-        counter, topics = self.stages.stages
-        vocabulary = counter.vocabulary
-        likeliest = (-topics.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:count]
-        return [[vocabulary[index] for index in topic] for topic in likeliest.T]
+        vocabulary = self.counter.vocabulary
+        described = sorted(self.topics.describeTopics(count).collect())
+        return [[vocabulary[index] for index in topic.termIndices] for topic in described]
 
     def mixtures(self, books: DataFrame, stop_words: Iterable[str]) -> DataFrame:
         """``(file_name, topic, share, main_terms)``; a book's shares sum to 1.
 
         A book with none of the model's terms belongs to all topics equally.
         """
-        return self._mixtures_of_counts(self.stages.stages[0].transform(_with_terms(books, stop_words)))
+        return self.mixtures_of_counts(self.counter.transform(_with_terms(books, stop_words)))
 
-    def _mixtures_of_counts(self, counts: DataFrame) -> DataFrame:
+    def mixtures_of_counts(self, counts: DataFrame) -> DataFrame:
+        """Like :meth:`mixtures`, for books that the ``counter`` has been applied to."""
         labels = [" ".join(terms) for terms in self.main_terms()]
         shares = F.when(F.size(vectors.values("features")) > 0, vectors.values("topicDistribution"))
         even = F.array_repeat(F.lit(1 / len(labels)), len(labels))
         return (
-            self.stages.stages[1]
-            .transform(counts)
+            self.topics.transform(counts)
             .select("file_name", F.posexplode(shares.otherwise(even)).alias("topic", "share"))
             .withColumn("main_terms", F.lit(labels)[F.col("topic")])
         )
@@ -90,5 +99,5 @@ def learn_topics(
         optimizeDocConcentration=False,
         seed=seed,
     )
-    model = TopicModel(PipelineModel([counter, learner.fit(counts)]))
-    return model, model._mixtures_of_counts(counts)
+    model = TopicModel(counter, learner.fit(counts))
+    return model, model.mixtures_of_counts(counts)

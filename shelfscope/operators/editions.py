@@ -13,11 +13,13 @@ from shelfscope.functions import kernels
 from shelfscope.operators.tfidf import inverse_document_frequency, term_bags
 from shelfscope.plans.joins import Lookup
 from shelfscope.plans.layout import task_count
-from shelfscope.plans.ranking import running_totals
 from shelfscope.plans.scratch import measured, spool
 
 VECTORS_PER_BLOCK = 1024
 
+# A feature is a term's rarity class above a serial number, which has room for a million partitions.
+_SERIAL_BITS = 53
+
 
 class Editions:
     """The unit TF-IDF vectors of a corpus's editions.
@@ -48,6 +50,7 @@ class Editions:
         originals = identified.where(F.col("file_name") == F.col("first_name"))
 
         self.catalogue = catalogue.table.select("id", "first_name", "copies")
+        self.most_copies: int = catalogue.heaviest_load
         self.books = identified.select("file_name", "id", "copies")
         self.vectors, figures = measured(
             _unit_vectors(originals, corpus["books"]), spool, vectors=F.count("*")
@@ -96,7 +99,10 @@ def _unit_vectors(originals: DataFrame, total_books: int) -> DataFrame:
         .agg(F.sum("copies").alias("doc_freq"), F.count("*").alias("editions"))
         .where(F.col("doc_freq") < total_books)
     )
-    numbered = running_totals(weighted_terms, ["editions", "term"], feature=F.lit(1))
+    rarity = F.floor(F.log2("editions") * 16)
+    numbered = weighted_terms.withColumn(
+        "feature", F.shiftleft(rarity, _SERIAL_BITS) + F.monotonically_increasing_id()
+    )
     weight = F.col("weight")
     return (
         Lookup(numbered, "term", load="editions")

@@ -4,16 +4,20 @@ The authors of a cohort always have equal scores, so scores flow between cohorts
 number of edges that a link stands for.
 """
 
-from itertools import combinations_with_replacement
+import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions import kernels
 from shelfscope.operators.network.cohorts import CohortGraph
-from shelfscope.plans.scratch import checkpoint, measured
+from shelfscope.plans.scratch import checkpoint, measured, spool
 
-STEPS_PER_CHECKPOINT = 8
+COHORTS_PER_BLOCK = 2048
+STEPS_PER_CHECKPOINT = 5
+
+# Each author's credit so far is the total; the score is what is still to be passed on.
+_CREDIT = "cohort long, block int, size long, total double, score double"
 
 
 def _flows(links: DataFrame, sender: str, receiver: str, factor: Column) -> DataFrame:
@@ -22,76 +26,63 @@ def _flows(links: DataFrame, sender: str, receiver: str, factor: Column) -> Data
     )
 
 
-def _step(flows: DataFrame, scores: DataFrame, **received: Column) -> DataFrame:
-    """Send the ``scores`` along the ``flows`` and sum the ``received`` amounts per cohort.
+def _step(flows: DataFrame, scores: DataFrame) -> DataFrame:
+    """Send ``(cohort, score)`` along the ``flows`` and sum what each cohort receives.
 
     The sums come out partitioned for the next step's join, so a step costs one shuffle.
     """
     return (
         flows.join(scores.hint("shuffle_hash"), "cohort")
         .groupBy(F.col("receiver").alias("cohort"))
-        .agg(*(F.sum(amount).alias(name) for name, amount in received.items()))
+        .agg(F.expr("sum(score * factor) AS score"))
     )
 
 
-def _pass_on_credit(flows: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
-    """Move ``pending`` credit some steps on, and return the new state and all credit still pending.
-
-    Plain iteration adds each step's credit to the score once. Adding the multiples that leave the
-    least pending credit (restarted GMRES) needs several times fewer steps. That can stall on
-    chain-like networks, so the plain multiples are used whenever they do better.
-    """
-    steps = [f"step_{number}" for number in range(STEPS_PER_CHECKPOINT + 1)]
-    state = state.withColumnRenamed("pending", steps[0])
-    for sent, arrived in zip(steps, steps[1:]):
-        kept = {name: F.col(name) * F.col("stays") for name in state.columns if name != "cohort"}
-        state = _step(flows, state, **kept, **{arrived: F.col(sent) * F.col("factor")})
-
-    settled = [F.col(sent) - F.col(arrived) for sent, arrived in zip(steps, steps[1:])]
-    basis = [*settled, F.col(steps[0])]
-    cells = list(combinations_with_replacement(range(len(basis)), 2))
-    state, sums = measured(
-        state, **{f"{i}_{j}": F.sum(F.col("size") * basis[i] * basis[j]) for i, j in cells}
-    )
-    gram = np.zeros((len(basis), len(basis)))
-    for i, j in cells:
-        gram[i, j] = gram[j, i] = sums[f"{i}_{j}"]
-    best = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1], rcond=1e-13)[0].tolist()
+def _blocks(graph: CohortGraph) -> DataFrame:
+    """``(cohort, block)``: blocks of bounded size whose cohorts are close in time."""
+    count = math.ceil(graph.cohort_count / COHORTS_PER_BLOCK) or 1
+    middle = F.array_min("years") + F.array_max("years")
+    ranged = graph.cohorts.repartitionByRange(count, middle, "cohort")
+    return checkpoint(ranged.select("cohort", F.spark_partition_id().alias("block")))
 
-    def pending(multiples: list[float]) -> Column:
-        return F.col(steps[0]) - sum(part * m for part, m in zip(settled, multiples))
 
-    choices = [best, [1.0] * len(settled)]
-    totals = state.agg(*(F.sum(F.col("size") * F.abs(pending(c))) for c in choices)).first()
-    total, multiples = min(zip(totals, choices))
-    score = F.col("score") + sum(F.col(step) * m for step, m in zip(steps, multiples))
-    columns = [score.alias("score"), pending(multiples).alias("pending")]
-    return state.select("cohort", "size", *columns), total
-
-
-def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(author, score)``: PageRank against the edges, so credit goes to the influencers.
 
     Every author starts with one unit of credit to pass on. Authors without influencers would share
     theirs with everybody, which only rescales all scores, so it is left to the final scaling. The
     errors of all scores together stay below about ``tolerance``.
+
+    Edges join authors who are close in time, so much credit only circulates among contemporaries.
+    Each pass settles that part exactly, block by block, and shuffles only what leaves a block
+    (block Jacobi iteration). This takes fewer passes than moving credit one edge at a time.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    blocks = _blocks(graph)
     in_degree = F.sum("fan_in").over(Window.partitionBy("target"))
-    shares = _flows(graph.links(), "target", "source", damping * F.col("fan_out") / in_degree)
-    to_itself = _flows(graph.cohorts, "cohort", "cohort", F.lit(0.0))
+    stays_inside = F.col("block") == F.col("receiver_block")
     flows = checkpoint(
-        shares.withColumn("stays", F.lit(0.0)).union(to_itself.withColumn("stays", F.lit(1.0)))
+        _flows(graph.links(), "target", "source", damping * F.col("fan_out") / in_degree)
+        .join(blocks, "cohort")
+        .join(blocks.toDF("receiver", "receiver_block"), "receiver")
     )
-    state = graph.cohorts.select(
-        "cohort", "size", F.lit(0.0).alias("score"), F.lit(1.0).alias("pending")
+    state = blocks.join(graph.cohorts, "cohort").select(
+        "cohort", "block", "size", F.lit(0.0).alias("total"), F.lit(1.0).alias("score")
     )
-    pending = float(graph.author_count)
-    while pending > tolerance * (1 - damping) * graph.author_count:
-        state, pending = _pass_on_credit(flows, state)
-    total = state.agg(F.sum(F.col("size") * F.col("score"))).scalar()
-    scores = state.select("cohort", (F.col("score") / total).alias("score"))
+    weighted = {name: F.sum(F.col("size") * F.col(name)) for name in ("total", "score")}
+    credit = {"total": 1.0, "score": graph.author_count}
+    while credit["score"] > tolerance * (1 - damping) * credit["total"]:
+        inside = state.groupBy("block").cogroup(flows.where(stays_inside).groupBy("receiver_block"))
+        settled = spool(inside.applyInArrow(kernels.settle_block, _CREDIT))
+        state, credit = measured(
+            settled.withColumn("total", F.col("total") + F.col("score"))
+            .drop("score")
+            .join(_step(flows.where(~stays_inside), settled), "cohort", "left")
+            .fillna(0.0),
+            **weighted,
+        )
+    scores = state.select("cohort", (F.col("total") / credit["total"]).alias("score"))
     return graph.per_author(scores).select("author", "score")
 
 
@@ -107,19 +98,18 @@ def hubs_and_authorities(graph: CohortGraph, iterations: int = 20) -> DataFrame:
         "authority": _flows(links, "source", "target", F.col("fan_in")),
         "hub": _flows(links, "target", "source", F.col("fan_out")),
     }
-    received = F.col("score") * F.col("factor")
     scores = graph.cohorts.select("cohort", F.lit(1.0).alias("score"))
     kinds = ["authority", "hub"] * (iterations - 1) + ["authority"]
     for start in range(0, len(kinds), STEPS_PER_CHECKPOINT):
         for kind in kinds[start : start + STEPS_PER_CHECKPOINT]:
-            scores = _step(flows[kind], scores, score=received)
+            scores = _step(flows[kind], scores)
         scores, figures = measured(scores, highest=F.max("score"))
         scores = scores.withColumn("score", F.col("score") / (figures["highest"] or 1.0))
 
     both = checkpoint(
         graph.cohorts.select("cohort", "size")
-        .join(_step(flows["hub"], scores, hub=received), "cohort", "left")
-        .join(scores.withColumnRenamed("score", "authority"), "cohort", "left")
+        .join(_step(flows["hub"], scores).toDF("cohort", "hub"), "cohort", "left")
+        .join(scores.toDF("cohort", "authority"), "cohort", "left")
     )
     shares = [
         (F.col(kind) / both.agg(F.sum(F.col("size") * F.col(kind))).scalar()).alias(kind)

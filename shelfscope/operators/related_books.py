@@ -16,7 +16,7 @@ from shelfscope.plans.joins import Lookup, aggregate_matches, grid_join
 from shelfscope.plans.scratch import checkpoint, spool
 
 THRESHOLD = 0.8
-NAMES_PER_GRID_CELL = 1024
+NAMES_PER_GRID_CELL = 512
 CROWDED_TERM = 1000
 FAMILY_SIGNATURES = 3
 TERMS_PER_SIGNATURE = 4
@@ -117,7 +117,10 @@ def similar_book_pairs(editions: Editions, threshold: float = THRESHOLD) -> Data
     pairs = similar.unionByName(editions.repeated())
     for end in "ab":
         names = editions.books.select(F.col("id").alias(end), F.col("file_name").alias(f"{end}_name"))
-        pairs = grid_join(checkpoint(pairs), names, [end], NAMES_PER_GRID_CELL)
+        if editions.most_copies > NAMES_PER_GRID_CELL:
+            pairs = grid_join(checkpoint(pairs), names, [end], NAMES_PER_GRID_CELL)
+        else:
+            pairs = pairs.join(names, end)
     return pairs.where((F.col("a") != F.col("b")) | (F.col("a_name") < F.col("b_name"))).select(
         F.least("a_name", "b_name").alias("file_a"),
         F.greatest("a_name", "b_name").alias("file_b"),

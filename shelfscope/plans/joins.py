@@ -57,8 +57,11 @@ class Lookup:
         self.keys = [on] if isinstance(on, str) else list(on)
         self.load = load
         row_bytes = sum(_bytes_of(F.col(part.name), part.dataType) for part in table.schema)
-        self.table, size = measured(table, rows=F.count("*"), bytes=F.sum(row_bytes))
-        self.rows = size["rows"]
+        self.table, size = measured(
+            table, rows=F.count("*"), bytes=F.sum(row_bytes), load=F.max(load or F.lit(0))
+        )
+        self.rows: int = size["rows"]
+        self.heaviest_load: int = size["load"] or 0
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.fits_in_memory = (size["bytes"] or 0) <= int(limit)
 
@@ -158,11 +161,13 @@ def aggregate_matches(
         party = [F.col(apart).alias(f"{side}_party")] if apart else []
         return frame.groupBy(on, block, *party).agg(F.collect_list(F.struct(*payload)).alias(side))
 
-    left_packs, right_packs = packs(left, ids[0], "_a"), packs(right, ids[1], "_b")
+    sides = [(left, ids[0], "_a"), (right, ids[1], "_b")]
     if blocks <= PACKS_PER_GRID_CELL:
-        met = left_packs.join(right_packs.hint("merge"), on)
+        # All packs of a key fit in one task, so one shuffle serves both to pack and to join.
+        first, second = (packs(frame.repartition(tasks, on), *names) for frame, *names in sides)
+        met = first.join(second.hint("merge"), on)
     else:
-        met = grid_join(checkpoint(left_packs), checkpoint(right_packs), [on], PACKS_PER_GRID_CELL)
+        met = grid_join(*(checkpoint(packs(*side)) for side in sides), [on], PACKS_PER_GRID_CELL)
     if apart:
         met = met.where(F.coalesce(F.col("_a_party") != F.col("_b_party"), F.lit(True)))
     if unordered:

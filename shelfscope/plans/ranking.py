@@ -28,8 +28,9 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int)
 
 
 def first_per_group(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """The first row of each group."""
-    return top_per_group(frame, group, order, 1).select(frame.columns)
+    """The first row of each group, also trimmed before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def running_totals(frame: DataFrame, order: Order, **amounts: Column) -> DataFrame:

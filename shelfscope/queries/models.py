@@ -1,58 +1,51 @@
 """Models trained on the corpus, stored, and applied to it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.models import cataloguing, clusters, embeddings, latent, topics
+from shelfscope.jobs import models
 from shelfscope.plans.scratch import scratch_path
-from shelfscope.queries.similarity import hashed_model
 from shelfscope.sources.library import Library
-from shelfscope.sources.sinks import write_parquet
+
+
+def _run(job: Callable[..., DataFrame], library: Library, *inputs: str) -> DataFrame:
+    output = scratch_path(library.spark, "model")
+    return job(library.spark, library.path("corpus"), output, library.stop_words(), *inputs)
 
 
 def book_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The books in ten clusters of similar vocabulary, with each one's distance to its centre."""
-    return clusters.cluster_books(hashed_model(spark, folder), scratch_path(spark, "centres"))
+    return _run(models.train_clusters, Library(spark, folder))
 
 
 def latent_book_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every book's coordinates in ten latent dimensions, for maps and compact comparison."""
-    model = hashed_model(spark, folder)
-    projection = latent.fit_projection(model)
-    projection.save(spark, scratch_path(spark, "projection"))
-    return latent.project(projection, model.counts)
+    return _run(models.train_latent, Library(spark, folder))
 
 
 def book_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Every book's mixture of topics, each topic described by its main terms."""
-    library = Library(spark, folder)
-    return topics.learn_topics(library.books(), library.stop_words())[1]
+    return _run(models.train_topics, Library(spark, folder))
 
 
 def word_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each frequent word's five nearest words by learned word vectors, to widen searches."""
-    library = Library(spark, folder)
-    learned = embeddings.word_vectors(library.books(), library.stop_words())
-    return embeddings.nearest_words(write_parquet(learned, scratch_path(spark, "word_vectors")))
+    return _run(models.train_word_vectors, Library(spark, folder))
 
 
 def subject_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """A proposed subject for every book, learned from the catalogued ones."""
     library = Library(spark, folder)
-    subjects, output = library.table("book_subjects"), scratch_path(spark, "subjects")
-    return cataloguing.classify_subjects(
-        library.books(), subjects, library.stop_words(), output
-    ).predictions
+    return _run(models.train_subjects, library, library.path("book_subjects"))
 
 
 def author_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """A proposed author for the books that name none, and for the held-out ones."""
-    output = scratch_path(spark, "authors")
-    return cataloguing.attribute_authors(Library(spark, folder).books(), output).predictions
+    corpus = Library(spark, folder).path("corpus")
+    return models.train_authors(spark, corpus, scratch_path(spark, "model"))
 
 
 def release_year_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """An estimated release year for the books that have none, and for the held-out ones."""
-    library = Library(spark, folder)
-    return cataloguing.estimate_release_years(
-        library.books(), library.stop_words(), scratch_path(spark, "years")
-    ).predictions
+    return _run(models.train_years, Library(spark, folder))

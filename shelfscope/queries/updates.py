@@ -1,5 +1,7 @@
 """Stored tables built from the corpus and then brought up to date with the book updates."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs import refresh
@@ -7,44 +9,31 @@ from shelfscope.plans.scratch import scratch_path
 from shelfscope.sources.library import Library
 
 
+def _run(job: Callable[..., DataFrame], library: Library) -> DataFrame:
+    output = scratch_path(library.spark, "store")
+    return job(library.spark, library.path("corpus"), library.path("book_updates"), output)
+
+
 def corpus_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the corpus after new, corrected and withdrawn books are merged in."""
-    library = Library(spark, folder)
-    stored = refresh.StoredCorpus(spark, scratch_path(spark, "corpus"))
-    stored.build(library.table("corpus"))
-    stored.apply(library.table("book_updates"))
-    return stored.books()
+    return _run(refresh.update_corpus, Library(spark, folder))
 
 
 def word_count_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored word counts before and after the updates, side by side."""
-    library = Library(spark, folder)
-    stored = refresh.StoredWordCounts(spark, scratch_path(spark, "counts"))
-    stored.build(library.books())
-    before = stored.counts().toDF("word", "old_count")
-    stored.apply(library.table("corpus"), library.table("book_updates"))
-    return before.join(stored.counts().toDF("word", "new_count"), "word", "full").fillna(0)
+    return _run(refresh.update_word_counts, Library(spark, folder))
 
 
 def inverted_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the stored inverted index that the updates changed."""
-    library = Library(spark, folder)
-    stored = refresh.StoredIndex(spark, scratch_path(spark, "index"))
-    stored.build(library.books())
-    return stored.apply(library.table("corpus"), library.table("book_updates"))
+    return _run(refresh.update_index, Library(spark, folder))
 
 
 def influence_edge_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The edges that the stored author network gained and lost through the updates."""
-    library = Library(spark, folder)
-    stored = refresh.StoredNetwork(spark, scratch_path(spark, "network"))
-    stored.build(library.table("corpus"))
-    return stored.apply(library.table("book_updates"))
+    return _run(refresh.update_network, Library(spark, folder))
 
 
 def metadata_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of each book's title, author and year."""
-    library = Library(spark, folder)
-    return refresh.store_metadata_history(
-        library.table("corpus"), library.table("book_updates"), scratch_path(spark, "history")
-    )
+    return _run(refresh.store_metadata_history, Library(spark, folder))

@@ -8,7 +8,7 @@ overwritten or deleted. A store has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +22,9 @@ MAX_PARTS = 16
 
 
 class Store:
-    """The tables in the folder ``path``; ``keys`` names the key columns of each."""
+    """The tables in the folder ``path``. A writer names the key columns of each in ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, Sequence[str]]):
+    def __init__(self, spark: SparkSession, path: str, **keys: Sequence[str]):
         self.spark = spark
         self.path = path
         self.keys = keys
@@ -61,7 +61,7 @@ class Store:
         """
         if not self.has(table):
             raise FileNotFoundError(f"the store at {self.path} has no table {table} yet")
-        return self._merged(table, self._manifest["tables"][table])
+        return self._merged(self._manifest["tables"][table])
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator["Commit"]:
@@ -82,11 +82,11 @@ class Store:
         paths = [filesystem.child(self.path, part) for part in parts]
         return self.spark.read.schema(schema.add("_version", "integer")).parquet(*paths)
 
-    def _merged(self, table: str, entry: dict) -> DataFrame:
+    def _merged(self, entry: dict) -> DataFrame:
         first, *later = entry["parts"]
         rows = self._scan(entry, [first])
         if later:
-            key = self.keys[table]
+            key = entry["key"]
             changes = self._scan(entry, later)
             replaced = [rows[name].eqNullSafe(changes[name]) for name in key]
             newest = first_per_group(changes, key, [F.desc("_version")])
@@ -103,7 +103,7 @@ class Store:
         """Fold a table that has many parts into one, so that reading it stays cheap."""
         if len(entry["parts"]) <= MAX_PARTS:
             return entry
-        rows = self._merged(table, entry).sortWithinPartitions(*self.keys[table])
+        rows = self._merged(entry).sortWithinPartitions(*entry["key"])
         return {**entry, "parts": [self._write_part(table, rows, F.lit(False))]}
 
 
@@ -122,10 +122,11 @@ class Commit:
         """
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         part = self._store._write_part(table, rows, deleted)
-        entry = self.tables.get(table, {"schema": rows.schema.jsonValue(), "parts": []})
+        new = {"schema": rows.schema.jsonValue(), "key": list(self._store.keys[table]), "parts": []}
+        entry = self.tables.get(table, new)
         self.tables[table] = {**entry, "parts": [*entry["parts"], part]}
         return self._store._scan(entry, [part]).drop("_deleted", "_version")
 
     def read(self, table: str) -> DataFrame:
         """The rows that a table will have once this commit is through."""
-        return self._store._merged(table, self.tables[table])
+        return self._store._merged(self.tables[table])

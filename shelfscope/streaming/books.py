@@ -46,8 +46,8 @@ class CatalogStream:
     _GROUP = ["language", "year"]
 
     def __init__(self, spark: SparkSession, path: str):
-        keys = {"metadata": ["file_name"], "revisions": ["file_name"], "counts": self._GROUP}
-        self.store = Store(spark, path, keys)
+        book = ["file_name"]
+        self.store = Store(spark, path, metadata=book, revisions=book, counts=self._GROUP)
 
     @staticmethod
     def _described(revisions: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ class SimilarityStream:
     """Each arriving text's cosine with one corpus book, under weights fitted once on the corpus."""
 
     def __init__(self, spark: SparkSession, path: str, stop_words: Iterable[str]):
-        self.model = Store(spark, child(path, "model"), {"idf": ["feature"], "target": ["file_name"]})
+        self.model = Store(spark, child(path, "model"), idf=["feature"], target=["file_name"])
         self.scores = child(path, "scores")
         self.stop_words = list(stop_words)
 
@@ -131,7 +131,7 @@ class SearchAlertStream:
     _ALERT = ["search_id", "file_name"]
 
     def __init__(self, spark: SparkSession, path: str, searches: DataFrame):
-        self.store = Store(spark, path, {"alerts": self._ALERT})
+        self.store = Store(spark, path, alerts=self._ALERT)
         self._matcher = KeywordMatcher(searches)
 
     def start(self, source: str, pacing: Pacing = Pacing()) -> StreamingQuery:

@@ -26,7 +26,7 @@ class WordCountStream:
     """Running counts of normalized words, with each line counted once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, {"counts": ["word"]})
+        self.store = Store(spark, path, counts=["word"])
 
     def start(self, source: str, pacing: Pacing = Pacing()) -> StreamingQuery:
         """Follow the lines arriving at ``source``."""
@@ -45,7 +45,7 @@ class DailyTopTermsStream:
     """The ``k`` most frequent terms of each UTC day, corrected when late lines arrive."""
 
     def __init__(self, spark: SparkSession, path: str, stop_words: Iterable[str], k: int = 10):
-        self.store = Store(spark, path, {"top_terms": ["day", "rank"]})
+        self.store = Store(spark, path, top_terms=["day", "rank"])
         self.stop_words = list(stop_words)
         self.k = k
 
@@ -84,7 +84,7 @@ class FileProgressStream:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, {"masks": ["file_name", "start"], "files": ["file_name"]})
+        self.store = Store(spark, path, masks=["file_name", "start"], files=["file_name"])
 
     def start(self, source: str, pacing: Pacing = Pacing()) -> StreamingQuery:
         """Follow the lines arriving at ``source``."""

@@ -18,7 +18,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 _PLAIN_WORDS = [a + b for a in ("bra", "cle", "dro", "fli", "gu", "ha") for b in ("n", "st", "ndel", "x")]
-_ODD_WORDS = ["The", "the", "it", "Don't,", "re-enter", "café", "42", "K", "İs", "a\vb", "x y"]
+_ODD_WORDS = ["The", "the", "it", "Don't,", "re-enter", "café", "42", "K", "İs", "a\vb", "x\u00a0y"]
 _SEPARATORS = [" "] * 8 + ["\n", "  ", "\t", "\f", "\r\n", ", "]
 _AUTHORS = ["Ann", "ann", "Ann ", "A  NN", "Émile", "émile", "\U0001d49c", "ｚ", 'Bo "B", Jr.']
 _YEARS = [1900, 1905, 1915, 1926, 1990, 1990, 1995, 2000, 2001, 2011, 2012, 2050]
@@ -34,7 +34,7 @@ _ODD_TEXTS = [
     "Release date: May 1, 2001\nAuthor: Di",
     "Author: Ed \r\nRelease Date:\r\nJune 1999\r\nbody",
     "Original Title: Old\nTitle: New\nRelease Date: [EBook #2001]\nbody",
-    "Author: A B\nRelease Date: soon\nRelease Date: 0007\nLanguage: \n",
+    "Author: A\u2028B\nRelease Date: soon\nRelease Date: 0007\nLanguage: \n",
     "Author: the\n",
     "Language: language\nCharacter set encoding:\vUTF-8\n",
 ]
@@ -60,7 +60,7 @@ def _prose(rng, length):
 
 
 def _book(rng):
-    author = rng.choice(_AUTHORS + [f"Writer {letter}" for letter in "BCDEFGHJKLMNOPQ"])
+    author = rng.choice(_AUTHORS + [f"Writer {letter}" for letter in "BCDEFGHJ\u212aLMNOPQ"])
     language = rng.choice(["English", "English", "english", "English ", 'French, "Old"', "#\\"])
     header = [
         f"Title: {rng.choice(_PLAIN_WORDS[:4])}",

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfscope.cli import named_queries
 from tests.comparing import assert_same_table, run_statement, stated_queries
 from tests.libraries import awkward_tables, write_library
 
@@ -37,3 +38,8 @@ def test_sample_library(spark, sample_libraries, query, statement):
 @each_query
 def test_empty_library(spark, empty, query, statement):
     assert_same_table(query(spark, empty), run_statement(statement, empty))
+
+
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - STATED.keys()))
+def test_queries_without_a_statement_find_nothing_in_an_empty_library(spark, empty, name):
+    assert named_queries()[name](spark, empty).collect() == []
