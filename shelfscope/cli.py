@@ -140,6 +140,7 @@ def _stream_alerts(spark, searches, source, store, interval=None) -> None:
 
 COMMANDS = {
     "word-count": text.count_words,
+    "audit-folder": reports.audit_folder,
     "load-books": reports.load_books,
     "metadata": reports.report_metadata,
     "similarity": reports.report_similarity,
@@ -202,7 +203,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, run in COMMANDS.items():
         description = inspect.getdoc(run).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.split("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(run).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument(

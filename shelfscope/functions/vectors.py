@@ -18,6 +18,11 @@ def values(vector: Column | str) -> Column:
     return F.unwrap_udt(vector)["values"]
 
 
+def as_arrays(vector: Column | str) -> list[Column]:
+    """An MLlib vector as the two plain arrays ``features`` and ``weights``."""
+    return [indices(vector).alias("features"), values(vector).alias("weights")]
+
+
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -68,7 +68,8 @@ def train_clusters(
     spark: SparkSession, corpus: str, output: str, stop_words: Iterable[str], k: int = 10
 ) -> DataFrame:
     """Group the books into ``k`` clusters of similar vocabulary."""
-    centres, members = clusters.cluster_books(HashedTfIdf(stored_books(spark, corpus), stop_words), k)
+    weights = HashedTfIdf(stored_books(spark, corpus), stop_words)
+    centres, members = clusters.cluster_books(weights, k)
     centres.save(spark, _model_path(output))
     return _store(members, output)
 
@@ -114,6 +115,9 @@ def apply_model(
         axes = Axes.load(spark, path)
         place = clusters.assign if kind == "clusters" else latent.project
         return place(axes, count_features(books, stop_words, len(axes.idf)))
-    terms = cataloguing.unsigned_terms() if kind == "authors" else distinct_terms("text", stop_words)
+    if kind == "authors":
+        terms = cataloguing.unsigned_terms()
+    else:
+        terms = distinct_terms("text", stop_words)
     described = books.withColumn("author", headers.field("author")).select("file_name", terms)
     return CentroidClassifier.load(spark, path).predict(described)

@@ -7,17 +7,22 @@ its ``summary`` last.
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.jobs.text import stored_books
-from shelfscope.operators import hashed, metadata, summaries
+from shelfscope.operators import files, hashed, metadata, summaries
 from shelfscope.operators.network import edges
-from shelfscope.operators.network.cohorts import WINDOW_YEARS, CohortGraph, author_years
-from shelfscope.plans.scratch import checkpoint, measured
+from shelfscope.operators.network.cohorts import (
+    WINDOW_YEARS,
+    CohortGraph,
+    author_years,
+    checked_window,
+)
+from shelfscope.plans.scratch import measured
 from shelfscope.sources import sinks
 from shelfscope.sources.filesystem import child, finished_at
-from shelfscope.sources.folder import read_books
+from shelfscope.sources.folder import read_books, read_every_file
 from shelfscope.sources.library import read_corpus
 
 log = logging.getLogger(__name__)
@@ -37,10 +42,20 @@ OUTPUTS = {
 }
 
 
+def audit_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Store, for every file of a folder, whether the loader takes it and what its bytes are."""
+    audit = sinks.write_parquet(files.folder_audit(read_every_file(spark, folder)), output)
+    for row in sorted(audit.groupBy("status", "actual_encoding").count().collect()):
+        log.info("%s, %s: %d", *row)
+    return audit
+
+
 def load_books(spark: SparkSession, folder: str, corpus: str) -> int:
     """Overwrite the corpus with the ``.txt`` books of a folder, and return their number."""
     _, figures = measured(
-        read_books(spark, folder), lambda books: sinks.write_parquet(books, corpus), books=F.count("*")
+        read_books(spark, folder),
+        lambda books: sinks.write_parquet(books, corpus),
+        books=F.count("*"),
     )
     log.info("Loaded %d books into %s", figures["books"], corpus)
     return figures["books"]
@@ -103,7 +118,7 @@ def report_similarity(
         f"Target: {name or 'none'}",
         f"Features: {num_features}",
         "",
-        *(f"{row.rank}. {row.file_name}: {row.similarity:.4f}" for row in sorted(nearest.collect())),
+        *(f"{rank}. {book}: {score:.4f}" for rank, book, score, *_ in sorted(nearest.collect())),
     ]
     _publish_summary(spark, report, output)
     return nearest
@@ -113,9 +128,10 @@ def report_network(
     spark: SparkSession, corpus: str, output: str, window: int = WINDOW_YEARS
 ) -> DataFrame:
     """Store the author network's edges, degrees and summary; return the degrees."""
-    dated = checkpoint(author_years(read_corpus(spark, corpus)))
+    window = checked_window(window)
+    books = read_corpus(spark, corpus)
+    dated = sinks.write_parquet(author_years(books), child(output, "dated_books"))
     graph = CohortGraph.of(dated, window)
-    sinks.write_parquet(dated, child(output, "dated_books"))
     sinks.write_parquet(edges.influence_edges(graph), child(output, "edges"))
     metrics = sinks.write_parquet(edges.author_metrics(graph), child(output, "author_metrics"))
     summary = edges.summary(dated, metrics, window).collect()
@@ -153,7 +169,7 @@ def folder_to_reports(
 def key_figures(spark: SparkSession, output: str) -> DataFrame:
     """One row that sums up the stored outputs of :func:`folder_to_reports`."""
 
-    def figure(analysis: str, part: str, aggregate: str):
+    def figure(analysis: str, part: str, aggregate: str) -> Column:
         return spark.read.parquet(child(output, analysis, part)).selectExpr(aggregate).scalar()
 
     nearest = figure("similarity", "neighbours", "min_by(struct(file_name, similarity), rank)")

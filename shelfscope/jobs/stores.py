@@ -35,38 +35,39 @@ class StoredCorpus:
     """A copy of the corpus that takes updates and new folders without being rewritten."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, books=BOOK, unnamed_updates=["update_id"])
+        self.store = Store(spark, path, books=BOOK, revisions=BOOK, unnamed_updates=["update_id"])
 
     def build(self, corpus: DataFrame) -> None:
         """Copy the corpus in, unless the store has one already."""
         if not self.store.has("books"):
             with self.store.commit() as commit:
-                commit.upsert("books", as_revisions(corpus))
+                commit.upsert("books", as_revisions(corpus).drop("revised_at"))
 
     def books(self) -> DataFrame:
-        """``(file_name, text, update_id)``; the id is null for a book that no update touched."""
-        return self.store.read("books").dropna(subset="text").drop("revised_at")
+        """``(file_name, text, update_id)``; the id is null unless the text came in an update."""
+        return self.store.read("books")
 
     def apply(self, updates: DataFrame) -> None:
         """Merge updates in. Those without a file name are set aside in ``unnamed_updates``."""
-        effective = supersede(latest_updates(updates), self.store.read("books"))
+        effective = latest_updates(updates)
+        if self.store.has("revisions"):
+            effective = supersede(effective, self.store.read("revisions")).drop("previous")
         with self.store.commit() as commit:
-            commit.upsert("books", effective.drop("previous"))
+            written = commit.upsert("books", effective, delete_where=F.col("text").isNull())
+            commit.upsert("revisions", written.drop("text"))
             commit.upsert("unnamed_updates", updates.where(F.col("file_name").isNull()).distinct())
 
     def sync(self, folder: str) -> DataFrame:
         """Add a folder's new books and replace its changed ones; nothing is removed.
 
         Returns all books afterwards as ``(file_name, text, status)``: ``added``, ``changed``,
-        ``unchanged``, or ``kept`` if not in the folder. A replaced book keeps its revision, so
-        updates that were outdated before stay so.
+        ``unchanged``, or ``kept`` if not in the folder.
         """
         loaded = spool(read_books(self.store.spark, folder))
         changes = Lookup(folder_changes(loaded, self.books()), "file_name")
-        new = changes.join(loaded).where(F.col("status") != "unchanged").drop("status")
-        revisions = self.store.read("books").drop("text")
+        new = changes.join(loaded).where(F.col("status") != "unchanged")
         with self.store.commit() as commit:
-            commit.upsert("books", new.join(revisions, "file_name", "left"))
+            commit.upsert("books", as_revisions(new))
         return changes.join(self.books().drop("update_id"), "left").fillna("kept", "status")
 
 
@@ -94,7 +95,7 @@ class _TextFollower:
     def _versions(effective: DataFrame) -> DataFrame:
         """``(file_name, version, text)`` with the ``old`` and ``new`` text of each changed book."""
         changed = effective.where(~F.col("text").eqNullSafe(F.col("old_text")))
-        both = changed.select("file_name", F.col("old_text").alias("old"), F.col("text").alias("new"))
+        both = changed.select("file_name", "old_text", "text").toDF("file_name", "old", "new")
         return both.unpivot("file_name", ["old", "new"], "version", "text")
 
 

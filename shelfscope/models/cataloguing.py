@@ -51,16 +51,18 @@ def classify_subjects(
     books: DataFrame, subjects: DataFrame, stop_words: Iterable[str], path: str
 ) -> Proposals:
     """Predict ``(file_name, held_out, predicted_subject)`` for all books from those catalogued."""
-    known = subjects.dropna().groupBy("file_name").agg(F.collect_set("subject").alias("subjects"))
+    known = subjects.select("file_name", F.col("subject").alias("label")).dropna().distinct()
     described = spool(books.select("file_name", held_out(), distinct_terms("text", stop_words)))
-    training = described.where(~F.col("held_out")).join(known, "file_name")
-    examples = training.select(F.explode("subjects").alias("label"), "terms")
+    examples = described.where(~F.col("held_out")).join(known, "file_name")
     model = CentroidClassifier.train(examples, path)
-    accuracy = _accuracy(F.array_contains("subjects", F.col("predicted_subject")))
-    return Proposals(
-        model.predict(described).withColumnRenamed("label", "predicted_subject"),
-        lambda predictions: _rating(predictions.join(known, "file_name"), accuracy),
-    )
+
+    def evaluate(predictions: DataFrame) -> DataFrame:
+        is_right = F.bool_or(F.col("label") == F.col("predicted_subject")).alias("is_right")
+        tested = predictions.join(known, "file_name").groupBy("file_name", "held_out").agg(is_right)
+        return _rating(tested, _accuracy(F.col("is_right")))
+
+    predicted = model.predict(described)
+    return Proposals(predicted.withColumnRenamed("label", "predicted_subject"), evaluate)
 
 
 def attribute_authors(books: DataFrame, path: str, min_books: int = 5) -> Proposals:

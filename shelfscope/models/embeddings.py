@@ -5,18 +5,21 @@ training it is a plain aggregation, so it spreads over any number of tasks with
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import text
+from shelfscope.kernels.projection import change_basis
 from shelfscope.models.latent import singular_directions
 from shelfscope.operators.neighbours import nearest_vectors
+from shelfscope.operators.tfidf import unit_weights
+from shelfscope.plans.joins import Lookup
 from shelfscope.plans.ranking import top_overall
-from shelfscope.plans.scratch import checkpoint, measured, spool
+from shelfscope.plans.scratch import measured, spool
 
 CONTEXT_WORDS = 1500
 
@@ -25,7 +28,7 @@ _CONTEXT_SMOOTHING = 0.75
 
 
 def _surroundings(sequences: DataFrame, reach: int) -> DataFrame:
-    """``(term, nearby)`` for every place in ``terms``; ``nearby`` has nulls beyond a book's ends."""
+    """``(term, nearby)`` for every place in ``terms``, with nulls beyond a book's ends."""
     padding = F.array_repeat(F.lit(None).cast("string"), reach)
     padded = sequences.select(F.concat(padding, "terms", padding).alias("padded"))
     length = F.size("padded") - 2 * reach
@@ -37,54 +40,32 @@ def _surroundings(sequences: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _context_profiles(
-    sequences: DataFrame, reach: int, min_count: int, min_share: float
-) -> DataFrame:
-    """``(word, profile)``: each frequent word's positive PMI with every context, at length 1."""
-    counts, figures = measured(
-        sequences.select(F.explode("terms").alias("term")).groupBy("term").count(),
-        total=F.sum("count"),
-    )
-    # At most 1 / min_share words pass, and the contexts are a fixed number of them.
-    frequent = counts.where(F.col("count") >= max(min_count, min_share * (figures["total"] or 0)))
-    top = checkpoint(top_overall(frequent, [F.desc("count"), "term"], CONTEXT_WORDS))
+def _context_profiles(sequences: DataFrame, reach: int, min_count: float) -> DataFrame:
+    """``(id, features, weights)``: each frequent word's positive PMI with the context words."""
+    counts = sequences.select(F.explode("terms").alias("word")).groupBy("word").count()
+    frequent = Lookup(counts.where(F.col("count") >= min_count), "word", load="count")
     smoothed = F.pow("count", _CONTEXT_SMOOTHING)
-    contexts = top.select("term", "rank", (smoothed / top.agg(F.sum(smoothed)).scalar()).alias("chance"))
-
-    seen = F.col("seen")
-    pmi = F.transform(
-        seen, lambda e: F.greatest(F.log(e["count"] / F.col("total") / e["chance"]), F.lit(0.0))
+    contexts = top_overall(frequent.table, [F.desc("count"), "word"], CONTEXT_WORDS).select(
+        F.col("word").alias("term"),
+        (F.col("rank") - 1).alias("feature"),
+        (smoothed / F.sum(smoothed).over(Window.partitionBy())).alias("chance"),
     )
-    return (
-        _surroundings(sequences, reach)
-        .join(F.broadcast(contexts.select("term", "rank")), "term")
-        .select("rank", F.explode("nearby").alias("word"))
-        .join(F.broadcast(frequent.select(F.col("term").alias("word"))), "word", "left_semi")
-        .groupBy("word", "rank")
+    meetings = (
+        Lookup(contexts, "term")
+        .join(_surroundings(sequences, reach))
+        .select("feature", "chance", F.explode("nearby").alias("word"))
+        .groupBy("word", "feature", "chance")
         .count()
-        .join(F.broadcast(contexts.select("rank", "chance")), "rank")
-        .groupBy("word")
-        .agg(
-            F.collect_list(F.struct("rank", "count", "chance")).alias("seen"),
-            F.sum("count").alias("total"),
-        )
-        .select("word", _dense_unit(seen["rank"], pmi).alias("profile"))
     )
-
-
-def _dense_unit(ranks: Column, weights: Column) -> Column:
-    """Sparse entries, numbered from 1, as a dense array of Euclidean length 1."""
-    width = CONTEXT_WORDS
-
-    @F.pandas_udf("array<double>")
-    def spread_out(places: pd.Series, values: pd.Series) -> pd.Series:
-        matrix = np.zeros((len(places), width))
-        rows = np.repeat(np.arange(len(places)), places.str.len())
-        matrix[rows, np.concatenate(places.to_numpy()) - 1] = np.concatenate(values.to_numpy())
-        lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-        return pd.Series(list(matrix / np.where(lengths > 0, lengths, 1)))
-
-    return spread_out(ranks, weights)
+    # A word has at most one row per context word.
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    pmi = frequent.join(meetings, "left_semi").withColumn("weight", F.log(share / F.col("chance")))
+    entries = F.collect_list(F.struct("feature", "weight"))
+    return (
+        unit_weights(pmi, "word")
+        .groupBy(F.col("word").alias("id"))
+        .agg(entries["feature"].alias("features"), entries["weight"].alias("weights"))
+    )
 
 
 def word_vectors(
@@ -96,19 +77,22 @@ def word_vectors(
     min_share: float = 2e-5,
 ) -> DataFrame:
     """``(word, features)`` for the terms with ``min_count`` uses and ``min_share`` of all uses."""
-    sequences = spool(books.select(text.terms("text", stop_words).alias("terms")))
-    profiles = spool(_context_profiles(sequences, reach, min_count, min_share))
-    values, directions = singular_directions(
-        profiles.select(array_to_vector("profile").alias("features")), CONTEXT_WORDS, dimensions
+    sequences, corpus = measured(
+        books.select(text.terms("text", stop_words).alias("terms")),
+        spool,
+        uses=F.sum(F.size("terms")),
+    )
+    least_uses = max(min_count, min_share * (corpus["uses"] or 0))
+    profiles, found = measured(
+        _context_profiles(sequences, reach, least_uses), spool, words=F.count("*")
     )
-    # Weighing each direction by the root of its singular value, not the value, finds better matches.
+    values, directions = singular_directions(profiles, found["words"], CONTEXT_WORDS, dimensions)
+    # Each direction is weighted by the root of its singular value, which finds better matches.
     basis = directions.T / np.sqrt(np.where(values > 0, values, 1))
-
-    @F.pandas_udf("array<double>")
-    def reduced(profile: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(profile.to_numpy()) @ basis))
-
-    return profiles.select("word", array_to_vector(reduced("profile")).alias("features"))
+    reduced = profiles.mapInArrow(
+        partial(change_basis, basis=basis), "id string, coordinates array<double>"
+    )
+    return reduced.select("id", array_to_vector("coordinates")).toDF("word", "features")
 
 
 def nearest_words(stored_vectors: DataFrame, k: int = 5) -> DataFrame:

@@ -1,29 +1,53 @@
 """Latent semantic analysis: the books' coordinates along the main directions of the corpus."""
 
+from functools import partial
+
 import numpy as np
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions import vectors
+from shelfscope.kernels.projection import gram_strips, sum_strips
 from shelfscope.models.axes import Axes
 from shelfscope.operators import hashed
+from shelfscope.plans.layout import task_count
+
+VECTORS_PER_TASK = 4096
+SUMMED_ROWS_PER_TASK = 1024
 
 # Eigenvalues below this share of the largest are floating-point noise beyond the matrix's rank.
 _NOISE = 1e-12
 
 
-def singular_directions(rows: DataFrame, width: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` largest singular values of the matrix of ``features``, and their right vectors.
+def _gram_matrix(rows: DataFrame, height: int, width: int) -> np.ndarray:
+    """``XᵀX`` of the sparse rows. Each task sums a share, and strips of these are added up."""
+    tasks = min(task_count(rows.sparkSession), height // VECTORS_PER_TASK + 1)
+    strip_height = max(SUMMED_ROWS_PER_TASK // tasks, 1)
+    schema = "start long, sums array<double>"
+    strips = (
+        rows.select("features", "weights")
+        .coalesce(tasks)
+        .mapInArrow(partial(gram_strips, width=width, strip_height=strip_height), schema)
+        .groupBy("start")
+        .applyInArrow(sum_strips, schema)
+        .toArrow()
+    )
+    return np.concatenate(strips.sort_by("start")["sums"].to_numpy()).reshape(width, width)
+
+
+def singular_directions(
+    rows: DataFrame, height: int, width: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest singular values of a matrix, and their right vectors.
 
-    One distributed pass sums the ``width`` by ``width`` Gram matrix, whose size is independent of
-    the number of rows, and its eigenvectors are the answer. Beyond the rank, both are zero.
+    The matrix has ``height`` sparse rows ``(features, weights)``. One distributed pass sums its
+    Gram matrix, whose size depends only on ``width``, and the eigenvectors of that are the answer.
+    Beyond the rank, values and vectors are zero.
     """
     values, directions = np.zeros(k), np.zeros((k, width))
-    if rows.isEmpty():
+    if not height:
         return values, directions
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows.select("features")), numCols=width)
-    squares, eigenvectors = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
+    squares, eigenvectors = np.linalg.eigh(_gram_matrix(rows, height, width))
     rank = min(k, int((squares > _NOISE * squares[-1]).sum()))
     values[:rank] = np.sqrt(squares[::-1][:rank])
     directions[:rank] = eigenvectors.T[::-1][:rank]
@@ -34,8 +58,9 @@ def singular_directions(rows: DataFrame, width: int, k: int) -> tuple[np.ndarray
 
 def fit_projection(model: hashed.HashedTfIdf, dimensions: int = 10) -> Axes:
     """The leading right singular vectors of the corpus's unit vectors, which are not centred."""
-    unit = hashed.unit_length(model.vectors())
-    return Axes(model.idf, singular_directions(unit, model.num_features, dimensions)[1])
+    rows = hashed.unit_length(model.vectors()).select(*vectors.as_arrays("features"))
+    _, directions = singular_directions(rows, model.total_books, model.num_features, dimensions)
+    return Axes(model.idf, directions)
 
 
 def project(projection: Axes, counts: DataFrame) -> DataFrame:

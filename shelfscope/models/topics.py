@@ -15,7 +15,7 @@ from shelfscope.functions import text, vectors
 from shelfscope.plans.scratch import measured, spool
 
 VOCABULARY_SIZE = 8192
-BOOKS_PER_BATCH = 1024
+MIN_BOOKS_PER_BATCH = 512
 
 # Terms in a larger share of the books are notices and header labels, not subject matter.
 MAX_BOOK_SHARE = 0.4
@@ -68,7 +68,7 @@ class TopicModel:
 
 
 def learn_topics(
-    books: DataFrame, stop_words: Iterable[str], topics: int = 16, batches: int = 20, seed: int = 7
+    books: DataFrame, stop_words: Iterable[str], topics: int = 16, batches: int = 16, seed: int = 7
 ) -> tuple[TopicModel | None, DataFrame]:
     """The model, and its :meth:`~TopicModel.mixtures` of the books. Without any term, neither.
 
@@ -94,7 +94,7 @@ def learn_topics(
     learner = LDA(
         k=topics,
         maxIter=batches,
-        subsamplingRate=min(1.0, BOOKS_PER_BATCH / figures["books"]),
+        subsamplingRate=min(max(1 / batches, MIN_BOOKS_PER_BATCH / figures["books"]), 1.0),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,

@@ -26,7 +26,7 @@ def _shared_entries() -> Column:
 
 
 def _postings(vectors: DataFrame, end: str, entries: Column) -> DataFrame:
-    return vectors.select(F.col("id").alias(end), F.inline(entries).alias(f"{end}_weight", "feature"))
+    return vectors.select("id", F.inline(entries)).toDF(end, f"{end}_weight", "feature")
 
 
 def _best(products: DataFrame, k: int) -> DataFrame:
@@ -96,4 +96,4 @@ def approximate_nearest_books(editions: Editions, k: int = 5, quality: float = 0
     )
     options = Lookup(offers, "id").join(editions.books)
     others = options.where(F.col("file_name") != F.col("neighbour"))
-    return top_per_group(others.select("file_name", "neighbour", "similarity"), ["file_name"], order, k)
+    return top_per_group(others.drop("id", "copies"), ["file_name"], order, k)

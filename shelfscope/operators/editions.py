@@ -9,10 +9,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions import kernels
+from shelfscope.kernels.cosines import score_pairs
 from shelfscope.operators.tfidf import inverse_document_frequency, term_bags
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.layout import task_count
+from shelfscope.plans.layout import block_count, task_count
 from shelfscope.plans.scratch import measured, spool
 
 VECTORS_PER_BLOCK = 1024
@@ -71,8 +71,8 @@ class Editions:
         family of editions does not ship two vectors per pair.
         """
         pairs, figures = measured(pairs.select("a", "b"), spool, pairs=F.count("*"))
-        tasks = task_count(pairs.sparkSession)
-        blocks = max(math.ceil(self.vector_count / VECTORS_PER_BLOCK), math.isqrt(4 * tasks))
+        blocks = block_count(pairs.sparkSession, self.vector_count, VECTORS_PER_BLOCK)
+        tasks = min(task_count(pairs.sparkSession), blocks**2)
         shipments = min(2 * figures["pairs"], blocks * self.vector_count)
         batches = max(math.ceil(shipments / (2 * VECTORS_PER_BLOCK)), 4 * tasks)
 
@@ -88,7 +88,7 @@ class Editions:
             for side in (pairs.withColumn("batch", batch), needed)
         ]
         return sides[0].cogroup(sides[1]).applyInArrow(
-            kernels.score_pairs, "a long, b long, similarity double"
+            score_pairs, "a long, b long, similarity double"
         )
 
 

@@ -6,11 +6,12 @@ number of edges that a link stands for.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions import kernels
+from shelfscope.kernels.adjacency import settle_block
 from shelfscope.operators.network.cohorts import CohortGraph
+from shelfscope.plans.joins import Lookup
 from shelfscope.plans.scratch import checkpoint, measured, spool
 
 COHORTS_PER_BLOCK = 2048
@@ -46,6 +47,16 @@ def _blocks(graph: CohortGraph) -> DataFrame:
     return checkpoint(ranged.select("cohort", F.spark_partition_id().alias("block")))
 
 
+def _credit_flows(graph: CohortGraph, damping: float) -> DataFrame:
+    """The share of one author's credit per cohort that each of its influencers receives."""
+    links = checkpoint(graph.links())
+    in_degrees = links.groupBy("target").agg(
+        F.sum("fan_in").alias("in_degree"), F.count("*").alias("links")
+    )
+    share = damping * F.col("fan_out") / F.col("in_degree")
+    return _flows(Lookup(in_degrees, "target", load="links").join(links), "target", "source", share)
+
+
 def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(author, score)``: PageRank against the edges, so credit goes to the influencers.
 
@@ -60,13 +71,12 @@ def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-9)
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     blocks = _blocks(graph)
-    in_degree = F.sum("fan_in").over(Window.partitionBy("target"))
-    stays_inside = F.col("block") == F.col("receiver_block")
     flows = checkpoint(
-        _flows(graph.links(), "target", "source", damping * F.col("fan_out") / in_degree)
+        _credit_flows(graph, damping)
         .join(blocks, "cohort")
         .join(blocks.toDF("receiver", "receiver_block"), "receiver")
     )
+    stays_inside = F.col("block") == F.col("receiver_block")
     state = blocks.join(graph.cohorts, "cohort").select(
         "cohort", "block", "size", F.lit(0.0).alias("total"), F.lit(1.0).alias("score")
     )
@@ -74,7 +84,7 @@ def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-9)
     credit = {"total": 1.0, "score": graph.author_count}
     while credit["score"] > tolerance * (1 - damping) * credit["total"]:
         inside = state.groupBy("block").cogroup(flows.where(stays_inside).groupBy("receiver_block"))
-        settled = spool(inside.applyInArrow(kernels.settle_block, _CREDIT))
+        settled = spool(inside.applyInArrow(settle_block, _CREDIT))
         state, credit = measured(
             settled.withColumn("total", F.col("total") + F.col("score"))
             .drop("score")

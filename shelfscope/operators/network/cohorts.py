@@ -158,7 +158,7 @@ class CohortGraph:
 def both_ends(at_source: dict[str, Column], at_target: dict[str, Column]) -> Column:
     """A generator of two rows per link: ``cohort`` and the given columns, for each of its ends."""
     rows = [
-        F.struct(F.col(end).alias("cohort"), *(value.alias(name) for name, value in columns.items()))
+        F.struct(F.col(end).alias("cohort"), *(columns[name].alias(name) for name in at_source))
         for end, columns in (("source", at_source), ("target", at_target))
     ]
     return F.inline(F.array(*rows))

@@ -67,11 +67,12 @@ def edge_changes(before: DataFrame, after: DataFrame, window: int = WINDOW_YEARS
     the two networks it holds, and only the links that differ are unrolled.
     """
     none = F.array().cast("array<int>")
-    old, new = F.coalesce("old", none), F.coalesce("new", none)
+    old = F.coalesce("old", none)
+    new = F.transform(F.coalesce("new", none), lambda year: year + _NEW_CALENDAR)
     members = (
         before.withColumnRenamed("years", "old")
         .join(after.withColumnRenamed("years", "new"), "author", "full")
-        .select("author", F.concat(old, F.transform(new, lambda y: y + _NEW_CALENDAR)).alias("years"))
+        .select("author", F.concat(old, new).alias("years"))
     )
     graph = _in_small_cohorts(CohortGraph(members, window))
     is_new = F.col("year") >= _NEW_CALENDAR
@@ -128,6 +129,16 @@ def distinct_authors(dated: DataFrame) -> DataFrame:
     return dated.select("author").distinct()
 
 
+def out_degree(edges: DataFrame) -> DataFrame:
+    """``(author, out_degree)`` from listed edges, such as stored ones; no row for degree 0."""
+    return edges.groupBy("influencer").count().toDF("author", "out_degree")
+
+
+def in_degree(edges: DataFrame) -> DataFrame:
+    """``(author, in_degree)`` from listed edges, such as stored ones; no row for degree 0."""
+    return edges.groupBy("influenced").count().toDF("author", "in_degree")
+
+
 def _cohort_degrees(graph: CohortGraph) -> DataFrame:
     zero = F.lit(0).cast("long")
     ends = both_ends(
@@ -182,5 +193,5 @@ def degree_distribution(graph: CohortGraph) -> DataFrame:
     )
     summed = running_totals(counts, ["direction", F.desc("degree")], so_far=F.col("authors"))
     # The "out" rows follow the "in" rows, which hold every author once.
-    at_least = F.col("so_far") - F.when(F.col("direction") == "out", graph.author_count).otherwise(0)
+    at_least = F.col("so_far") - graph.author_count * (F.col("direction") == "out").cast("long")
     return summed.select(*counts.columns, (at_least / graph.author_count).alias("share_at_least"))

@@ -188,7 +188,7 @@ def approximate_reach(graph: CohortGraph, max_hops: int = 3) -> DataFrame:
     outlook = graph.cohorts.select(
         "cohort", F.explode(years_after("years", graph.window)).alias("year")
     )
-    # Authors may reach themselves. Adding one of them to every sketch makes that exactly 1 too many.
+    # Authors may reach themselves. With one of them added, every sketch has exactly one too many.
     state = graph.cohorts.groupBy("cohort", "years").agg(
         F.hll_sketch_agg("first_author", REACH_SKETCH_BITS).alias("itself"),
         F.array().cast("array<long>").alias("reaches"),

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions import kernels
 from shelfscope.functions.vectors import ratio_or_zero
+from shelfscope.kernels import adjacency
 from shelfscope.operators.network.cohorts import CohortGraph
 from shelfscope.plans.joins import Lookup
 from shelfscope.plans.layout import task_count
@@ -23,7 +23,7 @@ def _closed_walks(entries: DataFrame, side: int) -> DataFrame:
     """``(block, slot, walks)``: the walks of three links from an author back to their cohort."""
     tiles = checkpoint(
         entries.groupBy("row_block", "column_block").applyInArrow(
-            lambda tile: kernels.pack_tile(tile, side),
+            lambda tile: adjacency.pack_tile(tile, side),
             "row_block int, column_block int, tile struct<bits binary, sizes array<double>>",
         )
     )
@@ -33,7 +33,7 @@ def _closed_walks(entries: DataFrame, side: int) -> DataFrame:
         .join(tiles.toDF("via", "far", "second_leg").hint("merge"), "via")
         .repartition(tasks, "block", "far")
         .join(tiles.toDF("block", "far", "direct").hint("merge"), ["block", "far"])
-        .mapInArrow(partial(kernels.closed_walks, side=side), "block int, slot int, walks long")
+        .mapInArrow(partial(adjacency.closed_walks, side=side), "block int, slot int, walks long")
         .groupBy("block", "slot")
         .agg(F.sum("walks").alias("walks"))
     )
@@ -47,7 +47,8 @@ def author_triangles(graph: CohortGraph) -> DataFrame:
     )
     blocks = max(math.ceil(graph.cohort_count / COHORTS_PER_BLOCK), 1)
     places = Lookup(
-        graph.cohorts.select("cohort", "size", F.pmod(F.hash("cohort"), F.lit(blocks)).alias("block"))
+        graph.cohorts.select("cohort", "size")
+        .withColumn("block", F.pmod(F.hash("cohort"), F.lit(blocks)))
         .withColumn("slot", F.row_number().over(Window.partitionBy("block").orderBy("cohort")) - 1)
         .join(loops, "cohort", "left")
         .fillna(0),

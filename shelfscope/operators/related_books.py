@@ -49,7 +49,7 @@ def _prefixes(editions: Editions, threshold: float) -> DataFrame:
         ),
     )
     size = F.col("prefix.size")
-    entries = F.arrays_zip(*(F.slice(name, 1, size).alias(name) for name in ("features", "weights")))
+    entries = F.slice(F.arrays_zip("features", "weights"), 1, size)
     weight = F.col("entry.weights")
     used = F.sum(weight * weight).over(Window.partitionBy("id").orderBy("place"))
     return spool(
@@ -116,7 +116,7 @@ def similar_book_pairs(editions: Editions, threshold: float = THRESHOLD) -> Data
     similar = _similar_editions(editions, _prefixes(editions, threshold), threshold)
     pairs = similar.unionByName(editions.repeated())
     for end in "ab":
-        names = editions.books.select(F.col("id").alias(end), F.col("file_name").alias(f"{end}_name"))
+        names = editions.books.select("id", "file_name").toDF(end, f"{end}_name")
         if editions.most_copies > NAMES_PER_GRID_CELL:
             pairs = grid_join(checkpoint(pairs), names, [end], NAMES_PER_GRID_CELL)
         else:
@@ -136,7 +136,7 @@ def _near_copy_links(editions: Editions, threshold: float) -> DataFrame:
         return F.xxhash64(F.slice(F.sort_array(hashes), 1, TERMS_PER_SIGNATURE))
 
     signatures = F.array(*(signature(seed) for seed in range(FAMILY_SIGNATURES)))
-    signed = spool(editions.vectors.select(F.col("id").alias("b"), F.explode(signatures).alias("key")))
+    signed = spool(editions.vectors.select("id", F.explode(signatures)).toDF("b", "key"))
     pivots = signed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("members"))
     stars = Lookup(pivots.where(F.col("members") > 1), "key", load="members").join(signed)
     pairs = stars.where(F.col("a") != F.col("b")).select("a", "b").distinct()

@@ -49,7 +49,7 @@ def _shown(line: Row) -> str:
 
 def render(title: str, summary: Iterable[Row]) -> list[str]:
     """The collected rows of a summary of counts and percentages, as the lines of a text report."""
-    ordered = sorted(summary, key=lambda row: (row.section != STATISTICS, row.section, row.position))
+    ordered = sorted(summary, key=lambda row: (row.section != STATISTICS, row))
     report = [title]
     for section, lines in groupby(ordered, key=lambda row: row.section):
         report += ["", section.replace("_", " ").capitalize()]

@@ -25,7 +25,7 @@ def term_bags(texts: DataFrame, stop_words: Iterable[str], column: str = "text")
 
 
 def unit_weights(weights: DataFrame, *owner: str) -> DataFrame:
-    """Keep positive weights and scale those of each book or phrase to Euclidean length 1."""
+    """Keep positive weights, and scale those of each owner, such as a book, to length 1."""
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*owner)))
     return weights.where(F.col("weight") > 0).withColumn("weight", F.col("weight") / length)
 
@@ -50,7 +50,8 @@ class TermTfIdf:
     def vocabulary(self) -> Lookup:
         """``doc_freq``, ``idf`` and an arbitrary but unique ``term_id``, by term."""
         idf = inverse_document_frequency(self.total_books)
-        table = self.doc_freqs().withColumns({"idf": idf, "term_id": F.monotonically_increasing_id()})
+        term_id = F.monotonically_increasing_id()
+        table = self.doc_freqs().withColumns({"idf": idf, "term_id": term_id})
         return Lookup(table, "term", load="doc_freq")
 
     def weights(self, bags: DataFrame | None = None) -> DataFrame:
@@ -75,18 +76,17 @@ class TermTfIdf:
         The work grows with the corpus times the probes, so this suits a reader's list or the saved
         searches, not all books. A book's terms lie together and are summed before the shuffle.
         """
+        per_use = F.col("weight") * inverse_document_frequency(self.total_books)
         wanted = unit_weights(self.weights(probes), probe).select(
-            probe, "term", F.col("weight").alias("probe_weight")
-        )
-        weights = self.weights(self.bags.select("file_name", "bag"))
-        lengths = weights.groupBy("file_name").agg(
-            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
+            probe, "term", per_use.alias("per_use")
         )
+        length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+        lengths = self.weights().groupBy("file_name").agg(length.alias("length"))
         return (
             Lookup(wanted, "term")
-            .join(weights)
+            .join(self.bags.select("file_name", F.inline("bag")))
             .groupBy(probe, "file_name")
-            .agg(F.sum(F.col("weight") * F.col("probe_weight")).alias("product"))
+            .agg(F.sum(F.col("tf") * F.col("per_use")).alias("product"))
             .join(lengths, "file_name")
             .select(probe, "file_name", (F.col("product") / F.col("length")).alias("similarity"))
         )

@@ -41,7 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if labels is None:
             labels = merges.table.toDF("node", "component")
         else:
-            labels = spool(_follow(labels, "component", merges))
+            # Broadcast joins can be chained in one pass, but a salted join reads its input twice.
+            so_far = labels if merges.fits_in_memory else spool(labels)
+            labels = _follow(so_far, "component", merges)
         contracted = _follow(_follow(links, "a", merges), "b", merges)
         links, left = measured(
             contracted.where(F.col("a") != F.col("b")).distinct(), spool, links=F.count("*")

@@ -1,13 +1,12 @@
 """Joins in which a single key may hold a large share of the rows."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.plans.layout import task_count
+from shelfscope.plans.layout import block_count, task_count
 from shelfscope.plans.scratch import checkpoint, measured
 
 BROADCAST_BYTES_SETTING = "spark.shelfscope.broadcastBytes"
@@ -69,6 +68,11 @@ class Lookup:
         """``rows.join(table, on, how)`` for an inner, left, left semi or left anti join."""
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if self.load and self.heaviest_load <= ROWS_PER_SALT:
+            return rows.join(self.table.hint("merge"), self.keys, how)
+        return self._salted_join(rows, how)
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         hot_keys = F.broadcast(self._hot_keys(rows))
         ways = F.coalesce("_ways", F.lit(1))
 
@@ -152,8 +156,8 @@ def aggregate_matches(
     With ``unordered``, both sides hold the same ids and each pair is returned once. Rows with the
     same non-null value in the column ``apart`` are not matched.
     """
-    tasks = task_count(left.sparkSession)
-    blocks = max(math.ceil(population / BLOCK_SIZE), math.isqrt(4 * tasks))
+    blocks = block_count(left.sparkSession, population, BLOCK_SIZE)
+    tasks = min(task_count(left.sparkSession), blocks**2)
 
     def packs(frame: DataFrame, id_column: str, side: str) -> DataFrame:
         payload = [name for name in frame.columns if name not in (on, apart)]

@@ -1,5 +1,7 @@
 """How work is spread over tasks, and kept from being done twice."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,16 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_width, spark.sparkContext.defaultParallelism)
 
 
+def block_count(spark: SparkSession, population: int, block_size: int) -> int:
+    """Into how many blocks to hash items whose work is done per pair of blocks.
+
+    Blocks hold about ``block_size`` items at most. They are made smaller, down to a sixteenth of
+    that, while there would be too few pairs of blocks to keep all tasks busy.
+    """
+    for_all_tasks = min(math.isqrt(4 * task_count(spark)), 16 * population // block_size)
+    return max(math.ceil(population / block_size), for_all_tasks, 1)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan with too few splits. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

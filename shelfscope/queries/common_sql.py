@@ -73,7 +73,8 @@ term_weights AS (
 
 UPDATED_CORPUS = """winners AS (
     SELECT * FROM book_updates WHERE file_name IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY revised_at DESC, update_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY revised_at DESC, update_id DESC) = 1
+),
 updated AS (
     SELECT file_name, text, update_id FROM winners WHERE text IS NOT NULL
     UNION ALL

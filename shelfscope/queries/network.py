@@ -46,6 +46,16 @@ def weighted_influence_edges(spark: SparkSession, folder: str) -> DataFrame:
     return edges.weighted_influence_edges(author_years(spark, folder))
 
 
+def out_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges leaving each author who has any, counted from the list of edges."""
+    return edges.out_degree(influence_edges(spark, folder))
+
+
+def in_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges reaching each author who has any, counted from the list of edges."""
+    return edges.in_degree(influence_edges(spark, folder))
+
+
 def author_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every author's in-degree and out-degree, computed without listing the edges."""
     return edges.author_metrics(_graph(spark, folder))

@@ -4,7 +4,7 @@ from shelfscope.queries.common_sql import network, ranked
 
 _NETWORK = f"""{network()},
 authors AS (SELECT DISTINCT author FROM dated),
-neighbours AS (SELECT influencer AS a, influenced AS b FROM edges UNION SELECT influenced, influencer FROM edges),
+neighbours(a, b) AS (FROM edges UNION SELECT influenced, influencer FROM edges),
 metrics AS (
     SELECT author,
            (SELECT count(*) FROM edges WHERE influenced = author) AS in_degree,
@@ -30,6 +30,10 @@ DISTINCT_AUTHORS = f"WITH {_NETWORK} SELECT * FROM authors"
 
 INFLUENCE_EDGES = f"WITH {_NETWORK} SELECT * FROM edges"
 
+OUT_DEGREE = f"WITH {_NETWORK} SELECT author, out_degree FROM metrics WHERE out_degree > 0"
+
+IN_DEGREE = f"WITH {_NETWORK} SELECT author, in_degree FROM metrics WHERE in_degree > 0"
+
 AUTHOR_METRICS = f"WITH {_NETWORK} SELECT * FROM metrics"
 
 AUTHOR_NETWORK_JOB = AUTHOR_METRICS
@@ -110,7 +114,8 @@ joined(author, other) AS (
 reached(author, other) AS (
     SELECT author, author FROM authors
     UNION SELECT author, influenced FROM reached JOIN edges ON influencer = other),
-weak AS (SELECT author, min(other) AS weak_component, count(*) AS weak_size FROM joined GROUP BY ALL),
+weak AS (
+    SELECT author, min(other) AS weak_component, count(*) AS weak_size FROM joined GROUP BY ALL),
 strong AS (
     SELECT author, min(other) AS strong_component, count(*) AS strong_size
     FROM (FROM reached INTERSECT SELECT other, author FROM reached) GROUP BY ALL)

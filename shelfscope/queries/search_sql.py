@@ -11,7 +11,9 @@ from shelfscope.queries.common_sql import (
 )
 from shelfscope.queries.intake_sql import LINES
 
-_SEARCH_WORDS = f"search_words AS {numbered('saved_searches', 'search_id', words('phrase'), 'word')}"
+_SEARCH_WORDS = "search_words AS " + numbered(
+    "saved_searches", "search_id", words("phrase"), "word"
+)
 
 KEYWORD_SEARCH = f"""
 WITH {BOOK_WORDS}, {_SEARCH_WORDS},
@@ -40,14 +42,16 @@ phrases AS (
 scores AS (
     SELECT search_id, file_name, sum(p.weight * b.weight / sqrt(p.squares * b.squares)) AS score
     FROM (SELECT *, sum(weight * weight) OVER (PARTITION BY search_id) AS squares FROM phrases) p
-    JOIN (SELECT *, sum(weight * weight) OVER (PARTITION BY file_name) AS squares FROM term_weights) b
+    JOIN (SELECT *, sum(weight * weight) OVER (PARTITION BY file_name) AS squares
+          FROM term_weights) b
     USING (term) WHERE b.weight > 0 GROUP BY ALL)
 SELECT search_id, {ranked("round(score, 6) DESC, file_name", "search_id")}, file_name, score
 FROM scores QUALIFY rank <= 10"""
 
 CONCORDANCE = f"""
 WITH {LINES}, {_SEARCH_WORDS},
-keywords AS (SELECT DISTINCT min(word) AS word FROM search_words GROUP BY search_id HAVING count(*) = 1),
+keywords AS (
+    SELECT DISTINCT min(word) AS word FROM search_words GROUP BY search_id HAVING count(*) = 1),
 in_context AS (
     SELECT file_name, line_no, lag(text) OVER in_file AS previous_text, text,
            lead(text) OVER in_file AS next_text

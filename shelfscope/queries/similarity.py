@@ -37,7 +37,7 @@ def limit_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every book in lower case, with spaces in place of digits, punctuation and accented letters."""
+    """Every book in lower case, with spaces for digits, punctuation and accented letters."""
     cleaned = text.clean_text("text").alias("clean_text")
     return Library(spark, folder).books().select("file_name", cleaned)
 

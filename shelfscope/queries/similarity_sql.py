@@ -70,7 +70,8 @@ similar_pairs AS (SELECT * FROM cosines WHERE round(similarity, 6) >= 0.8)"""
 
 def _author_vectors(books: str) -> str:
     return f"""
-    SELECT author, term, sum(weight) FROM term_weights JOIN {books} USING (file_name) GROUP BY ALL"""
+    SELECT author, term, sum(weight)
+    FROM term_weights JOIN {books} USING (file_name) GROUP BY ALL"""
 
 
 LIMIT_CORPUS = "SELECT file_name, text FROM corpus ORDER BY file_name LIMIT 50"
@@ -98,7 +99,8 @@ HASHED_TFIDF = f"WITH {_HASHED_WEIGHTS} SELECT file_name, feature, tf, weight FR
 
 HASH_COLLISIONS = f"""
 WITH {_HASHED_TOKENS},
-counts AS (SELECT feature, token, count(*) AS uses FROM tokens JOIN features USING (token) GROUP BY ALL)
+counts AS (
+    SELECT feature, token, count(*) AS uses FROM tokens JOIN features USING (token) GROUP BY ALL)
 SELECT feature, count(*) AS distinct_tokens, sum(uses)::BIGINT AS occurrences,
        first(token ORDER BY uses DESC, token) AS top_token, max(uses) / sum(uses) AS top_share
 FROM counts GROUP BY feature"""

@@ -37,7 +37,8 @@ FROM files LEFT JOIN gaps USING (file_name) GROUP BY ALL"""
 
 STREAM_CATALOG = f"""
 WITH {UPDATED_CORPUS}
-SELECT {field("Language")} AS language, {YEAR} AS year, count(*) AS count FROM updated GROUP BY ALL"""
+SELECT {field("Language")} AS language, {YEAR} AS year, count(*) AS count
+FROM updated GROUP BY ALL"""
 
 STREAM_SEARCH_ALERTS = f"""
 SELECT search_id, file_name, update_id, received_at

@@ -3,6 +3,7 @@
 import re
 import uuid
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +23,15 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """An Arrow file system that Python code in tasks can use, and ``path`` within it."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    if uri.getScheme() == "file":
+        return LocalFileSystem(), uri.getPath()
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri.toASCIIString()))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -48,6 +58,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at ``path`` but a folder of part files and their bookkeeping."""
+
+    def matches(pattern: str) -> int:
+        system, glob = _resolve(spark, child(literal_pattern(path), pattern))
+        return len(system.globStatus(glob) or [])
+
+    if not exists(spark, path):
+        return True
+    return not is_file(spark, path) and matches("[^._]*") == matches("part-*")
+
+
 def finished_at(spark: SparkSession, output: str) -> int | None:
     """When Spark finished writing ``output``, in epoch milliseconds; None if it never did."""
     system, marker = _resolve(spark, child(output, "_SUCCESS"))

@@ -1,14 +1,19 @@
 """Reading a raw folder of text files.
 
-Only the files directly inside the folder are read, and not those whose names start with ``.`` or
-``_``. All conditions on names are on file metadata, so Spark never opens the other files.
+Books and lines come only from the files directly inside the folder, and not from those whose names
+start with ``.`` or ``_``. These conditions are on file metadata, so other files are never opened.
 """
 
+import posixpath
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import decoding
-from shelfscope.plans.layout import select_once
+from shelfscope.plans.layout import select_once, task_count
 from shelfscope.sources import filesystem
 
 BOOK_SUFFIX = ".txt"
@@ -16,7 +21,12 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 # With a recursive listing, a subfolder named like ``year=2020`` is not taken for a partition.
-ALL_FILES = {"recursiveFileLookup": "true"}
+# Local files are read without Hadoop's checksum layer, which fails on names with a colon.
+ALL_FILES = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 BOOK_FILES = {**ALL_FILES, "pathGlobFilter": f"*{BOOK_SUFFIX}"}
 
 # Endings from which Spark's line reader concludes that a file is compressed.
@@ -46,6 +56,27 @@ def _scan(spark: SparkSession, folder: str, source: str, options: dict[str, str]
     return _top_level(scan, folder)
 
 
+def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, content)`` for all files at any depth, with paths relative to the folder.
+
+    Spark's readers cannot see hidden files, so these are listed and read through Arrow's file
+    systems. As with any file source, only the names are gathered; tasks read the contents.
+    """
+    system, root = filesystem.for_tasks(spark, folder)
+    listing = system.get_file_info(FileSelector(root, recursive=True))
+    names = [posixpath.relpath(entry.path, root) for entry in listing if entry.is_file]
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                with system.open_input_file(f"{root}/{path}") as file:
+                    yield pa.record_batch({"path": [path], "content": [file.read()]})
+
+    paths = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
+    spread = paths.repartition(task_count(spark), "path")
+    return spread.mapInArrow(read, "path string, content binary")
+
+
 def books_in_files(files: DataFrame, folder: str) -> DataFrame:
     """``(file_name, text)`` from a ``binaryFile`` scan of ``folder``, batch or streaming."""
     text = decoding.book_text(F.col("content")).alias("text")

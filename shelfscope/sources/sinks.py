@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans.scratch import checkpoint
@@ -19,9 +19,16 @@ _CSV = {
 }
 
 
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output, but refuses a mistyped path with other content."""
+    if not filesystem.holds_only_spark_output(frame.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    return frame.write.mode("overwrite")
+
+
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with a Parquet table and return a scan of it."""
-    frame.write.parquet(path, mode="overwrite")
+    _replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -41,14 +48,14 @@ def write_index(entries: DataFrame, path: str, *within_word: str) -> DataFrame:
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with CSV files that have a header row, and return a scan of them."""
-    frame.write.options(**_CSV).csv(path, mode="overwrite")
+    _replacing(frame, path).options(**_CSV).csv(path)
     return frame.sparkSession.read.options(**_CSV).schema(frame.schema).csv(path)
 
 
 def write_report(spark: SparkSession, lines: Sequence[str], path: str) -> None:
     """Overwrite ``path`` with one text file that holds a short report."""
     report = spark.range(1, numPartitions=1).select(F.lit("\n".join(lines)))
-    report.write.mode("overwrite").text(path)
+    _replacing(report, path).text(path)
 
 
 def write_counts_text(counts: DataFrame, path: str) -> None:

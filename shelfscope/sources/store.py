@@ -71,7 +71,7 @@ class Store:
         manifest = {
             "version": self.version + 1,
             "batch_id": self._manifest["batch_id"] if batch_id is None else batch_id,
-            "tables": {name: self._compacted(name, entry) for name, entry in pending.tables.items()},
+            "tables": {name: self._compacted(name, t) for name, t in pending.tables.items()},
         }
         name = f"{manifest['version']:012d}.json"
         filesystem.publish_text(self.spark, self._log, name, json.dumps(manifest))
@@ -117,15 +117,16 @@ class Commit:
     def upsert(self, table: str, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key; those matching ``delete_where`` delete theirs.
 
-        A table's first write fixes its columns, and further ones are ignored later. Returns a scan
-        of the rows as written, deletions included.
+        A table's first write fixes its columns, and readers do not see further ones. Returns a
+        scan of ``rows`` as they were written, deletions included.
         """
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         part = self._store._write_part(table, rows, deleted)
         new = {"schema": rows.schema.jsonValue(), "key": list(self._store.keys[table]), "parts": []}
         entry = self.tables.get(table, new)
         self.tables[table] = {**entry, "parts": [*entry["parts"], part]}
-        return self._store._scan(entry, [part]).drop("_deleted", "_version")
+        written = filesystem.child(self._store.path, part)
+        return self._store.spark.read.schema(rows.schema).parquet(written)
 
     def read(self, table: str) -> DataFrame:
         """The rows that a table will have once this commit is through."""

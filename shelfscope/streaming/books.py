@@ -56,7 +56,8 @@ class CatalogStream:
 
     def _record(self, described: DataFrame, commit: Commit) -> None:
         """A withdrawn book leaves ``metadata``, but its revision stays to hold off late updates."""
-        commit.upsert("revisions", described.select("file_name", *REVISION, "present", *self._GROUP))
+        revisions = described.select("file_name", *REVISION, "present", *self._GROUP)
+        commit.upsert("revisions", revisions)
         columns = [name for name in described.columns if name not in (*REVISION, "present")]
         commit.upsert("metadata", described.select(columns), F.col("release_date").isNull())
 
@@ -117,7 +118,8 @@ class SimilarityStream:
         texts = _new_texts(self.model.spark, source, pacing).dropDuplicates(["update_id"])
         weighted = hashed.weigh(hashed.count_features(texts, self.stop_words, len(idf)), idf)
         similarity = target.similarity() if target else F.lit(0.0).alias("similarity")
-        return append_to_table(weighted.select("update_id", "file_name", similarity), self.scores, pacing)
+        scores = weighted.select("update_id", "file_name", similarity)
+        return append_to_table(scores, self.scores, pacing)
 
     def result(self) -> DataFrame:
         """``(update_id, file_name, similarity)``."""

@@ -68,7 +68,8 @@ class DailyTopTermsStream:
         top = top_per_group(changed, ["day"], order, self.k)
         if self.store.has("top_terms"):
             contenders = top.unionByName(self.result()).groupBy("day", "term")
-            top = top_per_group(contenders.agg(F.max("count").alias("count")), ["day"], order, self.k)
+            latest = contenders.agg(F.max("count").alias("count"))
+            top = top_per_group(latest, ["day"], order, self.k)
         commit.upsert("top_terms", top)
 
     def result(self) -> DataFrame:

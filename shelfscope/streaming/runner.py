@@ -43,7 +43,7 @@ def read_stream(spark: SparkSession, table: str, path: str, pacing: Pacing) -> D
         # The file source takes a folder or a pattern, so match the file by a pattern.
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(SCHEMAS[table]).options(**pacing.source_options()).parquet(pattern)
+    return spark.readStream.load(pattern, "parquet", SCHEMAS[table], **pacing.source_options())
 
 
 def append_to_table(rows: DataFrame, path: str, pacing: Pacing) -> StreamingQuery:
@@ -68,4 +68,5 @@ def merge_into_store(
         with store.commit(batch_id) as commit:
             merge(batch, commit)
 
-    return pacing.start(rows.writeStream.outputMode("update").foreachBatch(commit_batch), store.path)
+    writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch)
+    return pacing.start(writer, store.path)

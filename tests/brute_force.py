@@ -77,13 +77,9 @@ def idf_of(counts):
 
 def adjacency(careers, window=10):
     """The network's matrix, from ``{author: years}``, in the order of the authors."""
-    return np.array(
-        [
-            [a != b and any(0 < y - x <= window for x in xs for y in ys) for b, ys in careers.items()]
-            for a, xs in careers.items()
-        ],
-        dtype=float,
-    )
+    lists = careers.values()
+    linked = [[any(0 < y - x <= window for x in xs for y in ys) for ys in lists] for xs in lists]
+    return np.array(linked) * (1 - np.eye(len(careers)))
 
 
 def hop_counts(matrix):

@@ -43,13 +43,15 @@ def assert_same_table(frame, expected):
 
     inexact = [part.name for part in actual.schema if pa.types.is_floating(part.type)]
     exact = [name for name in actual.column_names if name not in inexact]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for ours, theirs in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
         assert ours == theirs
     for name in inexact:
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
+        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12)
 
 
 def rows(frame):
     """A frame's rows as tuples, in a fixed order."""
-    return sorted((tuple(row) for row in frame.collect()), key=lambda row: [(v is not None, v) for v in row])
+    collected = [tuple(row) for row in frame.collect()]
+    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])

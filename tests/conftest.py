@@ -60,7 +60,7 @@ def at_scale(settings, monkeypatch):
         "sources.folder.WHOLE_FILE_BYTES": 20,
         "sources.store.MAX_PARTS": 2,
         "operators.lines.LINES_PER_STRETCH": 4,
-        "operators.neighbours.MAX_VECTORS_PER_BLOCK": 7,
+        "operators.neighbours.VECTORS_PER_BLOCK": 7,
         "operators.neighbours.TERMS_PER_SHARD": 16,
         "operators.editions.VECTORS_PER_BLOCK": 4,
         "operators.related_books.NAMES_PER_GRID_CELL": 4,

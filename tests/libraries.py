@@ -1,6 +1,7 @@
 """Small libraries full of awkward cases. All names and texts are made up for the tests."""
 
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -17,7 +18,8 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_PLAIN_WORDS = [a + b for a in ("bra", "cle", "dro", "fli", "gu", "ha") for b in ("n", "st", "ndel", "x")]
+_STEMS = ["bra", "cle", "dro", "fli", "gu", "ha"]
+_PLAIN_WORDS = [stem + ending for stem in _STEMS for ending in ("n", "st", "ndel", "x")]
 _ODD_WORDS = ["The", "the", "it", "Don't,", "re-enter", "café", "42", "K", "İs", "a\vb", "x\u00a0y"]
 _SEPARATORS = [" "] * 8 + ["\n", "  ", "\t", "\f", "\r\n", ", "]
 _AUTHORS = ["Ann", "ann", "Ann ", "A  NN", "Émile", "émile", "\U0001d49c", "ｚ", 'Bo "B", Jr.']
@@ -69,7 +71,8 @@ def _book(rng):
         f"Language: {language}",
         f"Character set encoding: {rng.choice(['ASCII', 'UTF-8', 'utf-8'])}",
     ]
-    return "".join(line + "\n" for line in header if rng.random() < 0.9) + _prose(rng, rng.randint(0, 70))
+    kept = [line for line in header if rng.random() < 0.9]
+    return "\n".join([*kept, _prose(rng, rng.randint(0, 70))])
 
 
 def _corpus(rng):
@@ -82,19 +85,21 @@ def _corpus(rng):
 
 def _lines(rng):
     special = [None, "", "", " ", "*** START OF it", "*** END OF it", " *** END OF", "*** start of"]
-    lengths = {"huge.txt": 200, "whole.txt": 64, **{f"{n}.txt": rng.randint(1, 25) for n in range(12)}}
+    lengths = {"huge.txt": 200, "whole.txt": 64}
+    lengths |= {f"{number}.txt": rng.randint(1, 25) for number in range(12)}
     lines = [
         (
             name,
             line_no,
-            rng.choice(special) if rng.random() < 0.3 else " ".join(_prose(rng, 4).split("\n")).replace("\r", ""),
+            rng.choice(special) if rng.random() < 0.3 else re.sub("\r?\n", " ", _prose(rng, 4)),
             START + timedelta(minutes=rng.randint(0, 3000)),
         )
         for name, length in lengths.items()
         for line_no in range(1, length + 1)
         if name == "whole.txt" or (name == "huge.txt" and line_no < 70) or rng.random() < 0.9
     ]
-    lines += [("whole.txt", 300, "bran", START), ("late.txt", 70, "", START), ("null.txt", 1, None, START)]
+    stragglers = [("whole.txt", 300, "bran"), ("late.txt", 70, ""), ("null.txt", 1, None)]
+    lines += [(*line, START) for line in stragglers]
     lines += rng.choices(lines, k=40)
     rng.shuffle(lines)
     return lines
@@ -122,6 +127,7 @@ FILES = {
     "only bom.txt": b"\xef\xbb\xbf\r\n",
     "latin.txt": b"caf\xe9\n\xed\xa0\x80 \xf0\x9f\x98",
     "a+b%20c [1] {2}.txt": b"The cat, the",
+    "part 1: é?#.txt": b"z",
     "long.txt": "".join(f"line {n} é\r\n" + "\n" * (n % 3) for n in range(60)).encode(),
     "blank.txt": b"\n\n",
     "empty.txt": b"",
@@ -148,15 +154,16 @@ def awkward_tables(seed=1):
     """The rows of a library with copies, ties, gaps, repeats, nulls and odd characters."""
     rng = random.Random(seed)
     corpus = _corpus(rng)
-    phrases = [None, "", "42", "bran", "BRAN!", "the", "bran bran", '"the brast"', "clex of nothing"]
+    subjects = [(name, rng.choice(["Drama", "Travel", None])) for name, _ in corpus[::2] * 2]
+    phrases = [None, "", "42", "bran", "BRAN!", "the", "bran bran", '"the brast"', "clex of none"]
     phrases += ["a\vb", "Don't", "title", "release date may ebook", "gun 42 gust"]
     return {
         "corpus": corpus,
         "book_files": [(path, START, content) for path, content in FILES.items()],
         "book_lines": _lines(rng),
         "book_updates": _updates(rng, corpus),
-        "book_subjects": [(name, rng.choice(["Drama", "Travel", None])) for name, _ in corpus[::2] * 2],
+        "book_subjects": subjects,
         "saved_searches": list(enumerate(phrases)),
-        "target_books": [(n,) for n in ("0.txt", "1.txt", "1.txt", "7.txt", "45.txt", "48.txt", "no.txt")],
+        "target_books": [(f"{name}.txt",) for name in (0, 1, 1, 7, 45, 48, "mislaid")],
         "stop_words": [(word,) for word in STOP_WORDS],
     }

@@ -10,7 +10,7 @@ import pytest
 from shelfscope.operators import approximate_neighbours, sketches
 from shelfscope.operators.editions import Editions
 from shelfscope.queries import common_sql, estimates, similarity
-from shelfscope.sources.library import SCHEMAS, Library
+from shelfscope.sources.library import Library
 from tests import brute_force
 from tests.comparing import rows, run_statement
 from tests.libraries import awkward_tables, write_library
@@ -69,7 +69,7 @@ def test_frequent_bigrams_when_the_sketches_overflow(spark):
     vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(500)]
     weights = [1 / rank**1.2 for rank in range(1, 501)]
     texts = [" ".join(rng.choices(vocabulary, weights, k=2000)) for _ in range(40)]
-    books = spark.createDataFrame([(str(n), text) for n, text in enumerate(texts)], SCHEMAS["corpus"])
+    books = spark.createDataFrame([(text,) for text in texts], "text string")
     found = rows(sketches.frequent_bigrams(books, support=0.01, error=0.005))
     assert found
     assert_frequent_bigrams(found, texts, 0.01, 0.005)

@@ -31,7 +31,8 @@ def test_the_four_tokenizers_differ(spark):
 
 def test_empty_tokens_stay_unless_they_trail(spark):
     texts = [" A  b\nc \n", "", "   ", "42", None]
-    assert evaluate(spark, text.tokens("text"), texts) == [["", "a", "", "b", "c"], [""], [], [], []]
+    expected = [["", "a", "", "b", "c"], [""], [], [], []]
+    assert evaluate(spark, text.tokens("text"), texts) == expected
 
 
 def test_only_ascii_letters_are_lower_cased_into_words(spark):
@@ -94,7 +95,8 @@ def test_hashed_weights_equal_those_of_the_mllib_transformers(spark):
 def test_a_book_without_tokens_counts_in_the_idf_and_scores_zero(spark):
     texts = ["apple banana apple common", "the apple cherry common", "banana cherry cherry common"]
     rows = list(zip("abcde", [*texts, "common", "That it."]))
-    model = hashed.HashedTfIdf(spark.createDataFrame(rows, SCHEMAS["corpus"]), read_stop_words(spark))
+    books = spark.createDataFrame(rows, SCHEMAS["corpus"])
+    model = hashed.HashedTfIdf(books, read_stop_words(spark))
     scores = hashed.cosine_to_target(model.vectors(), hashed.find_target(model.vectors()))
     expected = {"b": 0.638897, "c": 0.210919, "d": 0.116827, "e": 0.0}
     assert dict(scores.collect()) == pytest.approx(expected, abs=1e-6)

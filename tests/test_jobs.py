@@ -22,7 +22,8 @@ def text_of(output):
 
 
 def csv_rows(output, header):
-    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(output.glob("part-*"))]
+    files = sorted(output.glob("part-*"))
+    parts = [list(csv.reader(file.read_text().splitlines())) for file in files]
     assert all(part[0] == header for part in parts)
     return [row for part in parts for row in part[1:]]
 
@@ -64,6 +65,20 @@ def test_word_count_leaves_an_existing_output_alone(spark, tmp_path, caplog):
     assert [path.read_bytes() for path in output.iterdir()] == [b"keep"]
 
 
+def test_a_folder_that_is_no_earlier_output_is_never_overwritten(spark, tmp_path):
+    source = write_files(tmp_path / "in", SHELF)
+    for output in (write_files(tmp_path / "out", {"precious": b"keep"}), tmp_path / "out/precious"):
+        assert run("load-books", source, output) == 1
+    assert (tmp_path / "out/precious").read_bytes() == b"keep"
+
+
+def test_the_audit_sees_every_file_and_agrees_with_the_loader(spark, tmp_path):
+    assert run("audit-folder", write_files(tmp_path / "in", FILES), tmp_path / "out") == 0
+    audit = rows(spark.read.parquet(str(tmp_path / "out")))
+    assert [(row[0], row[2]) for row in audit] == sorted((p, len(c)) for p, c in FILES.items())
+    assert [row[0] for row in audit if row[1] == "loaded"] == list(dict(brute_force.books(FILES)))
+
+
 def test_loading_twice_leaves_the_same_books(spark, tmp_path):
     source, stored = write_files(tmp_path / "in", FILES), str(tmp_path / "corpus")
     for _ in range(2):
@@ -87,7 +102,8 @@ def test_similarity_outputs_for_a_chosen_target(spark, corpus, tmp_path):
     vectors = spark.read.parquet(str(tmp_path / "vectors")).collect()
     assert [row.features.size for row in vectors] == [2000] * 4
     best, _ = rows(spark.read.parquet(str(tmp_path / "neighbours")))
-    assert f"Target: b.txt\nFeatures: 2000\n\n1. a.txt: {best[2]:.4f}\n" in text_of(tmp_path / "summary")
+    summary = text_of(tmp_path / "summary")
+    assert f"Target: b.txt\nFeatures: 2000\n\n1. a.txt: {best[2]:.4f}\n" in summary
 
 
 def test_network_outputs_for_a_chosen_window(spark, corpus, tmp_path):
@@ -151,7 +167,10 @@ def test_a_stopped_chain_goes_on_from_what_was_finished(spark, tmp_path, monkeyp
 
 @pytest.mark.parametrize(
     "names, expected",
-    [([], (0, 0, 0, None, None, None, 0, 0, 0)), (["a.txt"], (1, 1, 1, "a.txt", None, None, 1, 1, 0))],
+    [
+        ([], (0, 0, 0, None, None, None, 0, 0, 0)),
+        (["a.txt"], (1, 1, 1, "a.txt", None, None, 1, 1, 0)),
+    ],
 )
 def test_the_chain_with_no_book_or_one(spark, tmp_path, names, expected):
     source = write_files(tmp_path / "in", {"empty.txt": b"", **{n: SHELF[n] for n in names}})

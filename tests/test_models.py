@@ -60,7 +60,8 @@ def test_subjects_of_held_out_books(sample, tmp_path):
     predictions = rows(train(models.train_subjects, sample, tmp_path, sample.path("book_subjects")))
     labels = set(rows(sample.table("book_subjects").dropna()))
     labelled = {name for name, _ in labels}
-    right = [(n, subject) in labels for n, held_out, subject in predictions if held_out and n in labelled]
+    tested = [(name, guess) for name, held_out, guess in predictions if held_out]
+    right = [(name, guess) in labels for name, guess in tested if name in labelled]
     assert len(right) >= 100 and np.mean(right) >= 0.6
     assert evaluation(tmp_path) == {"held_out_books": len(right), "accuracy": np.mean(right)}
     assert applied("subjects", sample, tmp_path) == [(row[0], row[2]) for row in predictions]
@@ -110,7 +111,8 @@ def test_years_of_held_out_books(sample, tmp_path):
 @pytest.mark.parametrize("name", ["awkward", "sample"])
 def test_clusters_are_tight_and_measured_from_their_means(request, tmp_path, name):
     library = request.getfixturevalue(name)
-    names, clusters, distances = map(np.array, zip(*rows(train(models.train_clusters, library, tmp_path))))
+    found = rows(train(models.train_clusters, library, tmp_path))
+    names, clusters, distances = map(np.array, zip(*found))
     points = unit_vectors(library, names)
     placed = points.any(axis=1)
     assert all(value is None for value in [*clusters[~placed], *distances[~placed]])
@@ -138,7 +140,8 @@ def test_latent_vectors_equal_the_exact_svd(spark, tmp_path, books):
     left, singular, _ = np.linalg.svd(unit_vectors(library, names), full_matrices=False)
     expected = np.pad(left * singular, [(0, 0), (0, 10)])[:, :10]
     values = np.reshape([row[2] for row in found], (-1, 10))
-    np.testing.assert_allclose(values * np.sign((values * expected).sum(axis=0)), expected, atol=1e-8)
+    signs = np.sign((values * expected).sum(axis=0))
+    np.testing.assert_allclose(values * signs, expected, atol=1e-8)
     assert not values[:, len(names) :].any()
     assert applied("latent", library, tmp_path / "out") == found
 

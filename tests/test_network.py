@@ -1,6 +1,7 @@
 """The network analyses against dense matrix arithmetic, on networks of very different shapes."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ def scattered(seed, authors, years, most_books):
 ISLAND_YEARS = [start + step for start in range(1000, 3400, 100) for step in (0, 6, 12)]
 
 SHAPES = {
-    "dense": scattered(1, 150, range(1960, 2025), 4) | {"alone": [1200], "own circle": [3000, 3001]},
+    "dense": scattered(1, 150, range(1960, 2025), 4) | {"alone": [1200], "apart": [3000, 3001]},
     "islands": scattered(2, 60, ISLAND_YEARS, 2),
     "hot year": scattered(3, 60, range(1980, 2021), 2) | {f"x{n}": [2000] for n in range(40)},
     "no edges": {"a": [1990], "b": [1990], "c": [2001]},
@@ -43,14 +44,16 @@ def test_a_gap_of_one_to_ten_years_makes_an_edge(spark):
     careers = {"A": [1990, 2005, 2005], "B": [2000], "C": [2000], "D": [2011], "E": [2050]}
     graph = graph_of(spark, careers)
     assert [a + b for a, b in rows(edges.influence_edges(graph))] == ["AB", "AC", "AD", "BA", "CA"]
-    assert in_order(edges.author_metrics(graph), careers) == [(2, 3), (1, 1), (1, 1), (1, 0), (0, 0)]
+    degrees = in_order(edges.author_metrics(graph), careers)
+    assert degrees == [(2, 3), (1, 1), (1, 1), (1, 0), (0, 0)]
 
 
 @pytest.mark.parametrize("window", [1, 3, 40])
 def test_cohorts_keep_the_edges_of_any_window(spark, window):
     careers = scattered(window, 60, range(1990, 2020), 9)
     names = list(careers)
-    expected = [(names[a], names[b]) for a, b in np.argwhere(brute_force.adjacency(careers, window))]
+    matrix = brute_force.adjacency(careers, window)
+    expected = [(names[a], names[b]) for a, b in np.argwhere(matrix)]
     assert rows(edges.influence_edges(graph_of(spark, careers, window))) == expected
 
 
@@ -130,7 +133,7 @@ def test_triangles(spark, careers):
 def test_reach_is_within_a_tenth_or_two(spark, careers):
     hops = dict(zip(careers, brute_force.hop_counts(brute_force.adjacency(careers))))
     found = rows(reachability.approximate_reach(graph_of(spark, careers)))
-    assert [row[:2] for row in found] == [(a, limit) for a in sorted(careers) for limit in (1, 2, 3)]
+    assert [row[:2] for row in found] == list(product(sorted(careers), (1, 2, 3)))
     for author, limit, reach in found:
         exact = (hops[author] <= limit).sum() - 1
         assert abs(reach - exact) <= (max(exact / 10, 2) if exact else 0)

@@ -42,7 +42,7 @@ def test_line_numbers_count_empty_lines(spark, raw_folder):
     assert rows(folder.read_file_lines(spark, raw_folder)) == brute_force.file_lines(FILES)
 
 
-def test_line_numbers_run_on_across_the_splits_of_a_large_file(spark, at_scale, settings, raw_folder):
+def test_line_numbers_run_on_across_a_large_files_splits(spark, at_scale, settings, raw_folder):
     settings("spark.sql.files.maxPartitionBytes", "97")
     assert rows(folder.read_file_lines(spark, raw_folder)) == brute_force.file_lines(FILES)
 

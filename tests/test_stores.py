@@ -72,7 +72,7 @@ def test_network(spark, tmp_path, rebuilt, corpus, deliveries):
     assert_same_table(stored.edges(), run_statement(network_sql.INFLUENCE_EDGES, rebuilt))
 
 
-def test_a_stopped_merge_can_be_run_again(spark, tmp_path, monkeypatch, library, corpus, deliveries):
+def test_a_stopped_merge_can_be_rerun(spark, tmp_path, monkeypatch, library, corpus, deliveries):
     def stop(*_):
         raise KeyboardInterrupt
 

@@ -69,7 +69,8 @@ def test_catalog(spark, tmp_path, library):
     stream = feed(tmp_path, "book_updates", open_stream)
     assert_same_table(stream.result(), run_statement(streams_sql.STREAM_CATALOG, library.folder))
     present = run_statement(updates_sql.CORPUS_UPSERT, library.folder).to_pylist()
-    rebuilt = write_library(tmp_path, corpus=[(book["file_name"], book["text"]) for book in present])
+    corpus = [(book["file_name"], book["text"]) for book in present]
+    rebuilt = write_library(tmp_path, corpus=corpus)
     assert_same_table(stream.metadata(), run_statement(metadata_sql.EXTRACT_METADATA, rebuilt))
 
 
