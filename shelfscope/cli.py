@@ -150,6 +150,7 @@ COMMANDS = {
     "positional-index": text.build_positional_index,
     "ngrams": text.count_ngrams,
     "term-weights": text.store_term_weights,
+    "vocabulary-sketches": text.store_vocabulary_sketches,
     "update-corpus": refresh.update_corpus,
     "sync-folder": refresh.sync_folder,
     "update-word-counts": refresh.update_word_counts,

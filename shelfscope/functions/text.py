@@ -46,7 +46,7 @@ def words(text: Column | str) -> Column:
 
 def terms(text: Column | str, stop_words: Iterable[str]) -> Column:
     """The lower-cased runs of letters that are not stop words, in text order."""
-    runs = F.split(F.lower(F.regexp_replace(text, f"[^{LETTERS}]+", " ")), " ")
+    runs = F.split(F.lower(F.regexp_replace(text, f"[^{LETTERS} ]+", " ")), " ")
     return remove_stop_words(runs, ["", *stop_words])
 
 

@@ -144,7 +144,7 @@ class StoredIndex(_TextFollower):
         """Index the whole corpus, unless that is done already."""
         if not self.store.has("entries"):
             with self.store.commit() as commit:
-                commit.upsert("entries", sinks.in_word_order(words.inverted_index(corpus), *BOOK))
+                commit.upsert("entries", sinks.clustered_by_word(words.inverted_index(corpus)))
 
     def entries(self) -> DataFrame:
         """``(word, file_name, tf)`` as of the last commit."""

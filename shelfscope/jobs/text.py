@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import lines, ngrams, words
+from shelfscope.operators import lines, ngrams, sketches, words
 from shelfscope.operators.tfidf import TermTfIdf
 from shelfscope.plans.layout import spread
 from shelfscope.sources import folder, sinks
@@ -35,13 +35,18 @@ def count_ngrams(spark: SparkSession, corpus: str, output: str, n: int = 2) -> D
 
 def build_inverted_index(spark: SparkSession, corpus: str, output: str) -> DataFrame:
     """Store ``(word, file_name, tf)`` so that a filter on ``word`` reads little of it."""
-    return sinks.write_index(words.inverted_index(stored_books(spark, corpus)), output, "file_name")
+    return sinks.write_index(words.inverted_index(stored_books(spark, corpus)), output)
 
 
 def build_positional_index(spark: SparkSession, book_lines: str, output: str) -> DataFrame:
     """Store ``(word, file_name, position, line_no)`` so that a filter on ``word`` reads little."""
-    index = lines.positional_index(read_table(spark, "book_lines", book_lines))
-    return sinks.write_index(index, output, "file_name", "position")
+    shipped = spread(read_table(spark, "book_lines", book_lines), "file_name", "line_no")
+    return sinks.write_index(lines.positional_index(shipped), output)
+
+
+def store_vocabulary_sketches(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+    """Store ``(year, books, sketch)``, from which the vocabulary of any years can be estimated."""
+    return sinks.write_parquet(sketches.vocabulary_sketches(stored_books(spark, corpus)), output)
 
 
 def store_term_weights(

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 def settle_block(nodes: pa.Table, flows: pa.Table) -> pa.Table:
     """Replace each ``score`` by the sum of all that reaches it along any chain of the ``flows``."""
-    sender, receiver = (pc.index_in(flows[n], nodes["cohort"]) for n in ("cohort", "receiver"))
+    sender, receiver = (pc.index_in(flows[n], nodes["cohort"]) for n in ("sender", "receiver"))
     system = np.eye(len(nodes))
     system[receiver.to_numpy(), sender.to_numpy()] -= flows["factor"].to_numpy()
     settled = np.linalg.solve(system, nodes["score"].to_numpy())

@@ -4,12 +4,13 @@ One file may hold a large share of all lines. Work that depends on line order is
 stretches of consecutive line numbers, and only one summary row per stretch is ordered per file.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfscope.functions import text
+from shelfscope.functions.arrays import tally
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.scratch import spool
+from shelfscope.plans.scratch import checkpoint
 
 LINES_PER_STRETCH = 16_384
 
@@ -30,44 +31,81 @@ def drop_empty_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("text") != "")
 
 
-def _in_stretches(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("stretch", F.expr(f"line_no div {LINES_PER_STRETCH}"))
+def _stretches(lines: DataFrame) -> DataFrame:
+    """``(file_name, stretch, lines)``: the distinct ``(line_no, text)`` of a stretch, in order.
 
+    This one shuffle deduplicates, gathers and sorts. Copies of a line are dropped before it.
+    """
+    stretch = F.expr(f"line_no div {LINES_PER_STRETCH}").alias("stretch")
+    in_order = F.sort_array(F.collect_set(F.struct("line_no", "text")))
+    return lines.groupBy("file_name", stretch).agg(in_order.alias("lines"))
+
+
+def _long_files(stretches: DataFrame) -> Lookup:
+    """The files with several stretches. Most have one, and need no work across stretches."""
+    sizes = stretches.groupBy("file_name").count()
+    return Lookup(sizes.where(F.col("count") > 1), "file_name", load="count")
+
+
+def _stretch_text() -> Column:
+    return F.array_join("lines.text", "\n")
 
-def _joined_in_order(pieces: Column) -> Column:
-    return F.array_join(F.sort_array(pieces)["text"], "\n").alias("text")
+
+def _in_file_order() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy("stretch")
 
 
 def assemble_books(lines: DataFrame) -> DataFrame:
     """``(file_name, text, line_count)``: each file's non-empty lines in order, joined by LF.
 
     Stretches are deduplicated, sorted and joined in parallel. The task that emits a book only
-    concatenates them, and needs little more memory than the book's one row.
+    concatenates them.
     """
-    numbered = F.collect_set(F.struct("line_no", "text"))
+    pieces = F.sort_array(F.collect_list(F.struct("stretch", _stretch_text().alias("text"))))
     return (
-        _in_stretches(drop_empty_lines(lines))
-        .groupBy(*_STRETCH)
-        .agg(_joined_in_order(numbered), F.size(numbered).alias("line_count"))
+        _stretches(drop_empty_lines(lines))
         .groupBy("file_name")
         .agg(
-            _joined_in_order(F.collect_list(F.struct("stretch", "text"))),
-            F.sum("line_count").alias("line_count"),
+            F.array_join(pieces["text"], "\n").alias("text"),
+            F.sum(F.size("lines")).alias("line_count"),
         )
     )
 
 
 def file_word_statistics(lines: DataFrame) -> DataFrame:
-    """Per file: its lines, its raw and normalized words, and how many of them are distinct.
+    """Per file: its lines, its raw and normalized words, and how many are distinct or used once."""
+    stretches = checkpoint(_stretches(lines))
+    long_files = _long_files(stretches)
+    short = _statistics_within_rows(long_files.join(stretches, "left_anti"))
+    return _statistics_across_rows(long_files.join(stretches, "left_semi")).unionByName(short)
+
+
+def _statistics_within_rows(whole_files: DataFrame) -> DataFrame:
+    split = whole_files.withColumns(
+        {"raw": text.raw_words(_stretch_text()), "normalized": text.words(_stretch_text())}
+    )
+    return split.withColumn("uses", tally(F.col("normalized"), "word")["tf"]).select(
+        "file_name",
+        F.size("lines").alias("line_count"),
+        F.size("raw").alias("raw_words"),
+        F.size(F.array_distinct("raw")).alias("distinct_raw_words"),
+        F.size("normalized").alias("words"),
+        F.size("uses").alias("distinct_words"),
+        F.size(F.filter("uses", lambda uses: uses == 1)).alias("single_words"),
+    )
+
+
+def _statistics_across_rows(stretches: DataFrame) -> DataFrame:
+    """The same figures for files of any length, with their words shuffled over all tasks.
 
     A raw word normalizes to at most one word, so the text is split once and only each file's
-    distinct raw words are normalized. Lines are counted by their first word.
+    distinct raw words are normalized. A stretch's number of lines travels with its first word.
     """
-    occurrences = distinct_lines(lines).select(
-        "file_name", F.posexplode_outer(text.raw_words("text")).alias("place", "raw_word")
-    )
+    numbered = F.posexplode_outer(text.raw_words(_stretch_text())).alias("place", "raw_word")
+    sized = stretches.withColumn("length", F.size("lines"))
+    occurrences = sized.select("file_name", "length", numbered)
     raw = occurrences.groupBy("file_name", "raw_word").agg(
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("lines"),
+        F.sum(F.when(F.col("place") > 0, 0).otherwise(F.col("length"))).alias("lines"),
         F.count("raw_word").alias("uses"),
     )
     normalized = raw.groupBy("file_name", text.normalize("raw_word").alias("word")).agg(
@@ -123,41 +161,46 @@ def body_word_count(lines: DataFrame) -> DataFrame:
 
 def positional_index(lines: DataFrame) -> DataFrame:
     """``(word, file_name, position, line_no)``, with each file's words numbered from 1."""
-    worded = spool(
-        _in_stretches(distinct_lines(drop_empty_lines(lines))).select(
-            *_STRETCH, "line_no", text.words("text").alias("words")
-        )
+    stretches = checkpoint(_stretches(drop_empty_lines(lines)))
+    earlier_words = F.sum("length").over(_in_file_order()) - F.col("length")
+    offsets = (
+        _long_files(stretches)
+        .join(stretches, "left_semi")
+        .withColumn("length", F.size(text.words(_stretch_text())))
+        .select(*_STRETCH, earlier_words.alias("offset"))
     )
-    length = F.sum(F.size("words"))
-    in_file = Window.partitionBy("file_name").orderBy("stretch")
-    in_stretch = Window.partitionBy(*_STRETCH).orderBy("line_no")
-    offsets = worded.groupBy(*_STRETCH).agg((F.sum(length).over(in_file) - length).alias("offset"))
+    by_line = F.transform(
+        "lines",
+        lambda line: F.transform(
+            text.words(line["text"]),
+            lambda word: F.struct(word.alias("word"), line["line_no"].alias("line_no")),
+        ),
+    )
+    position = (F.col("offset") + F.col("place") + 1).alias("position")
     return (
-        worded.withColumn("earlier", length.over(in_stretch) - F.size("words"))
-        .join(offsets, _STRETCH)
-        .select("*", F.posexplode("words").alias("place", "word"))
-        .select(
-            "word",
-            "file_name",
-            (F.col("offset") + F.col("earlier") + F.col("place") + 1).alias("position"),
-            "line_no",
-        )
+        stretches.join(offsets, _STRETCH, "left")
+        .fillna(0, "offset")
+        .select("file_name", "offset", F.posexplode(F.flatten(by_line)).alias("place", "entry"))
+        .select("entry.word", "file_name", position, "entry.line_no")
     )
 
 
 def with_adjacent_lines(lines: DataFrame) -> DataFrame:
     """Each non-empty line with its file's nearest ``previous_text`` and ``next_text``."""
-    kept = _in_stretches(distinct_lines(drop_empty_lines(lines)))
-    in_file = Window.partitionBy("file_name").orderBy("stretch")
-    in_stretch = Window.partitionBy(*_STRETCH).orderBy("line_no")
-    seams = kept.groupBy(*_STRETCH).agg(
-        F.lag(F.max_by("text", "line_no")).over(in_file).alias("before_stretch"),
-        F.lead(F.min_by("text", "line_no")).over(in_file).alias("after_stretch"),
+    stretches = checkpoint(_stretches(drop_empty_lines(lines)))
+    texts, length = F.col("lines.text"), F.size("lines")
+    seams = stretches.select(
+        *_STRETCH,
+        F.lag(F.element_at(texts, -1)).over(_in_file_order()).alias("before"),
+        F.lead(F.element_at(texts, 1)).over(_in_file_order()).alias("after"),
     )
-    return kept.join(seams, _STRETCH).select(
-        "file_name",
-        "line_no",
-        F.coalesce(F.lag("text").over(in_stretch), "before_stretch").alias("previous_text"),
-        "text",
-        F.coalesce(F.lead("text").over(in_stretch), "after_stretch").alias("next_text"),
+    side_by_side = F.arrays_zip(
+        "lines.line_no",
+        F.slice(F.array_prepend(texts, F.col("before")), 1, length),
+        texts,
+        F.slice(F.array_append(texts, F.col("after")), 2, length),
+    )
+    inner_seams = seams.dropna(how="all", subset=["before", "after"])
+    return stretches.join(inner_seams, _STRETCH, "left").select(
+        "file_name", F.inline(side_by_side).alias("line_no", "previous_text", "text", "next_text")
     )

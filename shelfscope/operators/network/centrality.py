@@ -77,13 +77,16 @@ def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-9)
         .join(blocks.toDF("receiver", "receiver_block"), "receiver")
     )
     stays_inside = F.col("block") == F.col("receiver_block")
+    inner_flows = flows.where(stays_inside).select(
+        F.col("block").alias("home"), F.col("cohort").alias("sender"), "receiver", "factor"
+    )
     state = blocks.join(graph.cohorts, "cohort").select(
         "cohort", "block", "size", F.lit(0.0).alias("total"), F.lit(1.0).alias("score")
     )
     weighted = {name: F.sum(F.col("size") * F.col(name)) for name in ("total", "score")}
     credit = {"total": 1.0, "score": graph.author_count}
     while credit["score"] > tolerance * (1 - damping) * credit["total"]:
-        inside = state.groupBy("block").cogroup(flows.where(stays_inside).groupBy("receiver_block"))
+        inside = state.groupBy("block").cogroup(inner_flows.groupBy("home"))
         settled = spool(inside.applyInArrow(settle_block, _CREDIT))
         state, credit = measured(
             settled.withColumn("total", F.col("total") + F.col("score"))

@@ -18,11 +18,11 @@ def task_count(spark: SparkSession) -> int:
 def block_count(spark: SparkSession, population: int, block_size: int) -> int:
     """Into how many blocks to hash items whose work is done per pair of blocks.
 
-    Blocks hold about ``block_size`` items at most. They are made smaller, down to a sixteenth of
-    that, while there would be too few pairs of blocks to keep all tasks busy.
+    Blocks hold about ``block_size`` items at most. They are made smaller while there would be too
+    few pairs of blocks to keep all cores busy.
     """
-    for_all_tasks = min(math.isqrt(4 * task_count(spark)), 16 * population // block_size)
-    return max(math.ceil(population / block_size), for_all_tasks, 1)
+    pairs_wanted = min(4 * spark.sparkContext.defaultParallelism, population)
+    return max(math.ceil(population / block_size), math.isqrt(pairs_wanted), 1)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

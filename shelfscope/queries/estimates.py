@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.jobs.text import store_vocabulary_sketches
 from shelfscope.operators import sketches
 from shelfscope.plans.scratch import scratch_path
 from shelfscope.sources.library import Library
-from shelfscope.sources.sinks import write_parquet
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct words per release year and cumulatively, from one stored sketch per year."""
-    yearly = sketches.vocabulary_sketches(Library(spark, folder).books())
-    return sketches.vocabulary_sizes(write_parquet(yearly, scratch_path(spark, "sketches")))
+    corpus, output = Library(spark, folder).path("corpus"), scratch_path(spark, "sketches")
+    return sketches.vocabulary_sizes(store_vocabulary_sketches(spark, corpus, output))
 
 
 def approx_frequent_bigrams(spark: SparkSession, folder: str) -> DataFrame:

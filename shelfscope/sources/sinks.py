@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.plans.scratch import checkpoint
 from shelfscope.sources import filesystem
 
 LINES_PER_COUNTS_FILE = 2_000_000
@@ -17,6 +16,10 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_WORD_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#word": "true",
+    "parquet.bloom.filter.expected.ndv#word": "100000",
+}
 
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
@@ -26,24 +29,28 @@ def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     return frame.write.mode("overwrite")
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Overwrite ``path`` with a Parquet table and return a scan of it."""
-    _replacing(frame, path).parquet(path)
+    _replacing(frame, path).options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def in_word_order(entries: DataFrame, *within_word: str) -> DataFrame:
-    """Sort index entries so that Parquet's statistics lead a lookup to the few files of its word.
+def clustered_by_word(entries: DataFrame) -> DataFrame:
+    """Bring each word's index entries together, in partitions that are sorted by word.
 
-    The further sort columns let a very common word run over many tasks and files. Sorting samples
-    its input first, so the entries are stored instead of being derived from the text twice.
+    Rebalancing splits the partition of a very common word. A global sort would do so too, but it
+    samples its input first, which means deriving or storing the whole index a second time.
     """
-    return checkpoint(entries).orderBy("word", *within_word)
+    return entries.hint("rebalance", "word").sortWithinPartitions("word")
+
 
+def write_index(entries: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with an index that can be looked up by ``word``, and return a scan.
 
-def write_index(entries: DataFrame, path: str, *within_word: str) -> DataFrame:
-    """Overwrite ``path`` with an index that can be looked up by ``word``, and return a scan."""
-    return write_parquet(in_word_order(entries, *within_word), path)
+    With a filter on one word, Parquet's Bloom filters skip the files without it, and its page
+    statistics lead to the word's place in the others.
+    """
+    return write_parquet(clustered_by_word(entries), path, **_WORD_BLOOM_FILTER)
 
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:

@@ -115,11 +115,11 @@ class SimilarityStream:
         """Follow the updates arriving at ``source``."""
         target = hashed.find_target(self.model.read("target"))
         idf = hashed.idf_values(self.model.read("idf"))
-        texts = _new_texts(self.model.spark, source, pacing).dropDuplicates(["update_id"])
+        texts = _new_texts(self.model.spark, source, pacing)
         weighted = hashed.weigh(hashed.count_features(texts, self.stop_words, len(idf)), idf)
         similarity = target.similarity() if target else F.lit(0.0).alias("similarity")
         scores = weighted.select("update_id", "file_name", similarity)
-        return append_to_table(scores, self.scores, pacing)
+        return append_to_table(scores.dropDuplicates(["update_id"]), self.scores, pacing)
 
     def result(self) -> DataFrame:
         """``(update_id, file_name, similarity)``."""

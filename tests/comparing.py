@@ -33,9 +33,9 @@ def run_statement(statement, folder):
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_table(frame, expected):
+def assert_same_table(result, expected):
     """The same columns, types and rows in any order, with doubles equal up to rounding errors."""
-    actual = frame.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type == theirs.type or pa.types.is_timestamp(ours.type), ours.name

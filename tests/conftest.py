@@ -1,12 +1,13 @@
 """The shared Spark session and the sample libraries."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from shelfscope.plans import joins
 from shelfscope.session import build_session
+from tests import limits
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,13 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The inputs are tiny, so time goes into compiling and describing plans. These cut it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -33,41 +41,11 @@ def sample_libraries():
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(limits.setting(spark, name, value))
 
 
 @pytest.fixture
-def at_scale(settings, monkeypatch):
-    """Shrinks every size limit, so that small inputs take the paths that huge ones take."""
-    settings(joins.BROADCAST_BYTES_SETTING, "0")
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    limits = {
-        "plans.joins.ROWS_PER_SALT": 3,
-        "plans.joins.BLOCK_SIZE": 8,
-        "plans.joins.PACKS_PER_GRID_CELL": 2,
-        "sources.folder.WHOLE_FILE_BYTES": 20,
-        "sources.store.MAX_PARTS": 2,
-        "operators.lines.LINES_PER_STRETCH": 4,
-        "operators.neighbours.VECTORS_PER_BLOCK": 7,
-        "operators.neighbours.TERMS_PER_SHARD": 16,
-        "operators.editions.VECTORS_PER_BLOCK": 4,
-        "operators.related_books.NAMES_PER_GRID_CELL": 4,
-        "operators.related_books.CROWDED_TERM": 2,
-        "operators.network.edges.AUTHORS_PER_ROSTER": 2,
-        "operators.network.centrality.COHORTS_PER_BLOCK": 12,
-        "operators.network.triangles.COHORTS_PER_BLOCK": 5,
-    }
-    for name, value in limits.items():
-        monkeypatch.setattr(f"shelfscope.{name}", value)
+def at_scale(spark):
+    with limits.shrunk(spark):
+        yield

@@ -139,11 +139,11 @@ def test_ngrams_of_any_length(spark, corpus, tmp_path, n):
     assert rows(spark.read.parquet(str(tmp_path))) == sorted(expected.items())
 
 
-def test_index_files_hold_consecutive_ranges_of_words(at_scale, corpus, tmp_path):
+def test_each_word_has_one_place_in_the_index_files(at_scale, corpus, tmp_path):
     assert run("inverted-index", corpus, tmp_path) == 0
-    parts = [pq.read_table(part)["word"].to_pylist() for part in sorted(tmp_path.glob("part-*"))]
-    stored = [word for part in parts for word in part]
-    assert len(parts) > 1 and stored == sorted(stored)
+    parts = [pq.read_table(part)["word"].to_pylist() for part in tmp_path.glob("part-*")]
+    assert len(parts) > 1 and all(part == sorted(part) for part in parts)
+    assert set(Counter(word for part in parts for word in set(part)).values()) == {1}
 
 
 def test_a_stopped_chain_goes_on_from_what_was_finished(spark, tmp_path, monkeypatch):

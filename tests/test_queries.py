@@ -1,45 +1,61 @@
 """Every query that SQL can state gives what DuckDB computes by brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfscope.cli import named_queries
+from tests import limits
 from tests.comparing import assert_same_table, run_statement, stated_queries
 from tests.libraries import awkward_tables, write_library
 
-STATED = stated_queries()
-each_query = pytest.mark.parametrize("query, statement", STATED.values(), ids=STATED)
+QUERIES = named_queries()
+STATEMENTS = {name: statement for name, (_, statement) in stated_queries().items()}
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_library(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The futures of the class's selected queries, which run side by side in one session."""
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(lambda n=name: QUERIES[n](spark, folder).toArrow()) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_library(tmp_path_factory.mktemp("empty"))
+class AgreesWithDuckDb:
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_result(self, folder, results, name):
+        expected = run_statement(STATEMENTS[name], folder)
+        assert len(expected) > 0
+        assert_same_table(results[name].result(), expected)
 
 
-@each_query
-def test_awkward_library_on_the_paths_for_huge_inputs(spark, at_scale, awkward, query, statement):
-    expected = run_statement(statement, awkward)
-    assert len(expected) > 0
-    assert_same_table(query(spark, awkward), expected)
+class TestSampleLibrary(AgreesWithDuckDb):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(sample_libraries):
+        return str(sample_libraries / "sf0.01")
 
 
-@each_query
-def test_sample_library(spark, sample_libraries, query, statement):
-    folder = str(sample_libraries / "sf0.01")
-    expected = run_statement(statement, folder)
-    assert len(expected) > 0
-    assert_same_table(query(spark, folder), expected)
+class TestAwkwardLibraryOnThePathsForHugeInputs(AgreesWithDuckDb):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(spark, tmp_path_factory):
+        with limits.shrunk(spark):
+            yield write_library(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@each_query
-def test_empty_library(spark, empty, query, statement):
-    assert_same_table(query(spark, empty), run_statement(statement, empty))
+class TestEmptyLibrary:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(tmp_path_factory):
+        return write_library(tmp_path_factory.mktemp("empty"))
 
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_result(self, folder, results, name):
+        assert_same_table(results[name].result(), run_statement(STATEMENTS[name], folder))
 
-@pytest.mark.parametrize("name", sorted(named_queries().keys() - STATED.keys()))
-def test_queries_without_a_statement_find_nothing_in_an_empty_library(spark, empty, name):
-    assert named_queries()[name](spark, empty).collect() == []
+    @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+    def test_queries_without_a_statement_find_nothing(self, results, name):
+        assert len(results[name].result()) == 0
