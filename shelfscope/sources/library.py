@@ -26,40 +26,51 @@ SCHEMAS = {
 MAX_STOP_WORDS = 100_000
 
 
-class MissingCorpusError(ValueError):
-    """A path does not hold a stored corpus."""
+class MissingTableError(ValueError):
+    """A path does not hold the table that a job needs."""
 
 
-def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read the Parquet data at ``path`` as one of the tables in :data:`SCHEMAS`."""
+def scan_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The Parquet data at ``path``, which is known to be that one of :data:`SCHEMAS`."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored corpus, and fail at once if there is none with ``file_name`` and ``text``."""
-    problem = f"no corpus with string columns file_name and text at {path}; load the books first"
+def read_table(spark: SparkSession, table: str, path: str, advice: str = "") -> DataFrame:
+    """Like :func:`scan_table`, but fail at once if the data is missing or lacks a column.
+
+    A declared schema alone would read such a column as nulls, and a job would store nonsense.
+    """
+    columns = [column.split()[0] for column in SCHEMAS[table].split(", ")]
+    problem = f"no {table} table with {' and '.join(columns)} at {path}{advice}"
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
-        raise MissingCorpusError(problem) from error
-    if not {("file_name", "string"), ("text", "string")} <= set(stored.dtypes):
-        raise MissingCorpusError(problem)
-    return stored.select("file_name", "text")
+        raise MissingTableError(problem) from error
+    if not set(columns) <= set(stored.columns):
+        raise MissingTableError(problem)
+    return stored.select(columns)
 
 
-def read_stop_words(spark: SparkSession, path: str | None = None) -> list[str]:
-    """The stop list at ``path``, or Spark's English one.
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """The stored corpus ``(file_name, text)``."""
+    return read_table(spark, "corpus", path, advice="; load the books first")
 
-    The list becomes a constant of the tokenizer, so its length is checked.
-    """
-    if path is None:
-        return StopWordsRemover.loadDefaultStopWords("english")
-    rows = read_table(spark, "stop_words", path).dropna().take(MAX_STOP_WORDS + 1)
+
+def _stop_list(stop_words: DataFrame) -> list[str]:
+    """The list becomes a constant of the tokenizer, so its length is checked."""
+    rows = stop_words.dropna().take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"{path} has over {MAX_STOP_WORDS} words, too many for a stop list")
+        raise ValueError(f"over {MAX_STOP_WORDS} words are too many for a stop list")
     return [row.word for row in rows]
 
 
+def read_stop_words(spark: SparkSession, path: str | None = None) -> list[str]:
+    """The stop list at ``path``, or Spark's English one."""
+    if path is None:
+        return StopWordsRemover.loadDefaultStopWords("english")
+    return _stop_list(read_table(spark, "stop_words", path))
+
+
 @dataclass(frozen=True)
 class Library:
     """A folder that holds ``<table>.parquet`` for the tables in :data:`SCHEMAS`."""
@@ -73,7 +84,7 @@ class Library:
 
     def table(self, table: str) -> DataFrame:
         """A plain scan of a table."""
-        return read_table(self.spark, table, self.path(table))
+        return scan_table(self.spark, table, self.path(table))
 
     def books(self) -> DataFrame:
         """The corpus, spread over all cores for work on whole texts."""
@@ -85,4 +96,4 @@ class Library:
 
     def stop_words(self) -> list[str]:
         """The library's stop list."""
-        return read_stop_words(self.spark, self.path("stop_words"))
+        return _stop_list(self.table("stop_words"))

@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("tests", settings)
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 

@@ -131,6 +131,11 @@ def test_an_analysis_without_a_corpus_says_so(spark, tmp_path, caplog, command):
     assert "load the books first" in caplog.text
 
 
+def test_another_table_is_not_taken_for_updates(corpus, tmp_path, caplog):
+    assert run("update-corpus", corpus, corpus, tmp_path) == 1
+    assert "no book_updates table" in caplog.text
+
+
 @pytest.mark.parametrize("n", [1, 3, 50])
 def test_ngrams_of_any_length(spark, corpus, tmp_path, n):
     assert run("ngrams", corpus, tmp_path, "-n", n) == 0

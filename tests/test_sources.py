@@ -61,7 +61,7 @@ def test_csv_keeps_commas_quotes_and_spaces(spark, tmp_path):
 def test_a_missing_or_foreign_corpus_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "numbers"))
     for name in ("nothing", "numbers"):
-        with pytest.raises(library.MissingCorpusError, match="file_name and text"):
+        with pytest.raises(library.MissingTableError, match="file_name and text"):
             library.read_corpus(spark, str(tmp_path / name))
 
 
