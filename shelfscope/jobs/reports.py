@@ -5,7 +5,8 @@ its ``summary`` last.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from shelfscope.operators.network.cohorts import (
     author_years,
     checked_window,
 )
+from shelfscope.plans.layout import side_by_side
 from shelfscope.plans.scratch import measured
 from shelfscope.sources import sinks
 from shelfscope.sources.filesystem import child, finished_at
@@ -76,10 +78,17 @@ def report_metadata(spark: SparkSession, corpus: str, output: str) -> DataFrame:
     """Store every book's header fields, their distributions and a summary; return the fields."""
     extracted = metadata.extract_metadata(read_corpus(spark, corpus))
     catalogue = sinks.write_parquet(extracted, child(output, "books"))
-    for field in ("year", "language", "encoding"):
-        export_distribution(catalogue, field, child(output, f"books_per_{field}"))
-    sinks.write_csv(metadata.top_values(catalogue, "author", 10), child(output, "top_authors"))
-    summary = metadata.summary(catalogue).collect()
+    exports = [
+        partial(export_distribution, catalogue, field, child(output, f"books_per_{field}"))
+        for field in ("year", "language", "encoding")
+    ]
+    top_authors = metadata.top_values(catalogue, "author", 10)
+    summary, *_ = side_by_side(
+        spark,
+        lambda: metadata.summary(catalogue).collect(),
+        lambda: sinks.write_csv(top_authors, child(output, "top_authors")),
+        *exports,
+    )
     _publish_summary(spark, summaries.render("Book metadata", summary), output)
     return catalogue
 
@@ -132,8 +141,11 @@ def report_network(
     books = read_corpus(spark, corpus)
     dated = sinks.write_parquet(author_years(books), child(output, "dated_books"))
     graph = CohortGraph.of(dated, window)
-    sinks.write_parquet(edges.influence_edges(graph), child(output, "edges"))
-    metrics = sinks.write_parquet(edges.author_metrics(graph), child(output, "author_metrics"))
+    metrics, _ = side_by_side(
+        spark,
+        lambda: sinks.write_parquet(edges.author_metrics(graph), child(output, "author_metrics")),
+        lambda: sinks.write_parquet(edges.influence_edges(graph), child(output, "edges")),
+    )
     summary = edges.summary(dated, metrics, window).collect()
     _publish_summary(spark, summaries.render("Author network", summary), output)
     return metrics
@@ -152,17 +164,19 @@ def folder_to_reports(
         load_books(spark, folder, corpus)
     loaded_at = finished_at(spark, corpus) or 0
 
-    analyses = {
-        "metadata": report_metadata,
-        "similarity": lambda *paths: report_similarity(*paths, stop_words),
-        "network": report_network,
-    }
-    for name, run in analyses.items():
+    def finish(name: str, analysis: Callable[..., DataFrame], *arguments: Iterable[str]) -> None:
         times = [finished_at(spark, child(output, name, part)) for part in OUTPUTS[name]]
         if None in times or min(times) < loaded_at:
-            run(spark, corpus, child(output, name))
+            analysis(spark, corpus, child(output, name), *arguments)
         else:
             log.info("The %s analysis is finished already", name)
+
+    side_by_side(
+        spark,
+        partial(finish, "metadata", report_metadata),
+        partial(finish, "similarity", report_similarity, stop_words),
+        partial(finish, "network", report_network),
+    )
     return key_figures(spark, output)
 
 

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def settle_block(nodes: pa.Table, flows: pa.Table) -> pa.Table:
-    """Replace each ``score`` by the sum of all that reaches it along any chain of the ``flows``."""
-    sender, receiver = (pc.index_in(flows[n], nodes["cohort"]) for n in ("sender", "receiver"))
+def total_credit(nodes: pa.Table, flows: pa.Table) -> pa.Table:
+    """Solve ``score = 1 + received`` for the nodes, where senders pass on ``factor`` of theirs."""
+    sender, receiver = (pc.index_in(flows[end], nodes["node"]) for end in ("sender", "receiver"))
     system = np.eye(len(nodes))
     system[receiver.to_numpy(), sender.to_numpy()] -= flows["factor"].to_numpy()
-    settled = np.linalg.solve(system, nodes["score"].to_numpy())
-    return nodes.drop_columns("score").append_column("score", pa.array(settled))
+    scores = np.linalg.solve(system, np.ones(len(nodes)))
+    return pa.table({"cohort": nodes["node"], "score": scores})
 
 
 def pack_tile(entries: pa.Table, side: int) -> pa.Table:

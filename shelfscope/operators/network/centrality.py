@@ -4,21 +4,22 @@ The authors of a cohort always have equal scores, so scores flow between cohorts
 number of edges that a link stands for.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.kernels.adjacency import settle_block
+from shelfscope.kernels.adjacency import total_credit
 from shelfscope.operators.network.cohorts import CohortGraph
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.scratch import checkpoint, measured, spool
+from shelfscope.plans.scratch import checkpoint, measured
 
-COHORTS_PER_BLOCK = 2048
 STEPS_PER_CHECKPOINT = 5
+FLOWS_PER_PACK = 4096
+
+# Up to this many cohorts, PageRank's equations are a matrix of at most 75 MB.
+DIRECT_SOLUTION_COHORTS = 3072
 
-# Each author's credit so far is the total; the score is what is still to be passed on.
-_CREDIT = "cohort long, block int, size long, total double, score double"
+# No cohort has a negative id.
+_SOURCE_OF_CREDIT = -1
 
 
 def _flows(links: DataFrame, sender: str, receiver: str, factor: Column) -> DataFrame:
@@ -27,26 +28,29 @@ def _flows(links: DataFrame, sender: str, receiver: str, factor: Column) -> Data
     )
 
 
-def _step(flows: DataFrame, scores: DataFrame) -> DataFrame:
-    """Send ``(cohort, score)`` along the ``flows`` and sum what each cohort receives.
+def _packed(flows: DataFrame, graph: CohortGraph) -> DataFrame:
+    """Each cohort's flows as a few arrays of bounded length, which are far cheaper to rejoin."""
+    pack = F.pmod(F.xxhash64("receiver"), F.lit(graph.cohort_count // FLOWS_PER_PACK + 1))
+    entries = F.collect_list(F.struct("receiver", "factor"))
+    packs = flows.groupBy("cohort", pack).agg(
+        entries["receiver"].alias("receivers"), entries["factor"].alias("factors")
+    )
+    return checkpoint(packs.select("cohort", "receivers", "factors"))
+
+
+def _step(packs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Send ``(cohort, score)`` along the packed flows and sum what each cohort receives.
 
     The sums come out partitioned for the next step's join, so a step costs one shuffle.
     """
     return (
-        flows.join(scores.hint("shuffle_hash"), "cohort")
-        .groupBy(F.col("receiver").alias("cohort"))
+        packs.join(scores.hint("shuffle_hash"), "cohort")
+        .selectExpr("score", "inline(arrays_zip(receivers, factors)) AS (cohort, factor)")
+        .groupBy("cohort")
         .agg(F.expr("sum(score * factor) AS score"))
     )
 
 
-def _blocks(graph: CohortGraph) -> DataFrame:
-    """``(cohort, block)``: blocks of bounded size whose cohorts are close in time."""
-    count = math.ceil(graph.cohort_count / COHORTS_PER_BLOCK) or 1
-    middle = F.array_min("years") + F.array_max("years")
-    ranged = graph.cohorts.repartitionByRange(count, middle, "cohort")
-    return checkpoint(ranged.select("cohort", F.spark_partition_id().alias("block")))
-
-
 def _credit_flows(graph: CohortGraph, damping: float) -> DataFrame:
     """The share of one author's credit per cohort that each of its influencers receives."""
     links = checkpoint(graph.links())
@@ -57,46 +61,54 @@ def _credit_flows(graph: CohortGraph, damping: float) -> DataFrame:
     return _flows(Lookup(in_degrees, "target", load="links").join(links), "target", "source", share)
 
 
-def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def _credit_by_iteration(
+    graph: CohortGraph, flows: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """``(cohort, score)`` from repeating ``score = 1 + received`` until little is left to come.
+
+    The 1 flows in from an extra node whose own score stays 1. What a step adds shrinks by at least
+    the damping, so the growth between two checkpoints bounds all later growth.
+    """
+    source = graph.cohorts.sparkSession.range(_SOURCE_OF_CREDIT, 0, numPartitions=1)
+    nodes = graph.cohorts.select("cohort").union(source)
+    grants = nodes.select(F.lit(_SOURCE_OF_CREDIT), "cohort", F.lit(1.0))
+    packs = _packed(flows.union(grants), graph)
+    scores = nodes.withColumn("score", F.lit(1.0))
+    shrinkage = damping**STEPS_PER_CHECKPOINT
+    total = graph.author_count
+    while True:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = _step(packs, scores)
+        sized = scores.join(graph.cohorts.select("cohort", "size"), "cohort", "left")
+        sized, credit = measured(sized, total=F.sum(F.col("size") * F.col("score")))
+        scores, growth, total = sized.drop("size"), credit["total"] - total, credit["total"]
+        if growth * shrinkage / (1 - shrinkage) <= tolerance * total:
+            return scores
+
+
+def _credit_by_elimination(graph: CohortGraph, flows: DataFrame) -> DataFrame:
+    """The same for a small cohort matrix, whose hundred steps would be nothing but overhead."""
+    nodes = graph.cohorts.select(F.col("cohort").alias("node"))
+    system = nodes.groupBy().cogroup(flows.toDF("sender", "receiver", "factor").groupBy())
+    return system.applyInArrow(total_credit, "cohort long, score double")
+
+
+def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``(author, score)``: PageRank against the edges, so credit goes to the influencers.
 
     Every author starts with one unit of credit to pass on. Authors without influencers would share
-    theirs with everybody, which only rescales all scores, so it is left to the final scaling. The
-    errors of all scores together stay below about ``tolerance``.
-
-    Edges join authors who are close in time, so much credit only circulates among contemporaries.
-    Each pass settles that part exactly, block by block, and shuffles only what leaves a block
-    (block Jacobi iteration). This takes fewer passes than moving credit one edge at a time.
+    theirs with everybody, which only rescales all scores, so it is left to the final scaling. At
+    most ``tolerance`` of all credit is still on its way when the scores are taken.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    blocks = _blocks(graph)
-    flows = checkpoint(
-        _credit_flows(graph, damping)
-        .join(blocks, "cohort")
-        .join(blocks.toDF("receiver", "receiver_block"), "receiver")
-    )
-    stays_inside = F.col("block") == F.col("receiver_block")
-    inner_flows = flows.where(stays_inside).select(
-        F.col("block").alias("home"), F.col("cohort").alias("sender"), "receiver", "factor"
-    )
-    state = blocks.join(graph.cohorts, "cohort").select(
-        "cohort", "block", "size", F.lit(0.0).alias("total"), F.lit(1.0).alias("score")
-    )
-    weighted = {name: F.sum(F.col("size") * F.col(name)) for name in ("total", "score")}
-    credit = {"total": 1.0, "score": graph.author_count}
-    while credit["score"] > tolerance * (1 - damping) * credit["total"]:
-        inside = state.groupBy("block").cogroup(inner_flows.groupBy("home"))
-        settled = spool(inside.applyInArrow(settle_block, _CREDIT))
-        state, credit = measured(
-            settled.withColumn("total", F.col("total") + F.col("score"))
-            .drop("score")
-            .join(_step(flows.where(~stays_inside), settled), "cohort", "left")
-            .fillna(0.0),
-            **weighted,
-        )
-    scores = state.select("cohort", (F.col("total") / credit["total"]).alias("score"))
-    return graph.per_author(scores).select("author", "score")
+    flows = _credit_flows(graph, damping)
+    if graph.cohort_count <= DIRECT_SOLUTION_COHORTS:
+        credit = _credit_by_elimination(graph, flows)
+    else:
+        credit = _credit_by_iteration(graph, flows, damping, tolerance)
+    scores, figures = measured(graph.per_author(credit), total=F.sum("score"))
+    return scores.select("author", (F.col("score") / figures["total"]).alias("score"))
 
 
 def hubs_and_authorities(graph: CohortGraph, iterations: int = 20) -> DataFrame:
@@ -108,8 +120,8 @@ def hubs_and_authorities(graph: CohortGraph, iterations: int = 20) -> DataFrame:
         raise ValueError(f"at least one iteration is needed, not {iterations}")
     links = checkpoint(graph.links())
     flows = {
-        "authority": _flows(links, "source", "target", F.col("fan_in")),
-        "hub": _flows(links, "target", "source", F.col("fan_out")),
+        "authority": _packed(_flows(links, "source", "target", F.col("fan_in")), graph),
+        "hub": _packed(_flows(links, "target", "source", F.col("fan_out")), graph),
     }
     scores = graph.cohorts.select("cohort", F.lit(1.0).alias("score"))
     kinds = ["authority", "hub"] * (iterations - 1) + ["authority"]

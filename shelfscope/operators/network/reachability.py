@@ -14,6 +14,7 @@ from shelfscope.operators.network.cohorts import CohortGraph, years_after, years
 from shelfscope.operators.network.edges import author_metrics
 from shelfscope.plans.components import connected_components
 from shelfscope.plans.joins import Lookup
+from shelfscope.plans.layout import task_count
 from shelfscope.plans.scratch import checkpoint, measured
 
 # A HyperLogLog sketch of 2^12 registers takes 4 KB and has a standard error of 1.6%.
@@ -111,16 +112,16 @@ def _earliest_reached(eras: DataFrame, spans: DataFrame) -> DataFrame:
         .select("year", "to_era", "to_year")
         .union(eras.select("year", "era", "year"))
     )
-    before = None
+    tasks, before = task_count(eras.sparkSession), None
     while True:
-        reached, now = measured(
-            paths.groupBy("year", "to_era").agg(earliest), rows=F.count("*"), sum=F.sum("to_year")
-        )
+        reached = Lookup(paths.groupBy("year", "to_era").agg(earliest), "year")
+        now = reached.rows, reached.table.agg(F.sum("to_year")).first()
         if now == before:
-            return reached
+            return reached.table
         before = now
-        first_leg = reached.select("year", F.col("to_year").alias("via"))
-        paths = first_leg.join(reached.withColumnRenamed("year", "via"), "via")
+        first_legs = reached.table.select("year", "to_year").toDF("origin", "year")
+        both_legs = reached.join(first_legs.repartition(tasks, "origin"))
+        paths = both_legs.select(F.col("origin").alias("year"), "to_era", "to_year")
 
 
 def _strong_labels(eras: DataFrame, spans: DataFrame) -> DataFrame:

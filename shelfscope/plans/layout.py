@@ -1,7 +1,11 @@
 """How work is spread over tasks, and kept from being done twice."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +42,13 @@ def select_once(frame: DataFrame, *columns: Column | str) -> DataFrame:
     would run a regular expression over every book twice. It pushes nothing below a generator.
     """
     return frame.select(F.inline(F.array(F.struct(*columns))))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one's small stages leave no cores idle.
+
+    Returns their results in order. If any fails, the others finish and its error is raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

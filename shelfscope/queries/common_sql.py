@@ -98,7 +98,7 @@ def cosines(weights: str, wanted_pairs: str) -> str:
     SELECT id, feature, weight / sqrt(sum(weight * weight) OVER (PARTITION BY id)) AS weight
     FROM ({weights}) w(id, feature, weight) WHERE weight > 0),
 wanted AS (SELECT * FROM ({wanted_pairs}) p(a, b)),
-products AS (
+products AS MATERIALIZED (
     SELECT x.id AS a, y.id AS b, sum(x.weight * y.weight) AS product
     FROM unit x JOIN unit y USING (feature) WHERE x.id IN (SELECT a FROM wanted) GROUP BY ALL),
 cosines AS (

@@ -65,7 +65,7 @@ _TO_TARGET = f"""{_HASHED_WEIGHTS},
 _TO_LISTED = f"""{TERM_WEIGHTS},
 {cosines(_TERM_VECTORS, f"{_BOOK_PAIRS} WHERE x.file_name IN (FROM target_books)")}"""
 _SIMILAR = f"""{TERM_WEIGHTS}, {cosines(_TERM_VECTORS, _BOOK_PAIRS)},
-similar_pairs AS (SELECT * FROM cosines WHERE round(similarity, 6) >= 0.8)"""
+similar_pairs AS MATERIALIZED (SELECT * FROM cosines WHERE round(similarity, 6) >= 0.8)"""
 
 
 def _author_vectors(books: str) -> str:

@@ -23,7 +23,6 @@ LIMITS = {
     "operators.related_books.NAMES_PER_GRID_CELL": 4,
     "operators.related_books.CROWDED_TERM": 2,
     "operators.network.edges.AUTHORS_PER_ROSTER": 2,
-    "operators.network.centrality.COHORTS_PER_BLOCK": 12,
     "operators.network.triangles.COHORTS_PER_BLOCK": 5,
 }
 

@@ -76,9 +76,10 @@ def test_pagerank_solves_its_equation(spark, careers):
     assert_pagerank(spark, careers, 1e-9)
 
 
-def test_pagerank_converges_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(centrality, "COHORTS_PER_BLOCK", 25)
-    assert_pagerank(spark, SHAPES["hot year"], 1e-2)
+@pytest.mark.parametrize("shape", ["hot year", "no edges"])
+def test_pagerank_converges_by_iteration(spark, monkeypatch, shape):
+    monkeypatch.setattr(centrality, "DIRECT_SOLUTION_COHORTS", 0)
+    assert_pagerank(spark, SHAPES[shape], 1e-5)
 
 
 @pytest.mark.parametrize("shape", ["hot year", "no edges"])
