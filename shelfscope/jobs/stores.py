@@ -64,7 +64,7 @@ class StoredCorpus:
         ``unchanged``, or ``kept`` if not in the folder.
         """
         loaded = spool(read_books(self.store.spark, folder))
-        changes = Lookup(folder_changes(loaded, self.books()), "file_name")
+        changes = Lookup(folder_changes(loaded, self.books()), BOOK, load=1)
         new = changes.join(loaded).where(F.col("status") != "unchanged")
         with self.store.commit() as commit:
             commit.upsert("books", as_revisions(new))
@@ -85,7 +85,7 @@ class _TextFollower:
         current = as_revisions(corpus)
         if self.store.has("revisions"):
             revised = self.store.read("revisions")
-            untouched = Lookup(revised.select(BOOK), BOOK).join(current, "left_anti")
+            untouched = Lookup(revised.select(BOOK), BOOK, load=1).join(current, "left_anti")
             current = untouched.unionByName(revised)
         effective = supersede(latest_updates(updates), current)
         flat = effective.withColumn("old_text", F.col("previous.text")).drop("previous")

@@ -19,6 +19,7 @@ MIN_BOOKS_PER_BATCH = 512
 
 # Terms in a larger share of the books are notices and header labels, not subject matter.
 MAX_BOOK_SHARE = 0.4
+MIN_BOOK_SHARE = 0.0005
 
 
 def _with_terms(books: DataFrame, stop_words: Iterable[str]) -> DataFrame:
@@ -80,6 +81,7 @@ def learn_topics(
     is_boilerplate = F.col("count") > MAX_BOOK_SHARE * figures["books"]
     chosen = (
         spread.count()
+        .where(F.col("count") >= MIN_BOOK_SHARE * figures["books"])
         .select("term", "count", is_boilerplate.alias("boilerplate"))
         .orderBy("boilerplate", F.desc("count"), "term")
         .take(VOCABULARY_SIZE)

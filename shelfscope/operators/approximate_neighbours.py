@@ -63,10 +63,13 @@ def _search(editions: Editions, width: int, k: int) -> DataFrame:
 
 
 def _audited_search(editions: Editions, k: int, quality: float) -> DataFrame:
-    probes = checkpoint(editions.vectors.orderBy(F.xxhash64("features")).limit(AUDIT_PROBES))
+    drawn = editions.vectors.orderBy(F.xxhash64("id")).select("id").take(AUDIT_PROBES)
+    probe_ids = [row.id for row in drawn]
+    probes = editions.vectors.where(F.col("id").isin(probe_ids))
     probe_terms = Lookup(_postings(probes, "a", _shared_entries()), "feature")
     exact = _best(probe_terms.join(_postings(editions.vectors, "b", _shared_entries())), k)
-    probe_ids, attainable = exact.agg(F.collect_set("a"), F.sum("similarity")).first()
+    # Scores tie at six decimals, so even a complete search may fall short by that much.
+    attainable = exact.agg(F.sum(F.col("similarity") - 1e-6)).first()[0]
 
     width = max(FIRST_WIDTH, 4 * k)
     while True:

@@ -178,7 +178,8 @@ def positional_index(lines: DataFrame) -> DataFrame:
     )
     position = (F.col("offset") + F.col("place") + 1).alias("position")
     return (
-        stretches.join(offsets, _STRETCH, "left")
+        Lookup(offsets, _STRETCH, load=1)
+        .join(stretches, "left")
         .fillna(0, "offset")
         .select("file_name", "offset", F.posexplode(F.flatten(by_line)).alias("place", "entry"))
         .select("entry.word", "file_name", position, "entry.line_no")
@@ -200,7 +201,7 @@ def with_adjacent_lines(lines: DataFrame) -> DataFrame:
         texts,
         F.slice(F.array_append(texts, F.col("after")), 2, length),
     )
-    inner_seams = seams.dropna(how="all", subset=["before", "after"])
-    return stretches.join(inner_seams, _STRETCH, "left").select(
+    inner_seams = Lookup(seams.dropna(how="all", subset=["before", "after"]), _STRETCH, load=1)
+    return inner_seams.join(stretches, "left").select(
         "file_name", F.inline(side_by_side).alias("line_no", "previous_text", "text", "next_text")
     )

@@ -68,7 +68,7 @@ class TermTfIdf:
 
     def bags_of(self, named: DataFrame) -> DataFrame:
         """Add ``bag`` to a few rows that name books by ``file_name``; unknown names go."""
-        return Lookup(named, "file_name").join(self.bags.select("file_name", "bag"))
+        return Lookup(named, "file_name", load=1).join(self.bags.select("file_name", "bag"))
 
     def cosines(self, probes: DataFrame, probe: str) -> DataFrame:
         """``(probe, file_name, similarity)`` wherever a probe ``(probe, bag)`` and a book overlap.

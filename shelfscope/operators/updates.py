@@ -42,7 +42,7 @@ def supersede(latest: DataFrame, current: DataFrame) -> DataFrame:
     the books named in ``latest`` leave the scan.
     """
     latest = checkpoint(latest)
-    touched = Lookup(latest.select("file_name"), "file_name").join(current, "left_semi")
+    touched = Lookup(latest.select("file_name"), "file_name", load=1).join(current, "left_semi")
     previous = touched.select("file_name", F.struct(*current.columns).alias("previous"))
     is_newer = F.struct(*REVISION) > F.struct(*(f"previous.{name}" for name in REVISION))
     return latest.join(previous, "file_name", "left").where(is_newer)

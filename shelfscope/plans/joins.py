@@ -1,8 +1,11 @@
 """Joins in which a single key may hold a large share of the rows."""
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +35,22 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(size.cast("long"), F.lit(0)) + 16
 
 
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate of about the room that the columns of ``frame`` take when broadcast."""
+    sizes = [_bytes_of(F.col(part.name), part.dataType) for part in frame.schema]
+    return F.coalesce(F.sum(sum(sizes)), F.lit(0))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _spread_over(frame: DataFrame, ways: Column) -> Column:
-    """A number below ``ways`` that depends only on the row, so a retried task repeats it."""
-    return F.pmod(F.xxhash64(*frame.columns), ways)
+    """A number below ``ways``, from a row's exact values, so that a retried task repeats it."""
+    exact = (T.IntegralType, T.StringType, T.BinaryType)
+    names = [part.name for part in frame.schema if isinstance(part.dataType, exact)]
+    return F.pmod(F.xxhash64(*names), ways)
 
 
 def _each_of(ways: Column) -> Column:
@@ -44,55 +60,85 @@ def _each_of(ways: Column) -> Column:
 class Lookup:
     """A table with few rows per key, ready to be joined onto a large and skewed one.
 
-    The table is computed once and measured. It is broadcast if it fits in
-    ``spark.shelfscope.broadcastBytes``. Otherwise the join is shuffled, with the rows of each hot
-    key salted over as many tasks as they need.
+    The table is computed once and measured against ``spark.shelfscope.broadcastBytes``:
 
-    ``load`` may name a column of the table that says how many rows of the large side have each
-    key. Without it, the salted join first counts them.
+    1. If it fits, it is broadcast.
+    2. If its heaviest keys fit and cover most rows, as the common terms of a vocabulary do, they
+       are broadcast and only the other rows are shuffled.
+    3. Whatever is shuffled has the rows of each hot key salted over as many tasks as they need.
+
+    ``load`` says about how many rows of the large side have each key: a column of the table, or
+    one number for all keys. Without it, a shuffled join first counts them.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str], load: str | None = None):
+    def __init__(self, table: DataFrame, on: str | Sequence[str], load: str | int | None = None):
         self.keys = [on] if isinstance(on, str) else list(on)
-        self.load = load
-        row_bytes = sum(_bytes_of(F.col(part.name), part.dataType) for part in table.schema)
+        self._knows_load = load is not None
+        self._load = F.col(load) if isinstance(load, str) else F.lit(load or 0)
         self.table, size = measured(
-            table, rows=F.count("*"), bytes=F.sum(row_bytes), load=F.max(load or F.lit(0))
+            table, rows=F.count("*"), bytes=total_bytes(table), load=F.max(self._load)
         )
         self.rows: int = size["rows"]
         self.heaviest_load: int = size["load"] or 0
-        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.fits_in_memory = (size["bytes"] or 0) <= int(limit)
+        self.fits_in_memory = size["bytes"] <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(table, on, how)`` for an inner, left, left semi or left anti join."""
+        """``rows.join(table, on, how)`` for an inner, left, left semi or left anti join.
+
+        Unless the table fits in memory, ``rows`` may be read twice.
+        """
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if self.load and self.heaviest_load <= ROWS_PER_SALT:
-            return rows.join(self.table.hint("merge"), self.keys, how)
-        return self._salted_join(rows, how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = F.broadcast(self._hot_keys(rows))
+        if self._least_heavy_load is None:
+            return self._shuffled_join(rows, self.table, self.heaviest_load, how)
+
+        is_heavy = self._load >= self._least_heavy_load
+        heavy = F.broadcast(self.table.where(is_heavy))
+        rest = rows.join(heavy, self.keys, "left_anti")
+        light = self._shuffled_join(rest, self.table.where(~is_heavy), self._least_heavy_load, how)
+        if how == "left_anti":
+            return light
+        return rows.join(heavy, self.keys, "inner" if how == "left" else how).unionByName(light)
+
+    @cached_property
+    def _least_heavy_load(self) -> int | None:
+        """The load from which keys are broadcast; None if too few of them fit to be worth it."""
+        if self.heaviest_load <= 1:
+            return None
+        power_of_two = (F.length(F.bin(self._load)) - 1).alias("power")
+        tiers = self.table.groupBy(power_of_two).agg(total_bytes(self.table), F.sum(self._load))
+        powers, sizes, loads = zip(*sorted(tiers.collect(), reverse=True))
+        fitting = bisect_right(list(accumulate(sizes)), broadcast_limit(self.table.sparkSession))
+        return 2 ** powers[fitting - 1] if 2 * sum(loads[:fitting]) > sum(loads) else None
+
+    def _shuffled_join(
+        self, rows: DataFrame, table: DataFrame, heaviest_load: int, how: str
+    ) -> DataFrame:
+        if not self._knows_load:
+            hot_keys = self._hot_keys(rows, F.count("*"))
+        elif heaviest_load > ROWS_PER_SALT:
+            hot_keys = self._hot_keys(table, F.max(self._load))
+        else:
+            return rows.join(table.hint("merge"), self.keys, how)
         ways = F.coalesce("_ways", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key", F.xxhash64(*self.keys)).join(hot_keys, "_key", "left")
+            hashed = side.withColumn("_key", F.xxhash64(*self.keys))
+            marked = hashed.join(F.broadcast(hot_keys), "_key", "left")
             return marked.select(*side.columns, salt.alias("_salt"))
 
         return (
             salted(rows, _spread_over(rows, ways))
-            .join(salted(self.table, _each_of(ways)).hint("merge"), [*self.keys, "_salt"], how)
+            .join(salted(table, _each_of(ways)).hint("merge"), [*self.keys, "_salt"], how)
             .drop("_salt")
         )
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+    def _hot_keys(self, source: DataFrame, load: Column) -> DataFrame:
         """Hashes of the heaviest keys with their number of salts: 8 MB of numbers at most.
 
         A key that does not make the list has under one part in ``MAX_HOT_KEYS`` of the rows, and
         is joined unsalted.
         """
-        source, load = (self.table, F.sum(self.load)) if self.load else (rows, F.count("*"))
         return checkpoint(
             source.groupBy(F.xxhash64(*self.keys).alias("_key"))
             .agg(F.ceil(load / ROWS_PER_SALT).alias("_ways"))

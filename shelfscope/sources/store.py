@@ -11,10 +11,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfscope.plans.joins import broadcast_limit, total_bytes
 from shelfscope.plans.ranking import first_per_group
 from shelfscope.sources import filesystem
 
@@ -77,27 +78,32 @@ class Store:
         filesystem.publish_text(self.spark, self._log, name, json.dumps(manifest))
         self._manifest = manifest
 
-    def _scan(self, entry: dict, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, entry: dict, parts: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("_deleted", "boolean")
-        paths = [filesystem.child(self.path, part) for part in parts]
+        paths = [filesystem.child(self.path, part["path"]) for part in parts]
         return self.spark.read.schema(schema.add("_version", "integer")).parquet(*paths)
 
     def _merged(self, entry: dict) -> DataFrame:
         first, *later = entry["parts"]
         rows = self._scan(entry, [first])
         if later:
-            key = entry["key"]
             changes = self._scan(entry, later)
-            replaced = [rows[name].eqNullSafe(changes[name]) for name in key]
-            newest = first_per_group(changes, key, [F.desc("_version")])
-            rows = rows.join(changes, replaced, "left_anti").unionByName(newest)
+            replaced = changes.select(entry["key"])
+            if sum(part["key_bytes"] for part in later) <= broadcast_limit(self.spark):
+                replaced = F.broadcast(replaced)
+            same_key = [rows[name].eqNullSafe(replaced[name]) for name in entry["key"]]
+            newest = first_per_group(changes, entry["key"], [F.desc("_version")])
+            rows = rows.join(replaced, same_key, "left_anti").unionByName(newest)
         return rows.where(~F.col("_deleted")).drop("_deleted", "_version")
 
-    def _write_part(self, table: str, rows: DataFrame, deleted: Column) -> str:
-        part = f"{table}/{self.version + 1:012d}-{uuid.uuid4().hex[:8]}"
+    def _write_part(self, table: str, rows: DataFrame, deleted: Column) -> dict:
+        """Write a part, noting the size of its keys so that readers know if they can broadcast."""
+        path = f"{table}/{self.version + 1:012d}-{uuid.uuid4().hex[:8]}"
+        size, key_bytes = Observation(), total_bytes(rows.select(self.keys[table]))
         marked = rows.withColumns({"_deleted": deleted, "_version": F.lit(self.version + 1)})
-        marked.write.parquet(filesystem.child(self.path, part))
-        return part
+        observed = marked.observe(size, key_bytes.alias("key_bytes"))
+        observed.write.parquet(filesystem.child(self.path, path))
+        return {"path": path, **size.get}
 
     def _compacted(self, table: str, entry: dict) -> dict:
         """Fold a table that has many parts into one, so that reading it stays cheap."""
@@ -125,7 +131,7 @@ class Commit:
         new = {"schema": rows.schema.jsonValue(), "key": list(self._store.keys[table]), "parts": []}
         entry = self.tables.get(table, new)
         self.tables[table] = {**entry, "parts": [*entry["parts"], part]}
-        written = filesystem.child(self._store.path, part)
+        written = filesystem.child(self._store.path, part["path"])
         return self._store.spark.read.schema(rows.schema).parquet(written)
 
     def read(self, table: str) -> DataFrame:

@@ -106,6 +106,12 @@ def test_similarity_outputs_for_a_chosen_target(spark, corpus, tmp_path):
     assert f"Target: b.txt\nFeatures: 2000\n\n1. a.txt: {best[2]:.4f}\n" in summary
 
 
+def test_a_trial_run_fits_the_weights_on_its_own_books(spark, corpus, tmp_path):
+    assert run("similarity", corpus, tmp_path, "--trial-books", 2) == 0
+    assert "Books: 2\nTarget: a.txt" in text_of(tmp_path / "summary")
+    assert rows(spark.read.parquet(str(tmp_path / "neighbours"))) == [(1, "b.txt", 0, "a.txt", 2)]
+
+
 def test_network_outputs_for_a_chosen_window(spark, corpus, tmp_path):
     assert run("network", corpus, tmp_path, "--window", 5) == 0
     assert rows(spark.read.parquet(str(tmp_path / "edges"))) == [("Ann", "Bo")]

@@ -52,6 +52,15 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, at_scale, skewed,
     assert largest_task_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_of_a_large_lookup_only_the_heavy_keys_are_broadcast(spark, settings, skewed, how):
+    settings(joins.BROADCAST_BYTES_SETTING, "100")
+    table = skewed.where("key < 30").groupBy("key").count()
+    joined = joins.Lookup(table, "key", load="count").join(skewed, how)
+    assert "BroadcastHashJoin" in plan(joined) and "SortMergeJoin" in plan(joined)
+    assert rows(joined) == rows(skewed.join(table, "key", how))
+
+
 def test_a_grid_join_spreads_a_key_that_is_hot_on_both_sides(at_scale, skewed):
     other = skewed.where("id < 200").toDF("other", "key")
     joined = joins.grid_join(skewed, other, ["key"], side=20)

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfscope.cli import named_queries
+from shelfscope.plans.joins import BROADCAST_BYTES_SETTING
 from tests import limits
 from tests.comparing import assert_same_table, run_statement, stated_queries
 from tests.libraries import awkward_tables, write_library
@@ -46,6 +47,13 @@ class TestAwkwardLibraryOnThePathsForHugeInputs(AgreesWithDuckDb):
             yield write_library(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.mark.parametrize("name", ["book_keywords", "collocations", "similar_book_pairs"])
+def test_a_vocabulary_that_is_only_partly_broadcast(spark, settings, sample_libraries, name):
+    settings(BROADCAST_BYTES_SETTING, "8000" if name == "collocations" else "250000")
+    folder = str(sample_libraries / "sf0.01")
+    assert_same_table(QUERIES[name](spark, folder), run_statement(STATEMENTS[name], folder))
+
+
 class TestEmptyLibrary:
     @pytest.fixture(scope="class")
     @staticmethod
