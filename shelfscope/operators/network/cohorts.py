@@ -58,17 +58,15 @@ def outline(years: Column, window: int) -> Column:
     by even steps, which makes many different careers equal.
     """
 
-    def far_from(step: int) -> Column:
-        return F.filter(
-            years,
-            lambda year, place: ~(F.abs(F.get(years, place + step) - year) <= window).eqNullSafe(
-                True
-            ),
-        )
+    def without_neighbour(step: int) -> Column:
+        def is_apart(year: Column, place: Column) -> Column:
+            return F.coalesce(F.abs(F.get(years, place + step) - year) > window, F.lit(True))
+
+        return F.filter(years, is_apart)
 
     spells = F.zip_with(
-        far_from(-1),
-        far_from(1),
+        without_neighbour(-1),
+        without_neighbour(1),
         lambda first, last: F.array_union(F.sequence(first, last, F.lit(window)), F.array(last)),
     )
     return F.flatten(spells)

@@ -22,6 +22,10 @@ from shelfscope.sources import filesystem
 MAX_PARTS = 16
 
 
+def _key_bytes(parts: Sequence[dict]) -> int:
+    return sum(part["key_bytes"] for part in parts)
+
+
 class Store:
     """The tables in the folder ``path``. A writer names the key columns of each in ``keys``."""
 
@@ -83,17 +87,20 @@ class Store:
         paths = [filesystem.child(self.path, part["path"]) for part in parts]
         return self.spark.read.schema(schema.add("_version", "integer")).parquet(*paths)
 
+    def _newest_changes(self, entry: dict) -> DataFrame:
+        changes = self._scan(entry, entry["parts"][1:])
+        return first_per_group(changes, entry["key"], [F.desc("_version")])
+
     def _merged(self, entry: dict) -> DataFrame:
         first, *later = entry["parts"]
         rows = self._scan(entry, [first])
         if later:
-            changes = self._scan(entry, later)
-            replaced = changes.select(entry["key"])
-            if sum(part["key_bytes"] for part in later) <= broadcast_limit(self.spark):
+            replaced = self._scan(entry, later).select(entry["key"])
+            if _key_bytes(later) <= broadcast_limit(self.spark):
                 replaced = F.broadcast(replaced)
             same_key = [rows[name].eqNullSafe(replaced[name]) for name in entry["key"]]
-            newest = first_per_group(changes, entry["key"], [F.desc("_version")])
-            rows = rows.join(replaced, same_key, "left_anti").unionByName(newest)
+            untouched = rows.join(replaced, same_key, "left_anti")
+            rows = untouched.unionByName(self._newest_changes(entry))
         return rows.where(~F.col("_deleted")).drop("_deleted", "_version")
 
     def _write_part(self, table: str, rows: DataFrame, deleted: Column) -> dict:
@@ -106,9 +113,16 @@ class Store:
         return {"path": path, **size.get}
 
     def _compacted(self, table: str, entry: dict) -> dict:
-        """Fold a table that has many parts into one, so that reading it stays cheap."""
+        """Fold a table's many parts together, so that reading it stays cheap.
+
+        The first part is rewritten only once the changes have grown to half its size.
+        """
         if len(entry["parts"]) <= MAX_PARTS:
             return entry
+        first, *later = entry["parts"]
+        if 2 * _key_bytes(later) < _key_bytes([first]):
+            changes = self._write_part(table, self._newest_changes(entry), F.col("_deleted"))
+            return {**entry, "parts": [first, changes]}
         rows = self._merged(entry).sortWithinPartitions(*entry["key"])
         return {**entry, "parts": [self._write_part(table, rows, F.lit(False))]}
 

@@ -66,8 +66,9 @@ class CatalogStream:
         """A withdrawn book leaves ``metadata``, but its revision stays to hold off late updates."""
         revisions = described.select("file_name", *REVISION, "present", *self._GROUP)
         commit.upsert("revisions", revisions)
-        columns = [name for name in described.columns if name not in (*REVISION, "present")]
-        commit.upsert("metadata", described.select(columns), F.col("release_date").isNull())
+        # Any text has a release date, if only an empty one.
+        is_withdrawn = F.col("release_date").isNull()
+        commit.upsert("metadata", described.drop(*REVISION, "present"), delete_where=is_withdrawn)
 
     def build(self, corpus: DataFrame) -> None:
         """Catalogue the corpus as the starting state, unless that is done already."""

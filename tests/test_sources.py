@@ -93,6 +93,16 @@ def test_a_store_upserts_deletes_and_compacts(spark, at_scale, tmp_path):
     assert rows(first) == [(None, 1), ("a", 1), ("b", 1), ("d", None)]
 
 
+def test_small_changes_are_folded_without_rewriting_the_bulk(spark, at_scale, tmp_path):
+    store = Store(spark, str(tmp_path), values=["key"])
+    put(store, [(key, 1) for key in "abcdefghij"])
+    bulk = set(store.read("values").inputFiles())
+    for change in (("a", 0), ("b", 2), ("b", 3)):
+        put(store, [change])
+    assert rows(store.read("values")) == [("b", 3), *((key, 1) for key in "cdefghij")]
+    assert bulk < set(store.read("values").inputFiles())
+
+
 def test_an_unfinished_commit_is_invisible(spark, tmp_path):
     store = Store(spark, str(tmp_path), values=["key"])
     put(store, [("a", 1)], batch_id=0)
