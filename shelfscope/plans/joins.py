@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,8 @@ ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 500_000
 BLOCK_SIZE = 1024
 PACKS_PER_GRID_CELL = 64
+KEYS_PER_SIEVE_WORD = 2
+MAX_SIEVE_WORDS = 1 << 22
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
@@ -46,11 +48,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _exact_parts(value: Column, kind: T.DataType) -> list[Column]:
+    """The parts of a value that do not depend on the order in which sums were taken."""
+    inner = kind.elementType if isinstance(kind, T.ArrayType) else kind
+    if not isinstance(inner, T.StructType):
+        return [value] if isinstance(inner, (T.IntegralType, T.StringType, T.BinaryType)) else []
+    shaped = (lambda part: part) if inner is kind else T.ArrayType
+    return [x for part in inner for x in _exact_parts(value[part.name], shaped(part.dataType))]
+
+
 def _spread_over(frame: DataFrame, ways: Column) -> Column:
     """A number below ``ways``, from a row's exact values, so that a retried task repeats it."""
-    exact = (T.IntegralType, T.StringType, T.BinaryType)
-    names = [part.name for part in frame.schema if isinstance(part.dataType, exact)]
-    return F.pmod(F.xxhash64(*names), ways)
+    parts = [x for part in frame.schema for x in _exact_parts(F.col(part.name), part.dataType)]
+    return F.pmod(F.xxhash64(*parts), ways)
 
 
 def _each_of(ways: Column) -> Column:
@@ -100,6 +110,42 @@ class Lookup:
             return light
         return rows.join(heavy, self.keys, "inner" if how == "left" else how).unionByName(light)
 
+    def join_few(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`join` for wide rows of which only a minority have a match.
+
+        If the table cannot be broadcast, a Bloom filter of its keys is. Only the rows that it lets
+        through are shuffled and joined exactly; the others never leave their scan.
+        """
+        if self.fits_in_memory:
+            return self.join(rows, how)
+        possible, impossible = self.sift(rows)
+        joined = self.join(possible, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(impossible, allowMissingColumns=True)
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a match and those that surely have none, without a shuffle."""
+        word, bits = self._sieve_cell()
+        marked = rows.withColumn("_word", word).join(F.broadcast(self._sieve), "_word", "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return tuple(marked.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+
+    def _sieve_cell(self) -> tuple[Column, Column]:
+        """A key's 64-bit word of the Bloom filter, and its four bits in that word."""
+        keys = [F.col(key).cast(self.table.schema[key].dataType) for key in self.keys]
+        words = min(self.rows // KEYS_PER_SIEVE_WORD + 1, MAX_SIEVE_WORDS)
+        draws = [F.shiftright(F.hash(*keys), 6 * draw) for draw in range(4)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), draw) for draw in draws]
+        return F.pmod(F.xxhash64(*keys), F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    @cached_property
+    def _sieve(self) -> DataFrame:
+        """The Bloom filter: 64 MB of numbers at most. Overfull, it only lets more rows through."""
+        word, bits = self._sieve_cell()
+        words = self.table.groupBy(word.alias("_word"))
+        return checkpoint(words.agg(F.bit_or(bits).alias("_bits")))
+
     @cached_property
     def _least_heavy_load(self) -> int | None:
         """The load from which keys are broadcast; None if too few of them fit to be worth it."""
