@@ -67,19 +67,36 @@ def _gain(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + LEAF_PENALTY)
 
 
-def _tree(sums: np.ndarray, depth: int = TREE_DEPTH) -> np.ndarray:
-    """The Newton step in every cell, from a greedy tree. ``sums`` stacks gradients on hessians."""
-    total, axes = sums.reshape(2, -1).sum(axis=1), range(1, sums.ndim)
-    splits = []
-    for axis in axes if depth else ():
-        if sums.shape[axis] > 1:
-            left = sums.sum(tuple(set(axes) - {axis})).cumsum(axis=1)[:, :-1]
-            gains = _gain(left) + _gain(total[:, None] - left)
-            splits.append((gains.max(), axis, gains.argmax() + 1))
-    if not splits:
-        return np.full(sums.shape[1:], total[0] / (total[1] + LEAF_PENALTY))
-    _, axis, cut = max(splits)
-    return np.concatenate([_tree(half, depth - 1) for half in np.split(sums, [cut], axis)], axis - 1)
+def _leaf(sums: np.ndarray) -> np.ndarray:
+    gradient, hessian = sums.reshape(2, -1).sum(axis=1)
+    return np.full(sums.shape[1:], gradient / (hessian + LEAF_PENALTY))
+
+
+def _single_tree(sums: np.ndarray, depth: int) -> np.ndarray:
+    if not depth or sums.shape[1] == 1:
+        return _leaf(sums)
+    left = sums.cumsum(axis=1)
+    cut = (_gain(left) + _gain(left[:, -1:] - left))[:-1].argmax() + 1
+    return np.concatenate([_single_tree(half, depth - 1) for half in np.split(sums, [cut], 1)])
+
+
+def _pair_tree(sums: np.ndarray) -> np.ndarray:
+    """One cut of the first feature, and in each half one of the second. The three are chosen
+    together, because in a pure interaction the first cut alone gains nothing."""
+    corners = sums.cumsum(axis=1).cumsum(axis=2)
+    halves = np.stack([corners, corners[:, -1:] - corners], axis=1)
+    gains = _gain(halves) + _gain(halves[..., -1:] - halves)
+    first = gains.max(axis=2).sum(axis=0).argmax()
+    cuts = zip(np.split(sums, [first + 1], 1), gains[:, first].argmax(axis=1) + 1)
+    return np.block([[_leaf(part) for part in np.split(half, [cut], 2)] for half, cut in cuts])
+
+
+def _tree(sums: np.ndarray) -> np.ndarray:
+    """The Newton step in every cell, by a shallow tree. ``sums`` stacks gradients on hessians."""
+    if sums.ndim == 2:
+        return _single_tree(sums, TREE_DEPTH)
+    either_first = _pair_tree(sums), _pair_tree(sums.swapaxes(1, 2)).T
+    return max(either_first, key=lambda steps: (sums[0] * steps).sum())
 
 
 class _Booster:
@@ -129,5 +146,5 @@ def fit(
     booster.cycle(singles, rounds, learning_rate)
     candidates = [Term.flat(pair, coarse) for pair in combinations(features, 2)]
     chosen = sorted(candidates, key=booster.promise, reverse=True)[:pairs]
-    booster.cycle(chosen, rounds // 2, learning_rate)
+    booster.cycle(chosen, rounds, learning_rate)
     return AdditiveModel(intercept, singles + chosen)
