@@ -4,16 +4,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-
-def total_credit(nodes: pa.Table, flows: pa.Table) -> pa.Table:
-    """Solve ``score = 1 + received`` for the nodes, where senders pass on ``factor`` of theirs."""
-    sender, receiver = (pc.index_in(flows[end], nodes["node"]) for end in ("sender", "receiver"))
-    system = np.eye(len(nodes))
-    system[receiver.to_numpy(), sender.to_numpy()] -= flows["factor"].to_numpy()
-    scores = np.linalg.solve(system, np.ones(len(nodes)))
-    return pa.table({"cohort": nodes["node"], "score": scores})
 
 
 def pack_tile(entries: pa.Table, side: int) -> pa.Table:

@@ -4,23 +4,21 @@ The authors of a cohort always have equal scores, so scores flow between cohorts
 number of edges that a link stands for.
 """
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.kernels.adjacency import total_credit
+from shelfscope.functions import vectors
 from shelfscope.operators.network.cohorts import CohortGraph
 from shelfscope.plans.joins import Lookup
 from shelfscope.plans.scratch import checkpoint, measured
 
 STEPS_PER_CHECKPOINT = 5
+STEPS_PER_EXTRAPOLATION = 8
 FLOWS_PER_PACK = 4096
 
-# Up to this many cohorts, PageRank's equations are a matrix of at most 75 MB.
-DIRECT_SOLUTION_COHORTS = 3072
-
-# No cohort has a negative id.
-_SOURCE_OF_CREDIT = -1
-
 
 def _flows(links: DataFrame, sender: str, receiver: str, factor: Column) -> DataFrame:
     return links.select(
@@ -61,54 +59,77 @@ def _credit_flows(graph: CohortGraph, damping: float) -> DataFrame:
     return _flows(Lookup(in_degrees, "target", load="links").join(links), "target", "source", share)
 
 
-def _credit_by_iteration(
-    graph: CohortGraph, flows: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    """``(cohort, score)`` from repeating ``score = 1 + received`` until little is left to come.
+def _passed_on(packs: DataFrame, credit: DataFrame) -> DataFrame:
+    """Add to ``(cohort, size, score, due_0)`` what is due after each further step: ``due_1``, ...
 
-    The 1 flows in from an extra node whose own score stays 1. What a step adds shrinks by at least
-    the damping, so the growth between two checkpoints bounds all later growth.
+    A cohort's earlier columns ride on its flow to itself, whose factor is null, so that a step
+    still costs one shuffle.
     """
-    source = graph.cohorts.sparkSession.range(_SOURCE_OF_CREDIT, 0, numPartitions=1)
-    nodes = graph.cohorts.select("cohort").union(source)
-    grants = nodes.select(F.lit(_SOURCE_OF_CREDIT), "cohort", F.lit(1.0))
-    packs = _packed(flows.union(grants), graph)
-    scores = nodes.withColumn("score", F.lit(1.0))
-    shrinkage = damping**STEPS_PER_CHECKPOINT
-    total = graph.author_count
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _step(packs, scores)
-        sized = scores.join(graph.cohorts.select("cohort", "size"), "cohort", "left")
-        sized, credit = measured(sized, total=F.sum(F.col("size") * F.col("score")))
-        scores, growth, total = sized.drop("size"), credit["total"] - total, credit["total"]
-        if growth * shrinkage / (1 - shrinkage) <= tolerance * total:
-            return scores
-
-
-def _credit_by_elimination(graph: CohortGraph, flows: DataFrame) -> DataFrame:
-    """The same for a small cohort matrix, whose hundred steps would be nothing but overhead."""
-    nodes = graph.cohorts.select(F.col("cohort").alias("node"))
-    system = nodes.groupBy().cogroup(flows.toDF("sender", "receiver", "factor").groupBy())
-    return system.applyInArrow(total_credit, "cohort long, score double")
+    for step in range(STEPS_PER_EXTRAPOLATION):
+        carried = credit.columns[1:]
+        credit = (
+            packs.join(credit.hint("shuffle_hash"), "cohort")
+            .selectExpr(*carried, "inline(arrays_zip(receivers, factors)) AS (cohort, factor)")
+            .groupBy("cohort")
+            .agg(
+                *(F.expr(f"max(if(factor IS NULL, {name}, NULL)) AS {name}") for name in carried),
+                F.expr(f"coalesce(sum(due_{step} * factor), 0) AS due_{step + 1}"),
+            )
+        )
+    return credit
+
+
+def _least_due_blend(gram: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, of the blend of steps that leaves the least due, in squares."""
+    scales = np.sqrt(np.maximum(np.diag(gram), 1e-30 * gram[0, 0]))
+    steadied = gram / np.outer(scales, scales) + 1e-14 * np.eye(len(gram))
+    weights = np.linalg.solve(steadied, 1 / scales) / scales
+    return weights / weights.sum()
+
+
+def _extrapolated(steps: DataFrame) -> tuple[DataFrame, float, float]:
+    """The better of the last step and the best blend of all, with its credit due and its total.
+
+    This is reduced rank extrapolation. Falling back on the last step keeps the damping's rate of
+    convergence as the worst case.
+    """
+    numbers = range(STEPS_PER_EXTRAPOLATION + 1)
+    pairs = combinations_with_replacement(numbers, 2)
+    products = {f"g{a}_{b}": F.expr(f"sum(size * due_{a} * due_{b})") for a, b in pairs}
+    steps, sums = measured(steps, **products)
+    gram = np.array([[sums[f"g{min(a, b)}_{max(a, b)}"] for b in numbers] for a in numbers])
+
+    def mixed(weights: np.ndarray) -> Column:
+        dues = F.array(*(f"due_{step}" for step in numbers))
+        return vectors.array_sum(F.zip_with(dues, vectors.dense_literal(weights), lambda a, b: a * b))
+
+    blends = [np.eye(len(gram))[-1], _least_due_blend(gram)]
+    options = [(F.col("score") + mixed(1 - blend.cumsum()), mixed(blend)) for blend in blends]
+    size = F.col("size")
+    totals = [F.struct(F.sum(size * F.abs(due)), F.sum(size * score)) for score, due in options]
+    outcomes = steps.agg(*totals).first()
+    score, due = options[outcomes.index(min(outcomes))]
+    return steps.select("cohort", "size", score.alias("score"), due.alias("due_0")), *min(outcomes)
 
 
 def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``(author, score)``: PageRank against the edges, so credit goes to the influencers.
 
-    Every author starts with one unit of credit to pass on. Authors without influencers would share
-    theirs with everybody, which only rescales all scores, so it is left to the final scaling. At
-    most ``tolerance`` of all credit is still on its way when the scores are taken.
+    One unit of credit is due to every author, who books it and passes the damped amount on. Authors
+    without influencers would share theirs with everybody, which only rescales all scores, so it is
+    left to the final scaling. The steps end when all that can still come of the credit due is at
+    most ``tolerance`` of the total.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    flows = _credit_flows(graph, damping)
-    if graph.cohort_count <= DIRECT_SOLUTION_COHORTS:
-        credit = _credit_by_elimination(graph, flows)
-    else:
-        credit = _credit_by_iteration(graph, flows, damping, tolerance)
-    scores, figures = measured(graph.per_author(credit), total=F.sum("score"))
-    return scores.select("author", (F.col("score") / figures["total"]).alias("score"))
+    to_itself = graph.cohorts.select("cohort", "cohort", F.lit(None))
+    packs = _packed(_credit_flows(graph, damping).union(to_itself), graph)
+    credit = graph.cohorts.selectExpr("cohort", "size", "0D AS score", "1D AS due_0")
+    due, total = graph.author_count, 0.0
+    while due / (1 - damping) > tolerance * total:
+        credit, due, total = _extrapolated(_passed_on(packs, credit))
+    scores = credit.select("cohort", (F.col("score") / total).alias("score"))
+    return graph.per_author(scores).select("author", "score")
 
 
 def hubs_and_authorities(graph: CohortGraph, iterations: int = 20) -> DataFrame:

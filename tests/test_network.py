@@ -76,10 +76,8 @@ def test_pagerank_solves_its_equation(spark, careers):
     assert_pagerank(spark, careers, 1e-9)
 
 
-@pytest.mark.parametrize("shape", ["hot year", "no edges"])
-def test_pagerank_converges_by_iteration(spark, monkeypatch, shape):
-    monkeypatch.setattr(centrality, "DIRECT_SOLUTION_COHORTS", 0)
-    assert_pagerank(spark, SHAPES[shape], 1e-5)
+def test_pagerank_along_a_chain(spark):
+    assert_pagerank(spark, {f"w{n:02d}": [10 * n] for n in range(20)}, 1e-9)
 
 
 @pytest.mark.parametrize("shape", ["hot year", "no edges"])
