@@ -1,8 +1,8 @@
 """Burkhard-Keller trees over 64-bit fingerprints, many trees at once and one level at a time.
 
 A node's children are keyed by their Hamming distance to it. By the triangle inequality, a probe at
-distance ``d`` from a node has matches only below the edges from ``d - radius`` to ``d + radius``.
-A tree is two lists of equal length: its fingerprints, root first, and the place of each one's parent.
+distance ``d`` from a node has matches only below the edges from ``d - radius`` to ``d + radius``. A
+tree is two lists of equal length: its fingerprints, root first, and the place of each one's parent.
 """
 
 import numpy as np

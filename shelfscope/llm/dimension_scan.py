@@ -84,7 +84,8 @@ def survivors(
         gaps = ours.take(asking, axis=0) - theirs.take(offered, axis=0)
         partial += np.einsum("ij,ij->i", gaps, gaps)
         alive = np.flatnonzero(partial <= radii * share + _SLACK)
-        asking, offered, partial, radii = asking[alive], offered[alive], partial[alive], radii[alive]
+        asking, offered = asking[alive], offered[alive]
+        partial, radii = partial[alive], radii[alive]
     return asking, offered
 
 

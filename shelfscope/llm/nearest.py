@@ -115,7 +115,7 @@ def build_index(vectors: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int =
 
 
 class Audit:
-    """The true neighbours of at most :data:`AUDIT_QUERIES` queries, by brute force over all rows."""
+    """The true neighbours of at most :data:`AUDIT_QUERIES` queries, found by brute force."""
 
     def __init__(self, index: VectorIndex, queries: DataFrame, k: int):
         sample, dimensions = _drawn(queries, AUDIT_QUERIES), index.quantizer.centroids.shape[1]
@@ -223,7 +223,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataF
 
     route = batch_function(queries.sparkSession, nearest_lists, "array<int>", quantizer.batch_size)
     routed, first = spool(queries.withColumn("lists", route("embedding"))), max(1, probes // 10)
-    early = spool(best(scanned(routed.withColumn("floor", F.lit(None)), F.slice("lists", 1, first))))
+    unbounded = routed.withColumn("floor", F.lit(None))
+    early = spool(best(scanned(unbounded, F.slice("lists", 1, first))))
     floors = early.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
     late = scanned(routed.join(floors, "vec_id", "left"), F.slice("lists", first + 1, len(sizes)))
     return best(early.drop("rank").union(late))

@@ -32,7 +32,7 @@ def _run_minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Entries:
-    """Contexts, each of one document id and with ``counts`` rows ``(variant, offset)`` in ``places``.
+    """Contexts, each of one document and with ``counts`` rows ``(variant, offset)`` in ``places``.
 
     The variant tells different texts under one id apart. Removals are reported as *spans*: rows of
     ``(doc_id, variant, start, end)``.
@@ -66,8 +66,8 @@ class Entries:
         """The entries from each of ``starts`` to the next, compressed and without their padding."""
         bounds = bounds_of(self.counts)
         for start, stop in zip(starts, [*starts[1:], len(self)]):
-            contexts, steps = self.contexts[start:stop], np.diff(self.doc_ids[start:stop], prepend=0)
-            far, near = leads(contexts)
+            contexts = self.contexts[start:stop]
+            steps, (far, near) = np.diff(self.doc_ids[start:stop], prepend=0), leads(contexts)
             yield (
                 zstandard.compress(contexts[parser.covered(far, near)].tobytes()),
                 pack_numbers(np.column_stack([steps, self.counts[start:stop], far, near])),
@@ -90,7 +90,7 @@ class Entries:
         return np.column_stack([doc_ids, variants, offsets - far, offsets - near + length])
 
     def combined(self, parser: Parser) -> tuple["Entries", np.ndarray]:
-        """One entry for each distinct context, that of its first document, and the others' spans."""
+        """Each distinct context with its first document only, and the spans of the later ones."""
         kind, buffers = pa.binary(parser.width), [None, pa.py_buffer(self.contexts)]
         coded = pa.Array.from_buffers(kind, len(self), buffers).dictionary_encode()
         codes = coded.indices.to_numpy()

@@ -1,9 +1,9 @@
 """Prefix-free parsing (Boucher, Gagie, Kuhnle, Langmead, Manzini and Mun, 2019), to a fixed depth.
 
-A *trigger* is a short window whose rolling hash falls in a rare range, and a *phrase* ends with one.
-Every suffix of the corpus is then a suffix of a phrase, followed by a suffix of the parse. Phrase
-suffixes are prefix-free, so the corpus order is the order of these two parts: the suffix array of
-the dictionary, refined by the suffix array of the parse.
+A *trigger* is a short window whose rolling hash falls in a rare range, and a *phrase* ends with
+one. Every suffix of the corpus is then a suffix of a phrase, followed by a suffix of the parse.
+Phrase suffixes are prefix-free, so the corpus order is the order of these two parts: the suffix
+array of the dictionary, refined by the suffix array of the parse.
 
 Only the first ``length`` bytes of each suffix, its *string*, matter here. So a place in the parse
 needs just its phrase and the next few bytes, its *context*, and equal contexts need sorting only

@@ -1,8 +1,8 @@
 """Exact removal of the passages that an earlier document already has, by suffix order.
 
-Every text is cut into phrases by prefix-free parsing. The parse is dealt into buckets by the trigger
-that closes each phrase, so all equal strings meet in one bucket, and each bucket builds its part of
-the suffix order from its own dictionary and parse. Bytes are compared, never just hashes.
+Every text is cut into phrases by prefix-free parsing. The parse is dealt into buckets by the
+trigger that closes each phrase, so all equal strings meet in one bucket, and each bucket builds its
+part of the suffix order from its own dictionary and parse. Bytes are compared, never just hashes.
 
 - **Copies.** Equal entries of the parse are combined before they are shuffled, so a passage in a
   third of all documents costs one entry for each batch.
@@ -133,7 +133,7 @@ class _Dealer:
         buckets = self._buckets(entries.contexts)
         order = np.argsort(buckets, kind="stable")
         entries, starts = entries.take(order), run_starts(buckets[order])
-        for bucket, pack in zip(buckets[order[starts]].tolist(), entries.packs(self.parser, starts)):
+        for bucket, pack in zip(buckets[order[starts]], entries.packs(self.parser, starts)):
             yield bucket, *pack
 
     def _dealt(self, arrivals: Iterable[Entries | tuple]) -> Batches:
@@ -157,8 +157,8 @@ class _Dealer:
     def from_packs(self, batches: Batches) -> Batches:
         """Deal the packs of a coarser shuffle again."""
         return self._dealt(
-            Entries.unpacked(self.parser, contexts, *rest) if contexts else (bucket, contexts, *rest)
-            for bucket, contexts, *rest in _pack_rows(batches)
+            Entries.unpacked(self.parser, packed, *rest) if packed else (bucket, packed, *rest)
+            for bucket, packed, *rest in _pack_rows(batches)
         )
 
     def settle(self, batches: Batches) -> Batches:
@@ -202,7 +202,7 @@ def _pack_rows(batches: Batches) -> Iterator[tuple]:
 
 
 def _keyed_texts(documents: DataFrame) -> DataFrame:
-    """``(doc_id, variant, text)`` with the text as bytes. The variant is 0 unless the id repeats."""
+    """``(doc_id, variant, text)`` with the text as bytes. The variant of a unique id is 0."""
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), text)
     uses = texts.select("doc_id").dropna().groupBy("doc_id").agg(F.count("*").alias("uses"))

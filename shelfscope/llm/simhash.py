@@ -1,10 +1,11 @@
 """Near-duplicate documents by SimHash fingerprints, searched in BK-trees.
 
-Copies collapse into one fingerprint before any search. The distinct fingerprints are sharded so that
-any two within the radius share a shard: the 64 bits are cut into blocks, and each choice of all but
-``radius`` blocks is a shard key (Manku, Jain and Das Sarma, 2007). Each shard is one BK-tree, which
-its own members probe. A crowded shard is cut into several trees, and these are broadcast to all its
-members. Tasks report only enough links to connect what they found, never all pairs.
+Copies collapse into one fingerprint before any search. The distinct fingerprints are sharded so
+that any two within the radius share a shard: the 64 bits are cut into blocks, and each choice of
+all but ``radius`` blocks is a shard key (Manku, Jain and Das Sarma, 2007). Each shard is one
+BK-tree, which its own members probe. A crowded shard is cut into several trees, and these are
+broadcast to all its members. Tasks report only enough links to connect what they found, never all
+pairs.
 """
 
 import math
@@ -132,14 +133,16 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
         spool,
         population=F.count("*"),
     )
-    links = near_links(distinct, max_distance, figures["population"])
+    linked = connected_components(near_links(distinct, max_distance, figures["population"]))
     grouped = spool(
-        distinct.join(connected_components(links).toDF("fingerprint", "group"), "fingerprint", "left")
+        distinct.join(linked.toDF("fingerprint", "group"), "fingerprint", "left")
         .where(F.col("group").isNotNull() | (F.col("copies") > 1))
         .withColumn("group", F.coalesce("group", "fingerprint"))
     )
     itself = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "fingerprint")
-    leaders = grouped.groupBy("group").agg(F.min(itself).alias("leader"), F.count("*").alias("size"))
+    leaders = grouped.groupBy("group").agg(
+        F.min(itself).alias("leader"), F.count("*").alias("size")
+    )
     led = Lookup(leaders, "group", load="size").join(grouped)
     return (
         Lookup(led.select("fingerprint", "copies", "leader"), "fingerprint", load="copies")

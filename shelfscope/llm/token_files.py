@@ -138,7 +138,8 @@ def write_token_files(
 
     ``end_id`` is appended to each document, and is all that a null or empty text gives. Every row
     is written: null ids come first, and rows with one id follow the order of their texts. Other
-    columns are ignored. An empty table gives an empty manifest. A shard holds one shuffle partition.
+    columns are ignored. An empty table gives an empty manifest. A shard holds one shuffle
+    partition.
     """
     spark = documents.sparkSession
     tokenizer = load_tokenizer(tokenizer_file)

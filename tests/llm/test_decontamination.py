@@ -47,7 +47,8 @@ def corrupted(rng, text, edits):
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame([(*item, "extra") for item in items], "item_id long, text string, leaks string")
+    rows = [(*item, "extra") for item in items]
+    return spark.createDataFrame(rows, "item_id long, text string, leaks string")
 
 
 @pytest.mark.parametrize("most_hits", [qgram_filter.MAX_HITS, 100])
@@ -56,7 +57,9 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, most_hits):
     rng = random.Random(0)
     items = [prose(rng, words) for words in (3, 8, 12, 19, 45)] + ["ab " * 30]
     texts = [
-        prose(rng, rng.choice([0, 20])) + corrupted(rng, item, errors) + prose(rng, rng.choice([0, 9]))
+        prose(rng, rng.choice([0, 20]))
+        + corrupted(rng, item, errors)
+        + prose(rng, rng.choice([0, 9]))
         for item in items
         for errors in range(0, len(item) // 4, 2)
     ]

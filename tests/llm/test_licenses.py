@@ -78,8 +78,8 @@ def test_the_report_on_the_sample_runs_no_python(spark, corpus_folder, sample_ro
     report = queries.license_scan(spark, corpus_folder)
     report.explain()
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", capsys.readouterr().out)
-    expected = [
-        (n, size, len(at), min(at, default=None), max(at, default=None), *map(",".join, labels), best)
-        for n, size, at, *labels, best in (brute_force(*row) for row in sample_rows)
-    ]
+    expected = []
+    for doc_id, size, places, *labels, score in (brute_force(*row) for row in sample_rows):
+        ends = min(places, default=None), max(places, default=None)
+        expected.append((doc_id, size, len(places), *ends, *map(",".join, labels), score))
     assert unordered(report) == unordered(expected)

@@ -50,7 +50,8 @@ def test_clusters_unequal_lengths_and_a_third_copies(spark, monkeypatch):
     matrix = (matrix * rng.uniform(1, 2, (1500, 1))).astype(np.float32).astype(float)
     matrix[1000:] = 2 * matrix[0]
     table = vectors(spark, enumerate(matrix.tolist()))
-    index, asking = nearest.build_index(table, sample_size=400), nearest.usable(table.where("vec_id % 7 = 0"))
+    index = nearest.build_index(table, sample_size=400)
+    asking = nearest.usable(table.where("vec_id % 7 = 0"))
     audit = nearest.Audit(index, asking, 5)
     probes = audit.probes_for(0.95)
     found = nearest.search(index, asking, 5, probes)

@@ -33,7 +33,11 @@ def write_corpus(spark, folder, rows):
 def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     # The password is made up for the test.
     before, after = prose(RNG, 100), prose(RNG, 100)
-    planted = [(3000, CLEAN[0][1]), (3001, f"{prose(RNG, 170)} {ITEM}"), (3002, f"{before} password: madeupforthis {after}")]
+    planted = [
+        (3000, CLEAN[0][1]),
+        (3001, f"{prose(RNG, 170)} {ITEM}"),
+        (3002, f"{before} password: madeupforthis {after}"),
+    ]
     docs = table = write_corpus(spark, tmp_path, CLEAN + JUNK + planted)
     texts, removed = dict(CLEAN + JUNK + planted), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

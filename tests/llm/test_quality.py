@@ -22,7 +22,8 @@ def labelled():
     """Prose under even ids, and under odd ids the same text spoiled for the test."""
     rng = random.Random(0)
     texts = [prose(rng, 80) for _ in range(200)]
-    return [(n, text.upper().replace(" ", "!! ") if n % 2 else text) for n, text in enumerate(texts)]
+    texts[1::2] = [text.upper().replace(" ", "!! ") for text in texts[1::2]]
+    return list(enumerate(texts))
 
 
 @pytest.fixture(scope="module")

@@ -70,7 +70,9 @@ def test_children_are_keyed_by_their_distance():
 @pytest.mark.parametrize(
     "broadcast_bytes, radius, population", [(1 << 20, 3, 400), (0, 3, 10**7), (1 << 20, 5, 400)]
 )
-def test_crowded_shards_lose_no_link(spark, settings, monkeypatch, broadcast_bytes, radius, population):
+def test_crowded_shards_lose_no_link(
+    spark, settings, monkeypatch, broadcast_bytes, radius, population
+):
     monkeypatch.setattr(simhash, "TREE_SIZE", 6)
     settings(BROADCAST_BYTES_SETTING, str(broadcast_bytes))
     values = clustered_values(random.Random(radius))
@@ -99,5 +101,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_report_on_the_sample(spark, corpus_folder, sample_rows):
-    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in brute_force(sample_rows)]
+    expected = [(n, f"{value:016x}", first) for n, value, first in brute_force(sample_rows)]
     assert unordered(queries.simhash_groups(spark, corpus_folder)) == unordered(expected)

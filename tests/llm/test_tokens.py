@@ -108,7 +108,8 @@ def test_merges_out_of_order_are_refused():
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 def test_encoding_and_decoding_equal_the_library(spark, rows, name):
     encoded = [(doc_id, ids_of(name, text)) for doc_id, text in rows]
-    expected = [(n, ids, library(name).decode(ids, skip_special_tokens=False)) for n, ids in encoded]
+    decode = library(name).decode
+    expected = [(doc_id, ids, decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded]
     table, path = documents(spark, rows), tokenizer_path(name)
     assert unordered(bpe.round_trip(table, path)) == unordered(expected)
 
@@ -120,7 +121,8 @@ def test_byte_level_ids_give_the_text_back(spark, rows):
 
 
 def test_decoding_skips_what_is_no_token(spark):
-    odd = spark.createDataFrame([(1, None), (2, [320, None, -4, 10**6, 321])], "doc_id long, ids array<int>")
+    id_lists = [(1, None), (2, [320, None, -4, 10**6, 321])]
+    odd = spark.createDataFrame(id_lists, "doc_id long, ids array<int>")
     assert unordered(bpe.decode(odd, tokenizer_path(WORDS))) == [(1, ""), (2, "a</w> b</w>")]
 
 
