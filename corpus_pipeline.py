@@ -1,7 +1,7 @@
 """From a folder of raw documents to token ids that are fit to train on.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds the
-labels and the benchmark. All stages but the last return the columns of the documents.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds
+the labels and the benchmark. All stages but the last return the columns of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
