@@ -1,29 +1,36 @@
 """A nearest-centroid text classifier that is kept as a table.
 
 Authors, and so classes, grow with the corpus, and so does the vocabulary. A dense matrix of classes
-by terms would not fit on one machine, so both training and scoring are joins and aggregations.
+by terms would not fit on one machine, so training is joins and aggregations, and scoring multiplies
+blocks of books with blocks of classes. Every weight counts, yet a term that all books and classes
+share costs one row for each pair of blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import text
+from shelfscope.kernels.cosines import best_labels
 from shelfscope.operators.tfidf import inverse_document_frequency
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.ranking import first_per_group, top_per_group
+from shelfscope.plans.layout import task_count
+from shelfscope.plans.ranking import first_per_group
 from shelfscope.plans.scratch import measured, spool
 from shelfscope.sources.filesystem import child
 from shelfscope.sources.sinks import write_parquet
 
-VOTES_PER_TERM = 8
+BOOKS_PER_BLOCK = 4096
+LABELS_PER_BLOCK = 1024
 
 # Weights are whole numbers of this unit, so that sums do not depend on the order of their parts.
 _UNIT = 1e-7
+_BEST_LABELS = "block long, label_block long, slot long, label_slot long, score double"
 
 
 def distinct_terms(source: Column | str, stop_words: Iterable[str]) -> Column:
@@ -35,9 +42,16 @@ def _in_units(value: Column) -> Column:
     return F.floor(value / _UNIT + 0.5)
 
 
+def _in_blocks(rows: DataFrame, key: str, blocks: int, block: str, slot: str) -> DataFrame:
+    """Hash rows into blocks, and number each block's rows from 0 in the order of their keys."""
+    hashed = rows.withColumn(block, F.pmod(F.xxhash64(key), F.lit(blocks)))
+    return hashed.withColumn(slot, F.row_number().over(Window.partitionBy(block).orderBy(key)) - 1)
+
+
 @dataclass(frozen=True)
 class CentroidClassifier:
-    """``votes`` is ``(term, votes array<label, weight>)`` and ``labels`` is ``(label, books)``."""
+    """``labels`` is ``(label, books, label_block, label_slot)``, and ``votes`` holds the centroids
+    as ``(term, label_block, label_slots, weights)``."""
 
     votes: DataFrame
     labels: DataFrame
@@ -46,14 +60,16 @@ class CentroidClassifier:
     def train(cls, examples: DataFrame, path: str) -> CentroidClassifier:
         """Learn from ``(label, terms)``, one row per book and label, and store the model.
 
-        A label's centroid is the IDF-weighted mean of its books, scaled to length 1. Each term
-        votes for the labels in whose centroids it weighs most.
+        A label's centroid is the IDF-weighted mean of its books, scaled to length 1.
         """
-        labels, figures = measured(
+        sizes, figures = measured(
             examples.groupBy("label").agg(F.count("*").alias("books")),
-            lambda counts: write_parquet(counts, child(path, "labels")),
+            labels=F.count("*"),
             examples=F.sum("books"),
         )
+        blocks = figures["labels"] // LABELS_PER_BLOCK + 1
+        placed = _in_blocks(sizes, "label", blocks, "label_block", "label_slot")
+        labels = write_parquet(placed, child(path, "labels"))
         share = _in_units(1 / F.sqrt(F.greatest(F.size("terms"), F.lit(1))))
         usage = spool(
             examples.withColumn("share", share)
@@ -75,15 +91,13 @@ class CentroidClassifier:
             F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
             F.count("*").alias("terms"),
         )
-        scaled = (
-            Lookup(lengths, "label", load="terms")
-            .join(centroids)
-            .select("term", "label", _in_units(F.col("weight") / F.col("length")).alias("weight"))
-        )
+        scaled = _in_units(F.col("weight") / F.col("length")).alias("weight")
+        entries = F.collect_list(F.struct("label_slot", scaled))
         votes = (
-            top_per_group(scaled, ["term"], [F.desc("weight"), "label"], VOTES_PER_TERM)
-            .groupBy("term")
-            .agg(F.collect_list(F.struct("label", "weight")).alias("votes"))
+            Lookup(lengths.join(labels, "label"), "label", load="terms")
+            .join(centroids)
+            .groupBy("term", "label_block")
+            .agg(entries["label_slot"].alias("label_slots"), entries["weight"].alias("weights"))
         )
         return cls(write_parquet(votes, child(path, "votes")), labels)
 
@@ -92,20 +106,43 @@ class CentroidClassifier:
         """The model that :meth:`train` stored at ``path``."""
         return cls(*(spark.read.parquet(child(path, name)) for name in ("votes", "labels")))
 
+    def _nearest_labels(self, books: DataFrame) -> DataFrame:
+        """``(file_name, label)`` for the books that share a term with any centroid."""
+        tasks = task_count(books.sparkSession)
+        blocks = max(books.count() // BOOKS_PER_BLOCK + 1, tasks)
+        placed, figures = measured(
+            _in_blocks(books.select("file_name", "terms"), "file_name", blocks, "block", "slot"),
+            spool,
+            last_slot=F.max("slot"),
+        )
+        holders = (
+            placed.select("block", "slot", F.explode("terms").alias("term"))
+            .repartition(tasks, "block")
+            .groupBy("block", "term")
+            .agg(F.collect_list("slot").alias("slots"))
+        )
+        last_book = figures["last_slot"] or 0
+        last_label = self.labels.agg(F.max("label_slot")).first()[0] or 0
+        multiply = partial(best_labels, books=last_book + 1, labels=last_label + 1)
+        tile = ["block", "label_block"]
+        scores = (
+            Lookup(self.votes, "term", load=blocks)
+            .join(holders)
+            .drop("term")
+            .repartition(tasks, *tile)
+            .sortWithinPartitions(tile)
+            .mapInArrow(multiply, _BEST_LABELS)
+        )
+        named = Lookup(self.labels, ["label_block", "label_slot"], load="books").join(scores)
+        best = first_per_group(named, ["block", "slot"], [F.desc("score"), "label"])
+        return best.join(placed, ["block", "slot"]).select("file_name", "label")
+
     def predict(self, books: DataFrame) -> DataFrame:
-        """Replace the ``terms`` of each ``file_name`` by the ``label`` with the most votes.
+        """Replace the ``terms`` of each ``file_name`` by the ``label`` of the nearest centroid.
 
-        A book without known terms gets the commonest label. ``books`` is read twice.
+        A book without known terms gets the commonest label. ``books`` is read several times.
         """
-        postings = books.select("file_name", F.explode("terms").alias("term"))
-        scores = (
-            Lookup(self.votes, "term")
-            .join(postings)
-            .select("file_name", F.inline("votes"))
-            .groupBy("file_name", "label")
-            .agg(F.sum("weight").alias("score"))
-        )
-        best = first_per_group(scores, ["file_name"], [F.desc("score"), "label"]).drop("score")
+        best = self._nearest_labels(books)
         commonest = self.labels.orderBy(F.desc("books"), "label").select("label").limit(1)
         return (
             books.drop("terms")
