@@ -90,7 +90,7 @@ def train_topics(
     """Learn ``k`` topics, and give every book its mixture of them."""
     model, mixtures = topics.learn_topics(stored_books(spark, corpus), stop_words, k)
     if model:
-        model.save(_model_path(output))
+        model.save(spark, _model_path(output))
     return _store(mixtures, output)
 
 
@@ -110,7 +110,7 @@ def apply_model(
         raise ValueError(f"the kind of model must be one of {', '.join(APPLICABLE_MODELS)}")
     path = _model_path(trained)
     if kind == "topics":
-        return topics.TopicModel.load(path).mixtures(books, stop_words)
+        return topics.TopicModel.load(spark, path).mixtures(books, stop_words)
     if kind in ("clusters", "latent"):
         axes = Axes.load(spark, path)
         place = clusters.assign if kind == "clusters" else latent.project

@@ -1,5 +1,7 @@
 """Clusters of books with similar vocabulary: k-means on unit hashed TF-IDF vectors."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.stat import Summarizer
@@ -14,6 +16,9 @@ from shelfscope.plans.scratch import measured, spool
 # Training ends when no centre moves farther than this.
 _TOLERANCE = 2e-3
 
+# The least share of the books whose own cluster's mean must be the nearest.
+SETTLED_SHARE = 0.95
+
 # Smaller squared distances are rounding errors of a book that is its cluster's centre.
 _NOISE = 1e-13
 
@@ -29,13 +34,38 @@ def _distance(centres: Axes, cluster: Column) -> Column:
     return F.sqrt(F.greatest(squared - _NOISE, F.lit(0.0))).alias("distance")
 
 
+def _nearest(centres: Axes) -> Column:
+    """``struct<distance, cluster>`` of the centre that is nearest to ``features``."""
+    options = F.transform(
+        F.sequence(F.lit(0), F.lit(len(centres.matrix) - 1)),
+        lambda cluster: F.struct(_distance(centres, cluster), cluster.alias("cluster")),
+    )
+    return F.array_min(options)
+
+
+def _around_means(assigned: DataFrame, idf: Sequence[float]) -> tuple[Axes, DataFrame, float]:
+    """The means of the clusters in ``prediction``, the books with their distances to these, and
+    the share of the books that no other mean is nearer to."""
+    means = dict(assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect())
+    used = sorted(means)
+    centres = Axes(idf, np.array([means[number].toArray() for number in used]))
+    cluster = (F.array_position(F.lit(used), F.col("prediction")).cast("int") - 1).alias("cluster")
+    least = _nearest(centres)["distance"].alias("least")
+    placed, figures = measured(
+        assigned.select("file_name", cluster, _distance(centres, cluster), least),
+        settled=F.avg((F.col("distance") <= F.col("least")).cast("double")),
+    )
+    return centres, placed.drop("least"), figures["settled"]
+
+
 def cluster_books(
     weights: hashed.HashedTfIdf, k: int = 10, max_iterations: int = 20, seed: int = 7
 ) -> tuple[Axes, DataFrame]:
     """The centres of at most ``k`` clusters, and ``(file_name, cluster, distance)`` per book.
 
-    A centre is the mean of the books returned in its cluster. Books without any weight have no
-    direction, and get nulls.
+    A centre is the mean of the books returned in its cluster. After ``max_iterations``, k-means
+    goes on for as long as fewer than :data:`SETTLED_SHARE` of the books are nearest to their own
+    centre. Books without any weight have no direction, and get nulls.
     """
     unit, figures = measured(
         hashed.unit_length(weights.vectors()), spool, points=F.count_if(_has_weight())
@@ -49,22 +79,17 @@ def cluster_books(
     points = unit.where(_has_weight())
     kmeans = KMeans(k=k, maxIter=max_iterations, tol=_TOLERANCE, seed=seed)
     assigned = kmeans.fit(points).transform(points)
-    means = dict(assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect())
-    used = sorted(means)
-    centres = Axes(weights.idf, np.array([means[number].toArray() for number in used]))
-    cluster = (F.array_position(F.lit(used), F.col("prediction")).cast("int") - 1).alias("cluster")
-    placed = assigned.select("file_name", cluster, _distance(centres, cluster))
-    return centres, placed.union(unplaced)
+    while True:
+        centres, placed, settled = _around_means(assigned, weights.idf)
+        if settled >= SETTLED_SHARE:
+            return centres, placed.union(unplaced)
+        assigned = points.withColumn("prediction", _nearest(centres)["cluster"])
 
 
 def assign(centres: Axes, counts: DataFrame) -> DataFrame:
     """``(file_name, cluster, distance)`` for new books' ``tf`` vectors, by the nearest centre."""
-    options = F.transform(
-        F.sequence(F.lit(0), F.lit(len(centres.matrix) - 1)),
-        lambda cluster: F.struct(_distance(centres, cluster), cluster.alias("cluster")),
-    )
     return (
         centres.unit_vectors(counts)
-        .withColumn("nearest", F.when(_has_weight(), F.array_min(options)))
+        .withColumn("nearest", F.when(_has_weight(), _nearest(centres)))
         .select("file_name", "nearest.cluster", "nearest.distance")
     )

@@ -1,7 +1,9 @@
 """Word vectors from counts: positive PMI with nearby context words, reduced by SVD.
 
-This is on a par with skip-gram vectors (Levy, Goldberg and Dagan, 2015). Unlike stochastic
-training it is a plain aggregation, so it spreads over any number of tasks with the same result.
+This is on a par with skip-gram vectors (Levy, Goldberg and Dagan, 2015). Unlike stochastic training
+it is a plain aggregation, so it spreads over any number of tasks with the same result. Every term
+is a context. Contexts are hashed into a fixed number of features with random signs, which keeps the
+inner products of the profiles in expectation (Weinberger and others, 2009).
 """
 
 from collections.abc import Iterable
@@ -9,19 +11,18 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions import text
+from shelfscope.functions import text, vectors
 from shelfscope.kernels.projection import change_basis
 from shelfscope.models.latent import singular_directions
 from shelfscope.operators.neighbours import nearest_vectors
-from shelfscope.operators.tfidf import unit_weights
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.ranking import top_overall
 from shelfscope.plans.scratch import measured, spool
 
-CONTEXT_WORDS = 1500
+CONTEXT_FEATURES = 1024
+MIN_COUNT = 10
 
 # Flattens the distribution of contexts, which keeps rare ones from getting the highest PMI.
 _CONTEXT_SMOOTHING = 0.75
@@ -40,31 +41,36 @@ def _surroundings(sequences: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _context_profiles(sequences: DataFrame, reach: int, min_count: float) -> DataFrame:
-    """``(id, features, weights)``: each frequent word's positive PMI with the context words."""
-    counts = sequences.select(F.explode("terms").alias("word")).groupBy("word").count()
-    frequent = Lookup(counts.where(F.col("count") >= min_count), "word", load="count")
-    smoothed = F.pow("count", _CONTEXT_SMOOTHING)
-    contexts = top_overall(frequent.table, [F.desc("count"), "word"], CONTEXT_WORDS).select(
-        F.col("word").alias("term"),
-        (F.col("rank") - 1).alias("feature"),
-        (smoothed / F.sum(smoothed).over(Window.partitionBy())).alias("chance"),
+def _context_profiles(sequences: DataFrame, reach: int, min_count: int) -> DataFrame:
+    """``(id, features, weights)``: each frequent word's hashed positive PMI with all contexts."""
+    places = _surroundings(sequences, reach)
+    neighbours = sum(F.col("nearby")[side].isNotNull().cast("int") for side in range(2 * reach))
+    smoothed = F.pow("uses", _CONTEXT_SMOOTHING)
+    terms, totals = measured(
+        places.groupBy("term").agg(F.count("*").alias("uses"), F.sum(neighbours).alias("met")),
+        smoothed=F.sum(smoothed),
     )
+    frequent = terms.where(F.col("uses") >= min_count).select("term", "met")
+    chance = (smoothed / F.lit(totals["smoothed"])).alias("chance")
+    contexts = terms.select(F.col("term").alias("context"), "uses", chance)
     meetings = (
-        Lookup(contexts, "term")
-        .join(_surroundings(sequences, reach))
-        .select("feature", "chance", F.explode("nearby").alias("word"))
-        .groupBy("word", "feature", "chance")
+        Lookup(frequent, "term", load="met")
+        .join(places)
+        .select("term", "met", F.explode("nearby").alias("context"))
+        .groupBy("term", "met", "context")
         .count()
     )
-    # A word has at most one row per context word.
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    pmi = frequent.join(meetings, "left_semi").withColumn("weight", F.log(share / F.col("chance")))
-    entries = F.collect_list(F.struct("feature", "weight"))
+    pmi, drawn = F.log(F.col("count") / F.col("met") / F.col("chance")), F.xxhash64("context")
+    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
+    scaled = F.transform("entries.weight", lambda weight: vectors.ratio_or_zero(weight, "length"))
     return (
-        unit_weights(pmi, "word")
-        .groupBy(F.col("word").alias("id"))
-        .agg(entries["feature"].alias("features"), entries["weight"].alias("weights"))
+        Lookup(contexts, "context", load="uses")
+        .join(meetings)
+        .groupBy("term", F.pmod(drawn, F.lit(CONTEXT_FEATURES)).alias("feature"))
+        .agg(F.sum(F.signum(drawn) * F.greatest(pmi, F.lit(0.0))).alias("weight"))
+        .groupBy(F.col("term").alias("id"))
+        .agg(entries.alias("entries"), F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+        .select("id", F.col("entries.feature").alias("features"), scaled.alias("weights"))
     )
 
 
@@ -73,20 +79,14 @@ def word_vectors(
     stop_words: Iterable[str],
     dimensions: int = 64,
     reach: int = 4,
-    min_count: int = 10,
-    min_share: float = 2e-5,
+    min_count: int = MIN_COUNT,
 ) -> DataFrame:
-    """``(word, features)`` for the terms with ``min_count`` uses and ``min_share`` of all uses."""
-    sequences, corpus = measured(
-        books.select(text.terms("text", stop_words).alias("terms")),
-        spool,
-        uses=F.sum(F.size("terms")),
-    )
-    least_uses = max(min_count, min_share * (corpus["uses"] or 0))
+    """``(word, features)`` for every term that is used ``min_count`` times and has a neighbour."""
+    sequences = spool(books.select(text.terms("text", stop_words).alias("terms")))
     profiles, found = measured(
-        _context_profiles(sequences, reach, least_uses), spool, words=F.count("*")
+        _context_profiles(sequences, reach, min_count), spool, words=F.count("*")
     )
-    values, directions = singular_directions(profiles, found["words"], CONTEXT_WORDS, dimensions)
+    values, directions = singular_directions(profiles, found["words"], CONTEXT_FEATURES, dimensions)
     # Each direction is weighted by the root of its singular value, which finds better matches.
     basis = directions.T / np.sqrt(np.where(values > 0, values, 1))
     reduced = profiles.mapInArrow(

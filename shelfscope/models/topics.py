@@ -1,105 +1,142 @@
-"""Topics of the corpus, by latent Dirichlet allocation with MLlib's online optimizer."""
+"""Topics of the corpus, by non-negative factorization of the books' TF-IDF vectors.
+
+Every pass reads every book, and every term counts. Terms are hashed into a fixed number of
+features, which bounds the model, and a join with the vocabulary gives the topics their terms back.
+IDF keeps notices and header labels from forming topics, and unit length keeps long books from
+ruling them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions import text, vectors
-from shelfscope.plans.scratch import measured, spool
+from shelfscope.kernels.factors import Factors, non_negative_solution
+from shelfscope.operators.tfidf import TermTfIdf, inverse_document_frequency, term_bags
+from shelfscope.plans.joins import Lookup
+from shelfscope.plans.ranking import top_per_group
+from shelfscope.plans.scratch import spool
+from shelfscope.sources.filesystem import child
+from shelfscope.sources.sinks import write_parquet
+
+FEATURES = 1 << 18
+MAIN_TERMS = 10
+
 
-VOCABULARY_SIZE = 8192
-MIN_BOOKS_PER_BATCH = 512
+def _feature(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(FEATURES))
 
-# Terms in a larger share of the books are notices and header labels, not subject matter.
-MAX_BOOK_SHARE = 0.4
-MIN_BOOK_SHARE = 0.0005
 
+def _counts(bags: DataFrame) -> DataFrame:
+    features = F.transform("bag.term", _feature)
+    return bags.select("file_name", features, "bag.tf").toDF("id", "features", "weights")
 
-def _with_terms(books: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    terms = F.coalesce(text.terms("text", stop_words), F.array())
-    return books.select("file_name", terms.alias("terms"))
+
+def _as_table(spark: SparkSession, factors: Factors) -> DataFrame:
+    rows, rank = factors.loadings.shape
+    loadings = pa.ListArray.from_arrays(np.arange(rows + 1) * rank, factors.loadings.ravel())
+    columns = {"feature": factors.features, "idf": factors.idf, "loadings": loadings}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A term counter, and the topics learned on its counts."""
+    """The topics over hashed features, and each topic's main terms, joined by spaces."""
 
-    counter: CountVectorizerModel
-    topics: LDAModel
+    factors: Factors
+    main_terms: list[str]
 
-    def save(self, path: str) -> None:
-        """Overwrite ``path`` with the model."""
-        PipelineModel([self.counter, self.topics]).write().overwrite().save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Overwrite ``path`` with the tables ``features`` and ``topics``."""
+        topics = pa.table({"topic": range(len(self.main_terms)), "main_terms": self.main_terms})
+        write_parquet(_as_table(spark, self.factors), child(path, "features"))
+        write_parquet(spark.createDataFrame(topics).coalesce(1), child(path, "topics"))
 
     @classmethod
-    def load(cls, path: str) -> TopicModel:
+    def load(cls, spark: SparkSession, path: str) -> TopicModel:
         """What :meth:`save` stored."""
-        return cls(*PipelineModel.load(path).stages)
-
-    def main_terms(self, count: int = 10) -> list[list[str]]:
-        """The likeliest terms of each topic, in order."""
-        vocabulary = self.counter.vocabulary
-        described = sorted(self.topics.describeTopics(count).collect())
-        return [[vocabulary[index] for index in topic.termIndices] for topic in described]
+        table = spark.read.parquet(child(path, "features")).toArrow().sort_by("feature")
+        features, idf, loadings = (column.to_numpy() for column in table.columns)
+        topics = sorted(spark.read.parquet(child(path, "topics")).collect())
+        return cls(Factors(features, idf, np.stack(loadings)), [terms for _, terms in topics])
 
     def mixtures(self, books: DataFrame, stop_words: Iterable[str]) -> DataFrame:
         """``(file_name, topic, share, main_terms)``; a book's shares sum to 1.
 
-        A book with none of the model's terms belongs to all topics equally.
+        A book that has no term of any topic belongs to all topics equally.
         """
-        return self.mixtures_of_counts(self.counter.transform(_with_terms(books, stop_words)))
+        return self.mixtures_of_counts(_counts(term_bags(books, stop_words)))
 
     def mixtures_of_counts(self, counts: DataFrame) -> DataFrame:
-        """Like :meth:`mixtures`, for books that the ``counter`` has been applied to."""
-        labels = [" ".join(terms) for terms in self.main_terms()]
-        shares = F.when(F.size(vectors.values("features")) > 0, vectors.values("topicDistribution"))
-        even = F.array_repeat(F.lit(1 / len(labels)), len(labels))
+        """Like :meth:`mixtures`, for books whose features are counted already."""
         return (
-            self.topics.transform(counts)
-            .select("file_name", F.posexplode(shares.otherwise(even)).alias("topic", "share"))
-            .withColumn("main_terms", F.lit(labels)[F.col("topic")])
+            counts.mapInArrow(self.factors.shares, "id string, shares array<double>")
+            .select(F.col("id").alias("file_name"), F.posexplode("shares").alias("topic", "share"))
+            .withColumn("main_terms", F.lit(self.main_terms)[F.col("topic")])
         )
 
 
+def _improved(factors: Factors, counts: DataFrame) -> Factors:
+    """One pass of alternating least squares. At most :data:`FEATURES` rows of sums come back."""
+    width, rank = factors.loadings.shape
+    names = [f"f{topic}" for topic in range(rank)]
+    rows, *columns = (
+        counts.mapInArrow(factors.equations, "row long" + "".join(f", {n} double" for n in names))
+        .groupBy("row")
+        .sum(*names)
+        .toArrow()
+        .columns
+    )
+    sums = np.zeros((width + rank, rank))
+    sums[rows.to_numpy()] = np.column_stack(columns)
+    loadings = non_negative_solution(sums[:width], sums[width:])
+    lengths = np.linalg.norm(loadings, axis=0)
+    return replace(factors, loadings=loadings / np.where(lengths > 0, lengths, 1))
+
+
+def _main_terms(factors: Factors, doc_freqs: DataFrame) -> list[str]:
+    """A feature's loading is shared among its terms by the number of their books."""
+    named = doc_freqs.withColumn("feature", _feature(F.col("term")))
+    # The exponential of the IDF is inversely proportional to the books that have the feature.
+    weight = F.col("loading") * (F.col("doc_freq") + 1) * F.exp("idf")
+    scored = (
+        Lookup(_as_table(doc_freqs.sparkSession, factors), "feature")
+        .join(named)
+        .select("term", "doc_freq", "idf", F.posexplode("loadings").alias("topic", "loading"))
+        .where(weight > 0)
+    )
+    best = top_per_group(scored, ["topic"], [weight.desc(), "term"], MAIN_TERMS)
+    ranked = sorted(best.select("topic", "rank", "term").collect())
+    topics = range(factors.loadings.shape[1])
+    return [" ".join(term for own, _, term in ranked if own == topic) for topic in topics]
+
+
 def learn_topics(
-    books: DataFrame, stop_words: Iterable[str], topics: int = 16, batches: int = 16, seed: int = 7
+    books: DataFrame, stop_words: Iterable[str], topics: int = 16, passes: int = 10, seed: int = 7
 ) -> tuple[TopicModel | None, DataFrame]:
-    """The model, and its :meth:`~TopicModel.mixtures` of the books. Without any term, neither.
-
-    The vocabulary is the most widespread terms short of boilerplate. It is limited in size because
-    the optimizer keeps a dense matrix of topics by terms.
-    """
-    sequences, figures = measured(_with_terms(books, stop_words), spool, books=F.count("*"))
-    spread = sequences.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-    is_boilerplate = F.col("count") > MAX_BOOK_SHARE * figures["books"]
-    chosen = (
-        spread.count()
-        .where(F.col("count") >= MIN_BOOK_SHARE * figures["books"])
-        .select("term", "count", is_boilerplate.alias("boilerplate"))
-        .orderBy("boilerplate", F.desc("count"), "term")
-        .take(VOCABULARY_SIZE)
+    """The model, and its :meth:`~TopicModel.mixtures` of the books. Without any term, neither."""
+    terms = TermTfIdf(books.select("file_name", "text"), stop_words)
+    counts = spool(_counts(terms.bags))
+    used = (
+        counts.select(F.explode(F.array_distinct("features")).alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("doc_freq"))
+        .select("feature", inverse_document_frequency(terms.total_books).alias("idf"))
+        .toArrow()
+        .sort_by("feature")
     )
-    vocabulary = [row.term for row in chosen if row.boilerplate == chosen[0].boilerplate]
-    if not vocabulary:
+    if not len(used):
         schema = "file_name string, topic int, share double, main_terms string"
         return None, books.sparkSession.createDataFrame([], schema)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counts = spool(counter.transform(sequences).drop("terms"))
-    learner = LDA(
-        k=topics,
-        maxIter=batches,
-        subsamplingRate=min(max(1 / batches, MIN_BOOKS_PER_BATCH / figures["books"]), 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    model = TopicModel(counter, learner.fit(counts))
+    start = np.random.default_rng(seed).random((len(used), topics)) ** 8
+    factors = Factors(used["feature"].to_numpy(), used["idf"].to_numpy(), start)
+    for _ in range(passes):
+        factors = _improved(factors, counts)
+    model = TopicModel(factors, _main_terms(factors, terms.doc_freqs()))
     return model, model.mixtures_of_counts(counts)

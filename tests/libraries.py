@@ -2,7 +2,9 @@
 
 import random
 import re
+import string
 from datetime import datetime, timedelta, timezone
+from itertools import islice, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -56,6 +58,12 @@ def write_library(folder, **tables):
     return str(folder)
 
 
+def made_up_words(count, stem):
+    """That many distinct words that begin with ``stem``."""
+    endings = islice(product(string.ascii_lowercase, repeat=3), count)
+    return [stem + "".join(ending) for ending in endings]
+
+
 def _prose(rng, length):
     favourites = rng.sample(_PLAIN_WORDS, 5) * 3 + _ODD_WORDS
     return "".join(rng.choice(favourites) + rng.choice(_SEPARATORS) for _ in range(length))

@@ -1,16 +1,19 @@
 """The models against held-out books, exact linear algebra, and planted structure."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from shelfscope.jobs import models
+from shelfscope.models import centroids, clusters
+from shelfscope.operators.hashed import HashedTfIdf
 from shelfscope.sources.library import Library
 from tests import brute_force
 from tests.comparing import rows
-from tests.libraries import STOP_WORDS, awkward_tables, write_library
+from tests.libraries import STOP_WORDS, awkward_tables, made_up_words, write_library
 
 THEMES = {theme: [theme + letter for letter in "abcdefghijkl"] for theme in ("sea", "war", "tea")}
 
@@ -99,6 +102,21 @@ def test_an_authors_name_is_hidden_from_the_model(spark, tmp_path):
     assert sorted(pq.read_table(tmp_path / "out/model/votes")["term"].to_pylist()) == ["sea", "war"]
 
 
+def test_all_weights_of_many_labels_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(centroids, "BOOKS_PER_BLOCK", 16)
+    monkeypatch.setattr(centroids, "LABELS_PER_BLOCK", 8)
+    rng, vocabulary = np.random.default_rng(0), np.array(made_up_words(60, "w"))
+    has_term, labels = rng.random((300, 60)) < 0.3, np.arange(200) % 30
+    terms = [vocabulary[row].tolist() for row in has_term]
+    examples = spark.createDataFrame(zip(labels.tolist(), terms), "label int, terms array<string>")
+    unseen = spark.createDataFrame(enumerate(terms[200:]), "file_name int, terms array<string>")
+    predicted = rows(centroids.CentroidClassifier.train(examples, str(tmp_path)).predict(unseen))
+
+    weighted = brute_force.unit_rows(has_term[:200]) * brute_force.idf_of(has_term[:200])
+    means = brute_force.unit_rows(np.array([weighted[labels == n].sum(axis=0) for n in range(30)]))
+    assert predicted == list(enumerate((has_term[200:] @ means.T).argmax(axis=1)))
+
+
 def test_years_of_held_out_books(sample, tmp_path):
     predictions = rows(train(models.train_years, sample, tmp_path))
     errors = [abs(guess - year) for _, year, _, guess in predictions if year is not None]
@@ -112,15 +130,15 @@ def test_years_of_held_out_books(sample, tmp_path):
 def test_clusters_are_tight_and_measured_from_their_means(request, tmp_path, name):
     library = request.getfixturevalue(name)
     found = rows(train(models.train_clusters, library, tmp_path))
-    names, clusters, distances = map(np.array, zip(*found))
+    names, numbers, distances = map(np.array, zip(*found))
     points = unit_vectors(library, names)
     placed = points.any(axis=1)
-    assert all(value is None for value in [*clusters[~placed], *distances[~placed]])
+    assert all(value is None for value in [*numbers[~placed], *distances[~placed]])
 
-    points, clusters = points[placed], clusters[placed].astype(int)
-    means = [points[clusters == cluster].mean(axis=0) for cluster in range(clusters.max() + 1)]
+    points, numbers = points[placed], numbers[placed].astype(int)
+    means = [points[numbers == cluster].mean(axis=0) for cluster in range(numbers.max() + 1)]
     to_means = np.column_stack([np.linalg.norm(points - mean, axis=1) for mean in means])
-    own = to_means[np.arange(len(points)), clusters]
+    own = to_means[np.arange(len(points)), numbers]
     np.testing.assert_allclose(distances[placed].astype(float), own, atol=1e-9)
     assert len(means) <= 10 and np.mean(own <= to_means.min(axis=1) + 1e-12) >= 0.95
     assert (own**2).sum() <= 0.95 * ((points - points.mean(axis=0)) ** 2).sum()
@@ -129,6 +147,14 @@ def test_clusters_are_tight_and_measured_from_their_means(request, tmp_path, nam
     np.testing.assert_allclose(reassigned, to_means.min(axis=1), atol=1e-9)
 
 
+def test_clustering_goes_on_until_the_books_have_settled(awkward, monkeypatch):
+    monkeypatch.setattr(clusters, "SETTLED_SHARE", 1.0)
+    weights = HashedTfIdf(awkward.books(), awkward.stop_words())
+    centres, members = clusters.cluster_books(weights, k=4, max_iterations=0)
+    by_nearest_centre = clusters.assign(centres, weights.counts)
+    assert rows(members.drop("distance")) == rows(by_nearest_centre.drop("distance"))
+
+
 @pytest.mark.parametrize("books", [4, 100])
 def test_latent_vectors_equal_the_exact_svd(spark, tmp_path, books):
     corpus, stop_words = awkward_tables()["corpus"][:books], [(word,) for word in STOP_WORDS]
@@ -157,6 +183,39 @@ def test_topics_recover_the_themes(themed, tmp_path):
             assert name == "blank" or {term[:3] for term in main_terms.split()} == {name[:3]}
 
 
+def main_topics(mixtures):
+    return {row[0]: row for row in sorted(mixtures, key=lambda row: row[2])}
+
+
+def test_a_theme_of_the_rarest_terms_becomes_a_topic(spark, tmp_path):
+    rng, common, rare = random.Random(0), made_up_words(9000, "c"), made_up_words(12, "rare")
+    corpus = [(f"common{n}", " ".join(rng.sample(common, 3000))) for n in range(60)]
+    corpus += [(f"rare{n}", " ".join(rng.sample(rare, 8))) for n in range(5)]
+    library = Library(spark, write_library(tmp_path, corpus=corpus))
+    main = main_topics(rows(train(models.train_topics, library, tmp_path / "out", 4)))
+    assert main.keys() == dict(corpus).keys()
+    for name, (_, _, share, main_terms) in main.items():
+        assert share > 0.25 and {term[0] for term in main_terms.split()} == {name[0]}
+
+
+def test_main_topics_agree_with_the_catalogued_subjects(sample, tmp_path):
+    main = main_topics(rows(train(models.train_topics, sample, tmp_path)))
+    labels = set(rows(sample.table("book_subjects").dropna()))
+    counts = Counter((main[name][1], subject) for name, subject in labels if name in main)
+    commonest = {topic: count for (topic, _), count in reversed(counts.most_common())}
+    assert sum(commonest.values()) / counts.total() >= 0.63
+
+
+def test_every_frequent_word_of_a_large_vocabulary_has_neighbours(spark, tmp_path):
+    rng, themes = random.Random(0), [made_up_words(20, stem) for stem in made_up_words(100, "")]
+    texts = [" ".join(rng.choices(theme, k=6000)) for theme in themes[:-1]]
+    texts.append(" ".join(rng.sample(themes[-1] * 10, 200)))
+    library = Library(spark, write_library(tmp_path, corpus=[(t[:3], t) for t in texts]))
+    found = rows(train(models.train_word_vectors, library, tmp_path / "out", 1))
+    assert [row[0] for row in found] == sorted(word for theme in themes for word in theme)
+    assert np.mean([word[:3] == other[:3] for word, _, other, _ in found]) >= 0.99
+
+
 def test_the_nearest_words_share_a_theme(themed, tmp_path):
     found = rows(train(models.train_word_vectors, themed, tmp_path))
     vocabulary = sorted(word for words in THEMES.values() for word in words)
