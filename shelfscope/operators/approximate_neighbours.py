@@ -1,22 +1,29 @@
 """Approximate nearest books by unhashed TF-IDF, at a cost that is linear in the corpus.
 
 Each book looks up its heaviest terms in "champion lists", the books in which a term weighs most.
-The best of these by partial score get their true cosine. The result is then audited against exact
-search for some probe books, and the search is widened until it captures enough of their best.
+The best of these by partial score get their true cosine. How many terms and champions that takes
+follows from the quality asked for: the result is audited against exact search on a random sample
+of books, and the search is widened until a confidence bound shows that it is good enough. The
+widest search is the exact one, and is reached after a logarithmic number of steps.
 """
 
+import math
+from collections import defaultdict
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.vectors import at_precision
+from shelfscope.functions.arrays import bind
+from shelfscope.functions.vectors import at_precision, norm
 from shelfscope.operators.editions import Editions
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.layout import task_count
+from shelfscope.plans.layout import spread, task_count
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import checkpoint
 
-FIRST_WIDTH = 24
-AUDIT_PROBES = 32
+# The audit's confidence, in standard errors: a search that is too poor passes once in 700 times.
+STANDARD_ERRORS = 3.0
 
 
 def _shared_entries() -> Column:
@@ -25,6 +32,24 @@ def _shared_entries() -> Column:
     return F.slice(entries, F.col("unshared") + 1, F.size("features"))
 
 
+def _heaviest_entries(share: float) -> Column:
+    """The fewest of the shared entries that hold that share of their squared weights."""
+
+    def leading(entries: Column) -> Column:
+        def state(missing: Column, taken: Column) -> Column:
+            return F.struct(missing.alias("missing"), taken.alias("taken"))
+
+        def take(so_far: Column, weight: Column) -> Column:
+            is_needed = (so_far["missing"] > 0).cast("int")
+            return state(so_far["missing"] - weight * weight, so_far["taken"] + is_needed)
+
+        start = state(share * norm(entries["weights"]) ** 2, F.lit(0))
+        return F.slice(entries, 1, F.aggregate(entries["weights"], start, take)["taken"])
+
+    shared = _shared_entries()
+    return bind(F.sort_array(shared, asc=False), leading) if share < 1 else shared
+
+
 def _postings(vectors: DataFrame, end: str, entries: Column) -> DataFrame:
     return vectors.select("id", F.inline(entries)).toDF(end, f"{end}_weight", "feature")
 
@@ -39,22 +64,22 @@ def _best(products: DataFrame, k: int) -> DataFrame:
     return top_per_group(scores, ["a"], [at_precision("similarity", 9).desc(), "b"], k)
 
 
-def _search(editions: Editions, width: int, k: int) -> DataFrame:
-    """``(a, b, similarity)``: ``k`` neighbours each, by ``width`` terms and as many champions."""
+def _search(editions: Editions, share: float, width: int, k: int) -> DataFrame:
+    """``(a, b, similarity)``: ``k`` neighbours each, from the terms with that ``share`` of a book's
+    weight, ``width`` champions of each term, and as many true cosines."""
     postings = _postings(editions.vectors, "b", _shared_entries())
     champions = (
         top_per_group(postings, ["feature"], [at_precision("b_weight", 9).desc(), "b"], width)
         .groupBy("feature")
         .agg(F.collect_list(F.struct("b", "b_weight")).alias("champions"))
     )
-    heaviest = F.slice(F.sort_array(_shared_entries(), asc=False), 1, width)
     products = (
         Lookup(champions, "feature")
-        .join(_postings(editions.vectors, "a", heaviest))
+        .join(_postings(editions.vectors, "a", _heaviest_entries(share)))
         .repartition(task_count(postings.sparkSession), "a")
         .select("a", "a_weight", F.inline("champions"))
     )
-    shortlist = _best(products, width // 2).select(
+    shortlist = _best(products, width).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -62,28 +87,68 @@ def _search(editions: Editions, width: int, k: int) -> DataFrame:
     return top_per_group(scored, ["a"], [at_precision("similarity").desc(), "b"], k).drop("rank")
 
 
+class _Audit:
+    """The exact best sums of a random sample of books, in which an edition counts with its copies.
+
+    A search must capture the share halfway between ``quality`` and all. The sample is so large that
+    this margin is :data:`STANDARD_ERRORS` wide even if each book gets all of its best sum or none.
+    """
+
+    def __init__(self, editions: Editions, k: int, quality: float):
+        self._editions, self._k, self._quality = editions, k, quality
+        size = math.ceil(4 * STANDARD_ERRORS**2 * max(quality, 0.5) / (1 - quality))
+        drawn = editions.books.orderBy(F.xxhash64("file_name"), "file_name").select("id").take(size)
+        self._probes = [row.id for row in drawn]
+        self._listed = F.lit(np.unique(np.array(self._probes, np.int64)))
+        probes = editions.vectors.where(F.array_contains(self._listed, F.col("id")))
+        probe_terms = Lookup(_postings(probes, "a", _shared_entries()), "feature")
+        others = _postings(spread(editions.vectors, "id"), "b", _shared_entries())
+        # Scores tie at six decimals, so even a complete search may fall short by that much.
+        self._best = (self._sums(_best(probe_terms.join(others), k)) - k * 1e-6).clip(min=0)
+
+    def _sums(self, neighbours: DataFrame) -> np.ndarray:
+        """Each sampled book's ``k`` highest scores, summed, with all copies of its neighbours."""
+        sampled = (
+            neighbours.select("a", "b", "similarity")
+            .union(self._editions.repeated())
+            .where(F.array_contains(self._listed, F.col("a")))
+            .join(self._editions.catalogue.select(F.col("id").alias("b"), "copies"), "b")
+        )
+        scores = defaultdict(list)
+        for row in sampled.collect():
+            scores[row.a] += [row.similarity] * min(row.copies - (row.a == row.b), self._k)
+        return np.array([sum(sorted(scores[probe])[-self._k :]) for probe in self._probes])
+
+    def passes(self, found: DataFrame) -> bool:
+        """Whether the captured share, less its margin or measured error, is enough."""
+        if not (total := self._best.sum()):
+            return True
+        attained = self._sums(found)
+        share = attained.sum() / total
+        error = np.linalg.norm(attained - share * self._best) / total
+        return share - max(STANDARD_ERRORS * error, (1 - self._quality) / 2) >= self._quality
+
+
+def _first_effort(k: int, quality: float) -> tuple[float, int]:
+    """The share of weight and the width to start with. Misses fall off fast with the width."""
+    return quality, math.ceil(k * (1 - math.log(1 - quality)))
+
+
 def _audited_search(editions: Editions, k: int, quality: float) -> DataFrame:
-    drawn = editions.vectors.orderBy(F.xxhash64("id")).select("id").take(AUDIT_PROBES)
-    probe_ids = [row.id for row in drawn]
-    probes = editions.vectors.where(F.col("id").isin(probe_ids))
-    probe_terms = Lookup(_postings(probes, "a", _shared_entries()), "feature")
-    exact = _best(probe_terms.join(_postings(editions.vectors, "b", _shared_entries())), k)
-    # Scores tie at six decimals, so even a complete search may fall short by that much.
-    attainable = exact.agg(F.sum(F.col("similarity") - 1e-6)).first()[0]
-
-    width = max(FIRST_WIDTH, 4 * k)
-    while True:
-        found = checkpoint(_search(editions, width, k))
-        attained = found.where(F.col("a").isin(probe_ids)).agg(F.sum("similarity")).first()[0]
-        if (attained or 0) >= quality * (attainable or 0):
+    audit = _Audit(editions, k, quality)
+    share, width = _first_effort(k, quality)
+    while width < editions.vector_count:
+        found = checkpoint(_search(editions, share, width, k))
+        if audit.passes(found):
             return found
-        width *= 2
+        share, width = 1 - (1 - share) / 4, 2 * width
+    return _search(editions, 1, width, k)
 
 
-def approximate_nearest_books(editions: Editions, k: int = 5, quality: float = 0.95) -> DataFrame:
+def approximate_nearest_books(editions: Editions, k: int = 5, quality: float = 0.9) -> DataFrame:
     """``(file_name, rank, neighbour, similarity)``: up to ``k`` similar books for each book.
 
-    Every similarity is the pair's true cosine. On the audit's probes, they sum to at least
+    Every similarity is the pair's true cosine. With high confidence, they sum to at least
     ``quality`` times what an exact search finds.
     """
     if not 0 < quality <= 0.999:

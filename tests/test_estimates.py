@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from shelfscope.queries import common_sql, estimates, similarity
 from shelfscope.sources.library import Library
 from tests import brute_force
 from tests.comparing import rows, run_statement
-from tests.libraries import awkward_tables, write_library
+from tests.libraries import awkward_tables, made_up_words, write_library
 
 
 @pytest.fixture(scope="module", params=["awkward", "sample"])
@@ -108,9 +109,21 @@ def test_approximate_neighbours_capture_nine_tenths_of_the_best(spark, folder):
 
 
 def test_a_search_that_fails_its_audit_is_widened(spark, sample_libraries, monkeypatch):
-    monkeypatch.setattr(approximate_neighbours, "FIRST_WIDTH", 1)
-    monkeypatch.setattr(approximate_neighbours, "AUDIT_PROBES", 1000)
+    monkeypatch.setattr(approximate_neighbours, "_first_effort", lambda *_: (0.1, 2))
     library = Library(spark, str(sample_libraries / "sf0.01"))
     editions = Editions(library.books(), library.stop_words())
-    found = rows(approximate_neighbours.approximate_nearest_books(editions, k=1, quality=0.99))
+    search = approximate_neighbours._search
+    with patch.object(approximate_neighbours, "_search", wraps=search) as spy:
+        found = rows(approximate_neighbours.approximate_nearest_books(editions, k=1, quality=0.99))
+    assert spy.call_count > 1
     assert_near_neighbours(found, library, 1, 0.99)
+
+
+def test_many_copies_and_long_books_that_share_only_light_terms(spark, tmp_path):
+    rng = random.Random(1)
+    light = made_up_words(600, "l")
+    texts = [" ".join(made_up_words(30, own) * 4 + rng.sample(light, 150)) for own in light[:120]]
+    corpus = [(f"b{number}", text) for number, text in enumerate(texts + texts[:1] * 60)]
+    folder = write_library(tmp_path, corpus=corpus)
+    found = rows(similarity.approx_nearest_books(spark, folder))
+    assert_near_neighbours(found, Library(spark, folder), 5, 0.9)
