@@ -101,7 +101,8 @@ def _extrapolated(steps: DataFrame) -> tuple[DataFrame, float, float]:
 
     def mixed(weights: np.ndarray) -> Column:
         dues = F.array(*(f"due_{step}" for step in numbers))
-        return vectors.array_sum(F.zip_with(dues, vectors.dense_literal(weights), lambda a, b: a * b))
+        parts = F.zip_with(dues, vectors.dense_literal(weights), lambda due, weight: due * weight)
+        return vectors.array_sum(parts)
 
     blends = [np.eye(len(gram))[-1], _least_due_blend(gram)]
     options = [(F.col("score") + mixed(1 - blend.cumsum()), mixed(blend)) for blend in blends]

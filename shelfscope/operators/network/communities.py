@@ -65,7 +65,8 @@ def _improve(division: _Division, links: DataFrame, ends: int, tolerance: float)
     """Move cohorts until all their remaining gains together are within ``tolerance``.
 
     Moves made at the same time can undo each other, so a step counts only if it raises the
-    modularity. After a failure half as many cohorts move, down to the single best move.
+    modularity. After a failure half as many cohorts move, down to the single best move, and after
+    a success twice as many.
     """
     one_in = 1
     for attempt in count():
@@ -76,7 +77,7 @@ def _improve(division: _Division, links: DataFrame, ends: int, tolerance: float)
         community = F.when(moves, F.col("best")).otherwise(F.col("community")).alias("community")
         trial = _assess(division.nodes.select("cohort", "size", "degree", community), links, ends)
         if trial.modularity > division.modularity:
-            division = trial
+            division, one_in = trial, max(one_in // 2, 1)
         else:
             one_in *= 2
 

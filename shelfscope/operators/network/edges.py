@@ -14,7 +14,7 @@ from shelfscope.operators.network.cohorts import (
 )
 from shelfscope.plans.joins import Lookup, aggregate_matches
 from shelfscope.plans.ranking import running_totals, top_overall
-from shelfscope.plans.scratch import measured
+from shelfscope.plans.scratch import checkpoint, measured
 
 AUTHORS_PER_ROSTER = 256
 
@@ -129,34 +129,36 @@ def distinct_authors(dated: DataFrame) -> DataFrame:
     return dated.select("author").distinct()
 
 
-def out_degree(edges: DataFrame) -> DataFrame:
-    """``(author, out_degree)`` from listed edges, such as stored ones; no row for degree 0."""
-    return edges.groupBy("influencer").count().toDF("author", "out_degree")
-
-
-def in_degree(edges: DataFrame) -> DataFrame:
-    """``(author, in_degree)`` from listed edges, such as stored ones; no row for degree 0."""
-    return edges.groupBy("influenced").count().toDF("author", "in_degree")
-
-
-def _cohort_degrees(graph: CohortGraph) -> DataFrame:
+def _cohort_degrees(links: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     ends = both_ends(
         {"in_degree": zero, "out_degree": F.col("fan_out")},
         {"in_degree": F.col("fan_in"), "out_degree": zero},
     )
-    return (
-        graph.links()
-        .select(ends)
-        .groupBy("cohort")
-        .agg(F.sum("in_degree").alias("in_degree"), F.sum("out_degree").alias("out_degree"))
-    )
+    sums = [F.sum(degree).alias(degree) for degree in ("in_degree", "out_degree")]
+    return links.select(ends).groupBy("cohort").agg(*sums)
+
+
+def _metrics(graph: CohortGraph, links: DataFrame) -> DataFrame:
+    degrees = graph.per_author(_cohort_degrees(links))
+    return degrees.select("author", "in_degree", "out_degree").fillna(0)
 
 
 def author_metrics(graph: CohortGraph) -> DataFrame:
     """``(author, in_degree, out_degree)`` for every author, without listing a single edge."""
-    degrees = graph.per_author(_cohort_degrees(graph))
-    return degrees.select("author", "in_degree", "out_degree").fillna(0)
+    return _metrics(graph, graph.links())
+
+
+def positive_degrees(graph: CohortGraph, degree: str) -> DataFrame:
+    """``author`` with ``in_degree`` or ``out_degree``, for the authors who have such an edge."""
+    return author_metrics(graph).select("author", degree).where(F.col(degree) > 0)
+
+
+def edges_and_metrics(graph: CohortGraph) -> tuple[DataFrame, DataFrame]:
+    """:func:`influence_edges` and :func:`author_metrics`, from one join of the cohorts."""
+    graph = _in_small_cohorts(graph)
+    links = checkpoint(graph.links().select("source", "target", "fan_out", "fan_in"))
+    return _unroll(graph, links.select("source", "target")), _metrics(graph, links)
 
 
 def top_by_degree(metrics: DataFrame, degree: str, k: int = 5) -> DataFrame:
@@ -184,7 +186,7 @@ def summary(dated: DataFrame, metrics: DataFrame, window: int, k: int = 5) -> Da
 def degree_distribution(graph: CohortGraph) -> DataFrame:
     """``(direction, degree, authors, share_at_least)`` for incoming and outgoing edges."""
     counts = (
-        graph.cohorts.join(_cohort_degrees(graph), "cohort", "left")
+        graph.cohorts.join(_cohort_degrees(graph.links()), "cohort", "left")
         .select("size", F.col("in_degree").alias("in"), F.col("out_degree").alias("out"))
         .fillna(0)
         .unpivot("size", ["in", "out"], "direction", "degree")

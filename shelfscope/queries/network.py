@@ -47,13 +47,13 @@ def weighted_influence_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def out_degree(spark: SparkSession, folder: str) -> DataFrame:
-    """The edges leaving each author who has any, counted from the list of edges."""
-    return edges.out_degree(influence_edges(spark, folder))
+    """The edges leaving each author who has any, counted without listing them."""
+    return edges.positive_degrees(_graph(spark, folder), "out_degree")
 
 
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
-    """The edges reaching each author who has any, counted from the list of edges."""
-    return edges.in_degree(influence_edges(spark, folder))
+    """The edges reaching each author who has any, counted without listing them."""
+    return edges.positive_degrees(_graph(spark, folder), "in_degree")
 
 
 def author_metrics(spark: SparkSession, folder: str) -> DataFrame:
