@@ -4,13 +4,16 @@ One file may hold a large share of all lines. Work that depends on line order is
 stretches of consecutive line numbers, and only one summary row per stretch is ordered per file.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfscope.functions import text
 from shelfscope.functions.arrays import tally
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.scratch import checkpoint
+from shelfscope.plans.layout import spread
+from shelfscope.plans.scratch import spool
 
 LINES_PER_STRETCH = 16_384
 
@@ -74,10 +77,10 @@ def assemble_books(lines: DataFrame) -> DataFrame:
 
 def file_word_statistics(lines: DataFrame) -> DataFrame:
     """Per file: its lines, its raw and normalized words, and how many are distinct or used once."""
-    stretches = checkpoint(_stretches(lines))
-    long_files = _long_files(stretches)
-    short = _statistics_within_rows(long_files.join(stretches, "left_anti"))
-    return _statistics_across_rows(long_files.join(stretches, "left_semi")).unionByName(short)
+    stored = spool(_stretches(lines))
+    long_files, stretches = _long_files(stored), spread(stored, *_STRETCH)
+    short = _statistics_within_rows(long_files.join_few(stretches, "left_anti"))
+    return _statistics_across_rows(long_files.join_few(stretches, "left_semi")).unionByName(short)
 
 
 def _statistics_within_rows(whole_files: DataFrame) -> DataFrame:
@@ -161,14 +164,10 @@ def body_word_count(lines: DataFrame) -> DataFrame:
 
 def positional_index(lines: DataFrame) -> DataFrame:
     """``(word, file_name, position, line_no)``, with each file's words numbered from 1."""
-    stretches = checkpoint(_stretches(drop_empty_lines(lines)))
+    length = F.size(text.words(_stretch_text()))
+    stretches = spool(_stretches(drop_empty_lines(lines)).withColumn("length", length))
     earlier_words = F.sum("length").over(_in_file_order()) - F.col("length")
-    offsets = (
-        _long_files(stretches)
-        .join(stretches, "left_semi")
-        .withColumn("length", F.size(text.words(_stretch_text())))
-        .select(*_STRETCH, earlier_words.alias("offset"))
-    )
+    offsets = stretches.select(*_STRETCH, earlier_words.alias("offset")).where(F.col("offset") > 0)
     by_line = F.transform(
         "lines",
         lambda line: F.transform(
@@ -179,22 +178,27 @@ def positional_index(lines: DataFrame) -> DataFrame:
     position = (F.col("offset") + F.col("place") + 1).alias("position")
     return (
         Lookup(offsets, _STRETCH, load=1)
-        .join(stretches, "left")
+        .join_few(spread(stretches, *_STRETCH), "left")
         .fillna(0, "offset")
         .select("file_name", "offset", F.posexplode(F.flatten(by_line)).alias("place", "entry"))
         .select("entry.word", "file_name", position, "entry.line_no")
     )
 
 
-def with_adjacent_lines(lines: DataFrame) -> DataFrame:
-    """Each non-empty line with its file's nearest ``previous_text`` and ``next_text``."""
-    stretches = checkpoint(_stretches(drop_empty_lines(lines)))
+def with_adjacent_lines(lines: DataFrame, is_of_interest: Callable[[Column], Column]) -> DataFrame:
+    """Non-empty lines with their file's nearest ``previous_text`` and ``next_text``.
+
+    A stretch is unrolled into lines only if its whole text ``is_of_interest``.
+    """
     texts, length = F.col("lines.text"), F.size("lines")
+    ends = {"first_text": F.element_at(texts, 1), "last_text": F.element_at(texts, -1)}
+    stretches = spool(_stretches(drop_empty_lines(lines)).withColumns(ends))
     seams = stretches.select(
         *_STRETCH,
-        F.lag(F.element_at(texts, -1)).over(_in_file_order()).alias("before"),
-        F.lead(F.element_at(texts, 1)).over(_in_file_order()).alias("after"),
+        F.lag("last_text").over(_in_file_order()).alias("before"),
+        F.lead("first_text").over(_in_file_order()).alias("after"),
     )
+    wanted = spread(stretches, *_STRETCH).where(is_of_interest(_stretch_text()))
     side_by_side = F.arrays_zip(
         "lines.line_no",
         F.slice(F.array_prepend(texts, F.col("before")), 1, length),
@@ -202,6 +206,6 @@ def with_adjacent_lines(lines: DataFrame) -> DataFrame:
         F.slice(F.array_append(texts, F.col("after")), 2, length),
     )
     inner_seams = Lookup(seams.dropna(how="all", subset=["before", "after"]), _STRETCH, load=1)
-    return inner_seams.join(stretches, "left").select(
+    return inner_seams.join_few(wanted, "left").select(
         "file_name", F.inline(side_by_side).alias("line_no", "previous_text", "text", "next_text")
     )

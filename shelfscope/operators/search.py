@@ -1,6 +1,7 @@
 """Answering saved searches ``(search_id, phrase)``, all of them in one pass over the text.
 
 A phrase is cut into words like any other text. One that is null or has no words matches nothing.
+There are few searches, so how to join them is left to Spark, which broadcasts them by their size.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,6 @@ from shelfscope.functions import text
 from shelfscope.functions.vectors import at_precision
 from shelfscope.operators.lines import with_adjacent_lines
 from shelfscope.operators.tfidf import TermTfIdf, term_bags
-from shelfscope.plans.joins import Lookup
 from shelfscope.plans.ranking import top_per_group
 
 
@@ -23,11 +23,8 @@ class KeywordMatcher:
 
     def __init__(self, searches: DataFrame):
         distinct = F.array_distinct("words")
-        self._wanted = Lookup(
-            _phrase_words(searches).select(
-                "search_id", F.size(distinct).alias("needed"), F.explode(distinct).alias("word")
-            ),
-            "word",
+        self._wanted = _phrase_words(searches).select(
+            "search_id", F.size(distinct).alias("needed"), F.explode(distinct).alias("word")
         )
 
     def matches(self, texts: DataFrame) -> DataFrame:
@@ -35,7 +32,7 @@ class KeywordMatcher:
         identity = [name for name in texts.columns if name != "text"]
         occurrences = texts.select(*identity, F.explode(text.words("text")).alias("word"))
         return (
-            self._wanted.join(occurrences)
+            occurrences.join(self._wanted, "word")
             .groupBy("search_id", *identity, "needed")
             .agg(F.count("*").alias("hits"), F.count_distinct("word").alias("found"))
             .where(F.col("found") == F.col("needed"))
@@ -77,8 +74,7 @@ def phrase_search(books: DataFrame, searches: DataFrame) -> DataFrame:
     )
     start = (F.col("place") - F.col("offset") + 1).cast("long").alias("start")
     return (
-        Lookup(chain, "word")
-        .join(occurrences)
+        occurrences.join(chain, "word")
         .where(F.col("expected").isNull() | (F.col("expected") == F.col("following")))
         .groupBy("search_id", "file_name", "needed", start)
         .count()
@@ -103,7 +99,7 @@ def concordance(lines: DataFrame, searches: DataFrame) -> DataFrame:
         .select(F.explode("words").alias("word"))
         .distinct()
     )
-    in_context = with_adjacent_lines(lines).withColumn(
-        "word", F.explode(F.array_distinct(text.words("text")))
-    )
-    return Lookup(keywords, "word").join(in_context)
+    listed = keywords.agg(F.collect_list("word")).scalar()
+    in_context = with_adjacent_lines(lines, lambda part: F.arrays_overlap(text.words(part), listed))
+    words = F.explode(F.array_distinct(text.words("text")))
+    return in_context.withColumn("word", words).join(keywords, "word")
