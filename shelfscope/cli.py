@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope import queries
 from shelfscope.jobs import models, refresh, reports, text
 from shelfscope.session import build_session
+from shelfscope.sources.filesystem import child
 from shelfscope.sources.library import read_corpus, read_stop_words, read_table
-from shelfscope.sources.sinks import write_parquet
+from shelfscope.sources.sinks import look_up, write_parquet
 from shelfscope.sources.store import Store
 from shelfscope.streaming import books, lines
 from shelfscope.streaming.runner import Pacing
@@ -35,6 +36,8 @@ _ARGUMENTS = {
     "library": {"help": "a folder of library tables"},
     "trained": {"help": "the output folder of a training command"},
     "store": {"help": "the folder of an updatable store"},
+    "index": {"help": "a stored inverted or positional index"},
+    "word": {"help": "a word in lower case"},
     "table": {"help": "the name of one of the store's tables"},
     "output": {"help": "where to write"},
     "name": {"help": "the query, as listed by the queries command"},
@@ -84,6 +87,17 @@ def _export(spark: SparkSession, store: str, table: str, output: str | None = No
     _deliver(Store(spark, store).read(table), output)
 
 
+def _obsolete_parts(spark: SparkSession, store: str) -> None:
+    """List the folders of a store that no recent version reads, and that can be deleted."""
+    for part in Store(spark, store).obsolete_parts():
+        print(child(store, part))
+
+
+def _look_up(spark: SparkSession, index: str, word: str, output: str | None = None) -> None:
+    """Write a word's entries in an index as Parquet, or show the first ones."""
+    _deliver(look_up(spark, index, word), output)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         write_parquet(result, output)
@@ -148,6 +162,7 @@ COMMANDS = {
     "reports": reports.folder_to_reports,
     "inverted-index": text.build_inverted_index,
     "positional-index": text.build_positional_index,
+    "look-up": _look_up,
     "ngrams": text.count_ngrams,
     "term-weights": text.store_term_weights,
     "vocabulary-sketches": text.store_vocabulary_sketches,
@@ -173,6 +188,7 @@ COMMANDS = {
     "train-word-vectors": models.train_word_vectors,
     "apply-model": _apply_model,
     "export": _export,
+    "obsolete-parts": _obsolete_parts,
     "query": _query,
     "queries": _list_queries,
 }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs import stores
 from shelfscope.jobs.text import stored_books
+from shelfscope.operators.network.cohorts import WINDOW_YEARS
 from shelfscope.operators.updates import metadata_history
 from shelfscope.sources.library import read_corpus, read_table
 from shelfscope.sources.sinks import write_parquet
@@ -55,12 +56,14 @@ def update_index(spark: SparkSession, corpus: str, updates: str, store: str) ->
     return stored.apply(read_corpus(spark, corpus), read_table(spark, "book_updates", updates))
 
 
-def update_network(spark: SparkSession, corpus: str, updates: str, store: str) -> DataFrame:
+def update_network(
+    spark: SparkSession, corpus: str, updates: str, store: str, window: int = WINDOW_YEARS
+) -> DataFrame:
     """Bring the stored edges of the author network up to date.
 
     Returns the edges gained and lost, as ``(influencer, influenced, status)``.
     """
-    stored = stores.StoredNetwork(spark, store)
+    stored = stores.StoredNetwork(spark, store, window)
     stored.build(read_corpus(spark, corpus))
     return stored.apply(read_table(spark, "book_updates", updates))
 

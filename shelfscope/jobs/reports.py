@@ -4,6 +4,7 @@ Every job overwrites its outputs, so running it again gives the same result. Eac
 its ``summary`` last.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
@@ -22,9 +23,9 @@ from shelfscope.operators.network.cohorts import (
 )
 from shelfscope.plans.layout import side_by_side
 from shelfscope.plans.scratch import measured
-from shelfscope.sources import sinks
-from shelfscope.sources.filesystem import child, finished_at
-from shelfscope.sources.folder import read_books, read_every_file
+from shelfscope.sources import filesystem, sinks
+from shelfscope.sources.filesystem import child
+from shelfscope.sources.folder import books_fingerprint, read_books, read_every_file
 from shelfscope.sources.library import read_corpus
 
 log = logging.getLogger(__name__)
@@ -140,11 +141,11 @@ def report_network(
     window = checked_window(window)
     books = read_corpus(spark, corpus)
     dated = sinks.write_parquet(author_years(books), child(output, "dated_books"))
-    graph = CohortGraph.of(dated, window)
+    listed, degrees = edges.edges_and_metrics(CohortGraph.of(dated, window))
     metrics, _ = side_by_side(
         spark,
-        lambda: sinks.write_parquet(edges.author_metrics(graph), child(output, "author_metrics")),
-        lambda: sinks.write_parquet(edges.influence_edges(graph), child(output, "edges")),
+        lambda: sinks.write_parquet(degrees, child(output, "author_metrics")),
+        lambda: sinks.write_parquet(listed, child(output, "edges")),
     )
     summary = edges.summary(dated, metrics, window).collect()
     _publish_summary(spark, summaries.render("Author network", summary), output)
@@ -156,26 +157,36 @@ def folder_to_reports(
 ) -> DataFrame:
     """Load a folder and run all three analyses into ``output``; return one row of key figures.
 
-    A stopped run can be started again. It keeps the corpus if that was finished, and every
-    analysis whose outputs were all finished after it. Use a new ``output`` for new input.
+    A stopped run can be started again, and skips the steps that it had finished. A step counts as
+    finished only for the input that it had: another folder, an added, removed or modified book, or
+    another stop list makes every step that depends on it run again.
     """
-    corpus = child(output, "corpus")
-    if finished_at(spark, corpus) is None:
-        load_books(spark, folder, corpus)
-    loaded_at = finished_at(spark, corpus) or 0
-
-    def finish(name: str, analysis: Callable[..., DataFrame], *arguments: Iterable[str]) -> None:
-        times = [finished_at(spark, child(output, name, part)) for part in OUTPUTS[name]]
-        if None in times or min(times) < loaded_at:
-            analysis(spark, corpus, child(output, name), *arguments)
-        else:
-            log.info("The %s analysis is finished already", name)
-
+    corpus, books = child(output, "corpus"), books_fingerprint(spark, folder)
+
+    def finish(step: str, outputs: Iterable[str], run: Callable[[], object], *settings) -> None:
+        receipt, inputs = child(output, "_inputs", step), json.dumps([books, *settings])
+        if (
+            filesystem.exists(spark, receipt)
+            and filesystem.read_text(spark, receipt) == inputs
+            and all(filesystem.is_finished(spark, path) for path in outputs)
+        ):
+            log.info("The %s step is finished already", step)
+            return
+        # Voided first, or a stop would leave new outputs under the receipt for the old input.
+        filesystem.write_text(spark, receipt, "unfinished")
+        run()
+        filesystem.write_text(spark, receipt, inputs)
+
+    def analyse(name: str, analysis: Callable[..., DataFrame], *settings: list[str]) -> None:
+        run = partial(analysis, spark, corpus, child(output, name), *settings)
+        finish(name, [child(output, name, part) for part in OUTPUTS[name]], run, *settings)
+
+    finish("corpus", [corpus], partial(load_books, spark, folder, corpus))
     side_by_side(
         spark,
-        partial(finish, "metadata", report_metadata),
-        partial(finish, "similarity", report_similarity, stop_words),
-        partial(finish, "network", report_network),
+        partial(analyse, "metadata", report_metadata),
+        partial(analyse, "similarity", report_similarity, sorted(stop_words)),
+        partial(analyse, "network", report_network),
     )
     return key_figures(spark, output)
 

@@ -68,7 +68,7 @@ class StoredCorpus:
         new = changes.join(loaded).where(F.col("status") != "unchanged")
         with self.store.commit() as commit:
             commit.upsert("books", as_revisions(new))
-        return changes.join(self.books().drop("update_id"), "left").fillna("kept", "status")
+        return changes.join_few(self.books().drop("update_id"), "left").fillna("kept", "status")
 
 
 class _TextFollower:
@@ -85,7 +85,7 @@ class _TextFollower:
         current = as_revisions(corpus)
         if self.store.has("revisions"):
             revised = self.store.read("revisions")
-            untouched = Lookup(revised.select(BOOK), BOOK, load=1).join(current, "left_anti")
+            untouched = Lookup(revised.select(BOOK), BOOK, load=1).join_few(current, "left_anti")
             current = untouched.unionByName(revised)
         effective = supersede(latest_updates(updates), current)
         flat = effective.withColumn("old_text", F.col("previous.text")).drop("previous")
@@ -175,11 +175,15 @@ class StoredIndex(_TextFollower):
 
 
 class StoredNetwork:
-    """The edges of the author network, for one fixed ``window``."""
+    """The edges of the author network, for the ``window`` that the store was built with."""
 
     def __init__(self, spark: SparkSession, path: str, window: int = cohorts.WINDOW_YEARS):
-        self.store = Store(spark, path, edges=EDGE, books=BOOK)
-        self.window = window
+        self.store = Store(spark, path, edges=EDGE, books=BOOK, settings=["window"])
+        self.window = cohorts.checked_window(window)
+        if self.store.has("settings"):
+            built_with = self.store.read("settings").first().window
+            if built_with != self.window:
+                raise ValueError(f"the store at {path} has a window of {built_with} years")
 
     @staticmethod
     def _dating(revisions: DataFrame) -> DataFrame:
@@ -195,6 +199,8 @@ class StoredNetwork:
                 books = commit.upsert("books", self._dating(as_revisions(corpus)))
                 graph = cohorts.CohortGraph(self._careers(books), self.window)
                 commit.upsert("edges", influence_edges(graph))
+                one_row = self.store.spark.range(1, numPartitions=1)
+                commit.upsert("settings", one_row.select(F.lit(self.window).alias("window")))
 
     def edges(self) -> DataFrame:
         """``(influencer, influenced)`` as of the last commit."""

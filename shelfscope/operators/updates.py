@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions import headers
 from shelfscope.plans.joins import Lookup
 from shelfscope.plans.ranking import first_per_group
-from shelfscope.plans.scratch import checkpoint
+from shelfscope.plans.scratch import checkpoint, spool
 
 REVISION = ["revised_at", "update_id"]
 
@@ -38,11 +38,12 @@ def supersede(latest: DataFrame, current: DataFrame) -> DataFrame:
     """The rows of ``latest`` that are newer than their book's row in ``current``.
 
     Both have one row per ``file_name`` with its revision. The replaced row is added as the struct
-    ``previous``, null for a new book. ``current`` may be far larger: it is scanned once, and only
-    the books named in ``latest`` leave the scan.
+    ``previous``, null for a new book. ``current`` may be far larger: it is scanned once, and
+    hardly more than the books named in ``latest`` leave the scan, however many these are.
     """
-    latest = checkpoint(latest)
-    touched = Lookup(latest.select("file_name"), "file_name", load=1).join(current, "left_semi")
+    latest = spool(latest)
+    named = Lookup(latest.select("file_name"), "file_name", load=1)
+    touched = named.join_few(current, "left_semi")
     previous = touched.select("file_name", F.struct(*current.columns).alias("previous"))
     is_newer = F.struct(*REVISION) > F.struct(*(f"previous.{name}" for name in REVISION))
     return latest.join(previous, "file_name", "left").where(is_newer)

@@ -67,13 +67,12 @@ def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
 
     if not exists(spark, path):
         return True
-    return not is_file(spark, path) and matches("[^._]*") == matches("part-*")
+    return not is_file(spark, path) and matches("[^._]*") == matches("{part-*,bucket=*-of-*}")
 
 
-def finished_at(spark: SparkSession, output: str) -> int | None:
-    """When Spark finished writing ``output``, in epoch milliseconds; None if it never did."""
-    system, marker = _resolve(spark, child(output, "_SUCCESS"))
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+def is_finished(spark: SparkSession, output: str) -> bool:
+    """Whether Spark finished writing ``output``."""
+    return exists(spark, child(output, "_SUCCESS"))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -86,15 +85,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. It must not exist yet."""
-    system, draft = _resolve(spark, child(folder, f"_draft-{uuid.uuid4().hex}"))
-    _, final = _resolve(spark, child(folder, name))
-    stream = system.create(draft, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. It must not exist yet."""
+    draft_path = child(folder, f"_draft-{uuid.uuid4().hex}")
+    write_text(spark, draft_path, text)
+    system, draft = _resolve(spark, draft_path)
+    _, final = _resolve(spark, child(folder, name))
     if system.exists(final) or not system.rename(draft, final):
         raise FileExistsError(f"{child(folder, name)} exists already")
 
@@ -106,3 +112,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return system.makeQualified(location).toString()
+
+
+class NewFolder:
+    """A uniquely named place in ``parent`` for this run to write to, and so to remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        self.path = child(parent, self.name)
+        self._spark = spark
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        system, location = _resolve(self._spark, self.path)
+        system.delete(location, True)

@@ -6,14 +6,16 @@ start with ``.`` or ``_``. These conditions are on file metadata, so other files
 
 import posixpath
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import decoding
 from shelfscope.plans.layout import select_once, task_count
+from shelfscope.plans.scratch import spool
 from shelfscope.sources import filesystem
 
 BOOK_SUFFIX = ".txt"
@@ -59,12 +61,19 @@ def _scan(spark: SparkSession, folder: str, source: str, options: dict[str, str]
 def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, content)`` for all files at any depth, with paths relative to the folder.
 
-    Spark's readers cannot see hidden files, so these are listed and read through Arrow's file
-    systems. As with any file source, only the names are gathered; tasks read the contents.
+    Spark's readers cannot see hidden files, so tasks list and read them through Arrow's file
+    systems, one level of subfolders at a time.
     """
     system, root = filesystem.for_tasks(spark, folder)
-    listing = system.get_file_info(FileSelector(root, recursive=True))
-    names = [posixpath.relpath(entry.path, root) for entry in listing if entry.is_file]
+    if system.get_file_info(root).type != FileType.Directory:
+        raise FileNotFoundError(f"{folder} is no folder")
+
+    def list_inside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                if entries := system.get_file_info(FileSelector(posixpath.join(root, path))):
+                    names = [posixpath.relpath(entry.path, root) for entry in entries]
+                    yield pa.record_batch({"path": names, "type": [int(e.type) for e in entries]})
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,9 +81,15 @@ def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
                 with system.open_input_file(f"{root}/{path}") as file:
                     yield pa.record_batch({"path": [path], "content": [file.read()]})
 
-    paths = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-    spread = paths.repartition(task_count(spark), "path")
-    return spread.mapInArrow(read, "path string, content binary")
+    def spread(entries: DataFrame, kind: FileType) -> DataFrame:
+        return entries.where(F.col("type") == int(kind)).repartition(task_count(spark), "path")
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while not folders.isEmpty():
+        levels.append(spool(folders.mapInArrow(list_inside, "path string, type long")))
+        folders = spread(levels[-1], FileType.Directory)
+    files = spread(reduce(DataFrame.union, levels), FileType.File)
+    return files.mapInArrow(read, "path string, content binary")
 
 
 def books_in_files(files: DataFrame, folder: str) -> DataFrame:
@@ -92,6 +107,13 @@ def read_books(spark: SparkSession, folder: str) -> DataFrame:
     return books_in_files(files, folder)
 
 
+def books_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the paths, sizes and modification times of the books. No file is opened."""
+    files = _scan(spark, folder, "binaryFile", BOOK_FILES)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return files.agg(F.concat_ws("-", F.count("*"), digest)).first()[0]
+
+
 def read_lines(spark: SparkSession, path: str, decompress: bool = False) -> DataFrame:
     """One row ``(text)`` per line of a file, or of the files of any type in a folder.
 

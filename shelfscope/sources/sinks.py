@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.plans.layout import task_count
 from shelfscope.sources import filesystem
 
 LINES_PER_COUNTS_FILE = 2_000_000
@@ -16,10 +17,6 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WORD_BLOOM_FILTER = {
-    "parquet.bloom.filter.enabled#word": "true",
-    "parquet.bloom.filter.expected.ndv#word": "100000",
-}
 
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
@@ -44,13 +41,29 @@ def clustered_by_word(entries: DataFrame) -> DataFrame:
     return entries.hint("rebalance", "word").sortWithinPartitions("word")
 
 
+def _bucket(word: Column, buckets: Column) -> Column:
+    """The name of a word's bucket, such as ``7-of-200``. It tells readers how many there are."""
+    return F.concat_ws("-of-", F.pmod(F.xxhash64(word), buckets), buckets)
+
+
 def write_index(entries: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with an index that can be looked up by ``word``, and return a scan.
+    """Overwrite ``path`` with an index for :func:`look_up`, and return a scan of all of it.
 
-    With a filter on one word, Parquet's Bloom filters skip the files without it, and its page
-    statistics lead to the word's place in the others.
+    Words are hashed into as many folders as the session has shuffle partitions, and each file is
+    sorted by word. Rebalancing splits the folder of a very common word over several tasks.
     """
-    return write_parquet(clustered_by_word(entries), path, **_WORD_BLOOM_FILTER)
+    spark = entries.sparkSession
+    bucketed = entries.withColumn("bucket", _bucket(F.col("word"), F.lit(task_count(spark))))
+    laid_out = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
+    _replacing(laid_out, path).partitionBy("bucket").parquet(path)
+    return spark.read.schema(bucketed.schema).parquet(path).drop("bucket")
+
+
+def look_up(spark: SparkSession, index: str, word: str) -> DataFrame:
+    """A word's entries in a stored index. One folder is opened, and only the word's pages in it."""
+    buckets = F.substring_index("bucket", "-", -1).cast("int")
+    is_its_bucket = F.col("bucket") == _bucket(F.lit(word), buckets)
+    return spark.read.parquet(index).where(is_its_bucket & (F.col("word") == word)).drop("bucket")
 
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:

@@ -3,11 +3,10 @@
 A store is a folder with a few tables that change together. A commit adds one Parquet part to each
 table it changes, and then publishes a small manifest that lists the parts. Readers follow the
 newest manifest, so a job that stops half-way leaves the previous state in force. Nothing is ever
-overwritten or deleted. A store has one writer at a time.
+overwritten, and a writer deletes only parts that it wrote itself. A store has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -15,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfscope.plans.joins import broadcast_limit, total_bytes
+from shelfscope.plans.joins import Lookup, broadcast_limit, total_bytes
 from shelfscope.plans.ranking import first_per_group
 from shelfscope.sources import filesystem
 
 MAX_PARTS = 16
+KEPT_VERSIONS = 32
 
 
 def _key_bytes(parts: Sequence[dict]) -> int:
@@ -34,16 +34,18 @@ class Store:
         self.path = path
         self.keys = keys
         self._log = filesystem.child(path, "manifests")
+        self._own_parts: dict[str, filesystem.NewFolder] = {}
         self.reload()
 
     def reload(self) -> None:
         """Move to the newest committed state."""
+        empty = {"version": 0, "batch_id": None, "tables": {}}
+        self._manifest = next(self._newest_manifests(1), empty)
+
+    def _newest_manifests(self, count: int) -> Iterator[dict]:
         names = [n for n in filesystem.list_names(self.spark, self._log) if n.endswith(".json")]
-        if names:
-            newest = filesystem.child(self._log, names[-1])
-            self._manifest = json.loads(filesystem.read_text(self.spark, newest))
-        else:
-            self._manifest = {"version": 0, "batch_id": None, "tables": {}}
+        for name in names[-count:]:
+            yield json.loads(filesystem.read_text(self.spark, filesystem.child(self._log, name)))
 
     @property
     def version(self) -> int:
@@ -62,7 +64,7 @@ class Store:
         """The current rows of a table. Later commits do not change the returned frame.
 
         Only the later parts are ranked by version. The first part, which holds the bulk, merely
-        loses the keys that they replace.
+        loses the keys that they replace, and its other rows are never shuffled.
         """
         if not self.has(table):
             raise FileNotFoundError(f"the store at {self.path} has no table {table} yet")
@@ -82,6 +84,27 @@ class Store:
         filesystem.publish_text(self.spark, self._log, name, json.dumps(manifest))
         self._manifest = manifest
 
+    def obsolete_parts(self, kept_versions: int = KEPT_VERSIONS) -> list[str]:
+        """The folders, relative to the store, that none of the newest versions reads.
+
+        They were compacted away or never committed. Those of a commit under way are not listed.
+        """
+        manifests = list(self._newest_manifests(max(kept_versions, 1)))
+        entries = [entry for manifest in manifests for entry in manifest["tables"].values()]
+        in_use = {part["path"] for entry in entries for part in entry["parts"]}
+        return [
+            f"{table}/{name}"
+            for newest in manifests[-1:]
+            for table in newest["tables"]
+            for name in filesystem.list_names(self.spark, filesystem.child(self.path, table))
+            if f"{table}/{name}" not in in_use and name < f"{newest['version'] + 1:012d}"
+        ]
+
+    def vacuum(self, kept_versions: int = KEPT_VERSIONS) -> None:
+        """Delete those :meth:`obsolete_parts` that this very writer made."""
+        for path in self._own_parts.keys() & self.obsolete_parts(kept_versions):
+            self._own_parts.pop(path).remove()
+
     def _scan(self, entry: dict, parts: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("_deleted", "boolean")
         paths = [filesystem.child(self.path, part["path"]) for part in parts]
@@ -95,22 +118,25 @@ class Store:
         first, *later = entry["parts"]
         rows = self._scan(entry, [first])
         if later:
-            replaced = self._scan(entry, later).select(entry["key"])
+            # A struct, because null keys are keys too.
+            key = F.struct(*entry["key"]).alias("_key_values")
+            bulk, replaced = rows.select("*", key), self._scan(entry, later).select(key)
             if _key_bytes(later) <= broadcast_limit(self.spark):
-                replaced = F.broadcast(replaced)
-            same_key = [rows[name].eqNullSafe(replaced[name]) for name in entry["key"]]
-            untouched = rows.join(replaced, same_key, "left_anti")
-            rows = untouched.unionByName(self._newest_changes(entry))
+                untouched = bulk.join(F.broadcast(replaced), "_key_values", "left_anti")
+            else:
+                untouched = Lookup(replaced, "_key_values", load=1).join_few(bulk, "left_anti")
+            rows = untouched.drop("_key_values").unionByName(self._newest_changes(entry))
         return rows.where(~F.col("_deleted")).drop("_deleted", "_version")
 
     def _write_part(self, table: str, rows: DataFrame, deleted: Column) -> dict:
         """Write a part, noting the size of its keys so that readers know if they can broadcast."""
-        path = f"{table}/{self.version + 1:012d}-{uuid.uuid4().hex[:8]}"
+        folder = filesystem.NewFolder(self.spark, self.path, f"{table}/{self.version + 1:012d}")
         size, key_bytes = Observation(), total_bytes(rows.select(self.keys[table]))
         marked = rows.withColumns({"_deleted": deleted, "_version": F.lit(self.version + 1)})
         observed = marked.observe(size, key_bytes.alias("key_bytes"))
-        observed.write.parquet(filesystem.child(self.path, path))
-        return {"path": path, **size.get}
+        observed.write.parquet(folder.path)
+        self._own_parts[folder.name] = folder
+        return {"path": folder.name, **size.get}
 
     def _compacted(self, table: str, entry: dict) -> dict:
         """Fold a table's many parts together, so that reading it stays cheap.

@@ -8,6 +8,7 @@ import pytest
 
 from shelfscope.cli import COMMANDS, main, named_queries
 from shelfscope.jobs import reports
+from shelfscope.sources.sinks import look_up
 from tests import brute_force
 from tests.comparing import rows
 from tests.libraries import FILES, STOP_WORDS, awkward_tables, write_files, write_library
@@ -152,11 +153,36 @@ def test_ngrams_of_any_length(spark, corpus, tmp_path, n):
 
 def test_each_word_has_one_place_in_the_index_files(at_scale, corpus, tmp_path):
     assert run("inverted-index", corpus, tmp_path) == 0
-    parts = [pq.read_table(part)["word"].to_pylist() for part in tmp_path.glob("part-*")]
+    parts = [pq.read_table(part)["word"].to_pylist() for part in tmp_path.rglob("part-*")]
     assert len(parts) > 1 and all(part == sorted(part) for part in parts)
     assert set(Counter(word for part in parts for word in set(part)).values()) == {1}
 
 
+def test_looking_up_a_word_reads_one_bucket(spark, corpus, tmp_path):
+    for _ in range(2):
+        assert run("inverted-index", corpus, tmp_path) == 0
+    entries = look_up(spark, str(tmp_path), "whale")
+    parts = tmp_path.rglob("part-*")
+    others = [part for part in parts if "whale" not in pq.read_table(part)["word"].to_pylist()]
+    # Files broken for the test: opening any of them would fail.
+    for part in others:
+        part.write_bytes(b"?" * part.stat().st_size)
+    assert others and rows(entries) == [("whale", "a.txt", 1), ("whale", "b.txt", 1)]
+
+
+def test_the_chain_follows_its_input(spark, tmp_path):
+    def figures(folder, stop_words=()):
+        return reports.folder_to_reports(spark, folder, str(tmp_path / "out"), stop_words).first()
+
+    assert figures(write_files(tmp_path / "one", SHELF)).total_books == 4
+    other = {"x.txt": b"whale whale rose", "y.txt": b"whale", "z.txt": b"garden"}
+    folder = write_files(tmp_path / "two", other)
+    assert figures(folder)[:5] == (3, 0, 0, "x.txt", "y.txt")
+    write_files(tmp_path / "two", {"z.txt": book("Cy", 2000, "English", "rose")})
+    assert figures(folder)[:5] == (3, 1, 1, "x.txt", "y.txt")
+    assert figures(folder, ["whale"]).nearest_book == "z.txt"
+
+
 def test_a_stopped_chain_goes_on_from_what_was_finished(spark, tmp_path, monkeypatch):
     source, output = write_files(tmp_path / "in", SHELF), tmp_path / "out"
 

@@ -1,14 +1,17 @@
 """Stores end up equal to a rebuild, however the updates are split, ordered and repeated."""
 
+from unittest.mock import patch
+
 import pytest
 
 from shelfscope.jobs import stores
+from shelfscope.operators.updates import as_revisions, supersede
 from shelfscope.queries import network_sql, updates_sql, words_sql
-from shelfscope.sources import filesystem
+from shelfscope.sources import filesystem, store
 from shelfscope.sources.library import SCHEMAS, Library
 from tests import brute_force
 from tests.comparing import assert_same_table, rows, run_statement
-from tests.libraries import FILES, awkward_tables, write_files, write_library
+from tests.libraries import FILES, START, awkward_tables, write_files, write_library
 
 TABLES = awkward_tables(seed=2)
 
@@ -77,8 +80,8 @@ def test_a_stopped_merge_can_be_rerun(spark, tmp_path, monkeypatch, library, cor
         raise KeyboardInterrupt
 
     stores.StoredCorpus(spark, str(tmp_path)).build(corpus)
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(filesystem, "publish_text", stop)
+    with monkeypatch.context() as patches, pytest.raises(KeyboardInterrupt):
+        patches.setattr(filesystem, "publish_text", stop)
         stores.StoredCorpus(spark, str(tmp_path)).apply(deliveries[-1])
 
     stored = stores.StoredCorpus(spark, str(tmp_path))
@@ -87,6 +90,55 @@ def test_a_stopped_merge_can_be_rerun(spark, tmp_path, monkeypatch, library, cor
     assert_same_table(stored.books(), run_statement(updates_sql.CORPUS_UPSERT, library))
 
 
+def test_a_network_store_keeps_its_window(spark, tmp_path, corpus):
+    stores.StoredNetwork(spark, str(tmp_path), window=3).build(corpus)
+    with pytest.raises(ValueError, match="a window of 3 years"):
+        stores.StoredNetwork(spark, str(tmp_path))
+
+
+def shuffled_texts(frame):
+    """How many rows with a text pass an exchange when ``frame`` is computed."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_text_shuffle = node.nodeName() == "Exchange" and "text" in node.schema().simpleString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_text_shuffle else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_untouched_texts_pass_no_exchange_even_without_broadcasts(spark, at_scale, tmp_path):
+    books = spark.range(2000).selectExpr("concat('b', id) AS file_name", "'old' AS text")
+    delivery = [(n, f"b{n}", "new", START, START) for n in range(5)]
+    updates = spark.createDataFrame(delivery, SCHEMAS["book_updates"])
+    stored = stores.StoredCorpus(spark, str(tmp_path))
+    stored.build(books)
+    stored.apply(updates)
+    assert rows(stored.books().groupBy("text").count()) == [("new", 5), ("old", 1995)]
+    assert 0 < shuffled_texts(stored.books()) <= 20
+    assert 0 < shuffled_texts(supersede(updates, as_revisions(books))) <= 20
+
+
+@patch.object(store, "MAX_PARTS", 2)
+def test_a_writer_vacuums_only_its_own_obsolete_parts(spark, tmp_path):
+    def write(versions):
+        writer = store.Store(spark, str(tmp_path), numbers=["id"])
+        for version in versions:
+            with writer.commit() as commit:
+                commit.upsert("numbers", spark.range(version, version + 1))
+        return writer
+
+    earlier = write(range(3)).obsolete_parts(kept_versions=1)
+    writer = write(range(3, 6))
+    obsolete = writer.obsolete_parts(kept_versions=1)
+    writer.vacuum(kept_versions=1)
+    assert set() < set(earlier) <= set(writer.obsolete_parts(kept_versions=1)) < set(obsolete)
+    assert rows(writer.read("numbers")) == [(number,) for number in range(6)]
+
+
 def test_syncing_a_folder_twice(spark, tmp_path):
     old = {"a.txt": "one\ntwo", "b.txt": "outdated", "z.txt": "only in the corpus"}
     stored = stores.StoredCorpus(spark, str(tmp_path / "store"))
