@@ -4,11 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Keeps the state of streams on disk instead of on the executors' heaps.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# By default Spark looks up each file of a micro-batch in a task of its own, which takes far longer
+# than reading it.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.log.level": "ERROR",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    STATE_STORE_SETTING: ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -20,4 +30,7 @@ def build_session(
     The master, the memory and ``spark.checkpoint.dir`` are left to the cluster or the caller.
     """
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -18,22 +18,15 @@ from shelfscope.sources.filesystem import child, literal_pattern
 from shelfscope.sources.store import Commit, Store
 from shelfscope.streaming.runner import Pacing, append_to_table, merge_into_store, read_stream
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def watch_folder(
     spark: SparkSession, folder: str, corpus: str, pacing: Pacing = Pacing()
 ) -> StreamingQuery:
     """Append each ``.txt`` book that arrives in ``folder`` to the Parquet corpus, exactly once.
 
-    Files must appear complete, for example by being moved into the folder.
-
-    By default Spark looks up each file of a micro-batch in a task of its own, which takes far
-    longer than reading it. Unless the session has chosen a number of listing tasks, it gets one
-    per core. The source reads that setting for every batch, so it stays in force.
+    Files must appear complete, for example by being moved into the folder. With many small files,
+    limit the session's listing tasks, as :func:`~shelfscope.session.build_session` does.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     files = spark.readStream.load(
         literal_pattern(folder),
         "binaryFile",

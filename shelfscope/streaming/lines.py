@@ -1,12 +1,13 @@
 """Streams over shipped lines, which may come late, out of order and twice.
 
-A late line counts however late it is, so there are no watermarks and state is never dropped. On a
-cluster, keep that state on disk with the RocksDB state store.
+A late line counts however late it is, so there are no watermarks and state is never dropped. What
+is known of each line is a bit or two, in masks of 64 lines. Each mask is its own key, so a huge
+file is spread over all tasks.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,27 +15,62 @@ from shelfscope.functions import text
 from shelfscope.operators.lines import drop_empty_lines
 from shelfscope.operators.words import word_count_normalized
 from shelfscope.plans.joins import Lookup
+from shelfscope.plans.layout import spread
 from shelfscope.plans.ranking import top_per_group
+from shelfscope.plans.scratch import spool
 from shelfscope.sources.store import Commit, Store
 from shelfscope.streaming.runner import Pacing, merge_into_store, read_stream
 
 _SECONDS_PER_DAY = 86_400
 _LINES_PER_MASK = 64
+_MASK = ["file_name", "start"]
+
+
+def _mask_start_and_bit() -> tuple[Column, Column]:
+    """The first line number of the mask that ``line_no`` is in, and the line's bit in it."""
+    place = F.pmod(F.col("line_no") - 1, F.lit(_LINES_PER_MASK))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    return (F.col("line_no") - place).alias("start"), bit
 
 
 class WordCountStream:
-    """Running counts of normalized words, with each line counted once."""
+    """Running counts of normalized words, with each line counted once.
+
+    The masks of the counted lines are a table of the store and commit together with the counts, so
+    the executors hold no state at all.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, counts=["word"])
+        self.store = Store(spark, path, counts=["word"], masks=_MASK)
 
     def start(self, source: str, pacing: Pacing = Pacing()) -> StreamingQuery:
         """Follow the lines arriving at ``source``."""
         lines = drop_empty_lines(read_stream(self.store.spark, "book_lines", source, pacing))
-        counts = word_count_normalized(lines.dropDuplicates(["file_name", "line_no"]))
-        return merge_into_store(
-            counts, self.store, lambda changed, commit: commit.upsert("counts", changed), pacing
+        return merge_into_store(lines.drop("read_at"), self.store, self._merge, pacing)
+
+    def _with_stored(self, rows: DataFrame, table: str, column: str) -> DataFrame:
+        """Add, as ``before``, the stored value for each row's key, or 0."""
+        if not self.store.has(table):
+            return rows.withColumn("before", F.lit(0))
+        rows, key = spool(rows), self.store.keys[table]
+        stored = Lookup(rows.select(key), key, load=1).join_few(self.store.read(table), "left_semi")
+        before = stored.withColumnRenamed(column, "before")
+        return rows.join(before, key, "left").fillna(0, "before")
+
+    def _merge(self, lines: DataFrame, commit: Commit) -> None:
+        start, bit = _mask_start_and_bit()
+        arrived = lines.groupBy("file_name", start).agg(
+            F.bit_or(bit).alias("counted"),
+            F.collect_set(F.struct(bit.alias("bit"), "text")).alias("lines"),
         )
+        arrived, before = spool(self._with_stored(arrived, "masks", "counted")), F.col("before")
+        counted = before.bitwiseOR(F.col("counted")).alias("counted")
+        commit.upsert("masks", arrived.select(*_MASK, counted))
+
+        each = spread(arrived, *_MASK).select("before", F.inline("lines"))
+        added = word_count_normalized(each.where(before.bitwiseAND(F.col("bit")) == 0))
+        total = (before + F.col("count")).alias("count")
+        commit.upsert("counts", self._with_stored(added, "counts", "count").select("word", total))
 
     def result(self) -> DataFrame:
         """``(word, count)``."""
@@ -78,22 +114,17 @@ class DailyTopTermsStream:
 
 
 class FileProgressStream:
-    """How much of each file has arrived, and which lines are still missing.
-
-    The state is one bit per line, in masks of 64 lines. Each mask is its own key, so a huge file is
-    spread over all tasks.
-    """
+    """How much of each file has arrived, and which lines are still missing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, masks=["file_name", "start"], files=["file_name"])
+        self.store = Store(spark, path, masks=_MASK, files=["file_name"])
 
     def start(self, source: str, pacing: Pacing = Pacing()) -> StreamingQuery:
         """Follow the lines arriving at ``source``."""
-        place = F.pmod(F.col("line_no") - 1, F.lit(_LINES_PER_MASK))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+        start, bit = _mask_start_and_bit()
         masks = (
             read_stream(self.store.spark, "book_lines", source, pacing)
-            .groupBy("file_name", (F.col("line_no") - place).alias("start"))
+            .groupBy("file_name", start)
             .agg(
                 F.bit_or(bit).alias("arrived"),
                 F.bit_or(F.when(F.col("text").isNull(), bit).otherwise(0)).alias("unreadable"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfscope.sources import filesystem
 from shelfscope.sources.library import SCHEMAS
-from shelfscope.sources.store import Commit, Store
+from shelfscope.sources.store import KEPT_VERSIONS, Commit, Store
 
 # By default Spark passes over files that are a week older than the newest one it has seen.
 _ANY_AGE = "3650000d"
@@ -58,6 +58,7 @@ def merge_into_store(
 
     After a stop, Spark repeats the last batch. The store knows which batches it has, so that one
     is not merged twice. It is still computed, because that is what saves the stream's own state.
+    Now and then the stream deletes the parts that it wrote and has since compacted away.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,6 +68,8 @@ def merge_into_store(
             return
         with store.commit(batch_id) as commit:
             merge(batch, commit)
+        if store.version % KEPT_VERSIONS == 0:
+            store.vacuum()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch)
     return pacing.start(writer, store.path)

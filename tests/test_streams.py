@@ -58,6 +58,7 @@ def test_file_progress(spark, tmp_path, library):
     stream = feed(tmp_path, "book_lines", lambda path: lines.FileProgressStream(spark, path))
     expected = run_statement(streams_sql.STREAM_FILE_PROGRESS, library.folder)
     assert_same_table(stream.result(), expected)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/_progress/offsets/0").read_text()
 
 
 def test_catalog(spark, tmp_path, library):
