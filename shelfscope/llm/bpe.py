@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import batch_function, bounds_of, sizes_of, whole_text
 from shelfscope.llm.bpe_automaton import TokenAutomaton

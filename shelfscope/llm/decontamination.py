@@ -22,8 +22,8 @@ _LEAKS = "array<struct<item_id: long, edits: int>>"
 
 
 def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
-    """The distinct items, fetched one bounded part at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    """The items, fetched one bounded part at a time."""
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
     part, size = [], 0
     for item_id, text in items.toLocalIterator():
         if part and size + len(text) > INDEX_CHARACTERS:

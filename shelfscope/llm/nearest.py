@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm import dimension_scan
 from shelfscope.llm.batches import batch_function, bounds_of
 from shelfscope.llm.dimension_scan import Rotation, Vectors, best_of_each, matrix_of
+from shelfscope.llm.rows import drawn
 from shelfscope.plans.layout import task_count
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import measured, spool
@@ -46,11 +47,6 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _drawn(vectors: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` rows: those with the smallest hashes of their ids."""
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
-
-
 def _centroids(directions: np.ndarray, lists: int) -> np.ndarray:
     """Spherical k-means on the sample, from its first distinct directions."""
     firsts = np.sort(np.unique(directions, axis=0, return_index=True)[1])
@@ -102,7 +98,7 @@ def build_index(vectors: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int =
     )
     dimensions = figures["dimensions"] or 1
     rotation = Rotation.random(dimensions, SIGNIFICANCE, np.random.default_rng(seed))
-    sample = matrix_of(_drawn(stored, sample_size)["embedding"], dimensions)
+    sample = matrix_of(drawn(stored, "vec_id", sample_size).toArrow()["embedding"], dimensions)
     lists = max(1, min(math.isqrt(figures["rows"]) // 2, len(sample) // 16))
     directions = rotation.directions(sample if len(sample) else np.ones((1, dimensions)))
     quantizer = Quantizer(rotation, _centroids(directions, lists))
@@ -118,7 +114,8 @@ class Audit:
     """The true neighbours of at most :data:`AUDIT_QUERIES` queries, found by brute force."""
 
     def __init__(self, index: VectorIndex, queries: DataFrame, k: int):
-        sample, dimensions = _drawn(queries, AUDIT_QUERIES), index.quantizer.centroids.shape[1]
+        sample = drawn(queries, "vec_id", AUDIT_QUERIES).toArrow()
+        dimensions = index.quantizer.centroids.shape[1]
         ids, vectors = sample["vec_id"].to_numpy(), matrix_of(sample["embedding"], dimensions)
 
         def best_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

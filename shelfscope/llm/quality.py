@@ -9,6 +9,8 @@ from shelfscope.llm import additive_model
 from shelfscope.llm.additive_model import AdditiveModel
 from shelfscope.llm.batches import batch_function, whole_text
 from shelfscope.llm.quality_features import FEATURES, text_features
+from shelfscope.llm.rows import drawn
+from shelfscope.plans.scratch import checkpoint
 
 MAX_TRAINING_ROWS = 50_000
 THRESHOLD = 0.3
@@ -37,14 +39,13 @@ def train(
     text scores 0.5.
     """
     label = F.col("quality").cast("double")
-    sample = (
+    usable = checkpoint(
         labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .where(F.col("label").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
     )
+    sample = drawn(usable, "doc_id", max_training_rows)
     features = batch_function(documents.sparkSession, _feature_lists, "array<double>")
     examples = (
         documents.select("doc_id", "text")

@@ -133,3 +133,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.concat_ws(",", F.col("item_ids").cast("array<string>")).alias("items"),
         "edits",
     )
+
+
+REPORTS = (
+    token_counts,
+    quality_scores,
+    nearest_vectors,
+    license_scan,
+    secret_scan,
+    bpe_round_trip,
+    packed_tokens,
+    repeated_passages,
+    simhash_groups,
+    benchmark_leaks,
+)

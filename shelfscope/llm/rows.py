@@ -1,4 +1,4 @@
-"""Bringing results back to the document rows that they belong to."""
+"""Drawing rows, and bringing results back to the rows that they belong to."""
 
 from collections.abc import Iterable
 from typing import AnyStr
@@ -7,6 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def drawn(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows: those with the smallest hashes of ``key``.
+
+    A filter first leaves about twice that many, so the final choice sees few rows of any table.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    likely = rows.where(draw * rows.count() <= 2 * size + 100)
+    return likely.orderBy(draw, key).limit(size)
+
+
 def row_key() -> Column:
     """A join key for results that depend on a row's text. Null and repeated ids are safe in it."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
