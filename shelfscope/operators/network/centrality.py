@@ -129,7 +129,7 @@ def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-8)
     due, total = graph.author_count, 0.0
     while due / (1 - damping) > tolerance * total:
         credit, due, total = _extrapolated(_passed_on(packs, credit))
-    scores = credit.select("cohort", (F.col("score") / total).alias("score"))
+    scores = credit.select("cohort", F.try_divide("score", F.lit(total)).alias("score"))
     return graph.per_author(scores).select("author", "score")
 
 
