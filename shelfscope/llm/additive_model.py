@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions (Lou, Caruana, Gehrke and Hooker, 2013).
 
 The log-odds are a sum of table lookups: one table for each binned feature, and one for each of a
-few pairs of features. The tables are learned by cyclic boosting: in every round each table in turn
+few pairs of features. The tables are learned by cyclic boosting: in every cycle each table in turn
 gets a small share of a shallow tree, fitted to the residuals over that table's bins alone.
 """
 
@@ -115,10 +115,10 @@ class _Booster:
         sums = self._sums(term, term.cells(self._rows))
         return float((sums[0] * _tree(sums)).sum())
 
-    def cycle(self, terms: list[Term], rounds: int, learning_rate: float) -> None:
+    def cycle(self, terms: list[Term], cycles: int, learning_rate: float) -> None:
         """Boost the terms in turn, so that no feature takes the credit for a correlated one."""
         placed = [(term, term.cells(self._rows)) for term in terms]
-        for term, cells in placed * rounds:
+        for term, cells in placed * cycles:
             step = learning_rate * _tree(self._sums(term, cells))
             term.table += step
             self._log_odds += step.ravel()[cells]
@@ -127,7 +127,7 @@ class _Booster:
 def fit(
     rows: np.ndarray,
     labels: np.ndarray,
-    rounds: int = 40,
+    cycles: int = 40,
     pairs: int = 6,
     learning_rate: float = 0.04,
 ) -> AdditiveModel:
@@ -143,8 +143,8 @@ def fit(
     booster, features = _Booster(rows, labels, intercept), range(rows.shape[1])
     fine, coarse = ([_bin_edges(f, bins) for f in rows.T] for bins in (FEATURE_BINS, PAIR_BINS))
     singles = [Term.flat((feature,), fine) for feature in features]
-    booster.cycle(singles, rounds, learning_rate)
+    booster.cycle(singles, cycles, learning_rate)
     candidates = [Term.flat(pair, coarse) for pair in combinations(features, 2)]
     chosen = sorted(candidates, key=booster.promise, reverse=True)[:pairs]
-    booster.cycle(chosen, rounds, learning_rate)
+    booster.cycle(chosen, cycles, learning_rate)
     return AdditiveModel(intercept, singles + chosen)

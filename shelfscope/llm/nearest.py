@@ -26,7 +26,7 @@ SAMPLE_SIZE = 20_000
 AUDIT_QUERIES = 500
 RECALL = 0.95
 SIGNIFICANCE = 0.01
-CLUSTERING_ROUNDS = 10
+CLUSTERING_PASSES = 10
 VECTORS_PER_CELL = 1 << 14
 QUERIES_PER_CELL = 1 << 11
 ROWS_PER_PRODUCT = 1 << 11
@@ -52,7 +52,7 @@ def _centroids(directions: np.ndarray, lists: int) -> np.ndarray:
     firsts = np.sort(np.unique(directions, axis=0, return_index=True)[1])
     centroids = directions[firsts[:lists]]
     parts = np.array_split(directions, -(-len(directions) // ROWS_PER_PRODUCT))
-    for _ in range(CLUSTERING_ROUNDS):
+    for _ in range(CLUSTERING_PASSES):
         sums = np.zeros_like(centroids)
         for part in parts:
             np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)
