@@ -36,7 +36,7 @@ FURTHER_KINDS = {
     "vendor": (r"\b((?:gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk_live_|AIza)[\w-]{20,})", 24),
     "web_token": (r"\b(eyJ[\w.-]+)", 40),
     "url_password": (r"://[\w.%+-]+:([\w.%+!$&*=~-]+)@", 6),
-    "private_key": (r"PRIVATE KEY-----[\r\n]+([A-Za-z0-9+/=\r\n]*[A-Za-z0-9+/=])", 40),
+    "private_key": (r"PRIVATE KEY-----\r?\n([A-Za-z0-9+/=\r\n]*[A-Za-z0-9+/=])", 40),
 }
 KINDS = BASE_KINDS | FURTHER_KINDS
 RANDOM_BITS_PER_CHARACTER = 3.0
