@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Keeps the state of streams on disk instead of on the executors' heaps.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # By default Spark looks up each file of a micro-batch in a task of its own, which takes far longer
 # than reading it.
@@ -17,7 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.log.level": "ERROR",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    STATE_STORE_SETTING: ROCKSDB,
+    # Recording the Python line behind every expression slows iterative jobs down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
