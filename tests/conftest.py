@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("tests", settings)
