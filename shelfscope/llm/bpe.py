@@ -48,8 +48,7 @@ class _ChunkEncoder:
     def __init__(self, tokenizer: JsonTokenizer, definition: dict):
         self._automaton = compile_merges(definition["model"])
         self._word_end = _WORD_END if definition["model"]["end_of_word_suffix"] else ""
-        self._normalizer = tokenizer.library.normalizer
-        self._splitter = tokenizer.library.pre_tokenizer
+        self._tokenizer = tokenizer
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -59,10 +58,9 @@ class _ChunkEncoder:
         for part in self._around_added.split(chunk):
             if part in self._added:
                 ids.append(self._added[part])
-                continue
-            normalized = self._normalizer.normalize_str(part) if self._normalizer else part
-            for word, _ in self._splitter.pre_tokenize_str(normalized):
-                ids += self._automaton.encode(word + self._word_end)
+            elif part:
+                for word in self._tokenizer.words(part):
+                    ids += self._automaton.encode(word + self._word_end)
         return ids
 
 

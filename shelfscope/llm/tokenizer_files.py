@@ -1,13 +1,15 @@
 """Tokenizer files, and the chunks of text that they encode independently of each other.
 
-A *chunk* is a word with the white space before it. No token reaches from one chunk into the next,
-so a text's tokens are those of its chunks in order. Chunks repeat a lot, and a worker encodes each
-distinct one once. The files are read where the job is submitted, and sent to the tasks.
+A *chunk* is a word with the white space before it, or the punctuation after a word. No token
+reaches from one chunk into the next, so a text's tokens are those of its chunks in order. Chunks
+repeat a lot, and a worker encodes each distinct one once. The files are read where the job is
+submitted, and sent to the tasks.
 """
 
 import json
 import os
 import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -26,6 +28,9 @@ _SPACE, _LINE_FEED = b" \n"
 _CUT_INSIDE = re.compile(r"\S[ \n]")
 _PROBE = "It's  a\ttest,\n\n of 12 ﬁne Étés  \r\n\U0001f9ea\n\U0001f9ea "
 
+# Latin letters, none of which changes its neighbours when a text is normalized.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+
 # The last byte but one of the white space characters outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 # A protobuf field that, appended to a SentencePiece model, turns its add_dummy_prefix off.
@@ -37,14 +42,28 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _chunks_of(texts: pa.Array) -> pa.ListArray:
-    """Cut each text before every space or line feed that surely follows a visible character."""
+def _cut_table(strings: list[str]) -> np.ndarray:
+    """For each byte: 2 if it is white space to cut before, 1 if it is punctuation that follows no
+    letter in any of the tokens' ``strings``, and else 0."""
+    after_letters = set(re.findall(r"(?<=[^\W\d_])[!-~]", "\n".join(strings)))
+    table = np.zeros(256, np.uint8)
+    table[[ord(mark) for mark in set(string.punctuation) - after_letters]] = 1
+    table[[_SPACE, _LINE_FEED]] = 2
+    return table
+
+
+def _chunks_of(texts: pa.Array, cut_table: np.ndarray) -> pa.ListArray:
+    """Cut before white space that follows a visible character, and punctuation after a letter."""
     data, bounds = joined_bytes(texts)
-    cuts = np.flatnonzero((data[1:] == _SPACE) | (data[1:] == _LINE_FEED)) + 1
-    last = data[cuts - 1]
-    visible = (last > _SPACE) & ((last < 0x80) | ~np.isin(data[cuts - 2], _WIDE_SPACE_BYTES))
+    kinds = cut_table.take(data)
+    cuts = np.flatnonzero(kinds[1:] > 0) + 1
+    last, before = data[cuts - 1], data[cuts - 2]
+    visible = (last > _SPACE) & ((last < 0x80) | ~np.isin(before, _WIDE_SPACE_BYTES))
+    lower = last | 0x20
+    # After 0xC3 come the accented letters of Latin-1, and the signs for times and divided by.
+    letter = ((lower >= ord("a")) & (lower <= ord("z"))) | ((before == 0xC3) & (lower != 0xB7))
     opens = np.zeros(len(data) + 1, bool)
-    opens[cuts[visible]] = opens[bounds] = True
+    opens[cuts[np.where(kinds[cuts] == 2, visible, letter)]] = opens[bounds] = True
     starts = np.flatnonzero(opens)
     return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), cut_at(data, starts))
 
@@ -57,6 +76,7 @@ class PieceTokenizer:
         self._bare = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_DUMMY_PREFIX)
         self._prefix = " " if self._original.normalize("a") != "a" else ""
         self.size: int = self._original.vocab_size()
+        self._cut_table = _cut_table(self.strings())
 
     def strings(self) -> list[str]:
         """The text that each token stands for."""
@@ -66,7 +86,7 @@ class PieceTokenizer:
         """The chunks of each text, the first with the space that the model puts before it."""
         spaced = pc.replace_substring(texts.cast(pa.string()), "▁", " ")
         prefixes = pc.if_else(pc.equal(spaced, ""), "", self._prefix)
-        return _chunks_of(pc.binary_join_element_wise(prefixes, spaced, ""))
+        return _chunks_of(pc.binary_join_element_wise(prefixes, spaced, ""), self._cut_table)
 
     def encode_chunk(self, chunk: str) -> list[int]:
         """The library's ids for one chunk."""
@@ -85,6 +105,26 @@ class JsonTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.size: int = max(self.library.get_vocab().values()) + 1
+        self._cut_table = _cut_table(self.strings())
+
+        # How the library spells a space before a word, and each letter that it keeps inside one.
+        probes = {letter: self._library_words(f"a{letter}a") for letter in _LATIN_LETTERS}
+        spelled = {letter: words[0][1:-1] for letter, words in probes.items() if len(words) == 1}
+        self._spelling = str.maketrans(spelled | {" ": self._library_words(" a")[0][:-1]})
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        not_added = "".join(f"(?!.*{token})" for token in added if token.strip().isalpha())
+        self._plain_word = re.compile(f"{not_added} ?[{''.join(spelled)}]+")
+
+    def _library_words(self, text: str) -> list[str]:
+        normalizer = self.library.normalizer
+        normalized = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def words(self, text: str) -> list[str]:
+        """The normalized pre-tokens, in byte-level spelling, of a text without added tokens."""
+        if self._plain_word.fullmatch(text):
+            return [text.translate(self._spelling)]
+        return self._library_words(text)
 
     def definition(self) -> dict:
         """The content of the file, in the library's current format."""
@@ -102,14 +142,19 @@ class JsonTokenizer:
 
     def chunks(self, texts: pa.Array) -> pa.ListArray:
         """The chunks of each text."""
-        return _chunks_of(texts)
+        return _chunks_of(texts, self._cut_table)
+
+    def encode_chunk(self, chunk: str) -> list[int]:
+        """The library's ids for one chunk."""
+        if self._plain_word.fullmatch(chunk):
+            word = chunk.translate(self._spelling)
+            return [token.id for token in self.library.model.tokenize(word)]
+        return self.encode_text(chunk)
 
     def encode_text(self, text: str) -> list[int]:
-        """The library's ids for a whole text, or for one chunk."""
+        """The library's ids for a whole text."""
         return self.library.encode(text, add_special_tokens=False).ids
 
-    encode_chunk = encode_text
-
 
 def load_tokenizer(path: str) -> PieceTokenizer | JsonTokenizer:
     """Load a ``.model`` or ``.json`` file. Raises ValueError unless its chunks are independent."""
@@ -119,7 +164,7 @@ def load_tokenizer(path: str) -> PieceTokenizer | JsonTokenizer:
     tokenizer = kind(Path(path).read_bytes())
     chunks = tokenizer.chunks(pa.array([_PROBE]))[0].as_py()
     in_chunks = [token for chunk in chunks for token in tokenizer.encode_chunk(chunk)]
-    spans_a_cut = any(_CUT_INSIDE.search(string) for string in tokenizer.strings())
+    spans_a_cut = any(map(_CUT_INSIDE.search, tokenizer.strings()))
     if spans_a_cut or in_chunks != tokenizer.encode_text(_PROBE):
         raise ValueError(f"{path} does not encode the words of a text independently")
     return tokenizer

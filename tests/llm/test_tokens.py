@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import string
 import zlib
 from functools import cache
 from itertools import accumulate, product
@@ -41,6 +42,8 @@ def rows():
     rng = random.Random(0)
     scraps = [*"".join(ODD_TEXTS[1:12]), *" \n" * 20, "'s", "<|endoftext|>"]
     jumbles = ["".join(rng.choices(scraps, k=rng.randint(1, 40))) for _ in range(1500)]
+    latin = [*map(chr, range(0x260)), *string.punctuation * 3, *" " * 100]
+    jumbles += ["".join(rng.choices(latin, k=60)) for _ in range(500)]
     return odd_rows() + list(enumerate(jumbles, start=1000))
 
 
