@@ -125,5 +125,8 @@ def batch_function(
         for values in arrivals:
             for batch in stretches(sizes_of(values), batch_size):
                 yield shipped.value(values[batch]).cast(arrow_type)
+            # Workers live on between tasks, and would else hold the peak of every earlier step.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return in_batches

@@ -15,8 +15,6 @@ from shelfscope.llm.batches import batch_function, bounds_of, sizes_of, whole_te
 from shelfscope.llm.bpe_automaton import TokenAutomaton
 from shelfscope.llm.tokenizer_files import JsonTokenizer, TextEncoder, load_tokenizer
 
-BATCH_SIZE = 4 << 20
-
 # Byte-level words hold no space, so it can stand for the end of a word.
 _WORD_END = " "
 
@@ -107,7 +105,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     tokenizer, definition = _load(tokenizer_file)
     encoder = TextEncoder(tokenizer, _ChunkEncoder(tokenizer, definition))
-    ids = batch_function(documents.sparkSession, encoder, "array<int>", BATCH_SIZE)
+    ids = batch_function(documents.sparkSession, encoder, "array<int>")
     return documents.select("doc_id", ids(whole_text()).alias("ids"))
 
 
@@ -131,5 +129,5 @@ def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
 
     returns = "struct<ids: array<int>, decoded: string>"
-    coded = batch_function(documents.sparkSession, both_ways, returns, BATCH_SIZE)
+    coded = batch_function(documents.sparkSession, both_ways, returns)
     return documents.select("doc_id", coded(whole_text()).alias("both")).select("doc_id", "both.*")

@@ -22,7 +22,7 @@ import tokenizers
 from shelfscope.llm.batches import cut_at, joined_bytes
 
 ID_LISTS = pa.list_(pa.int32())
-MEMO_BYTES = 16 << 20
+MEMO_BYTES = 12 << 20
 
 _SPACE, _LINE_FEED = b" \n"
 _CUT_INSIDE = re.compile(r"\S[ \n]")
@@ -185,12 +185,17 @@ class Memo:
         while len(self._known) and self._known.nbytes > self._capacity:
             half = slice(len(self._known) // 2)
             self._known, self._results = self._known[half], self._results[half]
-        seen = len(self._known)
-        coded = pa.concat_arrays([self._known, strings]).dictionary_encode()
-        new = [self._function(string) for string in coded.dictionary[seen:].to_numpy(False)]
-        results = pa.concat_arrays([self._results, pa.array(new, self._results.type)])
-        self._known, self._results = coded.dictionary, results
-        return results.take(coded.indices[seen:])
+        coded = strings.dictionary_encode()
+        # The batch is hashed and the memo only scanned, which keeps the hash table small.
+        asked = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        results = pa.array(map(self._function, new.to_numpy(False)), self._results.type)
+        self._known = pa.concat_arrays([self._known, new])
+        self._results = pa.concat_arrays([self._results, results])
+        return self._results.take(places[coded.indices.to_numpy()])
 
 
 class TextEncoder:
