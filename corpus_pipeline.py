@@ -14,32 +14,42 @@ from shelfscope.llm.tokenizer_files import tokenizer_path
 from shelfscope.plans.layout import spread
 from shelfscope.plans.scratch import spool
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Spread the documents over all cores. Unless the session has chosen a size for Arrow batches,
+    it gets a small one: these batches lie outside the heap, both in the JVM and in Python."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "7m")
+    return spread(docs, "doc_id")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    docs = spread(docs, "doc_id")
+    docs = _prepared(spark, docs)
     return quality.keep_good(docs, quality_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose fingerprints differ in at most three bits."""
-    return simhash.drop_near_duplicates(spread(docs, "doc_id"), shingle_words=3, max_distance=3)
+    return simhash.drop_near_duplicates(_prepared(spark, docs), shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return decontamination.decontaminate(spread(docs, "doc_id"), benchmark)
+    return decontamination.decontaminate(_prepared(spark, docs), benchmark)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials that belong to somebody, and leave widely copied examples."""
-    return secret_scan.redact_secrets(spread(docs, "doc_id"))
+    return secret_scan.redact_secrets(_prepared(spark, docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, decoded)``: each text's ids, and the text that they stand for."""
-    coded = bpe.round_trip(spread(docs, "doc_id"), tokenizer_path(WORD_TOKENIZER))
+    coded = bpe.round_trip(_prepared(spark, docs), tokenizer_path(WORD_TOKENIZER))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
