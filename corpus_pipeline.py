@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds
 the labels and the benchmark. All stages but the last return the columns of the documents.
+
+Every stage takes a null text as the empty one, passes other nulls and further columns through, and
+turns an empty table into an empty one. Rows are judged by their texts, so null and repeated ids do
+no harm; of repeated rows, the second stage keeps one. Each operator's docstring has the details.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +36,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints differ in at most three bits."""
+    """Keep the smallest id of each group of fingerprints that link by at most three bits."""
     return simhash.drop_near_duplicates(_prepared(spark, docs), shingle_words=3, max_distance=3)
 
 
