@@ -10,7 +10,9 @@ import json
 import math
 import re
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +24,26 @@ from shelfscope.plans.scratch import spool
 
 Templates = Sequence[tuple[str, str]]
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but the digits and the lower-case letters ends a word. The class lists them
+# one by one, which the JVM compiles to a table and runs several times faster than ranges.
+_SEPARATORS = sorted(set(range(128)) - set((string.digits + string.ascii_lowercase).encode()))
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in _SEPARATORS) + "]+"
 SENTENCE_END = r"[.!?]\s|\n\s*\n"
 THRESHOLD = 0.8
 MAX_INDEX_BYTES = 16 << 20
 
 
-def _lowered() -> Column:
-    """The text with A to Z in lower case. ``lower`` is much faster, but right for ASCII only."""
+def _lowered(wordings: Iterable[str]) -> Column:
+    """The text with A to Z in lower case, as far as a search for ``wordings`` can tell.
+
+    ``lower`` is much faster than ``translate``. It changes other letters too, but only the Kelvin
+    sign turns into ASCII, so ASCII wordings notice nothing else.
+    """
     text = F.coalesce("text", F.lit(""))
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+    if not "".join(wordings).isascii():
+        return translated
+    return F.when(text.contains("\N{KELVIN SIGN}"), translated).otherwise(F.lower(text))
 
 
 def _words(lowered: Column | str) -> Column:
@@ -74,7 +85,7 @@ def matching_blocks(
     if not word_sets or not all(word_sets) or not 0 < threshold <= 1:
         raise ValueError("templates must have words, and the threshold must be in (0, 1]")
     vocabulary = sorted(set().union(*word_sets))
-    pieces = F.posexplode(F.split(_lowered(), block_end)).alias("block", "piece")
+    pieces = F.posexplode(F.split(_lowered(vocabulary), block_end)).alias("block", "piece")
     known = F.array_distinct(F.filter(_words("piece"), lambda word: word.isin(vocabulary)))
     blocks = select_once(
         documents.select(row_key().alias("row"), pieces), "row", "block", known.alias("known")
@@ -120,8 +131,12 @@ def matching_blocks(
 
 def _places(phrase: list[str]) -> Column:
     """Where the phrase starts among a text's words. Few texts get past the substring test."""
-    starts = F.sequence(F.lit(0), F.size("words") - len(phrase))
-    places = F.filter(starts, lambda at: F.slice("words", at + 1, len(phrase)) == F.lit(phrase))
+
+    # Word by word, because a slice inside a lambda would copy all the words at every place.
+    def stands_at(start: Column) -> Column:
+        return reduce(and_, (F.get("words", start + at) == word for at, word in enumerate(phrase)))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - len(phrase)), stands_at)
     return F.when(F.col("spaced").contains(" ".join(phrase)), places).otherwise(F.array())
 
 
@@ -133,7 +148,7 @@ def _phrase_hits(documents: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
         F.struct(F.lit(label), _places(_words_in(phrase))) for phrase, label in phrases.items()
     ]
     return (
-        documents.select(row_key().alias("row"), _words(_lowered()).alias("words"))
+        documents.select(row_key().alias("row"), _words(_lowered(phrases)).alias("words"))
         .withColumn("spaced", F.array_join("words", " "))
         .select(
             "row",

@@ -63,9 +63,17 @@ def test_notices_worked_by_hand(spark):
     ]
 
 
+@pytest.mark.parametrize("phrase, holders", [("kit", [0]), ("été", [3])])
+def test_only_a_to_z_are_lower_cased(spark, phrase, holders):
+    table = documents(spark, list(enumerate(["KIT É", "\N{KELVIN SIGN}it", "kİt", "éTé", "ÉTÉ"])))
+    found = licenses.scan_licenses(table, {phrase: "phrase"}, [("template", phrase)])
+    labelled = found.where("size(labels) > 0").select("doc_id", "labels")
+    assert unordered(labelled) == [(doc_id, ["phrase", "template"]) for doc_id in holders]
+
+
 def test_odd_rows(spark):
     notices = [(7, "General Public License"), (7, "cc by"), (None, "The MIT license.")] * 2
-    rows = odd_rows() + notices
+    rows = odd_rows() + notices + [(8, "word " * 200_000 + "all rights reserved")]
     expected = [brute_force(*row) for row in rows]
     assert unordered(licenses.scan_licenses(documents(spark, rows))) == unordered(expected)
 
