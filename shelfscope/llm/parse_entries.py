@@ -4,7 +4,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 
 from shelfscope.llm.batches import bounds_of, run_starts, stretches, unrolled
@@ -25,6 +24,16 @@ def unpack_numbers(packed: bytes, columns: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i8")
 
 
+def _codes(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each row, the number of the first with its hash if that is equal, or else its own."""
+    _, firsts, same_hash = np.unique(hashes, return_index=True, return_inverse=True)
+    codes = firsts[same_hash]
+    repeats = np.flatnonzero(codes != np.arange(len(rows)))
+    collisions = repeats[(rows[repeats] != rows[codes[repeats]]).any(axis=1)]
+    codes[collisions] = collisions
+    return codes
+
+
 def _run_minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each value, the smallest of its run."""
     return np.repeat(np.minimum.reduceat(values, starts), np.diff(starts, append=len(values)))
@@ -91,9 +100,7 @@ class Entries:
 
     def combined(self, parser: Parser) -> tuple["Entries", np.ndarray]:
         """Each distinct context with its first document only, and the spans of the later ones."""
-        kind, buffers = pa.binary(parser.width), [None, pa.py_buffer(self.contexts)]
-        coded = pa.Array.from_buffers(kind, len(self), buffers).dictionary_encode()
-        codes = coded.indices.to_numpy()
+        codes = _codes(self.contexts, parser.hashes(self.contexts))
         order = np.argsort(codes, kind="stable")
         doc_ids = self.doc_ids[order]
         is_first = doc_ids == _run_minima(doc_ids, run_starts(codes[order]))

@@ -25,6 +25,7 @@ from shelfscope.llm.batches import bounds_of, rolling_hashes, run_starts, unroll
 TRIGGER_BYTES = 14
 TRIGGER_ONE_IN = 32
 STRETCH_BYTES = 1 << 16
+_ROWS_AT_ONCE = 1 << 13
 
 
 def leads(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +68,8 @@ class Parser:
         return self._masks[far, near]
 
     def _limited(self, contexts: np.ndarray, far: np.ndarray, near: np.ndarray) -> np.ndarray:
-        limited = contexts * self.covered(far, near).view(np.uint8)
+        limited = self.covered(far, near).view(np.uint8)
+        limited *= contexts
         limited[:, -2], limited[:, -1] = far, near
         return limited
 
@@ -76,9 +78,10 @@ class Parser:
 
         With them come the number of their text, and the place of their closing window in it.
         """
-        around = sliding_window_view(np.pad(data, (self.reach, self.width)), self.width)
         for start in range(0, len(data) - self.length + 1, STRETCH_BYTES):
-            closing = self._closing_windows(data[start : start + STRETCH_BYTES + self.length - 1])
+            stretch = data[start : start + STRETCH_BYTES + self.length - 1]
+            around = sliding_window_view(np.pad(stretch, (self.reach, self.width)), self.width)
+            closing = self._closing_windows(stretch)
             firsts = run_starts(closing)
             places = start + closing[firsts]
             texts = np.searchsorted(bounds, places, "right") - 1
@@ -86,7 +89,7 @@ class Parser:
             far = places - np.maximum(start + firsts, bounds[texts])
             near = places - np.minimum(lasts, bounds[texts + 1] - self.length)
             places, texts, far, near = np.stack([places, texts, far, near])[:, far >= near]
-            yield self._limited(around[places], far, near), texts, places - bounds[texts]
+            yield self._limited(around[places - start], far, near), texts, places - bounds[texts]
 
     def split(self, contexts: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
         """Cut contexts where their leads pass a multiple of ``cell``: the sources and the parts."""
@@ -100,12 +103,15 @@ class Parser:
     def hashes(self, contexts: np.ndarray) -> np.ndarray:
         """A non-negative hash of each context."""
         words = contexts.view("<u8")
-        mixed = (words ^ words >> np.uint64(29)) @ (self._weights | np.uint64(1))
+        folded = words >> np.uint64(29)
+        mixed = np.bitwise_xor(folded, words, out=folded) @ (self._weights | np.uint64(1))
         return ((mixed ^ mixed >> np.uint64(32)) >> np.uint64(1)).view(np.int64)
 
     def keys(self, contexts: np.ndarray, cell: int) -> np.ndarray:
         """For contexts :meth:`split` by ``cell``, a hash of the bytes that any string of their cell
         covers. Equal strings have equal keys, and smaller cells have longer keys."""
+        if len(contexts) > _ROWS_AT_ONCE:
+            return np.concatenate([self.keys(half, cell) for half in np.array_split(contexts, 2)])
         lowest = leads(contexts)[1] // cell * cell
         highest = np.minimum(lowest + cell - 1, self.reach)
         return self.hashes(self._limited(contexts, lowest, highest))
