@@ -138,8 +138,8 @@ def write_token_files(
 
     ``end_id`` is appended to each document, and is all that a null or empty text gives. Every row
     is written: null ids come first, and rows with one id follow the order of their texts. Other
-    columns are ignored. An empty table gives an empty manifest. A shard holds one shuffle
-    partition.
+    columns are ignored. An empty table gives an empty manifest. There are at least as many ranges
+    of ids as the input has partitions, so a larger corpus gets more shards and not larger ones.
     """
     spark = documents.sparkSession
     tokenizer = load_tokenizer(tokenizer_file)
@@ -172,9 +172,10 @@ def write_token_files(
 
     order = ["doc_id", "text"]
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    ranges = max(task_count(spark), texts.rdd.getNumPartitions())
     # Ranges are cut on the start of a text as well, so that a repeated id is spread like any other.
     shards = (
-        texts.repartitionByRange(task_count(spark), "doc_id", F.left("text", F.lit(16)))
+        texts.repartitionByRange(ranges, "doc_id", F.left("text", F.lit(16)))
         .sortWithinPartitions(order)
         .mapInArrow(write_partition, "shard long, file string, n_documents long, n_tokens long")
     )
@@ -208,5 +209,6 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
 
     manifest = spark.read.parquet(filesystem.child(path, "manifest"))
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
-    by_shard = manifest.repartitionById(task_count(spark), F.col("shard").cast("int"))
+    tasks = (manifest.agg(F.max("shard")).first()[0] or 0) + 1
+    by_shard = manifest.repartitionById(tasks, F.col("shard").cast("int"))
     return by_shard.mapInArrow(read_shards, schema)

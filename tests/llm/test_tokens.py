@@ -161,6 +161,16 @@ def test_token_files_round_trip_in_order(spark, rows, tmp_path, monkeypatch, nam
             assert shard.document(5).tolist() == own[shard.starts[5] : shard.starts[6]]
 
 
+def test_a_wider_input_gets_more_shards_and_a_reader_for_each(spark, tmp_path):
+    table = documents(spark, [(n, "one") for n in range(220)], partitions=11)
+    folder = tmp_path / "tokens"
+    token_files.write_token_files(table, str(folder), tokenizer_path(PIECES), end_id=2)
+    stored = token_files.read_token_files(spark, str(folder))
+    assert len(pq.read_table(folder / "manifest")) == stored.rdd.getNumPartitions() == 11
+    ids = [*ids_of(PIECES, "one"), 2]
+    assert unordered(stored) == unordered([(n, n * len(ids), len(ids), ids) for n in range(220)])
+
+
 def test_token_files_replace_nothing(spark, tmp_path):
     with pytest.raises(FileExistsError):
         token_files.write_token_files(documents(spark, []), str(tmp_path), tokenizer_path(PIECES))
