@@ -4,7 +4,7 @@ The authors of a cohort always have equal scores, so scores flow between cohorts
 number of edges that a link stands for.
 """
 
-from itertools import combinations_with_replacement
+import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from shelfscope.functions import vectors
 from shelfscope.operators.network.cohorts import CohortGraph
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.scratch import checkpoint, measured
+from shelfscope.plans.scratch import checkpoint, measured, spool
 
 STEPS_PER_CHECKPOINT = 5
-STEPS_PER_EXTRAPOLATION = 8
+STEPS_PER_EXTRAPOLATION = 7
+REMEMBERED_STEPS = 32
 FLOWS_PER_PACK = 4096
 
 
@@ -60,23 +61,40 @@ def _credit_flows(graph: CohortGraph, damping: float) -> DataFrame:
 
 
 def _passed_on(packs: DataFrame, credit: DataFrame) -> DataFrame:
-    """Add to ``(cohort, size, score, due_0)`` what is due after each further step: ``due_1``, ...
+    """Pass the credit ``due`` on several times, and list the start and the end of every step.
 
-    A cohort's earlier columns ride on its flow to itself, whose factor is null, so that a step
-    still costs one shuffle.
+    ``gains`` gets what has been booked by then beyond ``score``, and ``dues`` what is still due. A
+    cohort's earlier amounts ride on its flow to itself, whose factor is null, so that a step still
+    costs one shuffle.
     """
+    passed = credit.selectExpr("cohort", "array(due) AS amounts")
     for step in range(STEPS_PER_EXTRAPOLATION):
-        carried = credit.columns[1:]
-        credit = (
-            packs.join(credit.hint("shuffle_hash"), "cohort")
-            .selectExpr(*carried, "inline(arrays_zip(receivers, factors)) AS (cohort, factor)")
+        carried = [f"sum(amounts[{at}]) FILTER (WHERE factor IS NULL)" for at in range(step + 1)]
+        received = f"coalesce(sum(amounts[{step}] * factor), 0)"
+        passed = (
+            packs.join(passed.hint("shuffle_hash"), "cohort")
+            .selectExpr("amounts", "inline(arrays_zip(receivers, factors)) AS (cohort, factor)")
             .groupBy("cohort")
-            .agg(
-                *(F.expr(f"max(if(factor IS NULL, {name}, NULL)) AS {name}") for name in carried),
-                F.expr(f"coalesce(sum(due_{step} * factor), 0) AS due_{step + 1}"),
-            )
+            .agg(F.expr(f"array({', '.join(carried)}, {received}) AS amounts"))
         )
-    return credit
+    booked = F.transform("amounts", lambda _, step: vectors.array_sum(F.slice("amounts", 1, step)))
+    return (
+        credit.join(passed.hint("shuffle_hash"), "cohort")
+        .withColumns({"gains": F.concat("gains", booked), "dues": F.concat("dues", "amounts")})
+        .drop("due", "amounts")
+    )
+
+
+def _gram_of_dues(steps: DataFrame) -> np.ndarray:
+    """For every two listed steps, the products of their dues summed over all authors."""
+    cells = (
+        steps.selectExpr("size", "dues", "posexplode(dues) AS (step, due)")
+        .selectExpr("size", "step", "due", "posexplode(dues) AS (other_step, other_due)")
+        .groupBy("step", "other_step")
+        .agg(F.expr("sum(size * due * other_due)"))
+        .collect()
+    )
+    return np.reshape([total for *_, total in sorted(cells)], (math.isqrt(len(cells)), -1))
 
 
 def _least_due_blend(gram: np.ndarray) -> np.ndarray:
@@ -91,26 +109,34 @@ def _extrapolated(steps: DataFrame) -> tuple[DataFrame, float, float]:
     """The better of the last step and the best blend of all, with its credit due and its total.
 
     This is reduced rank extrapolation. Falling back on the last step keeps the damping's rate of
-    convergence as the worst case.
+    convergence as the worst case. The newest steps stay listed, so that later blends need not find
+    the slowest parts of the network again.
     """
-    numbers = range(STEPS_PER_EXTRAPOLATION + 1)
-    pairs = combinations_with_replacement(numbers, 2)
-    products = {f"g{a}_{b}": F.expr(f"sum(size * due_{a} * due_{b})") for a, b in pairs}
-    steps, sums = measured(steps, **products)
-    gram = np.array([[sums[f"g{min(a, b)}_{max(a, b)}"] for b in numbers] for a in numbers])
-
-    def mixed(weights: np.ndarray) -> Column:
-        dues = F.array(*(f"due_{step}" for step in numbers))
-        parts = F.zip_with(dues, vectors.dense_literal(weights), lambda due, weight: due * weight)
+    steps = spool(steps)
+    gram = _gram_of_dues(steps)
+
+    def mixed(listed: str, weights: np.ndarray) -> Column:
+        parts = F.zip_with(listed, vectors.dense_literal(weights), lambda x, weight: x * weight)
         return vectors.array_sum(parts)
 
     blends = [np.eye(len(gram))[-1], _least_due_blend(gram)]
-    options = [(F.col("score") + mixed(1 - blend.cumsum()), mixed(blend)) for blend in blends]
-    size = F.col("size")
-    totals = [F.struct(F.sum(size * F.abs(due)), F.sum(size * score)) for score, due in options]
+    options = [(mixed("gains", blend), mixed("dues", blend)) for blend in blends]
+    size, score = F.col("size"), F.col("score")
+    totals = [
+        F.struct(F.sum(size * F.abs(due)), F.sum(size * (score + gain))) for gain, due in options
+    ]
     outcomes = steps.agg(*totals).first()
-    score, due = options[outcomes.index(min(outcomes))]
-    return steps.select("cohort", "size", score.alias("score"), due.alias("due_0")), *min(outcomes)
+    gain, due = options[outcomes.index(min(outcomes))]
+    newest = min(len(gram), REMEMBERED_STEPS)
+    credit = steps.withColumns({"gain": gain, "due": due}).selectExpr(
+        "cohort",
+        "size",
+        "score + gain AS score",
+        "due",
+        f"transform(slice(gains, -{newest}, {newest}), booked -> booked - gain) AS gains",
+        f"slice(dues, -{newest}, {newest}) AS dues",
+    )
+    return credit, *min(outcomes)
 
 
 def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -125,7 +151,9 @@ def pagerank(graph: CohortGraph, damping: float = 0.85, tolerance: float = 1e-8)
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     to_itself = graph.cohorts.select("cohort", "cohort", F.lit(None))
     packs = _packed(_credit_flows(graph, damping).union(to_itself), graph)
-    credit = graph.cohorts.selectExpr("cohort", "size", "0D AS score", "1D AS due_0")
+    credit = graph.cohorts.selectExpr(
+        "cohort", "size", "0D AS score", "1D AS due", "array() AS gains", "array() AS dues"
+    )
     due, total = graph.author_count, 0.0
     while due / (1 - damping) > tolerance * total:
         credit, due, total = _extrapolated(_passed_on(packs, credit))
