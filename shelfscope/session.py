@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     # Describing every re-planned stage, and the Python line of every expression, slows loops down.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of an iterative job generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every hash table and sorter of a task starts by clearing a page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "2m",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
