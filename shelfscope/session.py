@@ -22,7 +22,8 @@ DEFAULT_SETTINGS = {
     # One pass of an iterative job generates more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Every hash table and sorter of a task starts by clearing a page, of up to 64 MB by default.
-    "spark.buffer.pageSize": "2m",
+    # A task may hold 8,192 pages, so raise this if one task can get more than 64 GB of memory.
+    "spark.buffer.pageSize": "8m",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
