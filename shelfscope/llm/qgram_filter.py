@@ -3,7 +3,11 @@
 By the q-gram lemma, a passage of ``m`` characters and a stretch of text within ``k`` edits of it
 share at least ``m - q + 1 - k * q`` q-grams, and these lie on ``k + 1`` neighbouring diagonals. So
 counting shared q-grams in overlapping bands of diagonals loses no match, and only the bands that
-reach the bound need an alignment.
+reach the bound need an alignment. A passage may start anywhere in its item, so the count is taken
+in a window that slides along each band.
+
+A key, ``band << 32 | offset``, names an offset in the items laid end to end, together with the
+diagonals of that band and the next.
 """
 
 import sys
@@ -13,18 +17,19 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfscope.llm.batches import bounds_of, rolling_hashes, unrolled
+from shelfscope.llm.batches import bounds_of, rolling_hashes, run_starts, unrolled
 
 MAX_HITS = 1 << 21
 ALIGNMENTS_AT_ONCE = 1 << 12
 _SPACE, _GAP = ord(" "), 0
+_OFFSET = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a leak: a passage of an item, within ``error_rate`` edits per character.
 
-    An item is cut into passages of ``passage_length`` characters that overlap by half; a shorter
+    Any ``passage_length`` consecutive characters of an item are a passage of it; a shorter
     item is one passage. One under ``min_length`` could occur by chance and is no evidence.
     """
 
@@ -47,49 +52,52 @@ class Tolerance:
         return lengths - self.q + 1 - self.q * self.edits(lengths)
 
 
+def _lots(count: int) -> Iterator[slice]:
+    return (slice(at, at + ALIGNMENTS_AT_ONCE) for at in range(0, count, ALIGNMENTS_AT_ONCE))
+
+
 class PassageIndex:
-    """The q-grams of the passages of some items."""
+    """The q-grams of some items, each held once for all the passages that contain it."""
 
     def __init__(self, items: Sequence[str], tolerance: Tolerance):
         self._q, self._longest = tolerance.q, tolerance.passage_length
-        self._band = int(tolerance.edits(np.array(self._longest))) + 1
-        self._margin = self._longest + 3 * self._band
+        most_edits = int(tolerance.edits(np.array(self._longest)))
+        self._band = most_edits + 1
+        self._width = 2 * self._band
+        self._margin = self._longest + self._width
+        # So many neighbouring passages overlap too far to match different texts in the same bands.
+        self._group_size = self._longest // 2 - most_edits
         characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
         self._is_alphanumeric = np.char.isalnum(characters)
 
         symbols, bounds = self._normalized(items)
-        passages = []
-        for item, (start, stop) in enumerate(zip(bounds, bounds[1:] - self._band)):
-            start, stop = start + (symbols[start] == _SPACE), stop - (symbols[stop - 1] == _SPACE)
-            length = min(stop - start, self._longest)
-            if length >= tolerance.min_length:
-                starts = [*range(start, stop - length, self._longest // 2), stop - length]
-                passages += [(item, first, length) for first in starts]
-        self._items, starts, self._lengths = np.array(passages, np.int64).reshape(-1, 3).T
-        self._passages = sliding_window_view(symbols, self._longest)[starts]
+        starts, stops = bounds[:-1], bounds[1:] - self._width
+        starts, stops = starts + (symbols[starts] == _SPACE), stops - (symbols[stops - 1] == _SPACE)
+        self._symbols, self._lengths = symbols, np.minimum(stops - starts, self._longest)
+        self._first_starts, self._last_starts = starts, stops - self._lengths
+        self._items = np.searchsorted(bounds[1:], np.arange(bounds[-1]), "right").astype(np.int32)
         self._budgets = tolerance.edits(self._lengths)
         self._needed = tolerance.shared_qgrams(self._lengths)
 
         # Q-grams are compared by hash slot alone. A collision can only add to a count.
-        counts = self._lengths - self._q + 1
+        counts = np.where(self._lengths >= tolerance.min_length, stops - starts - self._q + 1, 0)
         self._slot_bits = min(int(counts.sum()).bit_length() + 5, 24)
-        slots = self._slots(symbols)[unrolled(starts, counts)]
-        order = np.argsort(slots)
-        self._hit_passages = np.repeat(np.arange(len(starts)), counts)[order]
-        self._hit_offsets = unrolled(0 * starts, counts)[order].astype(np.int32)
+        offsets = unrolled(starts, counts)
+        slots = self._slots(symbols)[offsets]
+        self._hit_offsets = offsets[np.argsort(slots)]
         slot_sizes = np.bincount(slots, minlength=1 << self._slot_bits)
         self._is_used, self._slot_bounds = slot_sizes > 0, bounds_of(slot_sizes).astype(np.int32)
 
     def _normalized(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The texts' code points, case folded and with one space for each run of all but letters
         and digits, and where each text starts. The gap after each is too wide to align across."""
-        folded = [text.casefold() + " " * self._band for text in texts]
+        folded = [text.casefold() + " " * self._width for text in texts]
         bounds = bounds_of([len(text) for text in folded]) + self._margin
         margin = " " * self._margin
         points = np.frombuffer("".join([margin, *folded, margin]).encode("utf-32-le"), "<u4")
         visible = self._is_alphanumeric.take(points)
         symbols = np.where(visible, points, np.uint32(_SPACE))
-        gaps = (bounds[1:, None] - 1 - np.arange(self._band)).ravel()
+        gaps = (bounds[1:, None] - 1 - np.arange(self._width)).ravel()
         symbols[: self._margin] = symbols[-self._margin :] = symbols[gaps] = _GAP
         kept = symbols != _SPACE
         kept[1:] |= visible[:-1]
@@ -98,48 +106,93 @@ class PassageIndex:
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         return rolling_hashes(symbols, self._q) >> np.uint32(32 - self._slot_bits)
 
-    def _bands(self, places: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
-        """``passage << 32 | band`` for each band that, with the next one, reaches the bound."""
+    def _hits(self, places: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
+        """The sorted keys of the shared q-grams, in lots. Each match lies whole in some lot."""
         firsts = self._slot_bounds[slots]
         counts = self._slot_bounds[slots + 1] - firsts
         if counts.sum() > MAX_HITS and len(places) > 4 * self._margin:
             middle = len(places) // 2
             for half in (slice(middle + self._margin), slice(middle, None)):
-                yield from self._bands(places[half], slots[half])
+                yield from self._hits(places[half], slots[half])
             return
-        hits = unrolled(firsts, counts)
-        diagonals = np.repeat(places, counts) - self._hit_offsets[hits]
-        keys = np.sort(self._hit_passages[hits] << 32 | diagonals // self._band)
-        last_needed = np.arange(len(keys)) + self._needed[keys >> 32] - 1
-        yield keys[(last_needed < len(keys)) & (keys.take(last_needed, mode="clip") <= keys + 1)]
-
-    def _align(self, passages: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that turn each passage into a stretch of its region, and where that
-        stretch ends. Only the diagonals that fit in the region are filled."""
-        width = regions.shape[1] - self._longest
-        wanted, text = self._passages[passages].T.copy(), regions.T.copy()
-        lengths, steps = self._lengths[passages], np.arange(width, dtype=np.int16)[:, None]
-        costs, last_row = np.zeros((2, width, len(passages)), np.int16)
-        for row in range(lengths.max()):
-            best = costs + (text[row : row + width] != wanted[row])
-            np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
-            costs = np.minimum.accumulate(best - steps) + steps
-            ended = lengths == row + 1
-            last_row[:, ended] = costs[:, ended]
-        return last_row.min(axis=0), last_row.argmin(axis=0) + lengths
+        offsets = self._hit_offsets[unrolled(firsts, counts)]
+        keys = (np.repeat(places, counts) - offsets) // self._band << 32 | offsets
+        # A band pairs with both neighbours: one pair starts at an even band, one at an odd band.
+        for parity in (0, 1 << 32):
+            paired = np.sort(keys - ((keys ^ parity) & (1 << 32)))
+            yield paired[run_starts(paired)]
+
+    def _candidates(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last keys of the runs of passages that hold enough of these hits."""
+        items = self._items[hits & _OFFSET]
+        last_needed = np.arange(len(hits)) + self._needed[items] - 1
+        firsts = hits.take(last_needed, mode="clip") + self._q - self._lengths[items]
+        enough = (last_needed < len(hits)) & (firsts <= hits)
+        hits, items, firsts = hits[enough], items[enough], firsts[enough]
+        bands = hits & ~_OFFSET
+        firsts = np.maximum(firsts, bands | self._first_starts[items])
+        lasts = np.minimum(hits, bands | self._last_starts[items])
+        firsts, lasts = firsts[firsts <= lasts], lasts[firsts <= lasts]
+        apart = np.ones(len(firsts) + 1, bool)
+        apart[1:-1] = firsts[1:] > lasts[:-1] + 1
+        return firsts[apart[:-1]], lasts[apart[1:]]
+
+    def _groups(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The candidates in small groups of neighbours: lots of their first keys and sizes."""
+        firsts, lasts = self._candidates(hits)
+        counts = (lasts - firsts) // self._group_size + 1
+        keys = np.repeat(firsts, counts) + self._group_size * unrolled(0 * counts, counts)
+        sizes = np.minimum(np.repeat(lasts, counts) - keys + 1, self._group_size)
+        for lot in _lots(len(keys)):
+            yield keys[lot], sizes[lot]
+
+    def _align(self, symbols: np.ndarray, keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The fewest edits that turn ``lengths`` characters from each key on into a stretch of
+        ``symbols``, and where that stretch ends. Only the key's diagonals are filled."""
+        offsets, width = keys & _OFFSET, self._width
+        starts = offsets + (keys >> 32) * self._band
+        steps = np.arange(width, dtype=np.int16)[:, None]
+        last_row = np.zeros((width, len(keys)), np.int16)
+        for lot in _lots(len(keys)):
+            wanted = sliding_window_view(self._symbols, self._longest)[offsets[lot]].T.copy()
+            text = sliding_window_view(symbols, self._margin)[starts[lot]].T.copy()
+            costs = np.zeros_like(last_row[:, lot])
+            for row in range(lengths[lot].max()):
+                best = costs + (text[row : row + width] != wanted[row])
+                np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
+                costs = np.minimum.accumulate(best - steps) + steps
+                ended = np.flatnonzero(lengths[lot] == row + 1)
+                last_row[:, lot.start + ended] = costs[:, ended]
+        return np.stack([last_row.min(axis=0), starts + last_row.argmin(axis=0) + lengths])
+
+    def _closest(self, symbols: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The items, edits and ends of passages, among them the closest of each group that matches.
+
+        No passage takes fewer edits than the part that its whole group shares. So a group is done
+        if that part is over the budget, or if its first passage takes no more edits than that part.
+        """
+        items = self._items[keys & _OFFSET]
+        fewest, _ = self._align(symbols, keys + sizes - 1, self._lengths[items] - sizes + 1)
+        near = fewest <= self._budgets[items]
+        keys, sizes, items, fewest = keys[near], sizes[near], items[near], fewest[near]
+        edits, ends = self._align(symbols, keys, self._lengths[items])
+        left = np.where(edits > fewest, sizes - 1, 0)
+        others = np.repeat(items, left)
+        aligned = self._align(symbols, unrolled(keys + 1, left), self._lengths[others])
+        return np.hstack([[items, edits, ends], [others, *aligned]])
 
     def matches(self, texts: Sequence[str]) -> np.ndarray:
-        """Rows ``(text, item, edits)``, by number, for the passages that the texts hold."""
+        """Rows ``(text, item, edits)``, by number, for passages that the texts hold. The closest
+        passage of each item in each text is always among them."""
         symbols, bounds = self._normalized(texts)
         slots = self._slots(symbols)
         places = bounds[0] + np.flatnonzero(self._is_used.take(slots[bounds[0] : bounds[-1]]))
-        keys = np.unique(np.concatenate(list(self._bands(places, slots[places]))))
-        windows, found = sliding_window_view(symbols, self._margin), [np.empty((0, 3), np.int64)]
-        for first in range(0, len(keys), ALIGNMENTS_AT_ONCE):
-            passages, bands = np.divmod(keys[first : first + ALIGNMENTS_AT_ONCE], 1 << 32)
-            starts = (bands - 1) * self._band
-            edits, ends = self._align(passages, windows[starts])
-            budgets = self._budgets[passages]
-            holders = np.searchsorted(bounds, starts + ends - budgets) - 1
-            found.append(np.column_stack([holders, self._items[passages], edits])[edits <= budgets])
+        found = [np.empty((0, 3), np.int64)]
+        for hits in self._hits(places, slots[places]):
+            for keys, sizes in self._groups(hits):
+                items, edits, ends = self._closest(symbols, keys, sizes)
+                budgets = self._budgets[items]
+                holders = np.searchsorted(bounds, ends - budgets) - 1
+                rows = np.column_stack([holders, items, edits])[edits <= budgets]
+                found.append(np.unique(rows, axis=0))
         return np.concatenate(found)

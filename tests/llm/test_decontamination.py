@@ -16,13 +16,13 @@ def normalized(text):
     return re.sub(r"[\W_]+", " ", text.casefold())
 
 
-def fewest_edits(passage, text):
-    letters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for letter in passage:
+def fewest_edits(passages, text):
+    letters, steps = np.array([*map(ord, text)], int), np.arange(len(text) + 1, dtype=np.int16)
+    costs = np.zeros((len(passages), len(text) + 1), np.int16)
+    for column in np.array([[*map(ord, passage)] for passage in passages]).T:
         best = costs + 1
-        best[1:] = np.minimum(best[1:], costs[:-1] + (letters != letter))
-        costs = np.minimum.accumulate(best - steps) + steps
+        best[:, 1:] = np.minimum(best[:, 1:], costs[:, :-1] + (letters != column[:, None]))
+        costs = np.minimum.accumulate(best - steps, axis=1) + steps
     return costs.min()
 
 
@@ -30,11 +30,18 @@ def brute_force(texts, items):
     found = {}
     for item, wording in enumerate(normalized(item).strip() for item in items):
         length = min(len(wording), 100)
-        for start in [*range(0, len(wording) - length, 50), len(wording) - length]:
-            for number, text in enumerate(texts):
-                edits = fewest_edits(wording[start : start + length], normalized(text).lstrip())
-                if length >= 32 and edits <= length // 10:
-                    found[number, item] = min(edits, found.get((number, item), edits))
+        passages = [wording[start : start + length] for start in range(len(wording) - length + 1)]
+        for number, text in enumerate(texts):
+            edits = fewest_edits(passages, normalized(text).lstrip())
+            if length >= 32 and edits <= length // 10:
+                found[number, item] = edits
+    return found
+
+
+def closest_matches(texts, items):
+    found = {}
+    for text, item, edits in PassageIndex(items, Tolerance()).matches(texts):
+        found[text, item] = min(edits, found.get((text, item), edits))
     return found
 
 
@@ -64,10 +71,33 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, most_hits):
         for errors in range(0, len(item) // 4, 2)
     ]
     texts += [items[3][:50], items[3][50:], items[3][:40] + "q" * 8 + items[3][40:], ""]
-    found = {}
-    for text, item, edits in PassageIndex(items, Tolerance()).matches(texts):
-        found[text, item] = min(edits, found.get((text, item), edits))
-    expected = brute_force(texts, items)
+    found, expected = closest_matches(texts, items), brute_force(texts, items)
+    assert found == expected and len(texts) / 3 < len(expected) < len(texts) - 10
+
+
+def test_an_exact_excerpt_leaks_wherever_it_starts(spark):
+    rng = random.Random(1)
+    item = normalized(prose(rng, 45)).strip()
+    excerpts = [item[start : start + 100] for start in range(len(item) - 99)]
+    rows = [(n, prose(rng, 9) + excerpt + prose(rng, 9)) for n, excerpt in enumerate(excerpts)]
+    table, items = documents(spark, rows), benchmark(spark, [(1, item)])
+    found = decontamination.find_contamination(table, items)
+    assert unordered(found) == unordered((n, True, [1], 0) for n, _ in rows)
+    assert decontamination.decontaminate(table, items).isEmpty()
+
+
+@pytest.mark.parametrize("most_hits", [qgram_filter.MAX_HITS, 100])
+def test_edited_excerpts_from_every_offset(monkeypatch, most_hits):
+    monkeypatch.setattr(qgram_filter, "MAX_HITS", most_hits)
+    rng = random.Random(2)
+    item = normalized(prose(rng, 40)).strip()
+    texts = [
+        prose(rng, rng.choice([0, 4]))
+        + corrupted(rng, item[start : start + rng.randrange(90, 115)], rng.randrange(14))
+        + prose(rng, rng.choice([0, 4]))
+        for start in range(len(item) - 89)
+    ]
+    found, expected = closest_matches(texts, [item]), brute_force(texts, [item])
     assert found == expected and len(texts) / 3 < len(expected) < len(texts) - 10
 
 
