@@ -31,7 +31,7 @@ BASE_KINDS = {
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-# These are reported only when they are live.
+# These are reported unless they are examples.
 FURTHER_KINDS = {
     "vendor": (r"\b((?:gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk_live_|AIza)[\w-]{20,})", 24),
     "web_token": (r"\b(eyJ[\w.-]+)", 40),
@@ -64,6 +64,11 @@ def _looks_random(value: str) -> bool:
     return -sum(share * math.log2(share) for share in shares) >= RANDOM_BITS_PER_CHARACTER
 
 
+def _is_long_enough(value: str, least: int) -> bool:
+    """Line breaks count only in a value that looks random, because blank lines make no key."""
+    return len("".join(value.split())) >= least or (len(value) >= least and _looks_random(value))
+
+
 def _candidates_in(text: str) -> list[dict]:
     return [
         {
@@ -75,7 +80,7 @@ def _candidates_in(text: str) -> list[dict]:
         }
         for kind, (pattern, least) in KINDS.items()
         for match in re.finditer(pattern, text, re.ASCII)
-        if len(match[1]) >= least
+        if _is_long_enough(match[1], least)
     ]
 
 
@@ -121,7 +126,7 @@ def _secrets_by_row(candidates: DataFrame, ownership: Ownership) -> DataFrame:
     return (
         Lookup(spread, "hash", load="uses")
         .join(found)
-        .where(F.col("kind").isin(*BASE_KINDS) | (verdict == "live"))
+        .where(F.col("kind").isin(*BASE_KINDS) | ~is_example)
         .groupBy("row")
         .agg(in_order["secret"].alias("secrets"))
     )
