@@ -5,10 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from shelfscope.kernels.sparse import entries_of
+from shelfscope.kernels.sparse import entries_of, portions
 
 _SWEEPS = 10
+_ENTRIES_AT_ONCE = 100_000
+_SUMS_AT_ONCE = 10_000
 
 
 def non_negative_solution(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
@@ -20,10 +23,18 @@ def non_negative_solution(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
     return solution
 
 
-def _times(entries: tuple[np.ndarray, ...], height: int, factor: np.ndarray) -> np.ndarray:
+def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vectors in portions of about equally many entries, whatever the size of a batch."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["features"]).to_numpy()
+        yield from (batch[portion] for portion in portions(lengths, _ENTRIES_AT_ONCE))
+
+
+def _add_product(sums: np.ndarray, entries: tuple[np.ndarray, ...], factor: np.ndarray) -> None:
+    """Add a sparse matrix times a dense one, without a copy of anything as large as the model."""
     rows, columns, weights = entries
-    sums = [np.bincount(rows, weights * part[columns], height) for part in factor.T.copy()]
-    return np.column_stack(sums).astype(float)
+    for total, part in zip(sums.T, factor[columns].T):
+        np.add.at(total, rows, weights * part)
 
 
 @dataclass(frozen=True)
@@ -41,14 +52,17 @@ class Factors:
         lengths = np.sqrt(np.bincount(rows, weights**2))
         return rows, columns, weights / np.where(lengths > 0, lengths, 1)[rows]
 
-    def _strengths(self, entries: tuple[np.ndarray, ...], height: int) -> np.ndarray:
+    def _fitted(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Portions of the counts, each with its unit entries and its strengths of the factors."""
         gram = self.loadings.T @ self.loadings
-        return non_negative_solution(_times(entries, height, self.loadings), gram)
+        for counts in _bounded(batches):
+            entries, products = self._unit_entries(counts), np.zeros((len(counts), len(gram)))
+            _add_product(products, entries, self.loadings)
+            yield counts, entries, non_negative_solution(products, gram)
 
     def shares(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``(id, shares)`` for vectors of counts. They are even if no factor explains one."""
-        for counts in batches:
-            strengths = self._strengths(self._unit_entries(counts), len(counts))
+        for counts, _, strengths in self._fitted(batches):
             strengths[~strengths.any(axis=1)] = 1
             shares = strengths / strengths.sum(axis=1, keepdims=True)
             yield pa.record_batch({"id": counts["id"], "shares": shares.tolist()})
@@ -59,11 +73,11 @@ class Factors:
         One row for each feature is followed by the Gram matrix of the vectors' strengths.
         """
         width, rank = self.loadings.shape
-        sums = np.zeros((width + rank, rank))
-        for counts in batches:
-            rows, columns, weights = entries = self._unit_entries(counts)
-            strengths = self._strengths(entries, len(counts))
-            sums[:width] += _times((columns, rows, weights), width, strengths)
+        sums = np.zeros((width + rank, rank), order="F")
+        for _, (rows, columns, weights), strengths in self._fitted(batches):
+            _add_product(sums, (columns, rows, weights), strengths)
             sums[width:] += strengths.T @ strengths
         used = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([used, *sums[used].T], ["row", *(f"f{n}" for n in range(rank))])
+        for first in range(0, len(used), _SUMS_AT_ONCE):
+            some = used[first : first + _SUMS_AT_ONCE]
+            yield pa.record_batch([some, *sums[some].T], ["row", *(f"f{n}" for n in range(rank))])

@@ -22,7 +22,7 @@ from shelfscope.plans.joins import Lookup
 from shelfscope.plans.scratch import spool
 
 # Each kind's pattern, whose group is the secret, and the fewest characters that the secret has.
-# These kinds are reported whatever their verdict.
+# These kinds are reported whatever their verdict, with the span of the whole match.
 BASE_KINDS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -31,7 +31,7 @@ BASE_KINDS = {
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-# These are reported unless they are examples.
+# These are reported unless they are examples, with the span of the secret alone.
 FURTHER_KINDS = {
     "vendor": (r"\b((?:gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk_live_|AIza)[\w-]{20,})", 24),
     "web_token": (r"\b(eyJ[\w.-]+)", 40),
@@ -42,7 +42,10 @@ KINDS = BASE_KINDS | FURTHER_KINDS
 RANDOM_BITS_PER_CHARACTER = 3.0
 MARK = "<SECRET>"
 
-_CANDIDATES = "array<struct<kind: string, start: long, end: long, hash: binary, random: boolean>>"
+_CANDIDATES = (
+    "array<struct<kind: string, start: long, value_start: long, end: long, "
+    "hash: binary, random: boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,8 @@ def _candidates_in(text: str) -> list[dict]:
     return [
         {
             "kind": kind,
-            "start": match.start(1),
+            "start": match.start(0 if kind in BASE_KINDS else 1),
+            "value_start": match.start(1),
             "end": match.end(1),
             "hash": hashlib.sha256(match[1].encode()).digest()[:16],
             "random": _looks_random(match[1]),
@@ -137,7 +141,7 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
 
     Each secret has ``kind, start, end, verdict, repositories, owners``. Places are code points with
     the end excluded, and the order is by start and then by kind as listed. Matches of one kind are
-    leftmost and do not overlap.
+    leftmost and do not overlap. An assignment spans its name and its value.
 
     A null or empty text has no secrets. Rows with null or repeated ids each get the result of their
     own text, and repeated rows add nothing to a value's spread. Other columns are ignored, and an
@@ -162,10 +166,13 @@ def redact_secrets(documents: DataFrame, ownership: Ownership = Ownership()) ->
 
     Overlapping secrets become one mark, and ``n_chars`` follows the new text if there is such a
     column. All other rows and columns stay as they are. Only texts with a candidate are shuffled.
+    An assignment loses only its value.
     """
     is_suspect = batch_function(documents.sparkSession, _is_suspect, "boolean")(whole_text())
     suspects = spool(documents.where(is_suspect))
-    secrets = _secrets_by_row(_candidates(suspects, ownership), ownership)
+    values = F.transform("candidates", lambda found: found.withField("start", found["value_start"]))
+    candidates = _candidates(suspects, ownership).withColumn("candidates", values)
+    secrets = _secrets_by_row(candidates, ownership)
     owned = F.filter("secrets", lambda secret: secret["verdict"] != "example")
     text = F.arrow_udf(_redacted, "string")(whole_text("document.text"), owned)
     changed = F.col("document").withField("text", text)

@@ -19,10 +19,12 @@ from shelfscope.kernels.projection import change_basis
 from shelfscope.models.latent import singular_directions
 from shelfscope.operators.neighbours import nearest_vectors
 from shelfscope.plans.joins import Lookup
+from shelfscope.plans.layout import task_count
 from shelfscope.plans.scratch import measured, spool
 
 CONTEXT_FEATURES = 1024
 MIN_COUNT = 10
+PLACES_PER_TASK = 250_000
 
 # Flattens the distribution of contexts, which keeps rare ones from getting the highest PMI.
 _CONTEXT_SMOOTHING = 0.75
@@ -41,6 +43,28 @@ def _surroundings(sequences: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _meetings(places: DataFrame, frequent: Lookup, reach: int, total: int) -> DataFrame:
+    """``(term, met, context, count)`` for the frequent terms, with each term's rows in one task.
+
+    Most pairs are too rare for partial counts to save anything, so each of the ``total`` places is
+    shuffled as one row, and the sums by term need no further shuffle. Only a term that would fill
+    a task by itself has its pairs counted first.
+    """
+    kept, most = frequent.join(places), 2 * reach * PLACES_PER_TASK
+    rows = kept.where(F.col("met") <= most).select(
+        "term", "met", F.concat_ws(" ", "nearby").alias("nearby"), F.lit(1).alias("count")
+    )
+    if frequent.heaviest_load > most:
+        crowded = kept.where(F.col("met") > most).withColumn("nearby", F.explode("nearby"))
+        rows = rows.union(crowded.groupBy("term", "met", "nearby").count())
+    return (
+        rows.repartition(max(task_count(places.sparkSession), total // PLACES_PER_TASK), "term")
+        .withColumn("context", F.explode(F.split("nearby", " ")))
+        .groupBy("term", "met", "context")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def _context_profiles(sequences: DataFrame, reach: int, min_count: int) -> DataFrame:
     """``(id, features, weights)``: each frequent word's hashed positive PMI with all contexts."""
     places = _surroundings(sequences, reach)
@@ -49,17 +73,12 @@ def _context_profiles(sequences: DataFrame, reach: int, min_count: int) -> DataF
     terms, totals = measured(
         places.groupBy("term").agg(F.count("*").alias("uses"), F.sum(neighbours).alias("met")),
         smoothed=F.sum(smoothed),
+        places=F.sum("uses"),
     )
     frequent = terms.where(F.col("uses") >= min_count).select("term", "met")
     chance = (smoothed / F.lit(totals["smoothed"])).alias("chance")
     contexts = terms.select(F.col("term").alias("context"), "uses", chance)
-    meetings = (
-        Lookup(frequent, "term", load="met")
-        .join(places)
-        .select("term", "met", F.explode("nearby").alias("context"))
-        .groupBy("term", "met", "context")
-        .count()
-    )
+    meetings = _meetings(places, Lookup(frequent, "term", load="met"), reach, totals["places"] or 0)
     pmi, drawn = F.log(F.col("count") / F.col("met") / F.col("chance")), F.xxhash64("context")
     entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
     scaled = F.transform("entries.weight", lambda weight: vectors.ratio_or_zero(weight, "length"))

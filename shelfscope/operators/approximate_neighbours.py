@@ -1,14 +1,15 @@
-"""Approximate nearest books by unhashed TF-IDF, at a cost that is linear in the corpus.
+"""Approximate nearest books by unhashed TF-IDF, from a few candidates for each book.
 
 Each book looks up its heaviest terms in "champion lists", the books in which a term weighs most.
 The best of these by partial score get their true cosine. How many terms and champions that takes
 follows from the quality asked for: the result is audited against exact search on a random sample
 of books, and the search is widened until a confidence bound shows that it is good enough. The
-widest search is the exact one, and is reached after a logarithmic number of steps.
+widest search is the exact one, and is taken as soon as wider lists would save little against it.
 """
 
 import math
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,20 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.arrays import bind
 from shelfscope.functions.vectors import at_precision, norm
+from shelfscope.kernels.candidates import shortlist
+from shelfscope.kernels.cosines import nearest_in_tiles, score_pairs_in_tiles
 from shelfscope.operators.editions import Editions
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.layout import spread, task_count
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import checkpoint
+from shelfscope.plans.tiles import Blocks, tiles
 
 # The audit's confidence, in standard errors: a search that is too poor passes once in 700 times.
 STANDARD_ERRORS = 3.0
 
+# With fewer editions than this for each champion of a list, the exact search is the better buy.
+EDITIONS_PER_CHAMPION = 4096
+
 
 def _shared_entries() -> Column:
     """A vector's ``struct<weights, features>`` entries for the terms that other editions have."""
@@ -50,41 +56,67 @@ def _heaviest_entries(share: float) -> Column:
     return bind(F.sort_array(shared, asc=False), leading) if share < 1 else shared
 
 
-def _postings(vectors: DataFrame, end: str, entries: Column) -> DataFrame:
-    return vectors.select("id", F.inline(entries)).toDF(end, f"{end}_weight", "feature")
+def _nearest_in(paired: DataFrame, k: int, both_ways: bool = True) -> DataFrame:
+    kernel = partial(nearest_in_tiles, k=k, both_ways=both_ways)
+    found = paired.mapInArrow(kernel, "id long, neighbour long, similarity double")
+    return found.toDF("a", "b", "similarity")
 
 
-def _best(products: DataFrame, k: int) -> DataFrame:
-    """``(a, rank, b, similarity)`` from the weights that pairs of editions have in common."""
-    scores = (
-        products.where(F.col("a") != F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.sum(F.col("a_weight") * F.col("b_weight")).alias("similarity"))
-    )
-    return top_per_group(scores, ["a"], [at_precision("similarity", 9).desc(), "b"], k)
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows ``(a, b, similarity)`` of each edition with the others that are most alike."""
+    others = scored.where((F.col("a") != F.col("b")) & (F.col("similarity") > 0))
+    return top_per_group(others, ["a"], [at_precision("similarity").desc(), "b"], k).drop("rank")
 
 
-def _search(editions: Editions, share: float, width: int, k: int) -> DataFrame:
-    """``(a, b, similarity)``: ``k`` neighbours each, from the terms with that ``share`` of a book's
-    weight, ``width`` champions of each term, and as many true cosines."""
-    postings = _postings(editions.vectors, "b", _shared_entries())
+def _shortlist(editions: Editions, share: float, width: int) -> DataFrame:
+    """``(a, b)``: each edition's ``width`` best champions by partial score.
+
+    A term's list goes to a block of seekers once, however many of them look it up.
+    """
+    postings = editions.vectors.select("id", F.inline(_shared_entries()).alias("weight", "feature"))
     champions = (
-        top_per_group(postings, ["feature"], [at_precision("b_weight", 9).desc(), "b"], width)
+        top_per_group(postings, ["feature"], [at_precision("weight", 9).desc(), "id"], width)
         .groupBy("feature")
-        .agg(F.collect_list(F.struct("b", "b_weight")).alias("champions"))
+        .agg(F.collect_list(F.struct("id", "weight")).alias("list"))
+        .select("feature", F.col("list.id").alias("ids"), F.col("list.weight").alias("weights"))
+    )
+    seekers = checkpoint(
+        editions.vectors.select("id", _heaviest_entries(share).alias("entries")).select(
+            editions.block_of("id").alias("block"), "id", "entries.features", "entries.weights"
+        )
+    )
+    seekers = seekers.repartitionById(editions.block_count, "block")
+    sought = seekers.select("block", F.explode("features").alias("feature")).distinct()
+    lists = (
+        Lookup(champions, "feature", load=editions.block_count)
+        .join(sought.toDF("seekers", "feature"))
+        .repartitionById(editions.block_count, "seekers")
     )
-    products = (
-        Lookup(champions, "feature")
-        .join(_postings(editions.vectors, "a", _heaviest_entries(share)))
-        .repartition(task_count(postings.sparkSession), "a")
-        .select("a", "a_weight", F.inline("champions"))
+    return (
+        seekers.groupBy("block")
+        .cogroup(lists.groupBy("seekers"))
+        .applyInArrow(lambda own, listed: shortlist(own, listed, width), "a long, b long")
+    )
+
+
+def _search(editions: Editions, blocks: Blocks, share: float, width: int, k: int) -> DataFrame:
+    """``(a, b, similarity)``: ``k`` neighbours each, from the terms with that ``share`` of a book's
+    weight, ``width`` champions of each term, and as many true cosines."""
+    if width >= editions.vector_count:
+        return _best(_nearest_in(tiles(blocks.plain(), blocks.plain()), k), k)
+    ends = [F.struct(editions.block_of(end).alias("block"), F.col(end).alias("id")) for end in "ab"]
+    low, high = F.least(*ends), F.greatest(*ends)
+    pairs = (
+        _shortlist(editions, share, width)
+        .select(low["block"], high["block"], low["id"], high["id"])
+        .toDF("block", "partner", "a", "b")
+        .distinct()
     )
-    shortlist = _best(products, width).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    scored = tiles(blocks.with_notes(pairs, "partner", "a"), blocks.plain()).mapInArrow(
+        score_pairs_in_tiles, "a long, b long, similarity double"
     )
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    scored = editions.cosines(shortlist.distinct()).select(F.inline(both_ways), "similarity")
-    return top_per_group(scored, ["a"], [at_precision("similarity").desc(), "b"], k).drop("rank")
+    return _best(scored.select(F.inline(both_ways), "similarity"), k)
 
 
 class _Audit:
@@ -94,17 +126,18 @@ class _Audit:
     this margin is :data:`STANDARD_ERRORS` wide even if each book gets all of its best sum or none.
     """
 
-    def __init__(self, editions: Editions, k: int, quality: float):
+    def __init__(self, editions: Editions, blocks: Blocks, k: int, quality: float):
         self._editions, self._k, self._quality = editions, k, quality
         size = math.ceil(4 * STANDARD_ERRORS**2 * max(quality, 0.5) / (1 - quality))
         drawn = editions.books.orderBy(F.xxhash64("file_name"), "file_name").select("id").take(size)
         self._probes = [row.id for row in drawn]
         self._listed = F.lit(np.unique(np.array(self._probes, np.int64)))
         probes = editions.vectors.where(F.array_contains(self._listed, F.col("id")))
-        probe_terms = Lookup(_postings(probes, "a", _shared_entries()), "feature")
-        others = _postings(spread(editions.vectors, "id"), "b", _shared_entries())
+        # The probes are a block apart, so each also finds itself.
+        apart = Blocks(probes.withColumn("block", F.lit(blocks.count)), 1, "id")
+        met = _nearest_in(tiles(apart.plain(), blocks.plain(), F.lit(True)), k + 1, both_ways=False)
         # Scores tie at six decimals, so even a complete search may fall short by that much.
-        self._best = (self._sums(_best(probe_terms.join(others), k)) - k * 1e-6).clip(min=0)
+        self._best = (self._sums(_best(met, k)) - k * 1e-6).clip(min=0)
 
     def _sums(self, neighbours: DataFrame) -> np.ndarray:
         """Each sampled book's ``k`` highest scores, summed, with all copies of its neighbours."""
@@ -135,14 +168,17 @@ def _first_effort(k: int, quality: float) -> tuple[float, int]:
 
 
 def _audited_search(editions: Editions, k: int, quality: float) -> DataFrame:
-    audit = _Audit(editions, k, quality)
+    blocks = editions.blocks()
+    audit = _Audit(editions, blocks, k, quality)
     share, width = _first_effort(k, quality)
     while width < editions.vector_count:
-        found = checkpoint(_search(editions, share, width, k))
+        found = checkpoint(_search(editions, blocks, share, width, k))
         if audit.passes(found):
             return found
         share, width = 1 - (1 - share) / 4, 2 * width
-    return _search(editions, 1, width, k)
+        if width * EDITIONS_PER_CHAMPION > editions.vector_count:
+            break
+    return checkpoint(_search(editions, blocks, 1, editions.vector_count, k))
 
 
 def approximate_nearest_books(editions: Editions, k: int = 5, quality: float = 0.9) -> DataFrame:

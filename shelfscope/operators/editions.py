@@ -6,7 +6,7 @@ Comparing editions instead of books means that a text with a million copies is c
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.kernels.cosines import score_pairs
@@ -14,8 +14,10 @@ from shelfscope.operators.tfidf import inverse_document_frequency, term_bags
 from shelfscope.plans.joins import Lookup
 from shelfscope.plans.layout import block_count, task_count
 from shelfscope.plans.scratch import measured, spool
+from shelfscope.plans.tiles import ENTRIES_PER_BLOCK, Blocks
 
 VECTORS_PER_BLOCK = 1024
+VECTORS_PER_STORED_BLOCK = 4096
 
 # A feature is a term's rarity class above a serial number, which has room for a million partitions.
 _SERIAL_BITS = 53
@@ -53,9 +55,25 @@ class Editions:
         self.most_copies: int = catalogue.heaviest_load
         self.books = identified.select("file_name", "id", "copies")
         self.vectors, figures = measured(
-            _unit_vectors(originals, corpus["books"]), spool, vectors=F.count("*")
+            _unit_vectors(originals, corpus["books"]),
+            spool,
+            vectors=F.count("*"),
+            entries=F.sum(F.size("features")),
         )
         self.vector_count: int = figures["vectors"]
+        self.block_count: int = max(
+            block_count(books.sparkSession, self.vector_count, VECTORS_PER_STORED_BLOCK),
+            math.ceil((figures["entries"] or 0) / ENTRIES_PER_BLOCK),
+        )
+
+    def block_of(self, edition: str) -> Column:
+        """Which of the :meth:`blocks` holds the edition with the id in that column."""
+        return F.pmod(F.xxhash64(edition), F.lit(self.block_count)).cast("int")
+
+    def blocks(self, *further: Column | str) -> Blocks:
+        """Store ``id, features, weights`` and ``further`` columns of the vectors in blocks."""
+        rows = self.vectors.select("id", "features", "weights", *further)
+        return Blocks(rows.withColumn("block", self.block_of("id")), self.block_count, "id")
 
     def repeated(self) -> DataFrame:
         """``(a, b, similarity)`` pairing each edition that has weights and copies with itself."""

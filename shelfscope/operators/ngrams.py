@@ -2,15 +2,19 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import text
 from shelfscope.functions.arrays import tally
 from shelfscope.plans.joins import Lookup
+from shelfscope.plans.layout import task_count
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import measured, spool
 
+CONTEXT_BUCKETS = 1 << 16
+TRIGRAMS_PER_TASK = 1_000_000
+
 
 def word_runs(books: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per run of consecutive words, with one word in each of the columns ``names``.
@@ -60,21 +64,52 @@ def collocations(books: DataFrame, min_count: int = 5) -> DataFrame:
     return scored.select(*sides, "count", F.log(lift).alias("pmi"))
 
 
-def next_word_table(books: DataFrame, min_count: int = 5, k: int = 3) -> DataFrame:
-    """The ``k`` likeliest words after each two-word context seen at least ``min_count`` times."""
-    trigrams = spool(
-        word_runs(books, ["first", "second", "next_word"])
-        .groupBy(F.concat_ws(" ", "first", "second").alias("context"), "next_word")
-        .count()
-    )
+def _crowded_followers(runs: DataFrame, min_count: int) -> DataFrame:
+    """``(context, next_word, count, total)``, without gathering a context in one task."""
+    trigrams = spool(runs.groupBy("context", "next_word").count())
     contexts = trigrams.groupBy("context").agg(
         F.sum("count").alias("total"), F.count("*").alias("followers")
     )
     common = Lookup(contexts.where(F.col("total") >= min_count), "context", load="followers")
-    candidates = common.join(trigrams).select(
-        "context", "next_word", "count", (F.col("count") / F.col("total")).alias("probability")
+    return common.join(trigrams)
+
+
+def _gathered_followers(runs: DataFrame, min_count: int, tasks: int) -> DataFrame:
+    """The same from a single shuffle, which also serves to rank each context's words."""
+    trigrams = runs.repartition(tasks, "context").groupBy("context", "next_word").count()
+    total = F.sum("count").over(Window.partitionBy("context"))
+    return trigrams.withColumn("total", total).where(F.col("total") >= min_count)
+
+
+def next_word_table(books: DataFrame, min_count: int = 5, k: int = 3) -> DataFrame:
+    """The ``k`` likeliest words after each two-word context seen at least ``min_count`` times.
+
+    Most trigrams occur once, so every shuffle of them is about as large as the text. They are
+    gathered by context just once, unless a count by hash bucket shows that this could flood a task.
+    """
+
+    def likeliest(followers: DataFrame) -> DataFrame:
+        probability = (F.col("count") / F.col("total")).alias("probability")
+        candidates = followers.select("context", "next_word", "count", probability)
+        return top_per_group(candidates, ["context"], [F.desc("count"), "next_word"], k)
+
+    runs = word_runs(books, ["first", "second", "next_word"]).select(
+        F.concat_ws(" ", "first", "second").alias("context"), "next_word"
+    )
+    bucket = F.pmod(F.xxhash64("context"), F.lit(CONTEXT_BUCKETS))
+    is_crowded = F.col("count") > TRIGRAMS_PER_TASK
+    buckets, figures = measured(
+        runs.groupBy(bucket.alias("bucket")).count(),
+        runs=F.sum("count"),
+        crowded=F.count_if(is_crowded),
     )
-    return top_per_group(candidates, ["context"], [F.desc("count"), "next_word"], k)
+    tasks = max(task_count(books.sparkSession), (figures["runs"] or 0) // TRIGRAMS_PER_TASK)
+    if not figures["crowded"]:
+        return likeliest(_gathered_followers(runs, min_count, tasks))
+    crowded = F.broadcast(buckets.where(is_crowded).select("bucket"))
+    few, many = (runs.join(crowded, bucket == F.col("bucket"), how) for how in ("anti", "semi"))
+    gathered = likeliest(_gathered_followers(few, min_count, tasks))
+    return gathered.union(likeliest(_crowded_followers(many, min_count)))
 
 
 def _pairs_at(terms: Column, gap: int) -> Column:

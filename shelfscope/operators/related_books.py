@@ -3,17 +3,22 @@
 Candidates come from prefix filtering with L2 bounds (Bayardo, Ma and Srikant, 2007; Anastasiu and
 Karypis, 2014). A vector's prefix is its rarest terms, up to where the rest is too short to reach
 the threshold. Two similar vectors must share a term of both prefixes, so common terms are almost
-never joined on.
+never matched on. Candidates are found and scored within a tile of two blocks, so that only the
+similar pairs leave a task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.vectors import at_precision
+from shelfscope.kernels.candidates import similar_in_tiles
 from shelfscope.operators.editions import Editions
 from shelfscope.plans.components import connected_components
-from shelfscope.plans.joins import Lookup, aggregate_matches, grid_join
+from shelfscope.plans.joins import Lookup, grid_join
 from shelfscope.plans.scratch import checkpoint, spool
+from shelfscope.plans.tiles import tiles
 
 THRESHOLD = 0.8
 NAMES_PER_GRID_CELL = 512
@@ -25,20 +30,12 @@ TERMS_PER_SIGNATURE = 4
 _SLACK = 1e-6
 
 
-def _remaining_length(used_squares: Column) -> Column:
-    return F.sqrt(F.greatest(1 - used_squares, F.lit(0.0)))
-
-
-def _prefixes(editions: Editions, threshold: float) -> DataFrame:
-    """``(feature, id, weight, after, last, rest)`` for the shared terms of each prefix.
-
-    ``after`` is the vector's length beyond this term, ``last`` the final feature of the prefix and
-    ``rest`` the length beyond that.
-    """
+def _prefix_size(threshold: float) -> Column:
+    """How many entries a vector's prefix has."""
     if not _SLACK < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     allowance = 1 - (threshold - _SLACK) ** 2
-    prefix = F.aggregate(
+    return F.aggregate(
         "weights",
         F.struct(F.lit(0).alias("size"), F.lit(0.0).alias("squares")),
         lambda so_far, weight: F.when(so_far["squares"] > allowance, so_far).otherwise(
@@ -47,64 +44,25 @@ def _prefixes(editions: Editions, threshold: float) -> DataFrame:
                 (so_far["squares"] + weight * weight).alias("squares"),
             )
         ),
-    )
-    size = F.col("prefix.size")
-    entries = F.slice(F.arrays_zip("features", "weights"), 1, size)
-    weight = F.col("entry.weights")
-    used = F.sum(weight * weight).over(Window.partitionBy("id").orderBy("place"))
-    return spool(
-        editions.vectors.withColumn("prefix", prefix)
-        .select(
-            "id",
-            "unshared",
-            F.element_at("features", size).alias("last"),
-            _remaining_length(F.col("prefix.squares")).alias("rest"),
-            entries.alias("entries"),
-        )
-        .select("*", F.posexplode_outer("entries").alias("place", "entry"))
-        .withColumn("after", _remaining_length(used))
-        .where(F.col("place") >= F.col("unshared"))
-        .select(
-            F.col("entry.features").alias("feature"),
-            "id",
-            weight.alias("weight"),
-            "after",
-            "last",
-            "rest",
-        )
-    )
+    )["size"]
 
 
-def _similar_enough(editions: Editions, pairs: DataFrame, threshold: float) -> DataFrame:
-    return editions.cosines(pairs).where(at_precision("similarity") >= round(threshold * 1e6))
+def _similar_enough(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.where(at_precision("similarity") >= round(threshold * 1e6))
 
 
-def _similar_editions(editions: Editions, prefixes: DataFrame, threshold: float) -> DataFrame:
-    """``(a, b, similarity)``, leaving out pairs within a ``family`` if the prefixes have one.
-
-    Up to the end of the shorter-reaching prefix, the dot product is known exactly. Beyond it, it
-    is at most the product of the remaining lengths. Few pairs pass this bound and are scored.
-    """
-    shared = {"feature", "family"}
-    left, right = (
-        prefixes.toDF(*(n if n in shared else f"{end}_{n}" for n in prefixes.columns))
-        for end in "ab"
-    )
-    beyond = F.when(
-        F.col("a_last") <= F.col("b_last"), F.col("a_rest") * F.col("b_after")
-    ).otherwise(F.col("b_rest") * F.col("a_after"))
-    bounded = aggregate_matches(
-        left,
-        right,
-        "feature",
-        ("a_id", "b_id"),
-        editions.vector_count,
-        {"bound": F.sum(F.col("a_weight") * F.col("b_weight")) + F.min(beyond)},
-        unordered=True,
-        apart="family" if "family" in prefixes.columns else None,
+def _similar_editions(
+    editions: Editions, threshold: float, families: DataFrame | None = None
+) -> DataFrame:
+    """``(a, b, similarity)``, leaving out pairs within one of the ``(id, family)``."""
+    blocks = editions.blocks("unshared", _prefix_size(threshold).alias("prefix"))
+    side = blocks.plain()
+    if families is not None:
+        side = blocks.with_notes(families.withColumn("block", editions.block_of("id")), "id")
+    scored = tiles(side, side).mapInArrow(
+        partial(similar_in_tiles, least=threshold - _SLACK), "a long, b long, similarity double"
     )
-    candidates = bounded.where(F.col("bound") >= threshold - _SLACK).toDF("a", "b", "bound")
-    return _similar_enough(editions, candidates, threshold)
+    return _similar_enough(scored, threshold)
 
 
 def similar_book_pairs(editions: Editions, threshold: float = THRESHOLD) -> DataFrame:
@@ -113,7 +71,7 @@ def similar_book_pairs(editions: Editions, threshold: float = THRESHOLD) -> Data
     The result lists all pairs among copies, so it can be vast; they are unrolled last, evenly over
     all tasks. :func:`related_book_groups` tells the same in one row per book.
     """
-    similar = _similar_editions(editions, _prefixes(editions, threshold), threshold)
+    similar = _similar_editions(editions, threshold)
     pairs = similar.unionByName(editions.repeated())
     for end in "ab":
         names = editions.books.select("id", "file_name").toDF(end, f"{end}_name")
@@ -140,7 +98,7 @@ def _near_copy_links(editions: Editions, threshold: float) -> DataFrame:
     pivots = signed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("members"))
     stars = Lookup(pivots.where(F.col("members") > 1), "key", load="members").join(signed)
     pairs = stars.where(F.col("a") != F.col("b")).select("a", "b").distinct()
-    return _similar_enough(editions, pairs, threshold).select("a", "b")
+    return _similar_enough(editions.cosines(pairs), threshold).select("a", "b")
 
 
 def _spanning_links(editions: Editions, threshold: float) -> DataFrame:
@@ -150,11 +108,13 @@ def _spanning_links(editions: Editions, threshold: float) -> DataFrame:
     quadratic in number. Such families are connected through pivots first, and the exact search
     then looks only between families.
     """
-    prefixes = _prefixes(editions, threshold)
-    if prefixes.groupBy("feature").count().where(F.col("count") > CROWDED_TERM).isEmpty():
-        return _similar_editions(editions, prefixes, threshold).select("a", "b")
-    families = connected_components(_near_copy_links(editions, threshold)).toDF("id", "family")
-    between = _similar_editions(editions, spool(prefixes.join(families, "id", "left")), threshold)
+    shared = F.greatest(_prefix_size(threshold) - F.col("unshared"), F.lit(0))
+    terms = F.explode(F.slice("features", F.col("unshared") + 1, shared)).alias("feature")
+    uses = editions.vectors.select(terms).groupBy("feature").count()
+    if uses.where(F.col("count") > CROWDED_TERM).isEmpty():
+        return _similar_editions(editions, threshold).select("a", "b")
+    families = spool(connected_components(_near_copy_links(editions, threshold)))
+    between = _similar_editions(editions, threshold, families.toDF("id", "family"))
     return between.select("a", "b").union(families)
 
 

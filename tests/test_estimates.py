@@ -15,6 +15,7 @@ from shelfscope.sources.library import Library
 from tests import brute_force
 from tests.comparing import rows, run_statement
 from tests.libraries import awkward_tables, made_up_words, write_library
+from tests.written import shuffled
 
 
 @pytest.fixture(scope="module", params=["awkward", "sample"])
@@ -127,3 +128,14 @@ def test_many_copies_and_long_books_that_share_only_light_terms(spark, tmp_path)
     folder = write_library(tmp_path, corpus=corpus)
     found = rows(similarity.approx_nearest_books(spark, folder))
     assert_near_neighbours(found, Library(spark, folder), 5, 0.9)
+
+
+def test_champion_lists_are_not_shuffled_with_every_book(spark, tmp_path):
+    rng, words = random.Random(2), made_up_words(300, "w")
+    corpus = [(f"b{number}", " ".join(rng.choices(words, k=200))) for number in range(600)]
+    library = Library(spark, write_library(tmp_path, corpus=corpus))
+    editions = Editions(library.books(), library.stop_words())
+    search = approximate_neighbours.approximate_nearest_books
+    found, size = shuffled(spark, lambda: rows(search(editions)))
+    assert_near_neighbours(found, library, 5, 0.9)
+    assert 0 < size < 4 * 16 * sum(len(set(text.split())) for _, text in corpus)
