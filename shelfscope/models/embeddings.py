@@ -19,12 +19,13 @@ from shelfscope.kernels.projection import change_basis
 from shelfscope.models.latent import singular_directions
 from shelfscope.operators.neighbours import nearest_vectors
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.layout import task_count
+from shelfscope.plans.layout import in_portions, task_count
 from shelfscope.plans.scratch import measured, spool
 
 CONTEXT_FEATURES = 1024
 MIN_COUNT = 10
 PLACES_PER_TASK = 250_000
+PLACES_PER_SENDER = 1_000_000
 
 # Flattens the distribution of contexts, which keeps rare ones from getting the highest PMI.
 _CONTEXT_SMOOTHING = 0.75
@@ -78,7 +79,12 @@ def _context_profiles(sequences: DataFrame, reach: int, min_count: int) -> DataF
     frequent = terms.where(F.col("uses") >= min_count).select("term", "met")
     chance = (smoothed / F.lit(totals["smoothed"])).alias("chance")
     contexts = terms.select(F.col("term").alias("context"), "uses", chance)
-    meetings = _meetings(places, Lookup(frequent, "term", load="met"), reach, totals["places"] or 0)
+    total = totals["places"] or 0
+    # Terms take about half the room in one string as in an array.
+    joined = sequences.where(F.size("terms") > 0).select(F.array_join("terms", " ").alias("terms"))
+    dealt = in_portions(joined, total, PLACES_PER_SENDER).withColumn("terms", F.split("terms", " "))
+    sent = _surroundings(dealt, reach)
+    meetings = _meetings(sent, Lookup(frequent, "term", load="met"), reach, total)
     pmi, drawn = F.log(F.col("count") / F.col("met") / F.col("chance")), F.xxhash64("context")
     entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
     scaled = F.transform("entries.weight", lambda weight: vectors.ratio_or_zero(weight, "length"))

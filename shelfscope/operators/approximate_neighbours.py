@@ -1,10 +1,14 @@
 """Approximate nearest books by unhashed TF-IDF, from a few candidates for each book.
 
 Each book looks up its heaviest terms in "champion lists", the books in which a term weighs most.
-The best of these by partial score get their true cosine. How many terms and champions that takes
-follows from the quality asked for: the result is audited against exact search on a random sample
-of books, and the search is widened until a confidence bound shows that it is good enough. The
-widest search is the exact one, and is taken as soon as wider lists would save little against it.
+The best of these by partial score get their true cosine. Long books are close to many others
+through many light terms, and so are champions of none; every book is also compared with these
+"hubs", whose number grows with the square root of the corpus.
+
+How many terms, champions and hubs that takes follows from the quality asked for: the result is
+audited against exact search on a random sample of books, and the search is widened until a
+confidence bound shows that it is good enough. The widest search is the exact one, and is taken as
+soon as wider lists would save little against it.
 """
 
 import math
@@ -19,11 +23,11 @@ from shelfscope.functions.arrays import bind
 from shelfscope.functions.vectors import at_precision, norm
 from shelfscope.kernels.candidates import shortlist
 from shelfscope.kernels.cosines import nearest_in_tiles, score_pairs_in_tiles
-from shelfscope.operators.editions import Editions
+from shelfscope.operators.editions import VECTORS_PER_STORED_BLOCK, Editions
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.ranking import top_per_group
-from shelfscope.plans.scratch import checkpoint
-from shelfscope.plans.tiles import Blocks, tiles
+from shelfscope.plans.ranking import top_overall, top_per_group
+from shelfscope.plans.scratch import checkpoint, measured
+from shelfscope.plans.tiles import ENTRIES_PER_BLOCK, Blocks, tiles
 
 # The audit's confidence, in standard errors: a search that is too poor passes once in 700 times.
 STANDARD_ERRORS = 3.0
@@ -99,9 +103,23 @@ def _shortlist(editions: Editions, share: float, width: int) -> DataFrame:
     )
 
 
+def _nearest_hubs(editions: Editions, blocks: Blocks, count: int, k: int) -> DataFrame:
+    """``(a, b, similarity)``: each edition's ``k`` best among the ``count`` with the most terms."""
+    sizes = editions.vectors.select("id", F.size("features").alias("entries"))
+    longest, figures = measured(
+        top_overall(sizes, [F.desc("entries"), "id"], count), entries=F.sum("entries")
+    )
+    parts = math.ceil(max(count / VECTORS_PER_STORED_BLOCK, figures["entries"] / ENTRIES_PER_BLOCK))
+    # The hubs are in blocks apart, so each also finds itself.
+    homes = longest.select("id", (blocks.count + F.col("rank") % parts).alias("block"))
+    hubs = Blocks(editions.vectors.join(F.broadcast(homes), "id"), parts, "id")
+    paired = tiles(blocks.plain(), hubs.plain(), F.lit(True))
+    return _best(_nearest_in(paired, k + 1, both_ways=False), k)
+
+
 def _search(editions: Editions, blocks: Blocks, share: float, width: int, k: int) -> DataFrame:
     """``(a, b, similarity)``: ``k`` neighbours each, from the terms with that ``share`` of a book's
-    weight, ``width`` champions of each term, and as many true cosines."""
+    weight, ``width`` champions of each term, as many true cosines, and hubs in proportion."""
     if width >= editions.vector_count:
         return _best(_nearest_in(tiles(blocks.plain(), blocks.plain()), k), k)
     ends = [F.struct(editions.block_of(end).alias("block"), F.col(end).alias("id")) for end in "ab"]
@@ -116,7 +134,10 @@ def _search(editions: Editions, blocks: Blocks, share: float, width: int, k: int
         score_pairs_in_tiles, "a long, b long, similarity double"
     )
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return _best(scored.select(F.inline(both_ways), "similarity"), k)
+    champions = _best(scored.select(F.inline(both_ways), "similarity"), k)
+    hubs = min(width * math.isqrt(editions.vector_count), editions.vector_count)
+    found = champions.union(_nearest_hubs(editions, blocks, hubs, k))
+    return _best(found.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), k)
 
 
 class _Audit:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shelfscope.functions import text
 from shelfscope.functions.arrays import tally
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.layout import task_count
+from shelfscope.plans.layout import in_portions, task_count
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import measured, spool
 
 CONTEXT_BUCKETS = 1 << 16
 TRIGRAMS_PER_TASK = 1_000_000
+TRIGRAMS_PER_SENDER = 2_000_000
 
 
 def word_runs(books: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -64,6 +65,12 @@ def collocations(books: DataFrame, min_count: int = 5) -> DataFrame:
     return scored.select(*sides, "count", F.log(lift).alias("pmi"))
 
 
+def _trigrams(books: DataFrame) -> DataFrame:
+    return word_runs(books, ["first", "second", "next_word"]).select(
+        F.concat_ws(" ", "first", "second").alias("context"), "next_word"
+    )
+
+
 def _crowded_followers(runs: DataFrame, min_count: int) -> DataFrame:
     """``(context, next_word, count, total)``, without gathering a context in one task."""
     trigrams = spool(runs.groupBy("context", "next_word").count())
@@ -93,17 +100,16 @@ def next_word_table(books: DataFrame, min_count: int = 5, k: int = 3) -> DataFra
         candidates = followers.select("context", "next_word", "count", probability)
         return top_per_group(candidates, ["context"], [F.desc("count"), "next_word"], k)
 
-    runs = word_runs(books, ["first", "second", "next_word"]).select(
-        F.concat_ws(" ", "first", "second").alias("context"), "next_word"
-    )
     bucket = F.pmod(F.xxhash64("context"), F.lit(CONTEXT_BUCKETS))
     is_crowded = F.col("count") > TRIGRAMS_PER_TASK
     buckets, figures = measured(
-        runs.groupBy(bucket.alias("bucket")).count(),
+        _trigrams(books).groupBy(bucket.alias("bucket")).count(),
         runs=F.sum("count"),
         crowded=F.count_if(is_crowded),
     )
-    tasks = max(task_count(books.sparkSession), (figures["runs"] or 0) // TRIGRAMS_PER_TASK)
+    total = figures["runs"] or 0
+    runs = _trigrams(in_portions(books.select("text"), total, TRIGRAMS_PER_SENDER))
+    tasks = max(task_count(books.sparkSession), total // TRIGRAMS_PER_TASK)
     if not figures["crowded"]:
         return likeliest(_gathered_followers(runs, min_count, tasks))
     crowded = F.broadcast(buckets.where(is_crowded).select("bucket"))

@@ -1,5 +1,7 @@
 """Context profiles are exact, and shuffle a row for each place instead of each pair of words."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.models import embeddings
 from tests import brute_force
 from tests.libraries import made_up_words
-from tests.written import shuffled
+from tests.written import most_rows_in_a_task, shuffled
 
 
 @pytest.mark.parametrize("places_per_task", [250_000, 2000])
@@ -32,3 +34,14 @@ def test_profiles_need_one_shuffle_of_the_places(spark, monkeypatch, places_per_
         profiles[words.index(word), features] = weights
     np.testing.assert_allclose(profiles, expected, atol=1e-12)
     assert 0 < size < 80 * books.size
+
+
+def test_no_task_sends_more_places_than_it_can_hold(spark, monkeypatch):
+    books = np.random.default_rng(0).choice(made_up_words(50, "w"), (100, 50)).tolist()
+    sequences = spark.createDataFrame(zip([*books, [], None]), "terms array<string>").coalesce(1)
+    expected = sorted(embeddings._context_profiles(sequences, 4, 1).collect())
+    monkeypatch.setattr(embeddings, "PLACES_PER_SENDER", 500, raising=False)
+    with patch.object(embeddings, "_meetings", wraps=embeddings._meetings) as spy:
+        found = sorted(embeddings._context_profiles(sequences, 4, 1).collect())
+    assert most_rows_in_a_task(spy.call_args.args[0]) < 2 * 500
+    assert [tuple(row) for row in found] == [(*row[:2], pytest.approx(row[2])) for row in expected]

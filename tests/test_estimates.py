@@ -139,3 +139,14 @@ def test_champion_lists_are_not_shuffled_with_every_book(spark, tmp_path):
     found, size = shuffled(spark, lambda: rows(search(editions)))
     assert_near_neighbours(found, library, 5, 0.9)
     assert 0 < size < 4 * 16 * sum(len(set(text.split())) for _, text in corpus)
+
+
+def test_long_books_of_light_terms_are_found_without_widening(spark, tmp_path):
+    rng, words = random.Random(3), made_up_words(500, "w")
+    texts = [rng.sample(words, 50) for _ in range(800)] + [rng.sample(words, 450) for _ in range(8)]
+    corpus = [(f"b{number}", " ".join(text)) for number, text in enumerate(texts)]
+    folder, search = write_library(tmp_path, corpus=corpus), approximate_neighbours._search
+    with patch.object(approximate_neighbours, "_search", wraps=search) as spy:
+        found = rows(similarity.approx_nearest_books(spark, folder))
+    assert_near_neighbours(found, Library(spark, folder), 5, 0.9)
+    assert spy.call_count == 1

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from shelfscope.operators import ngrams
 from tests.comparing import rows
 from tests.libraries import made_up_words
-from tests.written import shuffled
+from tests.written import most_rows_in_a_task, shuffled
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,10 @@ def test_a_crowded_context_is_not_gathered(books, monkeypatch):
     monkeypatch.setattr(ngrams, "_crowded_followers", watched)
     assert rows(ngrams.next_word_table(books)) == expected_table(books)
     assert ("of the",) in crowded and len(crowded) < 5
+
+
+def test_no_task_sends_more_trigrams_than_it_can_hold(books, monkeypatch):
+    monkeypatch.setattr(ngrams, "TRIGRAMS_PER_SENDER", 5000, raising=False)
+    with patch.object(ngrams, "_gathered_followers", wraps=ngrams._gathered_followers) as spy:
+        assert rows(ngrams.next_word_table(books.coalesce(1))) == expected_table(books)
+    assert most_rows_in_a_task(spy.call_args.args[0]) < 2 * 5000

@@ -1,5 +1,7 @@
 """How much a piece of work shuffles, from the session's own task metrics."""
 
+from pyspark.sql import functions as F
+
 
 def _shuffle_bytes(spark):
     context = spark.sparkContext._jsc.sc()
@@ -12,3 +14,7 @@ def shuffled(spark, work):
     before = _shuffle_bytes(spark)
     result = work()
     return result, _shuffle_bytes(spark) - before
+
+
+def most_rows_in_a_task(frame):
+    return max(row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect())
