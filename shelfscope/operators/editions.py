@@ -86,7 +86,7 @@ class Editions:
 
         Pairs are batched by the blocks of their two editions, and a vector is sent to a batch once
         however many of its pairs are in it. So a popular edition makes no hot key, and a dense
-        family of editions does not ship two vectors per pair.
+        family of editions does not ship two vectors per pair. Vectors in no pair are not shuffled.
         """
         pairs, figures = measured(pairs.select("a", "b"), spool, pairs=F.count("*"))
         blocks = block_count(pairs.sparkSession, self.vector_count, VECTORS_PER_BLOCK)
@@ -96,10 +96,15 @@ class Editions:
 
         ends = [F.pmod(F.xxhash64(end), F.lit(blocks)) for end in "ab"]
         batch = F.pmod(F.xxhash64(F.least(*ends), F.greatest(*ends)), F.lit(batches))
-        needed = (
+        wanted = (
             pairs.select(batch.alias("batch"), F.explode(F.array("a", "b")).alias("id"))
-            .distinct()
-            .join(self.vectors.select("id", "features", "weights").hint("merge"), "id")
+            .groupBy("id")
+            .agg(F.collect_set("batch").alias("batches"))
+        )
+        needed = (
+            Lookup(wanted, "id", load=1)
+            .join_few(self.vectors.select("id", "features", "weights"))
+            .select(F.explode("batches").alias("batch"), "id", "features", "weights")
         )
         sides = [
             side.repartition(tasks, "batch").groupBy("batch")

@@ -47,3 +47,12 @@ def test_groups_shuffle_no_more_than_the_vectors(spark, in_many_blocks):
     reached = np.isfinite(brute_force.hop_counts(cosines.round(6) >= 0.8))
     assert [(int(row[1]), row[2]) for row in found] == list(zip(reached.argmax(1), reached.sum(1)))
     assert 0 < size < 16 * 100 * len(cosines)
+
+
+def test_verifying_a_few_links_shuffles_only_their_vectors(spark, series):
+    editions, cosines = series
+    ids = [edition for _, edition, _ in rows(editions.books)]
+    pairs = spark.createDataFrame([(ids[0], other) for other in ids[1:4]], "a long, b long")
+    found, size = shuffled(spark, lambda: rows(editions.cosines(pairs)))
+    assert {b: score for _, b, score in found} == pytest.approx(dict(zip(ids[1:], cosines[0, 1:4])))
+    assert 0 < size < 100 * len(cosines)
