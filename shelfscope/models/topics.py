@@ -33,8 +33,10 @@ def _feature(term: Column) -> Column:
 
 
 def _counts(bags: DataFrame) -> DataFrame:
-    features = F.transform("bag.term", _feature)
-    return bags.select("file_name", features, "bag.tf").toDF("id", "features", "weights")
+    """Features and counts both fit in 32 bits, which halves the batch that a worker holds."""
+    arrays = F.transform("bag.term", _feature), F.col("bag.tf")
+    narrow = (array.cast("array<int>") for array in arrays)
+    return bags.select("file_name", *narrow).toDF("id", "features", "weights")
 
 
 def _as_table(spark: SparkSession, factors: Factors) -> DataFrame:

@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 
 from shelfscope.kernels.factors import Factors, non_negative_solution
+from shelfscope.models import topics
+from shelfscope.operators.tfidf import term_bags
 from tests import brute_force
+from tests.libraries import made_up_words
 
 
 def test_a_large_batch_is_worked_off_in_portions():
@@ -29,3 +32,12 @@ def test_a_large_batch_is_worked_off_in_portions():
     expected = np.hstack([unit, strengths]).T @ strengths
     np.testing.assert_allclose(np.column_stack(sums.columns[1:]), expected)
     assert peak < batch.nbytes / 2
+
+
+def test_a_worker_receives_about_eight_bytes_for_each_count(spark):
+    words = made_up_words(1000, "w")
+    text = " ".join(words + words[:1] * 70_000)
+    books = spark.createDataFrame([("a", text)], ["file_name", "text"])
+    counts = topics._counts(term_bags(books, [])).toArrow()
+    assert sorted(counts["weights"][0].as_py()) == [1] * 999 + [70_001]
+    assert counts.nbytes < 9 * len(words)
