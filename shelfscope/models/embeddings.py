@@ -19,8 +19,9 @@ from shelfscope.kernels.projection import change_basis
 from shelfscope.models.latent import singular_directions
 from shelfscope.operators.neighbours import nearest_vectors
 from shelfscope.plans.joins import Lookup
-from shelfscope.plans.layout import in_portions, task_count
-from shelfscope.plans.scratch import measured, spool
+from shelfscope.plans.layout import task_count
+from shelfscope.plans.ranking import running_totals
+from shelfscope.plans.scratch import checkpoint, measured, spool
 
 CONTEXT_FEATURES = 1024
 MIN_COUNT = 10
@@ -44,12 +45,35 @@ def _surroundings(sequences: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _with_codes(terms: DataFrame) -> DataFrame:
+    """Add a unique ``code``: the term's rank by ``uses`` in base 36, so common ones are short."""
+    ranked = running_totals(terms, [F.desc("uses"), "term"], rank=F.lit(1))
+    return checkpoint(ranked.select(*terms.columns, F.conv("rank", 10, 36).alias("code")))
+
+
+def _in_codes(sequences: DataFrame, codes: Lookup, total: int) -> DataFrame:
+    """The stored sequences with codes as ``terms``, dealt so that no task sends too many places."""
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    senders = max(total // PLACES_PER_SENDER, cores)
+    # Terms take about half the room in one string as in an array.
+    places = (
+        sequences.where(F.size("terms") > 0)
+        .select(F.monotonically_increasing_id(), F.array_join("terms", " "))
+        .toDF("book", "terms")
+        .withColumn("sender", F.pmod("book", F.lit(senders)).cast("int"))
+        .repartitionById(senders, "sender")
+        .select("sender", "book", F.posexplode(F.split("terms", " ")).alias("place", "term"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "code")))
+    return codes.join(places).groupBy("sender", "book").agg(in_order["code"].alias("terms"))
+
+
 def _meetings(places: DataFrame, frequent: Lookup, reach: int, total: int) -> DataFrame:
     """``(term, met, context, count)`` for the frequent terms, with each term's rows in one task.
 
     Most pairs are too rare for partial counts to save anything, so each of the ``total`` places is
     shuffled as one row, and the sums by term need no further shuffle. Only a term that would fill
-    a task by itself has its pairs counted first.
+    a task by itself has its pairs counted first. Contexts are the bulk of a row and stay in code.
     """
     kept, most = frequent.join(places), 2 * reach * PLACES_PER_TASK
     rows = kept.where(F.col("met") <= most).select(
@@ -76,16 +100,16 @@ def _context_profiles(sequences: DataFrame, reach: int, min_count: int) -> DataF
         smoothed=F.sum(smoothed),
         places=F.sum("uses"),
     )
-    frequent = terms.where(F.col("uses") >= min_count).select("term", "met")
+    terms, total = _with_codes(terms), totals["places"] or 0
+    frequent = terms.where(F.col("uses") >= min_count).select("code", "term", "met")
     chance = (smoothed / F.lit(totals["smoothed"])).alias("chance")
-    contexts = terms.select(F.col("term").alias("context"), "uses", chance)
-    total = totals["places"] or 0
-    # Terms take about half the room in one string as in an array.
-    joined = sequences.where(F.size("terms") > 0).select(F.array_join("terms", " ").alias("terms"))
-    dealt = in_portions(joined, total, PLACES_PER_SENDER).withColumn("terms", F.split("terms", " "))
-    sent = _surroundings(dealt, reach)
-    meetings = _meetings(sent, Lookup(frequent, "term", load="met"), reach, total)
-    pmi, drawn = F.log(F.col("count") / F.col("met") / F.col("chance")), F.xxhash64("context")
+    contexts = terms.select(
+        F.col("code").alias("context"), "uses", chance, F.xxhash64("term").alias("drawn")
+    )
+    codes = Lookup(terms.select("term", "code", "uses"), "term", load="uses")
+    sent = _surroundings(_in_codes(sequences, codes, total), reach).toDF("code", "nearby")
+    meetings = _meetings(sent, Lookup(frequent, "code", load="met"), reach, total)
+    pmi, drawn = F.log(F.col("count") / F.col("met") / F.col("chance")), F.col("drawn")
     entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
     scaled = F.transform("entries.weight", lambda weight: vectors.ratio_or_zero(weight, "length"))
     return (
@@ -122,4 +146,4 @@ def word_vectors(
 
 def nearest_words(stored_vectors: DataFrame, k: int = 5) -> DataFrame:
     """``(word, rank, neighbour, similarity)`` from a stored table of :func:`word_vectors`."""
-    return nearest_vectors(stored_vectors, "word", stored_vectors.count(), k)
+    return nearest_vectors(stored_vectors, "word", stored_vectors.count(), k, stored=True)

@@ -45,3 +45,23 @@ def test_no_task_sends_more_places_than_it_can_hold(spark, monkeypatch):
         found = sorted(embeddings._context_profiles(sequences, 4, 1).collect())
     assert most_rows_in_a_task(spy.call_args.args[0]) < 2 * 500
     assert [tuple(row) for row in found] == [(*row[:2], pytest.approx(row[2])) for row in expected]
+
+
+def test_long_words_are_not_spelled_out_beside_each_neighbour(spark):
+    rng = np.random.default_rng(0)
+    # Made-up words of random letters, which do not compress.
+    words = ["".join(letters) for letters in rng.choice(list("abcdefghijklmnop"), (2000, 16))]
+    books = rng.choice(words, (100, 400))
+    sequences = spark.createDataFrame(zip(books.tolist()), "terms array<string>")
+    found, size = shuffled(spark, lambda: embeddings._context_profiles(sequences, 4, 1).collect())
+    assert sorted(row.id for row in found) == np.unique(books).tolist()
+    assert 0 < size < 100 * books.size
+
+
+def test_profiles_are_the_same_if_the_codes_cannot_be_broadcast(spark, request):
+    books = np.random.default_rng(0).choice(made_up_words(50, "w"), (10, 30)).tolist()
+    sequences = spark.createDataFrame(zip([*books, books[0], [], None]), "terms array<string>")
+    expected = sorted(embeddings._context_profiles(sequences, 4, 3).collect())
+    request.getfixturevalue("at_scale")
+    found = sorted(embeddings._context_profiles(sequences, 4, 3).collect())
+    assert [tuple(row) for row in found] == [(*row[:2], pytest.approx(row[2])) for row in expected]
