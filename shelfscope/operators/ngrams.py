@@ -113,7 +113,9 @@ def next_word_table(books: DataFrame, min_count: int = 5, k: int = 3) -> DataFra
     if not figures["crowded"]:
         return likeliest(_gathered_followers(runs, min_count, tasks))
     crowded = F.broadcast(buckets.where(is_crowded).select("bucket"))
-    few, many = (runs.join(crowded, bucket == F.col("bucket"), how) for how in ("anti", "semi"))
+    few = runs.join(crowded, bucket == F.col("bucket"), "anti")
+    # These are counted before they are sent, so the text need not be dealt again for them.
+    many = _trigrams(books).join(crowded, bucket == F.col("bucket"), "semi")
     gathered = likeliest(_gathered_followers(few, min_count, tasks))
     return gathered.union(likeliest(_crowded_followers(many, min_count)))
 

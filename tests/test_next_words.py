@@ -58,3 +58,12 @@ def test_no_task_sends_more_trigrams_than_it_can_hold(books, monkeypatch):
     with patch.object(ngrams, "_gathered_followers", wraps=ngrams._gathered_followers) as spy:
         assert rows(ngrams.next_word_table(books.coalesce(1))) == expected_table(books)
     assert most_rows_in_a_task(spy.call_args.args[0]) < 2 * 5000
+
+
+def test_the_text_is_not_dealt_again_for_crowded_contexts(spark, books, monkeypatch):
+    monkeypatch.setattr(ngrams, "TRIGRAMS_PER_TASK", 4000)
+    monkeypatch.setattr(ngrams, "TRIGRAMS_PER_SENDER", 5000)
+    with patch.object(ngrams, "_crowded_followers", wraps=ngrams._crowded_followers) as spy:
+        assert rows(ngrams.next_word_table(books)) == expected_table(books)
+    crowded, size = shuffled(spark, spy.call_args.args[0].collect)
+    assert len(crowded) > 4000 and size == 0
